@@ -22,13 +22,13 @@ def has_valid_coordinates() -> Column:
 
 
 def distance_km(from_latitude: str, from_longitude: str, to_latitude: str, to_longitude: str) -> Column:
-    """The great-circle distance between the coordinates in four columns, by the haversine formula."""
+    """The great-circle distance between the valid coordinates in four columns, by the haversine formula."""
     haversine = F.expr(
         f"pow(sin(radians({to_latitude} - {from_latitude}) / 2), 2)"
         f" + cos(radians({from_latitude})) * cos(radians({to_latitude}))"
         f" * pow(sin(radians({to_longitude} - {from_longitude}) / 2), 2)"
     )
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
 def unit_vector() -> dict[str, Column]:

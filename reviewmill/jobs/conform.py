@@ -23,6 +23,19 @@ from reviewmill.sources.inputs import Data, checked, read
 from reviewmill.sources.warehouse import G_BUSINESSES, G_REVIEWS, Y_BUSINESSES, Y_REVIEWS
 from reviewmill.sources.writers import write_csv, write_parquet
 
+__all__ = [
+    "conform_g_businesses",
+    "conform_y_businesses",
+    "conform_g_reviews",
+    "conform_y_reviews",
+    "conform_g_reviews_clean_deduped",
+    "conform_y_reviews_deduped",
+    "build_crosswalk",
+    "conform_g_feed",
+    "conform_y_feed",
+    "resolve_states",
+]
+
 logger = logging.getLogger(__name__)
 
 

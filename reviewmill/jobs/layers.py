@@ -16,10 +16,13 @@ from reviewmill.jobs.scoring import reviews_with_text
 from reviewmill.operators.reviews import with_store_location
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import default_model
+from reviewmill.session import spread
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, Inputs, as_inputs, checked, read
 from reviewmill.sources.warehouse import G_BUSINESSES, TOPIC_INPUT, Y_BUSINESSES, raw_table
 
+__all__ = ["build_review_layers"]
+
 BRONZE = ("g_businesses", "y_businesses", "g_reviews", "y_reviews", "g_feed", "y_feed")
 
 
@@ -38,7 +41,7 @@ def _build_gold(run: Run, model: SentimentModel) -> None:
     businesses = run.warehouse.read(G_BUSINESSES).unionByName(run.warehouse.read(Y_BUSINESSES))
 
     def enrich(reviews: DataFrame) -> DataFrame:
-        return score(with_store_location(reviews, businesses), model)
+        return score(with_store_location(spread(reviews), businesses), model)
 
     run.attempt({TOPIC_INPUT: lambda: run.load(TOPIC_INPUT, reviews_with_text(run.warehouse), finish=enrich)})
     run.raise_on_failure()

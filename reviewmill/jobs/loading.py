@@ -29,10 +29,13 @@ from reviewmill.sources.warehouse import (
     TABLES,
     Y_BUSINESSES,
     Y_REVIEWS,
+    KeyedTable,
     Table,
     Warehouse,
 )
 
+__all__ = ["load_history", "table_summary", "load_feeds", "daily_refresh", "reload_table_from_csv", "compact_table"]
+
 
 def load_history(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, now: datetime | None = None
@@ -139,3 +142,11 @@ def daily_refresh(
 def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table: str) -> DataFrame:
     """Replace the whole contents of a named table with a CSV export. A missing or bad export changes nothing."""
     return Warehouse(spark, warehouse).replace(TABLES[table], read_csv(spark, csv, TABLES[table].schema))
+
+
+def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Rewrite an append-only table that has grown by many small loads as a single load. Stop its writers first."""
+    if isinstance(TABLES[table], KeyedTable):
+        raise ValueError(f"{table} is kept by upserts, which leave no small loads behind")
+    stored = Warehouse(spark, warehouse)
+    return stored.replace(TABLES[table], stored.read(TABLES[table]))

@@ -80,17 +80,21 @@ class Run:
         `finish` adds any further columns of the table. It sees only the new rows, so it may be costly. Loading the
         same batch again appends nothing.
         """
-        load_id, earlier = new_load_id(), self.warehouse.loads(table)
+        spark, load_id, earlier = self.warehouse.spark, new_load_id(), self.warehouse.loads(table)
+
+        def append(rows: DataFrame) -> int:
+            return self.warehouse.append(table, finish(rows), load_id)
+
         if earlier:
-            batch = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
-            description, new_rows = _compare(batch, self.warehouse.read(table, earlier))
-            loaded = 0 if new_rows is None else self.warehouse.append(table, finish(new_rows), load_id)
+            stored = self.warehouse.read(table, earlier)
+            saved = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
+            (description, loaded), before = concurrently(spark, lambda: _load_unseen(saved, stored, append), stored.count)
         else:
-            loaded = self.warehouse.append(table, finish(batch.rows if isinstance(batch, Batch) else batch), load_id)
+            # With nothing to compare, the rows go straight to the table and are not saved on the way.
+            loaded, before = append(batch.rows if isinstance(batch, Batch) else batch), 0
             description = FULL_LOAD if loaded else EMPTY
-        table_rows = self.warehouse.read(table).count() if earlier else loaded
         return self.record(
-            Outcome(dataset or table.name, description, loaded, table_rows, load_id=load_id if loaded else None)
+            Outcome(dataset or table.name, description, loaded, before + loaded, load_id=load_id if loaded else None)
         )
 
     def verify(self, table: Table, batch: Batch, dataset: str | None = None) -> Outcome:
@@ -128,11 +132,14 @@ class Run:
         return self.warehouse.read(AUDIT_LOG).where(F.col("run_id") == self.run_id)
 
 
-def _compare(batch: Batch, stored: DataFrame) -> tuple[str, DataFrame | None]:
-    """What kind of load the batch makes, and its new rows if it has any."""
+def _load_unseen(batch: Batch, stored: DataFrame, append: Callable[[DataFrame], int]) -> tuple[str, int]:
+    """Append the batch's rows that are not stored; return what kind of load that was, and their number."""
     if not batch.size:
-        return EMPTY, None
+        return EMPTY, 0
     new_rows, found = checkpoint_and_measure(batch.unseen_in(stored), rows=F.count("*"))
     if not found["rows"]:
-        return ALREADY_REGISTERED, None
-    return FULL_LOAD if batch.overlap_with(stored).isEmpty() else PENDING_ROWS_LOADED, new_rows
+        return ALREADY_REGISTERED, 0
+    loaded, is_unrelated = concurrently(
+        stored.sparkSession, lambda: append(new_rows), lambda: batch.overlap_with(stored).isEmpty()
+    )
+    return FULL_LOAD if is_unrelated else PENDING_ROWS_LOADED, loaded

@@ -12,13 +12,22 @@ from reviewmill.operators.incremental import Batch, in_partitions, recent_months
 from reviewmill.operators.reviews import union_providers, with_text
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
-from reviewmill.session import concurrently
+from reviewmill.session import concurrently, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked
 from reviewmill.sources.readers import read_csv
 from reviewmill.sources.warehouse import G_REVIEWS, SCORED_REVIEWS, TOPIC_INPUT, Y_REVIEWS, Warehouse
 from reviewmill.sources.writers import write_csv
 
+__all__ = [
+    "score_stored_reviews",
+    "score_all_reviews",
+    "score_recent_reviews",
+    "score_in_chunks",
+    "score_csv_exports",
+    "enrich_scored_reviews",
+]
+
 
 def reviews_with_text(warehouse: Warehouse) -> DataFrame:
     """What there is to score: the rows of both stored review tables that have a text."""
@@ -30,7 +39,7 @@ def score_stored_reviews(
 ) -> Run:
     """Score every review of both review tables that the scored table lacks, in one load."""
     run = Run(Warehouse(spark, warehouse), now)
-    run.load(SCORED_REVIEWS, reviews_with_text(run.warehouse), finish=partial(score, model=model))
+    run.load(SCORED_REVIEWS, spread(reviews_with_text(run.warehouse)), finish=partial(score, model=model))
     return run
 
 
@@ -98,7 +107,7 @@ def score_in_chunks(
     chunk_of_row = F.pmod(F.zeroifnull(F.expr("year * 12 + month")), chunks)
 
     def score_chunk(chunk: int) -> int:
-        rows = reviews.where(chunk_of_row == chunk)
+        rows = spread(reviews.where(chunk_of_row == chunk))
         if from_other_jobs:
             scored = run.warehouse.read(SCORED_REVIEWS, from_other_jobs)
             rows = Batch.of(rows, SCORED_REVIEWS.partition_by).unseen_in(scored)

@@ -17,6 +17,14 @@ from reviewmill.sources import layout
 from reviewmill.sources.inputs import Data, as_inputs, checked, read
 from reviewmill.sources.writers import write_parquet
 
+__all__ = [
+    "convert_dumps_to_parquet",
+    "compact_reviews_by_state",
+    "split_large_files",
+    "split_to_share_of_largest",
+    "write_users_size_capped",
+]
+
 # How many pieces more than its size calls for a large file of each dataset is split into.
 EXTRA_PIECES = {"g_reviews": 1, "y_reviews": 2, "y_businesses": 2}
 

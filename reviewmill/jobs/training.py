@@ -15,6 +15,8 @@ from reviewmill.sources.inputs import Data, read_spread
 from reviewmill.sources.readers import read_parquet
 from reviewmill.sources.writers import write_parquet
 
+__all__ = ["train_sentiment_model"]
+
 logger = logging.getLogger(__name__)
 
 

@@ -19,23 +19,39 @@ def fetched_since(day: date) -> Column:
     return F.col("fetched_at") >= F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _entries(feed: DataFrame, store_column: str) -> DataFrame:
-    item = "item_id", "fetched_at", f"{store_column} AS store_key"
-    return feed.selectExpr(*item, "posexplode(reviews) AS (entry_index, entry)").where("entry IS NOT NULL")
+def _entries(feed: DataFrame, store_column: str, **fields: Column) -> DataFrame:
+    item = feed.withColumnRenamed(store_column, "store_key")
+    listed = item.selectExpr("item_id", "fetched_at", "store_key", "posexplode(reviews) AS (entry_index, entry)")
+    return listed.where("entry IS NOT NULL").withColumns(fields)
 
 
 def g_entries(feed: DataFrame) -> DataFrame:
-    """One row per non-null review of G's feed: the raw `entry`, and its user_id, stars, text and `posted` moment."""
-    shared = {"user_id": F.col("entry.reviewer_id"), "stars": F.col("entry.stars"), "text": F.col("entry.text")}
-    posted = dates.parse_iso_moment("entry.published_at_date")
-    return _entries(feed, "place_id").withColumns({**shared, "posted": posted})
+    """One row per non-null review of G's feed.
+
+    Beside the raw `entry` stand its user_id, stars and text, and its date both as `written` and as a `posted` moment.
+    """
+    return _entries(
+        feed,
+        "place_id",
+        user_id=F.col("entry.reviewer_id"),
+        stars=F.col("entry.stars"),
+        text=F.col("entry.text"),
+        written=F.col("entry.published_at_date"),
+        posted=dates.parse_iso_moment("entry.published_at_date"),
+    )
 
 
 def y_entries(feed: DataFrame) -> DataFrame:
     """As `g_entries`, for Y's feed. It gives only the day of a review, so `posted` is always midnight."""
-    shared = {"user_id": F.col("entry.user_ids"), "stars": parse_star_label("entry.stars")}
-    posted = dates.parse_day("entry.fechas").cast("timestamp_ntz")
-    return _entries(feed, "business_id").withColumns({**shared, "text": F.col("entry.reviews"), "posted": posted})
+    return _entries(
+        feed,
+        "business_id",
+        user_id=F.col("entry.user_ids"),
+        stars=parse_star_label("entry.stars"),
+        text=F.col("entry.reviews"),
+        written=F.col("entry.fechas"),
+        posted=dates.parse_day("entry.fechas").cast("timestamp_ntz"),
+    )
 
 
 def all_entries(g_feed: DataFrame, y_feed: DataFrame) -> DataFrame:
@@ -52,7 +68,7 @@ def store_keys(crosswalk: DataFrame) -> Lookup:
 
 def conform_g_entries(entries: DataFrame, stores: Lookup) -> DataFrame:
     """G's entries with text as conformed reviews: once however often delivered, for each store at their place."""
-    delivered = "store_key", "user_id", "stars", "text", "entry.published_at_date", "posted"
+    delivered = "store_key", "user_id", "stars", "text", "written", "posted"
     return as_review_rows(join_lookup(with_text(entries).selectExpr(*delivered).distinct(), stores, "store_key"), "G")
 
 

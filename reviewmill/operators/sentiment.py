@@ -55,12 +55,11 @@ class LexiconModel:
         def weight_of(word: Column) -> Column:
             return F.try_element_at(table[(F.crc32(word) % len(buckets)).cast("int")], word)
 
-        sums = F.expr(
-            "aggregate(weights, struct(0L AS negative_logit, 0L AS positive_logit), (sums, weight) -> struct("
-            " sums.negative_logit - least(weight, 0) AS negative_logit,"
-            " sums.positive_logit + greatest(weight, 0) AS positive_logit))"
+        sums = F.struct(
+            F.expr("aggregate(weights, 0L, (total, weight) -> total - least(weight, 0)) AS negative_logit"),
+            F.expr("aggregate(weights, 0L, (total, weight) -> total + greatest(weight, 0)) AS positive_logit"),
         )
-        weighed = reviews.withColumn("weights", F.transform(words(cleaned), weight_of))
+        weighed = reviews.withColumn("weights", F.array_compact(F.transform(words(cleaned), weight_of)))
         # A generator is evaluated once per row: a later filter on the label cannot copy it down to the scan.
         return weighed.select(*reviews.columns, F.inline(F.array(sums)))
 

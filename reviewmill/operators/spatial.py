@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.geo import AXES, TOLERANCE, chord, distance_km, has_valid_coordinates, unit_vector
@@ -24,7 +24,13 @@ def _as_targets(points: DataFrame, *keep: str) -> DataFrame:
     return packed.select(*keep, "target", *AXES)
 
 
-def _target_distance():
+def _length(components: Sequence[str]) -> str:
+    """SQL for the length of a vector."""
+    squares = " + ".join(f"({component}) * ({component})" for component in components)
+    return f"sqrt({squares})"
+
+
+def _target_distance() -> Column:
     return distance_km(*COORDINATES, "target.latitude", "target.longitude")
 
 
@@ -36,20 +42,25 @@ def points_within(rows: DataFrame, points: DataFrame, km: float, by: Sequence[st
     """
     reach = chord(km) + TOLERANCE
     cell = ", ".join(f"floor({axis} / {2 * reach:.17e})" for axis in AXES)
-    targets = _as_targets(points, *by).selectExpr(*by, "target", f"xxhash64({cell}) AS _cell")
+    position = (f"{axis} AS target_{axis}" for axis in AXES)
+    targets = _as_targets(points, *by).selectExpr(*by, "target", *position, f"xxhash64({cell}) AS _cell")
 
     probes = rows.where(has_valid_coordinates()).withColumns(unit_vector())
     for axis in AXES:
         lowest = f"floor({axis} / {2 * reach:.17e} - 0.5)"
-        probes = probes.withColumn(axis, F.expr(f"explode(array({lowest}, {lowest} + 1))"))
-    candidates = join_lookup(probes.withColumn("_cell", F.xxhash64(*AXES)), targets, [*by, "_cell"])
-    pairs = candidates.select(*rows.columns, "target", _target_distance().alias("distance_km"))
-    return pairs.where(F.col("distance_km") <= km)
+        probes = probes.withColumn(f"cell_{axis}", F.expr(f"explode(array({lowest}, {lowest} + 1))"))
+    probes = probes.withColumn("_cell", F.xxhash64(*(f"cell_{axis}" for axis in AXES)))
+
+    # The straight line rules out most candidates without any trigonometry.
+    is_near = F.expr(_length([f"{axis} - target_{axis}" for axis in AXES])) <= reach
+    pairs = join_lookup(probes, targets, [*by, "_cell"]).withColumn("distance_km", _target_distance())
+    return pairs.where(is_near & (F.col("distance_km") <= km)).select(*rows.columns, "target", "distance_km")
 
 
 def _cell_at(level: int | str) -> str:
     """SQL for the id of the cell that holds (x, y, z) at a level of the nested grids. Level 0 has a single cell."""
-    return f"xxhash64({', '.join(f'floor(({axis} + 1) / 2.000001 * pow(8, {level}))' for axis in AXES)})"
+    indexes = ", ".join(f"floor(({axis} + 1) / 2.000001 * shiftleft(1L, 3 * {level}))" for axis in AXES)
+    return f"xxhash64({indexes})"
 
 
 def _search_depth(targets: DataFrame, by: Sequence[str]) -> int:
@@ -66,10 +77,6 @@ def _cells(targets: DataFrame, by: Sequence[str], level: int) -> DataFrame:
     return targets.groupBy(*by, *ids).agg(*box)
 
 
-def _length(components: Sequence[str]) -> str:
-    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
-
-
 def nearest(spots: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
     """The nearest point, at any distance, for each distinct (`by`, latitude, longitude) of `spots` that has one.
 

@@ -1,6 +1,7 @@
 """Topic models: latent Dirichlet allocation on raw term counts, fitted by MLlib."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from reviewmill.operators import terms
 from reviewmill.operators.joins import join_lookup
 from reviewmill.operators.ranking import top_rows_per_group
-from reviewmill.session import checkpoint, checkpoint_and_measure, small_frame
+from reviewmill.session import checkpoint, checkpoint_and_measure, concurrently, small_frame
 
 _VOCABULARY = "term_index int, term string, occurrences bigint"
 _TERMS_PER_TASK = 10_000
@@ -22,16 +23,21 @@ _TERMS_PER_TASK = 10_000
 class TopicSettings:
     """How a topic model is fitted.
 
-    `vocabulary_size` None keeps every term. Each of the `iterations` learns from all documents, or, in a corpus of
-    more than `batch_documents`, from a mini-batch so large that the batches add up to three passes or more.
-    `max_local_terms` is the largest vocabulary whose topic matrix is held in one place and sent to every executor.
+    - `vocabulary_size`: how many of the most frequent terms are kept; None keeps all.
+    - `batch_documents`: a corpus up to this size is learned from as a whole in each of the `iterations`. A larger one
+      is learned from in random mini-batches of at least this size, which add up to at least `passes` times its size.
+    - `small_corpus_starts`: a fit can settle in a poor optimum. A corpus within `batch_documents` leaves cores idle,
+      so it is fitted from this many starting points at once, and the fit that explains it best is kept.
+    - `max_local_terms`: the largest vocabulary whose topic matrix is held in one place and sent to every executor.
     """
 
     topics: int = 5
     vocabulary_size: int | None = 1000
     seed: int = 42
-    iterations: int = 20
-    batch_documents: int = 100_000
+    iterations: int = 12
+    batch_documents: int = 5000
+    passes: float = 2.0
+    small_corpus_starts: int = 3
     max_local_terms: int = 200_000
 
 
@@ -70,6 +76,12 @@ class TopicModel:
         # A generator is evaluated once per row: later filters on the result cannot repeat the inference.
         return inferred.select(*documents.columns, F.inline(F.array(result)))
 
+    def with_main_topic(self, documents: DataFrame) -> DataFrame:
+        """Add `token_count`, and the heaviest `topic` with its `topic_share`, both null without vocabulary terms."""
+        heaviest = F.array_max("topic_shares")
+        main = {"topic": F.array_position("topic_shares", heaviest).cast("int") - 1, "topic_share": heaviest}
+        return self.with_topic_shares(documents).withColumns(main).drop("topic_shares")
+
     def save(self, folder: str) -> None:
         """Store the vocabulary and the model under `folder`."""
         vocabulary = small_frame(self.spark, self._vocabulary_rows(), StructType.fromDDL(_VOCABULARY))
@@ -105,18 +117,29 @@ def _local_vocabulary(documents: DataFrame, settings: TopicSettings) -> dict[str
 
 def _fit_online(documents: DataFrame, size: int, vocabulary: dict[str, int], settings: TopicSettings) -> TopicModel:
     """Online variational Bayes (Hoffman, Blei and Bach 2010)."""
+    spark = documents.sparkSession
     if not vocabulary:
-        return TopicModel(documents.sparkSession, vocabulary, None)
-    lda = LDA(
-        featuresCol="term_counts",
-        k=settings.topics,
-        seed=settings.seed,
-        maxIter=settings.iterations,
-        subsamplingRate=min(1.0, max(settings.batch_documents / size, 3 / settings.iterations)),
-        # MLlib's default offset is meant for thousands of iterations; with a few dozen, the topics would barely move.
-        learningOffset=1.0,
-    )
-    return TopicModel(documents.sparkSession, vocabulary, lda.fit(terms.with_term_counts(documents, vocabulary)))
+        return TopicModel(spark, vocabulary, None)
+    vectors = terms.with_term_counts(documents, vocabulary)
+
+    def fit(start: int) -> LocalLDAModel:
+        return LDA(
+            featuresCol="term_counts",
+            k=settings.topics,
+            seed=settings.seed + start,
+            maxIter=settings.iterations,
+            subsamplingRate=min(1.0, max(settings.batch_documents / size, settings.passes / settings.iterations)),
+            # MLlib's default steps are meant for thousands of small batches. A few large ones call for long steps.
+            learningOffset=0.01,
+            learningDecay=0.2,
+            optimizeDocConcentration=False,
+        ).fit(vectors)
+
+    if size > settings.batch_documents:
+        return TopicModel(spark, vocabulary, fit(0))
+    fits = concurrently(spark, *(partial(fit, start) for start in range(settings.small_corpus_starts)))
+    likelihoods = concurrently(spark, *(partial(lda.logLikelihood, vectors) for lda in fits))
+    return TopicModel(spark, vocabulary, fits[likelihoods.index(max(likelihoods))])
 
 
 def fit_topics(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) -> TopicModel:
@@ -144,6 +167,11 @@ def _distributed_weights(documents: DataFrame, settings: TopicSettings, n: int)
     return vocabulary.join(F.broadcast(heaviest), "term_index")
 
 
+def heaviest_terms(weights: DataFrame, n: int) -> DataFrame:
+    """The `n` heaviest rows of each topic in a table of (topic, term, weight), with `term_rank` from 1."""
+    return top_rows_per_group(weights, n, ["topic"], (F.desc("weight"), "term"), "term_rank")
+
+
 def top_topic_terms(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, n: int = 10) -> DataFrame:
     """Fit topics and list the `n` heaviest terms of each: topic, term_rank from 1, term and weight.
 
@@ -156,11 +184,10 @@ def top_topic_terms(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPI
         weights, shown = _distributed_weights(documents, settings, n), F.col("weight")
     else:
         weights, shown = _fit_online(documents, size, vocabulary, settings).term_weights(), F.bround("weight", 2)
-    ranked = top_rows_per_group(weights, n, ["topic"], (F.desc("weight"), "term"), "term_rank")
-    return ranked.select("topic", "term_rank", "term", shown.alias("weight"))
+    return heaviest_terms(weights, n).select("topic", "term_rank", "term", shown.alias("weight"))
 
 
 def as_keywords(topic_terms: DataFrame) -> DataFrame:
-    """The result of `top_topic_terms` as one list of `keywords` per topic, heaviest first."""
+    """Ranked terms as one list of `keywords` per topic, heaviest first."""
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term")))
     return topic_terms.groupBy("topic").agg(in_order.getField("term").alias("keywords"))

@@ -16,6 +16,16 @@ from reviewmill.settings import BEAUTY, DEFAULT_STUDY, Industry, Study
 from reviewmill.sources.inputs import Data, read
 from reviewmill.sources.writers import publish_csv
 
+__all__ = [
+    "category_frequency",
+    "industry_categories",
+    "state_category_counts",
+    "top_brands_listed",
+    "top_brands_reviewed",
+    "compare_leaderboards",
+    "competitor_ratings",
+]
+
 
 def _y_listings(spark: SparkSession, data: Data) -> DataFrame:
     return market.with_category_list(read(spark, data, "y_businesses"))

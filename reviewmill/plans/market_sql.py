@@ -41,10 +41,12 @@ TOP_BRANDS_REVIEWED = _top_hundred(f"""
 SELECT name, count(*) AS reviews FROM ({_INDUSTRY_LISTINGS} AND source = 'Y') JOIN y_reviews USING (business_id)
 GROUP BY name""")
 
+# Unless the lists are materialised, DuckDB filters one by the other before ranking it.
 COMMON_LEADERS = f"""
+WITH g AS MATERIALIZED ({TOP_BRANDS_LISTED}), y AS MATERIALIZED ({TOP_BRANDS_REVIEWED})
 SELECT name, g.reviews AS reviews_g, y.reviews AS reviews_y,
        row_number() OVER (ORDER BY g.reviews DESC, name)::INT AS brand_rank
-FROM ({TOP_BRANDS_LISTED}) g JOIN ({TOP_BRANDS_REVIEWED}) y USING (name)"""
+FROM g JOIN y USING (name)"""
 
 COMPETITOR_RATINGS = f"""
 SELECT source, year, name, count(*) AS reviews, count(DISTINCT business_id) AS stores, avg(stars) AS mean_stars,

@@ -15,6 +15,17 @@ from reviewmill.session import concurrently, fresh_folder
 from reviewmill.sources.inputs import Data, checked, read, read_spread
 from reviewmill.sources.writers import write_parquet
 
+__all__ = [
+    "profile_tables",
+    "empty_elite_share",
+    "duplicate_counts",
+    "distinct_counts",
+    "preview_latest_reviews",
+    "validate_raw_reviews",
+    "approx_distinct_reviewers",
+    "approx_review_length_quantiles",
+]
+
 DUMPS = ("g_reviews", "g_businesses", "y_reviews", "y_businesses", "y_users")
 
 # Columns in which the two copies of a double post differ.

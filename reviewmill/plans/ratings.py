@@ -13,6 +13,8 @@ from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data
 from reviewmill.sources.writers import publish_csv
 
+__all__ = ["rating_histogram", "mean_stars_by_year", "rating_column_counts"]
+
 _DATED_AND_RATED = "year IS NOT NULL AND stars IS NOT NULL"
 
 

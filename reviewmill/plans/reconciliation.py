@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.operators import feeds
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.incremental import Batch
+from reviewmill.operators.reviews import with_text
 from reviewmill.plans.brand import BrandTables, dump_records
 from reviewmill.session import checkpoint_and_measure, concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, read
 from reviewmill.sources.warehouse import G_REVIEWS, Y_REVIEWS, Warehouse
 
+__all__ = ["listed_versus_collected", "probe_existing_reviews", "verify_feed_load", "unmatched_feed_places"]
+
 
 def listed_versus_collected(spark: SparkSession, data: Data) -> DataFrame:
     """Per store, the review count that its listing shows, the reviews that the dump holds, and the gap.
@@ -54,3 +58,14 @@ def verify_feed_load(spark: SparkSession, data: Data, warehouse: str, study: Stu
     """Per source and month, how many of the feeds' reviews still wait to be loaded. Nothing is changed."""
     stored = Warehouse(spark, warehouse)
     return missing_feed_reviews(BrandTables(spark, data, study), stored.read(G_REVIEWS), stored.read(Y_REVIEWS))
+
+
+def unmatched_feed_places(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The place ids in G's feed that the crosswalk cannot translate, with the reviews that every load loses to them.
+
+    `entries` counts the deliveries with a text, repeats included, and `last_fetched` is the day of the latest.
+    """
+    brand = BrandTables(spark, data, study)
+    per_place = with_text(feeds.g_entries(brand.raw("g_feed"))).groupBy("store_key")
+    delivered = per_place.agg(F.count("*").alias("entries"), F.max("fetched_at").cast("date").alias("last_fetched"))
+    return delivered.join(brand.feed_stores.table, "store_key", "left_anti").withColumnRenamed("store_key", "place_id")

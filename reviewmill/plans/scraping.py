@@ -16,6 +16,15 @@ from reviewmill.sources.inputs import Data, read, read_spread
 from reviewmill.sources.readers import read_json_documents
 from reviewmill.sources.writers import write_json_documents, write_lines
 
+__all__ = [
+    "listing_urls",
+    "extract_page_reviews",
+    "extract_html_table",
+    "extract_element",
+    "pages_to_feed",
+    "feed_reviews_since",
+]
+
 
 def listing_urls(
     spark: SparkSession,

@@ -15,6 +15,19 @@ from reviewmill.plans.brand import BrandTables, default_model, stop_list
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 
+__all__ = [
+    "classify_reviews",
+    "classify_with_pretrained_model",
+    "facet_values",
+    "filter_facets",
+    "filter_business_stars",
+    "store_scorecard",
+    "monthly_sentiment_trend",
+    "sentiment_by_stars",
+    "top_terms_by_sentiment",
+    "dashboard_kpis",
+]
+
 COMPLAINTS_IN_FOCUS = {**FOCUS, "stars": (1, 2, 3), "sentiment_label": ("negative",)}
 
 

@@ -2,17 +2,28 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators import matching
 from reviewmill.operators.columns import union_labelled
-from reviewmill.operators.listings import with_address_parts
+from reviewmill.operators.listings import of_brand, with_address_parts
 from reviewmill.operators.places import reverse_geocode
 from reviewmill.operators.spatial import COORDINATES
+from reviewmill.plans.brand import BrandTables
 from reviewmill.session import checkpoint_and_measure
+from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, read
 
+__all__ = [
+    "parse_addresses",
+    "reverse_geocode_listings",
+    "shared_names",
+    "match_by_name",
+    "link_store_listings",
+    "store_ratings_across_providers",
+]
+
 logger = logging.getLogger(__name__)
 
 
@@ -60,3 +71,23 @@ def match_by_name(spark: SparkSession, data: Data, pattern: str = "Beauty") -> D
 def link_store_listings(spark: SparkSession, data: Data, max_km: float = 0.2) -> DataFrame:
     """Give the listings of both providers that stand for one physical store the same `store_id`."""
     return matching.link_stores(_all_listings(spark, data), max_km)
+
+
+def store_ratings_across_providers(
+    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, max_km: float = 0.2
+) -> DataFrame:
+    """For each of the brand's physical stores, its ratings at G beside those at Y, and by how much G's are higher.
+
+    All years count. A store that only one provider rates stays, with a null `stars_gap`.
+    """
+    linked = matching.link_stores(of_brand(_all_listings(spark, data), study.brand), max_km)
+    sums = F.count("stars").alias("ratings"), F.sum("stars").alias("stars")
+    per_listing = BrandTables(spark, data, study).records().groupBy("source", "business_id").agg(*sums)
+    per_store = linked.join(per_listing, ["source", "business_id"], "left").groupBy("store_id", "store_listings")
+
+    def at(source: str) -> tuple[Column, Column]:
+        ratings, stars = (F.sum(F.when(F.col("source") == source, F.col(name))) for name in ("ratings", "stars"))
+        prefix = source.lower()
+        return F.zeroifnull(ratings).alias(f"{prefix}_ratings"), F.try_divide(stars, ratings).alias(f"{prefix}_stars")
+
+    return per_store.agg(*at("G"), *at("Y")).withColumn("stars_gap", F.expr("g_stars - y_stars"))

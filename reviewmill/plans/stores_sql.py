@@ -1,6 +1,6 @@
 """The store reports in DuckDB SQL, for tests to compare with."""
 
-from reviewmill.plans.brand_sql import LISTINGS, distance, nearest_points, slug, strip
+from reviewmill.plans.brand_sql import BRAND, LISTINGS, RECORDS, distance, nearest_points, slug, strip
 
 _WITHOUT_NAME = strip("if(name IS NULL, address, replace(address, name || ',', ''))")
 
@@ -30,14 +30,27 @@ FROM (
 ) pairs
 QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY km NULLS LAST, pairs.gmap_id, latitude, longitude) = 1"""
 
-LINKED_STORES = f"""
-WITH RECURSIVE listed AS (SELECT *, source || ':' || business_id AS node FROM ({LISTINGS})),
-links AS (
-    SELECT DISTINCT a.node AS here, b.node AS there FROM listed a JOIN listed b USING (name)
-    WHERE {distance("a", "b")} <= 0.2
-),
-reached AS (
-    SELECT source, business_id, node AS here FROM listed
-    UNION SELECT source, business_id, there FROM reached JOIN links USING (here)
-)
-SELECT source, business_id, min(here) AS store_id, count(*) AS store_listings FROM reached GROUP BY ALL"""
+
+def _linked(listings: str) -> str:
+    return f"""
+    WITH RECURSIVE listed AS (SELECT *, source || ':' || business_id AS node FROM ({listings})),
+    links AS (
+        SELECT DISTINCT a.node AS here, b.node AS there FROM listed a JOIN listed b USING (name)
+        WHERE {distance("a", "b")} <= 0.2
+    ),
+    reached AS (
+        SELECT source, business_id, node AS here FROM listed
+        UNION SELECT source, business_id, there FROM reached JOIN links USING (here)
+    )
+    SELECT source, business_id, min(here) AS store_id, count(*) AS store_listings FROM reached GROUP BY ALL"""
+
+
+LINKED_STORES = _linked(LISTINGS)
+
+RATINGS_ACROSS_PROVIDERS = f"""
+SELECT store_id, store_listings,
+       count(stars) FILTER (source = 'G') AS g_ratings, avg(stars) FILTER (source = 'G') AS g_stars,
+       count(stars) FILTER (source = 'Y') AS y_ratings, avg(stars) FILTER (source = 'Y') AS y_stars,
+       g_stars - y_stars AS stars_gap
+FROM ({_linked(f"FROM ({LISTINGS}) WHERE {BRAND}")}) LEFT JOIN ({RECORDS}) USING (source, business_id)
+GROUP BY store_id, store_listings"""

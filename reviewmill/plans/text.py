@@ -10,6 +10,15 @@ from reviewmill.operators.reviews import with_text
 from reviewmill.plans.brand import dump_records, stop_list
 from reviewmill.sources.inputs import Data, read_spread
 
+__all__ = [
+    "clean_review_text",
+    "content_tokens",
+    "stemmed_tokens",
+    "build_vocabulary",
+    "bag_of_words",
+    "approx_frequent_terms",
+]
+
 
 def _all_texts(spark: SparkSession, data: Data) -> DataFrame:
     return with_text(dump_records(read_spread(spark, data, "g_reviews"), read_spread(spark, data, "y_reviews")))

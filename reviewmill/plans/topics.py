@@ -10,6 +10,7 @@ from reviewmill.functions.text import clean_text
 from reviewmill.operators import facets, feeds, terms, topics
 from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.sentiment import SentimentModel
+from reviewmill.operators.summaries import sentiment_summary
 from reviewmill.operators.topics import DEFAULT_TOPICS, TopicModel, TopicSettings
 from reviewmill.plans.brand import BrandTables, stop_list
 from reviewmill.plans.text import y_documents
@@ -18,6 +19,16 @@ from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 from reviewmill.sources.readers import read_csv
 
+__all__ = [
+    "topics_for_selection",
+    "topics_by_sentiment",
+    "corpus_topics",
+    "fit_topic_model",
+    "document_topics",
+    "assign_feed_topics",
+    "sentiment_by_topic",
+]
+
 WHOLE_VOCABULARY = TopicSettings(vocabulary_size=None)
 
 _LABELS = ("positive", "negative")
@@ -112,11 +123,25 @@ def assign_feed_topics(
         fit_topic_model(spark, data, stop_words=stop_words, out=model_folder)
     entries = feeds.y_entries(read_spread(spark, data, "y_feed")).select("item_id", "entry_index", "text")
     documents = terms.with_content_words(entries, stop_words, clean_text("text"))
-    mixtures = TopicModel.load(spark, model_folder).with_topic_shares(documents)
-    return mixtures.selectExpr(
-        "item_id",
-        "entry_index",
-        "token_count",
-        "INT(array_position(topic_shares, array_max(topic_shares))) - 1 AS topic",
-        "array_max(topic_shares) AS topic_share",
-    )
+    assigned = TopicModel.load(spark, model_folder).with_main_topic(documents)
+    return assigned.select("item_id", "entry_index", "token_count", "topic", "topic_share")
+
+
+def sentiment_by_topic(
+    spark: SparkSession,
+    data: Data,
+    settings: TopicSettings = DEFAULT_TOPICS,
+    study: Study = DEFAULT_STUDY,
+    model: SentimentModel | None = None,
+    stop_words: Collection[str] | None = None,
+) -> DataFrame:
+    """Which subjects please and which annoy: per topic of the brand's reviews, its keywords, sentiment and rating.
+
+    A review counts for its heaviest topic. Those without a vocabulary term form a row with a null topic.
+    """
+    scored = BrandTables(spark, data, study).scored(model)
+    documents = terms.with_content_words(scored, stop_list(spark, data, stop_words))
+    documents = checkpoint(documents.select("sentiment", "stars", "terms"))
+    fitted = topics.fit_topics(documents, settings)
+    keywords = topics.as_keywords(topics.heaviest_terms(fitted.term_weights(), 10))
+    return sentiment_summary(fitted.with_main_topic(documents), ["topic"]).join(keywords, "topic", "left")

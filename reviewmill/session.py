@@ -16,11 +16,15 @@ Result = TypeVar("Result")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
+_MIN_BYTES_PER_TASK = 32 * 1024
+_AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
 _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of text are costly for their size, so small shuffles are not merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -91,3 +95,13 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate of `rows`, derived from file sizes without running anything."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Prepare freshly read rows for costly per-row work.
+
+    A small input has too few row groups to occupy the cores, so it is dealt out to them. A large one is not shuffled.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min_tasks, min(cores, size // _MIN_BYTES_PER_TASK))
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows

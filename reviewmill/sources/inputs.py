@@ -1,13 +1,12 @@
 """Where the raw datasets are and in which format they arrive."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill import schemas
-from reviewmill.session import estimated_bytes
+from reviewmill.session import spread
 from reviewmill.sources import readers
 
 READERS = {
@@ -19,9 +18,6 @@ READERS = {
     "table": readers.read_table,
 }
 
-_MIN_BYTES_PER_TASK = 32 * 1024
-_SPLITS_WELL_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Location:
@@ -82,12 +78,5 @@ def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """A raw dataset that costly per-row work is to run on.
-
-    A small input has too few row groups to occupy the cores, so it is dealt out to them. A large one is not shuffled.
-    """
-    rows, cores = read(spark, data, name), spark.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    if _MIN_BYTES_PER_TASK < size < cores * _SPLITS_WELL_BYTES_PER_CORE:
-        return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)))
-    return rows
+    """A raw dataset that costly per-row work is to run on, in enough partitions to occupy the cores."""
+    return spread(read(spark, data, name))

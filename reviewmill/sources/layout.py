@@ -8,10 +8,13 @@ from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.ranking import with_running_total
 
 
-def _write_pieces(rows: DataFrame, path: str, *piece: str) -> DataFrame:
-    """Write each piece, whose size the caller has bounded, as one file in its own folder; return what was stored."""
-    writer = rows.repartition(*piece).write.mode("overwrite")
-    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").partitionBy(*piece).parquet(path)
+def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
+    """Write each numbered `piece` of each `series`, which the caller has bounded, as one file; return what was stored."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Consecutive pieces go to consecutive tasks. Hashing them would give some tasks several and others none.
+    writer = rows.repartitionById(tasks, F.pmod(F.hash(series) + F.col("piece"), tasks).cast("int")).write
+    writer = writer.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+    writer.partitionBy(series, "piece").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -30,7 +33,7 @@ def split_files(
 
     piece = F.col("_metadata.row_index") % pieces(F.col("_metadata.file_size"))
     rows = spark.read.schema(schema).parquet(source).select("*", "_metadata.file_name", piece.alias("piece"))
-    written = _write_pieces(rows, target, "file_name", "piece").groupBy("file_name", "piece").count()
+    written = _write_pieces(rows, target, "file_name").groupBy("file_name", "piece").count()
     counts = written.groupBy("file_name").agg(
         F.expr("count(*) AS filled"),
         F.expr("sum(count) AS row_count"),
@@ -62,7 +65,8 @@ def write_size_capped(rows: DataFrame, target: str, cap_bytes: int) -> DataFrame
     is_narrow = size * 3 <= cap_bytes
     stride = cap_bytes - (rows.where(is_narrow).agg(F.max(size)).first()[0] or 0)
 
-    laid_out = with_running_total(rows.withColumn("_narrow", is_narrow), size, "_end", by=["_narrow"])
-    slot = F.call_function("div", F.col("_end") - size, F.lit(stride))
-    piece = F.when(F.col("_narrow"), F.format_string("rows-%d", slot)).otherwise(F.format_string("wide-%d", "_end"))
-    return _write_pieces(laid_out.select(*rows.columns, piece.alias("piece")), target, "piece")
+    room = F.when(is_narrow, size).otherwise(stride)
+    sorted_out = rows.withColumn("width", F.when(is_narrow, "narrow").otherwise("wide"))
+    laid_out = with_running_total(sorted_out, room, "end", by=["width"])
+    pieces = laid_out.withColumn("piece", F.call_function("div", F.col("end") - room, F.lit(stride))).drop("end")
+    return _write_pieces(pieces, target, "width").withColumn("piece", F.concat_ws("-", "width", "piece")).drop("width")

@@ -155,11 +155,14 @@ class Warehouse:
         """
         current, merged = self.path(table, "current"), f"{self.root}/_merged/{table.name}"
         reader = self.spark.read.schema(StructType([*table.schema, StructField("bucket", IntegerType())]))
+        # Computed even when the merge is done already: a stream commits its state only as its batch is read.
+        bucketed = _arranged(table, changes).withColumn("bucket", F.pmod(F.hash(*table.key), table.buckets))
+        rows, touched = checkpoint_and_measure(bucketed, buckets=F.collect_set("bucket"))
         if not paths.exists(self.spark, f"{merged}/_{change_id}"):
-            bucket = F.pmod(F.hash(*table.key), table.buckets)
-            rows = _arranged(table, changes).withColumn("bucket", bucket)
             if self.has_load(table, "current"):
-                rows = _with_unchanged_rows(rows, reader.parquet(current), table.key)
+                stored = reader.parquet(current).where(F.col("bucket").isin(touched["buckets"]))
+                same_key = [stored[name].eqNullSafe(rows[name]) for name in table.key]
+                rows = rows.unionByName(stored.join(rows, same_key, "left_anti"))
             rows.write.mode("overwrite").parquet(merged)
             paths.touch(self.spark, f"{merged}/_{change_id}")
         writer = in_large_files(reader.parquet(merged), ["bucket"]).write.mode("overwrite")
@@ -170,11 +173,3 @@ class Warehouse:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     rows = declared_columns(rows, table.schema, table.name)
     return in_large_files(rows, table.partition_by) if table.partition_by else rows
-
-
-def _with_unchanged_rows(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`changes` and the stored rows of the same buckets that they don't supersede."""
-    changes, touched = checkpoint_and_measure(changes, buckets=F.collect_set("bucket"))
-    same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
-    unchanged = stored.where(F.col("bucket").isin(touched["buckets"])).join(changes, same_key, "left_anti")
-    return changes.unionByName(unchanged)

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.rows import EXACT_JSON
-from reviewmill.session import checkpoint
+from reviewmill.session import checkpoint, estimated_bytes
 from reviewmill.sources.readers import CSV_DIALECT
 
+_FILE_BYTES = 16 * 1024 * 1024
+_SMALL_WRITERS = 32
+
 
 def in_large_files(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows so that each partition is written as few full-sized files; a large one is split over tasks."""
+    if partition_by and estimated_bytes(rows) <= _FILE_BYTES:
+        # Rebalancing would leave so few rows to one task, which would then create all the files one by one.
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITERS), *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 

@@ -15,11 +15,14 @@ from reviewmill.jobs.run import Run
 from reviewmill.operators import feeds, reviews
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
+from reviewmill.session import checkpoint
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, as_inputs
 from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Warehouse
 from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
 
+__all__ = ["stream_y_reviews", "stream_feed_reviews", "stream_sentiment"]
+
 
 def stream_y_reviews(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, pace: Pace = DRAIN
@@ -37,21 +40,21 @@ def stream_y_reviews(
 
 def stream_feed_reviews(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, pace: Pace = DRAIN
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Merge both feeds into the `feed_reviews` table, storing each review once however often it is delivered.
 
-    There is one stream per feed. They can share the table because rows of different sources are never equal.
+    The crosswalk of G's place ids is built when the stream starts.
     """
     target, stores = Warehouse(spark, warehouse), BrandTables(spark, data, study).feed_stores
-    conform = {
-        "g_feed": lambda items: feeds.conform_g_entries(feeds.g_entries(items), stores),
-        "y_feed": lambda items: reviews.with_whole_hours(feeds.conform_y_entries(feeds.y_entries(items))),
-    }
 
-    def commit(feed: str, items: DataFrame, _batch_id: str) -> None:
-        Run(target).load(FEED_REVIEWS, conform[feed](items).distinct(), dataset=feed)
+    def commit(entries: DataFrame, _batch_id: str) -> None:
+        entries = checkpoint(entries)
+        g_reviews = feeds.conform_g_entries(entries.where("source = 'G'"), stores)
+        y_reviews = feeds.conform_y_entries(entries.where("source = 'Y'"))
+        Run(target).load(FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews).distinct())
 
-    return [start(read_landing(spark, data, feed, pace), target, feed, partial(commit, feed), pace) for feed in conform]
+    landed = feeds.all_entries(read_landing(spark, data, "g_feed", pace), read_landing(spark, data, "y_feed", pace))
+    return start(landed, target, FEED_REVIEWS.name, commit, pace)
 
 
 def stream_sentiment(

@@ -14,6 +14,8 @@ from reviewmill.sources.inputs import Data
 from reviewmill.sources.warehouse import FEED_DELAYS, STORE_TOTALS, KeyedTable, Warehouse
 from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
 
+__all__ = ["stream_store_totals", "stream_daily_feed_counts"]
+
 
 def _keep_current(totals: DataFrame, warehouse: Warehouse, table: KeyedTable, pace: Pace) -> StreamingQuery:
     return start(totals, warehouse, table.name, partial(warehouse.upsert, table), pace)

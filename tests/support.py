@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reviewmill import schemas
+from reviewmill.functions.rows import EXACT_JSON
 from reviewmill.session import small_frame
-from reviewmill.sources.inputs import Inputs
+from reviewmill.sources.inputs import Inputs, Location
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -41,6 +43,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Iterable], expected: DataFrame
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows that DuckDB finds over the datasets in `folder`."""
     with duckdb.connect() as database:
+        # Parquet statistics leave NaN out, so conclusions drawn from them are wrong for columns that hold it.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in schemas.RAW:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = database.sql(sql)
@@ -54,6 +58,16 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual, rows)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return small_frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def land_json_lines(rows: DataFrame, folder: Path) -> Location:
+    rows.write.options(**EXACT_JSON).json(str(folder))
+    return Location(str(folder), "json-lines")
+
+
 def inputs_of(spark: SparkSession, **datasets: list[dict]) -> Inputs:
     """In-memory inputs with the given records. Other columns are null and other datasets empty."""
     frames = {name: small_frame(spark, datasets.get(name, []), schema) for name, schema in schemas.RAW.items()}
