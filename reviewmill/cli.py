@@ -73,6 +73,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         parser.add_argument("--brand", default=DEFAULT_STUDY.brand)
         years = DEFAULT_STUDY.first_year, DEFAULT_STUDY.last_year
         parser.add_argument("--years", type=int, nargs=2, default=years, metavar=("FIRST", "LAST"))
+        parser.add_argument("--g-states", type=json.loads, default=DEFAULT_STUDY.g_states, help="JSON: code to name")
+        parser.add_argument("--y-states", type=json.loads, default=DEFAULT_STUDY.y_states, help="JSON: code to name")
     if "model" in arguments:
         models = parser.add_mutually_exclusive_group()
         models.add_argument("--trained-model", metavar="FOLDER", help="score with what train-sentiment-model saved")
@@ -112,7 +114,7 @@ def _arguments(spark: SparkSession, command: Callable[..., Any], options: argpar
     composed = {
         "data": data,
         "model": model,
-        "study": lambda: Study(options.brand, *options.years),
+        "study": lambda: Study(options.brand, *options.years, options.g_states, options.y_states),
         "pace": lambda: Pace(options.files_per_batch, options.interval),
     }
     wanted = inspect.signature(command).parameters

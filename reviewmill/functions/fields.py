@@ -46,6 +46,11 @@ def user_id_from_link(link: Column | str) -> Column:
     return F.regexp_substr(link, F.lit("(?<=userid=)[^&]+"))
 
 
+def unescape_path(path: Column) -> Column:
+    """A part of a file path with its `%XX` escapes resolved. A plus sign stays a plus sign."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
 def state_from_folder(folder: Column | str) -> Column:
     """The state in a dump folder's name: 'review-New_York' and 'review-New_York-2' give 'New_York'."""
     return F.nullif(F.get(F.split(folder, "-"), 1), F.lit(""))

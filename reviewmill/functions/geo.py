@@ -43,3 +43,14 @@ def unit_vector() -> dict[str, Column]:
 def chord(km: float) -> float:
     """The straight-line distance on the unit sphere between two points `km` apart."""
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def vector_length(component: str) -> Column:
+    """The length of a vector, given SQL for one component with `{axis}` in place of the axis's name."""
+    squares = (f"({component}) * ({component})".format(axis=axis) for axis in AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates for the box around a group's points: `min_x`, `max_x` and so on."""
+    return [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in AXES for bound in ("min", "max")]

@@ -17,7 +17,7 @@ from reviewmill.operators.listings import DOUBTFUL_STATE
 from reviewmill.operators.reviews import Dedupe, y_dump_records
 from reviewmill.operators.spatial import COORDINATES
 from reviewmill.plans.brand import BrandTables
-from reviewmill.session import checkpoint_and_measure, concurrently, fresh_folder
+from reviewmill.session import checkpoint_and_measure, concurrently, output_path
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked, read
 from reviewmill.sources.warehouse import G_BUSINESSES, G_REVIEWS, Y_BUSINESSES, Y_REVIEWS
@@ -107,16 +107,17 @@ def build_crosswalk(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
 
     The pairs are written as CSV to `out/crosswalk`, and the addresses that found no place to `out/unmatched`.
     """
-    out, is_unmatched = out or fresh_folder(spark, "places"), F.col("place_id") == places.NO_PLACE
+    pairs_path, unmatched_path = output_path(spark, out, "crosswalk"), output_path(spark, out, "unmatched")
+    is_unmatched = F.col("place_id") == places.NO_PLACE
     matched = BrandTables(spark, checked(data), study).crosswalk()
     matched, found = checkpoint_and_measure(matched, unmatched=F.count_if(is_unmatched))
     crosswalk = matched.select(*schemas.CROSSWALK.names)
     concurrently(
         spark,
-        lambda: write_csv(crosswalk, f"{out}/crosswalk"),
-        lambda: write_csv(matched.where(is_unmatched).select("business_id", "address"), f"{out}/unmatched"),
+        lambda: write_csv(crosswalk, pairs_path),
+        lambda: write_csv(matched.where(is_unmatched).select("business_id", "address"), unmatched_path),
     )
-    logger.info("%d addresses have no candidate; see %s/unmatched", found["unmatched"], out)
+    logger.info("%d addresses have no candidate; see %s", found["unmatched"], unmatched_path)
     return crosswalk
 
 
@@ -144,12 +145,12 @@ def conform_y_feed(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def resolve_states(spark: SparkSession, data: Data, max_km: float = 50.0, out: str | None = None) -> DataFrame:
-    """Give every G listing a state from its address or coordinates, and store the listings as Parquet at `out`."""
+    """Give every G listing a state from its address or coordinates, and store them as Parquet in `out/g_listings`."""
     listings, state_codes, gazetteer = (
         read(spark, checked(data), name) for name in ("g_businesses", "state_codes", "gazetteer")
     )
     resolved = places.resolve_states(listings, state_codes, gazetteer, max_km)
-    stored = write_parquet(resolved, out or fresh_folder(spark, "g_listings"))
+    stored = write_parquet(resolved, output_path(spark, out, "g_listings"))
     unresolved = stored.where("state_code IS NULL").select(*COORDINATES).distinct().count()
     logger.info("%d coordinate pairs found no state", unresolved)
     return stored.select("gmap_id", "address", "state_code", "method")

@@ -28,12 +28,8 @@ BRONZE = ("g_businesses", "y_businesses", "g_reviews", "y_reviews", "g_feed", "y
 
 def _build_bronze(run: Run, data: Data) -> Inputs:
     """Store the raw datasets unchanged, and return inputs that read the stored copies."""
-
-    def store(dataset: str) -> None:
-        run.load(raw_table(dataset), read(run.warehouse.spark, checked(data), dataset))
-
-    run.attempt({raw_table(dataset): partial(store, dataset) for dataset in BRONZE})
-    run.raise_on_failure()
+    read_raw = partial(read, run.warehouse.spark, checked(data))
+    run.load_each({raw_table(dataset): partial(read_raw, dataset) for dataset in BRONZE}).raise_on_failure()
     return as_inputs(data).using(**{dataset: run.warehouse.read(raw_table(dataset)) for dataset in BRONZE})
 
 
@@ -43,7 +39,8 @@ def _build_gold(run: Run, model: SentimentModel) -> None:
     def enrich(reviews: DataFrame) -> DataFrame:
         return score(with_store_location(spread(reviews), businesses), model)
 
-    run.attempt({TOPIC_INPUT: lambda: run.load(TOPIC_INPUT, reviews_with_text(run.warehouse), finish=enrich)})
+    with run.step(TOPIC_INPUT):
+        run.load(TOPIC_INPUT, reviews_with_text(run.warehouse), finish=enrich)
     run.raise_on_failure()
 
 

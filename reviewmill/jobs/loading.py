@@ -19,6 +19,7 @@ from reviewmill.operators.incremental import Batch
 from reviewmill.operators.reviews import with_text, with_whole_hours
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
+from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked
 from reviewmill.sources.readers import read_csv
@@ -41,16 +42,14 @@ def load_history(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, now: datetime | None = None
 ) -> Run:
     """Conform both providers' listings and review dumps and load them into their four tables."""
-    run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
-    run.attempt(
-        {
-            Y_BUSINESSES: lambda: run.load(Y_BUSINESSES, brand.y_businesses()),
-            Y_REVIEWS: lambda: run.load(Y_REVIEWS, brand.y_reviews()),
-            G_BUSINESSES: lambda: run.load(G_BUSINESSES, brand.g_businesses()),
-            G_REVIEWS: lambda: run.load(G_REVIEWS, brand.g_reviews()),
-        }
-    )
-    return run
+    brand = BrandTables(spark, checked(data), study)
+    batches = {
+        Y_BUSINESSES: brand.y_businesses,
+        Y_REVIEWS: brand.y_reviews,
+        G_BUSINESSES: brand.g_businesses,
+        G_REVIEWS: brand.g_reviews,
+    }
+    return Run(Warehouse(spark, warehouse), now).load_each(batches)
 
 
 def table_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -82,19 +81,20 @@ def _merge_feeds(
             return brand.g_feed(items)
         return brand.g_feed(items, feeds.store_keys(read_csv(brand.spark, crosswalk_csv, schemas.CROSSWALK)))
 
-    def merge(dataset: str, table: Table, reviews: DataFrame) -> None:
-        batch = Batch.of(reviews, table.partition_by)
-        run.load(table, batch, dataset=dataset)
-        if batch.size:
+    def merge(dataset: str, table: Table, conform: Callable[[], DataFrame]) -> None:
+        with run.step(table, dataset):
+            batch = Batch.of(conform(), table.partition_by)
+            run.load(table, batch, dataset=dataset)
+            if not batch.size:
+                return
             run.verify(table, batch, dataset=dataset)
             if afterwards:
                 afterwards(table, batch)
 
-    run.attempt(
-        {
-            G_REVIEWS: lambda: merge("g_feed", G_REVIEWS, g_feed()),
-            Y_REVIEWS: lambda: merge("y_feed", Y_REVIEWS, brand.y_feed(items)),
-        }
+    concurrently(
+        brand.spark,
+        lambda: merge("g_feed", G_REVIEWS, g_feed),
+        lambda: merge("y_feed", Y_REVIEWS, partial(brand.y_feed, items)),
     )
     return run
 

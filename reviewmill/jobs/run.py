@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -88,7 +89,8 @@ class Run:
         if earlier:
             stored = self.warehouse.read(table, earlier)
             saved = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
-            (description, loaded), before = concurrently(spark, lambda: _load_unseen(saved, stored, append), stored.count)
+            load_unseen = partial(_load_unseen, saved, stored, append)
+            (description, loaded), before = concurrently(spark, load_unseen, stored.count)
         else:
             # With nothing to compare, the rows go straight to the table and are not saved on the way.
             loaded, before = append(batch.rows if isinstance(batch, Batch) else batch), 0
@@ -102,18 +104,25 @@ class Run:
         result = batch.reconcile(self.warehouse.read(table), by=[]).first()
         return self.record(Outcome(dataset or table.name, result.status, missing_rows=result.missing_rows))
 
-    def attempt(self, steps: Mapping[Table, Callable[[], object]]) -> None:
-        """Run one step per table, side by side. A step that fails is logged, and the others go on."""
+    @contextmanager
+    def step(self, table: Table, dataset: str | None = None) -> Iterator[None]:
+        """Work on a table whose failure is logged instead of raised, so that the run's other steps go on."""
+        try:
+            yield
+        except Exception as error:
+            logger.error("%s failed: %s", dataset or table.name, error)
+            stored = self.warehouse.read(table).count()
+            self.record(Outcome(dataset or table.name, ERROR, table_rows=stored, message=str(error)))
 
-        def guarded(table: Table) -> None:
-            try:
-                steps[table]()
-            except Exception as error:
-                logger.error("%s failed: %s", table.name, error)
-                stored = self.warehouse.read(table).count()
-                self.record(Outcome(table.name, ERROR, table_rows=stored, message=str(error)))
+    def load_each(self, batches: Mapping[Table, Callable[[], DataFrame]]) -> "Run":
+        """Build and load a batch for each table, side by side and each as a `step` of its own."""
 
-        concurrently(self.warehouse.spark, *(partial(guarded, table) for table in steps))
+        def load_one(table: Table) -> None:
+            with self.step(table):
+                self.load(table, batches[table]())
+
+        concurrently(self.warehouse.spark, *(partial(load_one, table) for table in batches))
+        return self
 
     def raise_on_failure(self) -> "Run":
         """Fail if a step failed or a verification found rows missing; else return the run."""

@@ -12,7 +12,7 @@ from reviewmill.operators.incremental import Batch, in_partitions, recent_months
 from reviewmill.operators.reviews import union_providers, with_text
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
-from reviewmill.session import concurrently, spread
+from reviewmill.session import concurrently, output_path, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked
 from reviewmill.sources.readers import read_csv
@@ -122,10 +122,11 @@ def score_in_chunks(
 
 
 def score_csv_exports(spark: SparkSession, g_csv: str, y_csv: str, out: str, model: SentimentModel) -> DataFrame:
-    """Score CSV exports of both review tables, write the result as CSV to `out`, and return that export."""
+    """Score CSV exports of both review tables, write the result as CSV to `out/scored_reviews`, and return it."""
     reviews = union_providers(read_csv(spark, g_csv, schemas.REVIEW), read_csv(spark, y_csv, schemas.Y_REVIEW))
-    write_csv(score(reviews, model), out)
-    return read_csv(spark, out, schemas.SCORED_REVIEW)
+    path = output_path(spark, out, "scored_reviews")
+    write_csv(score(spread(reviews), model), path)
+    return read_csv(spark, path, schemas.SCORED_REVIEW)
 
 
 def enrich_scored_reviews(

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill import schemas
 from reviewmill.functions.fields import state_from_folder
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.profiling import content_profile
-from reviewmill.session import concurrently, fresh_folder
+from reviewmill.session import concurrently, fresh_folder, output_path
 from reviewmill.sources import layout
 from reviewmill.sources.inputs import Data, as_inputs, checked, read
 from reviewmill.sources.writers import write_parquet
@@ -53,9 +52,9 @@ def convert_dumps_to_parquet(
 
 
 def compact_reviews_by_state(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Compact G's many review shards into few large Parquet files per state, and summarise each stored state."""
+    """Compact G's many review shards into few large files in `out/g_reviews_by_state`, and summarise each state."""
     reviews = read(spark, checked(data), "g_reviews").withColumn("state", state_from_folder("folder"))
-    stored = write_parquet(reviews, out or fresh_folder(spark, "g_reviews"), partition_by=["state"])
+    stored = write_parquet(reviews, output_path(spark, out, "g_reviews_by_state"), partition_by=["state"])
     return stored.groupBy("state").agg(
         F.expr("count(*) AS reviews"),
         F.expr("count(DISTINCT gmap_id) AS stores"),
@@ -69,12 +68,12 @@ def compact_reviews_by_state(spark: SparkSession, data: Data, out: str | None =
 def split_large_files(
     spark: SparkSession, data: Data, limit_bytes: float = 100_000 * 1024, out: str | None = None
 ) -> DataFrame:
-    """Copy the review and listing files, splitting those over the limit into near-equal pieces; report on each file."""
-    out = out or fresh_folder(spark, "pieces")
+    """Copy the review and listing files to `out/pieces`, splitting those over the limit evenly; report on each."""
+    pieces = output_path(spark, out, "pieces")
 
     def split(dataset: str) -> DataFrame:
-        source, schema = as_inputs(data).source(dataset).path, schemas.RAW[dataset]
-        return layout.split_files(spark, source, schema, f"{out}/{dataset}", limit_bytes, EXTRA_PIECES[dataset])
+        source = as_inputs(data).source(dataset).path
+        return layout.split_files(spark, source, f"{pieces}/{dataset}", limit_bytes, EXTRA_PIECES[dataset])
 
     return _per_dataset(spark, split, list(EXTRA_PIECES))
 
@@ -90,12 +89,12 @@ def split_to_share_of_largest(
 def write_users_size_capped(
     spark: SparkSession, data: Data, cap_bytes: int = 100 * 1024 * 1024, min_pieces: int = 30, out: str | None = None
 ) -> DataFrame:
-    """Write Y's members, whose rows vary greatly in width, as Parquet pieces that each fit a memory cap.
+    """Write Y's members, whose rows vary in width, to `out/y_users_in_pieces` in files that fit a memory cap.
 
     The cap is lowered where that is needed to get about `min_pieces`. Returns each stored row's size and piece.
     """
     users = read(spark, checked(data), "y_users")
     size = row_bytes(users.schema)
     cap_bytes = min(cap_bytes, math.ceil((users.agg(F.sum(size)).first()[0] or 1) / min_pieces))
-    stored = layout.write_size_capped(users, out or fresh_folder(spark, "y_users"), cap_bytes)
+    stored = layout.write_size_capped(users, output_path(spark, out, "y_users_in_pieces"), cap_bytes)
     return stored.select("user_id", size.alias("row_bytes"), "piece")

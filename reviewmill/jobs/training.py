@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 def load_trained_model(spark: SparkSession, folder: str) -> LexiconModel:
     """The model that `train_sentiment_model` saved to `folder`, ready for any scoring job."""
-    return LexiconModel(read_parquet(spark, folder, schemas.TERM_WEIGHTS), training.WEIGHT_UNIT)
+    return LexiconModel(read_parquet(spark, f"{folder}/term_weights", schemas.TERM_WEIGHTS), training.WEIGHT_UNIT)
 
 
 def train_sentiment_model(
@@ -36,7 +36,7 @@ def train_sentiment_model(
     labelled, cleaned = training.with_star_labels(read_spread(spark, data, "y_reviews")), clean_text("text")
     earlier = labelled.where(moment_text_in_years(F.col("date"), 1, first_test_year - 1))
     later = labelled.where(moment_text_in_years(F.col("date"), first_test_year, 9999))
-    write_parquet(training.learn_weights(earlier, cleaned), out)
+    write_parquet(training.learn_weights(earlier, cleaned), f"{out}/term_weights")
 
     tested = classify(later.select("review_id", "label", "text"), load_trained_model(spark, out), cleaned)
     probability = training.positive_probability().alias("positive_probability")

@@ -25,7 +25,7 @@ Partition = tuple[int | None, ...]
 
 
 def in_partitions(rows: DataFrame, columns: Sequence[str], partitions: Iterable[Partition]) -> DataFrame:
-    """The rows whose integer `columns` hold one of the given combinations. On partition columns, only those are read."""
+    """The rows whose integer `columns` hold one of the given combinations. Other partitions are not read."""
     if not columns:
         return rows
     combinations = [", ".join("INT(NULL)" if value is None else f"{value:d}" for value in each) for each in partitions]
@@ -67,36 +67,39 @@ class Batch:
     def _is_small(self) -> bool:
         return self.size * _KEY_BYTES <= broadcast_limit(self.keyed.sparkSession)
 
-    def _lookup(self, keys: DataFrame) -> DataFrame | Lookup:
+    def _lookup(self, keys: DataFrame) -> Lookup:
         """Keys to join with. For a small batch there is at most one per batch row, so they need no measuring."""
-        return Lookup(keys, small=True) if self._is_small else keys.distinct()
+        return Lookup(keys, small=True) if self._is_small else Lookup.saved(keys.distinct())
 
-    def _comparable(self, stored: DataFrame) -> DataFrame:
-        """The stored rows in the batch's partitions, with their fingerprints over the batch's columns."""
-        nearby = in_partitions(stored, self.partition_by, self.partitions)
-        return nearby.withColumn("fingerprint", fingerprint(self.schema))
+    def _candidates(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that could equal a batch row, with their fingerprints over the batch's columns.
 
-    def _matches(self, stored: DataFrame) -> DataFrame:
-        own = self._lookup(self.keyed.select("fingerprint"))
-        return join_lookup(self._comparable(stored), own, "fingerprint", "left_semi")
+        Only the batch's partitions are read. For a small batch, a cheap hash discards nearly all of their rows right
+        at the scan, so the table is neither digested nor shuffled.
+        """
+        nearby = in_partitions(stored, self.partition_by, self.partitions)
+        if self._is_small:
+            quick = F.xxhash64(*self.schema.names).alias("quick")
+            nearby = nearby.select("*", quick).join(F.broadcast(self.keyed.select(quick)), "quick", "left_semi")
+        return nearby.select(*stored.columns, fingerprint(self.schema).alias("fingerprint"))
 
     def _stored_fingerprints(self, stored: DataFrame) -> DataFrame:
-        """For a small batch these are only its own, so the table is scanned but never shuffled."""
-        return (self._matches(stored) if self._is_small else self._comparable(stored)).select("fingerprint").distinct()
+        return self._candidates(stored).select("fingerprint").distinct()
 
     def stored_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows that equal a batch row, as often as they are stored."""
-        return self._matches(stored).drop("fingerprint")
+        own = self._lookup(self.keyed.select("fingerprint"))
+        return join_lookup(self._candidates(stored), own, "fingerprint", "left_semi").drop("fingerprint")
 
     def unseen_in(self, stored: DataFrame) -> DataFrame:
         """The rows that equal no stored row. Columns that only the stored table has are not compared."""
         seen = self._lookup(self._stored_fingerprints(stored))
-        return join_lookup(self.keyed, seen, "fingerprint", "left_anti").drop("fingerprint")
+        return join_lookup(self.keyed, seen, "fingerprint", "left_anti", stored=True).drop("fingerprint")
 
     def reconcile(self, stored: DataFrame, by: Sequence[str]) -> DataFrame:
         """Per group: `batch_rows`, the `missing_rows` among them, and `status` 'complete' or 'pending'."""
         seen = self._lookup(self._stored_fingerprints(stored).withColumn("is_stored", F.lit(True)))
-        marked = join_lookup(self.keyed.select(*by, "fingerprint"), seen, "fingerprint", "left")
+        marked = join_lookup(self.keyed.select(*by, "fingerprint"), seen, "fingerprint", "left", stored=True)
         counts = F.count("*").alias("batch_rows"), F.count_if(F.isnull("is_stored")).alias("missing_rows")
         status = F.when(F.col("missing_rows") == 0, "complete").otherwise("pending")
         return marked.groupBy(*by).agg(*counts).withColumn("status", status)
@@ -108,5 +111,5 @@ class Batch:
         """
         overlap = stored
         for column in (name for name in ID_COLUMNS if name in self.schema.names):
-            overlap = join_lookup(overlap, self._lookup(self.keyed.select(column)), column, "left_semi")
+            overlap = join_lookup(overlap, self._lookup(self.keyed.select(column)), column, "left_semi", stored=True)
         return overlap.selectExpr(*stored.columns)

@@ -45,16 +45,20 @@ class Lookup:
         return cls(saved, small=(size["bytes"] or 0) <= broadcast_limit(table.sparkSession))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """An inner, left, semi or anti join in which no key of `rows`, however frequent, ends up in one task.
 
     A small lookup is broadcast. Of a large one, only the part for the most frequent keys is: their rows stay where
-    they are, and the others, none of whose keys can have over a thousandth of the rows, are shuffled.
+    they are, and the others, none of whose keys can have over a thousandth of the rows, are shuffled. That takes
+    several passes over `rows`, so they are checkpointed first, unless they come straight from `stored` data.
     """
     keys, lookup = [on] if isinstance(on, str) else list(on), Lookup.of(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.table), keys, how)
 
+    rows = rows if stored else checkpoint(rows)
     # A hash also stands for null keys, and a collision merely treats one more key as frequent.
     key_hash = F.xxhash64(*keys)
     frequent = rows.groupBy(key_hash.alias("hot_key")).count().orderBy(F.desc("count"), "hot_key").limit(_HOT_KEYS)

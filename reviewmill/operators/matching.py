@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.functions.geo import AXES, TOLERANCE, chord, has_valid_coordinates, unit_vector
+from reviewmill.functions import geo
 from reviewmill.operators.components import connected_components
 from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.operators.spatial import COORDINATES, nearest, points_within
@@ -46,22 +46,35 @@ def nearest_namesakes(y_listings: DataFrame, g_listings: DataFrame) -> DataFrame
     )
 
 
+def _in_cells(listings: DataFrame, km: float) -> DataFrame:
+    """The rows that can be linked, each with its `cell`: its name and a cube that is at most `km` across."""
+    side = max(geo.chord(km) - geo.TOLERANCE, geo.TOLERANCE) / math.sqrt(len(geo.AXES))
+    cell = F.struct("name", *(F.floor(F.col(axis) / side).alias(axis) for axis in geo.AXES))
+    linkable = listings.where(F.col("name").isNotNull() & geo.has_valid_coordinates())
+    return linkable.withColumns(geo.unit_vector()).withColumn("cell", cell)
+
+
 def _cell_links(spots: DataFrame, cells: DataFrame, km: float) -> DataFrame:
     """Edges (a, b) between the anchors of cells that have two spots, one in each, at most `km` apart.
 
-    One spot of each cell settles most pairs. The others are settled exactly, by a nearest-point search between them.
+    One spot of each cell shows most pairs to be linked, or their boxes show them to be apart. The pairs left open
+    are settled exactly, by a nearest-point search from one cell into the other.
     """
-    pairs = points_within(cells, cells, 3 * km, by=["name"]).where("anchor < target.anchor")
+    reach = geo.chord(km) + geo.TOLERANCE
+    box_gap = geo.vector_length("greatest(target.min_{axis} - max_{axis}, min_{axis} - target.max_{axis}, 0)")
     is_linked = F.col("distance_km") <= km
-    is_open = ~is_linked & ~(F.col("one_spot") & F.col("target.one_spot"))
-    pairs, found = checkpoint_and_measure(pairs.where(is_linked | is_open), open=F.count_if(is_open))
-    links = pairs.where(is_linked).selectExpr("anchor AS a", "target.anchor AS b")
+    pairs = points_within(cells, cells, 3 * km, by=["name"]).where("anchor < target.anchor").where(box_gap <= reach)
+    pairs, found = checkpoint_and_measure(pairs, open=F.count_if(~is_linked))
+    edge = "anchor AS a", "target.anchor AS b"
+    links = pairs.where(is_linked).selectExpr(*edge)
     if not found["open"]:
         return links
 
     places = spots.select("cell", *COORDINATES).distinct()
-    open_pairs = pairs.where(is_open).selectExpr("cell", "target.cell AS other", "anchor AS a", "target.anchor AS b")
-    probes = checkpoint(join_lookup(places, open_pairs, "cell").selectExpr("other AS cell", *COORDINATES, "a", "b"))
+    facing = join_lookup(places, pairs.where(~is_linked).select("cell", "anchor", "target"), "cell")
+    spot_gap = geo.vector_length("greatest(target.min_{axis} - {axis}, {axis} - target.max_{axis}, 0)")
+    in_reach = facing.withColumns(geo.unit_vector()).where(spot_gap <= reach)
+    probes = checkpoint(in_reach.selectExpr("target.cell", *COORDINATES, *edge))
     others = join_lookup(places, probes.select("cell").distinct(), "cell", "left_semi")
     close = nearest(probes, others, by=["cell"]).where(is_linked)
     return links.unionByName(probes.join(close, ["cell", *COORDINATES], "left_semi").select("a", "b"))
@@ -76,13 +89,9 @@ def link_stores(listings: DataFrame, km: float) -> DataFrame:
     listing, its anchor, and only neighbouring cells are compared, so the work stays linear however crowded a spot is.
     """
     listings = listings.withColumn("node", F.concat_ws(":", "source", "business_id"))
-    side = max(chord(km) - TOLERANCE, TOLERANCE) / math.sqrt(len(AXES))
-    cell = F.struct("name", *(F.floor(position / side).alias(axis) for axis, position in unit_vector().items()))
-    spots = listings.where(F.col("name").isNotNull() & has_valid_coordinates()).withColumn("cell", cell)
-
-    first, last = F.min(F.struct(*COORDINATES)), F.max(F.struct(*COORDINATES))
-    summary = F.min("node").alias("anchor"), first.alias("first"), (first == last).alias("one_spot")
-    cells = Lookup.saved(spots.groupBy("cell").agg(*summary).select("cell", "cell.name", "anchor", "first.*", "one_spot"))
+    spots = _in_cells(listings, km)
+    summary = F.min("node").alias("anchor"), F.min(F.struct(*COORDINATES)).alias("spot"), *geo.bounding_box()
+    cells = Lookup.saved(spots.groupBy("cell").agg(*summary).select("*", "cell.name", "spot.*").drop("spot"))
 
     anchors = Lookup(cells.table.select("cell", "anchor"), cells.small)
     members = join_lookup(spots, anchors, "cell").selectExpr("node AS a", "anchor AS b")

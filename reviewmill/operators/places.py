@@ -39,7 +39,8 @@ def reverse_geocode(rows: DataFrame, gazetteer: DataFrame, max_km: float) -> Dat
 def with_geocoded(rows: DataFrame, doubtful: Column, gazetteer: DataFrame, field: str, max_km: float) -> DataFrame:
     """Add `geocoded`: the gazetteer's `field` for every row that shares its coordinates with a `doubtful` row."""
     found = reverse_geocode(rows.where(doubtful), gazetteer, max_km)
-    return join_lookup(rows, found.select(*COORDINATES, F.col(field).alias("geocoded")), COORDINATES, "left")
+    answers = found.select(*COORDINATES, F.col(field).alias("geocoded"))
+    return join_lookup(rows, answers, COORDINATES, "left", stored=True)
 
 
 def _first_mention(text: Column, needles: list[tuple[str, str]]) -> Column:

@@ -7,7 +7,7 @@ reviews count as the same, and `Dedupe` makes that a choice.
 from collections.abc import Collection
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
@@ -32,7 +32,7 @@ def of_stores(reviews: DataFrame, stores: Stores, key: str) -> DataFrame:
     if isinstance(stores, DataFrame):
         stores = Lookup.of(stores.select(key).distinct())
     if isinstance(stores, Lookup):
-        return join_lookup(reviews, stores, key, "left_semi").selectExpr(*reviews.columns)
+        return join_lookup(reviews, stores, key, "left_semi", stored=True).selectExpr(*reviews.columns)
     return reviews.where(F.col(key).isin(list(stores)))
 
 

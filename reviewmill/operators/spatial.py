@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmill.functions.geo import AXES, TOLERANCE, chord, distance_km, has_valid_coordinates, unit_vector
+from reviewmill.functions.geo import (
+    AXES,
+    TOLERANCE,
+    bounding_box,
+    chord,
+    distance_km,
+    has_valid_coordinates,
+    unit_vector,
+    vector_length,
+)
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.joins import Lookup, broadcast_limit, join_lookup
 from reviewmill.session import checkpoint_and_measure
@@ -24,12 +33,6 @@ def _as_targets(points: DataFrame, *keep: str) -> DataFrame:
     return packed.select(*keep, "target", *AXES)
 
 
-def _length(components: Sequence[str]) -> str:
-    """SQL for the length of a vector."""
-    squares = " + ".join(f"({component}) * ({component})" for component in components)
-    return f"sqrt({squares})"
-
-
 def _target_distance() -> Column:
     return distance_km(*COORDINATES, "target.latitude", "target.longitude")
 
@@ -52,7 +55,7 @@ def points_within(rows: DataFrame, points: DataFrame, km: float, by: Sequence[st
     probes = probes.withColumn("_cell", F.xxhash64(*(f"cell_{axis}" for axis in AXES)))
 
     # The straight line rules out most candidates without any trigonometry.
-    is_near = F.expr(_length([f"{axis} - target_{axis}" for axis in AXES])) <= reach
+    is_near = vector_length("{axis} - target_{axis}") <= reach
     pairs = join_lookup(probes, targets, [*by, "_cell"]).withColumn("distance_km", _target_distance())
     return pairs.where(is_near & (F.col("distance_km") <= km)).select(*rows.columns, "target", "distance_km")
 
@@ -73,8 +76,7 @@ def _search_depth(targets: DataFrame, by: Sequence[str]) -> int:
 def _cells(targets: DataFrame, by: Sequence[str], level: int) -> DataFrame:
     """The occupied cells of a level, each with its parent `_cell` and the bounding box of its points."""
     ids = F.expr(_cell_at(level - 1)).alias("_cell"), F.expr(_cell_at(level)).alias("_child")
-    box = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in AXES for bound in ("min", "max")]
-    return targets.groupBy(*by, *ids).agg(*box)
+    return targets.groupBy(*by, *ids).agg(*bounding_box())
 
 
 def nearest(spots: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -98,8 +100,8 @@ def nearest(spots: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame
     frontier = spots.where(has_valid_coordinates()).select(*key).distinct().withColumns(unit_vector())
     frontier = frontier.withColumn("_cell", F.expr(_cell_at(0)))
 
-    near_side = F.expr(_length([f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in AXES]))
-    far_side = F.expr(_length([f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in AXES]))
+    near_side = vector_length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
+    far_side = vector_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     depth = _search_depth(targets, by)
     for level in range(1, depth + 1):
         frontier = (

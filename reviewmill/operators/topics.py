@@ -16,7 +16,8 @@ from reviewmill.operators.ranking import top_rows_per_group
 from reviewmill.session import checkpoint, checkpoint_and_measure, concurrently, small_frame
 
 _VOCABULARY = "term_index int, term string, occurrences bigint"
-_TERMS_PER_TASK = 10_000
+_TERMS_PER_TASK = 25_000
+_MODEST_CORPUS_TERMS = 250_000
 
 
 @dataclass(frozen=True)
@@ -102,10 +103,18 @@ class VocabularyTooLarge(ValueError):
 
 
 def _prepared(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents' terms, saved for the passes over them and spread over the cores, and their number."""
-    saved, found = checkpoint_and_measure(documents.select("terms"), rows=F.count("*"), terms=F.sum(F.size("terms")))
-    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, (found["terms"] or 0) // _TERMS_PER_TASK)
-    return saved.repartition(tasks) if saved.rdd.getNumPartitions() < tasks else saved, found["rows"]
+    """The documents' terms, saved for the passes over them and spread over the cores, and their number.
+
+    A modest corpus is arranged by its content, so that a seed gives the same topics in whatever order rows came.
+    """
+    total_terms = F.zeroifnull(F.sum(F.size("terms")))
+    saved, found = checkpoint_and_measure(documents.select("terms"), rows=F.count("*"), terms=total_terms)
+    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, found["terms"] // _TERMS_PER_TASK + 1)
+    if found["terms"] + found["rows"] <= _MODEST_CORPUS_TERMS:
+        saved = saved.repartition(tasks, "terms").sortWithinPartitions("terms")
+    elif saved.rdd.getNumPartitions() < tasks:
+        saved = saved.repartition(tasks)
+    return saved, found["rows"]
 
 
 def _local_vocabulary(documents: DataFrame, settings: TopicSettings) -> dict[str, int] | None:

@@ -45,6 +45,7 @@ class BrandTables:
     study: Study = DEFAULT_STUDY
 
     def raw(self, dataset: str) -> DataFrame:
+        """A whole raw dataset, of any brand."""
         return read(self.spark, self.data, dataset)
 
     @cached_property
@@ -67,9 +68,11 @@ class BrandTables:
         return dump_records(reviews.of_stores(self.raw("g_reviews"), self.g_listings, "gmap_id"), self.y_dump)
 
     def g_businesses(self) -> DataFrame:
+        """The conformed G listings of the brand's open stores."""
         return listings.conform_g_listings(listings.still_open(self.g_listings), self.study.g_states)
 
     def y_businesses(self) -> DataFrame:
+        """The conformed Y listings, closed stores included."""
         gazetteer = self.raw("gazetteer")
         return listings.conform_y_listings(self.y_listings, self.study.y_states, gazetteer, self.study.geocode_km)
 
@@ -80,6 +83,7 @@ class BrandTables:
         return reviews.conform_g_dump(dump, self.study.first_year, self.study.last_year, dedupe)
 
     def y_reviews(self, dedupe: Dedupe = Dedupe.NEVER) -> DataFrame:
+        """The conformed Y reviews."""
         return reviews.conform_y_dump(self.y_dump, self.study.first_year, self.study.last_year, dedupe)
 
     def all_reviews(self) -> DataFrame:
@@ -93,6 +97,7 @@ class BrandTables:
 
     @cached_property
     def feed_stores(self) -> Lookup:
+        """The crosswalk in the form that G's feed is joined with."""
         return feeds.store_keys(self.crosswalk())
 
     def g_feed(self, items: Column | str = "true", stores: Lookup | None = None) -> DataFrame:

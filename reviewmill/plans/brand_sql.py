@@ -178,11 +178,6 @@ def with_whole_hours(g_reviews: str, y_reviews: str) -> str:
     return f"FROM ({g_reviews}) UNION ALL SELECT * REPLACE (left(hour, 2)::INT AS hour) FROM ({y_reviews})"
 
 
-def with_text_hours(g_reviews: str, y_reviews: str) -> str:
-    """Both providers' reviews, with `hour` as text."""
-    return f"SELECT * REPLACE (hour::VARCHAR AS hour) FROM ({g_reviews}) UNION ALL FROM ({y_reviews})"
-
-
 def classified(rows: str) -> str:
     """The `rows` with a text, with their logits, sentiment and label by the lexicon."""
     return f"""

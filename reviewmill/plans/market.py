@@ -1,6 +1,6 @@
 """The market around the brand: categories, the industry's largest brands, and how they are rated.
 
-Reports with an `out` argument also export their result there as CSV.
+Reports with an `out` argument also export their result as CSV to `out/<name of the report>`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +11,7 @@ from reviewmill.operators import market
 from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.ranking import with_rank
 from reviewmill.plans.brand import dump_records
-from reviewmill.session import fresh_folder
+from reviewmill.session import output_path
 from reviewmill.settings import BEAUTY, DEFAULT_STUDY, Industry, Study
 from reviewmill.sources.inputs import Data, read
 from reviewmill.sources.writers import publish_csv
@@ -32,15 +32,17 @@ def _y_listings(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _category_counts(spark: SparkSession, data: Data) -> DataFrame:
-    lists = {"G": read(spark, data, "g_businesses").select("category"), "Y": _y_listings(spark, data).select("category")}
-    return market.category_counts(union_labelled(lists, "source"), "source")
+    listings = {"G": read(spark, data, "g_businesses"), "Y": _y_listings(spark, data)}
+    lists = union_labelled({source: rows.select("category") for source, rows in listings.items()}, "source")
+    return market.category_counts(lists, "source")
 
 
 def category_frequency(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """All categories of each provider, ranked by how many listings name them."""
     order = F.desc("listings"), "category"
     ranked = with_rank(_category_counts(spark, data), order, "category_rank", by=["source"])
-    return publish_csv(ranked, out or fresh_folder(spark, "categories"), ["category_rank"], partition_by=["source"])
+    path = output_path(spark, out, "category_frequency")
+    return publish_csv(ranked, path, order_by=["category_rank"], partition_by=["source"])
 
 
 def industry_categories(
@@ -50,7 +52,8 @@ def industry_categories(
     at_g = market.matches_keywords(F.col("category"), industry.include, industry.exclude + industry.g_exclude)
     at_y = market.matches_keywords(F.col("category"), industry.include, industry.exclude)
     shortlist = _category_counts(spark, data).where(F.when(F.col("source") == "G", at_g).otherwise(at_y))
-    return publish_csv(shortlist, out or fresh_folder(spark, "industry"), ["category"], partition_by=["source"])
+    path = output_path(spark, out, "industry_categories")
+    return publish_csv(shortlist, path, order_by=["category"], partition_by=["source"])
 
 
 def state_category_counts(spark: SparkSession, data: Data, pattern: str = "Nightlife") -> DataFrame:
@@ -78,21 +81,24 @@ def top_brands_listed(
     spark: SparkSession, data: Data, industry: Industry = BEAUTY, n: int = 100, out: str | None = None
 ) -> DataFrame:
     """An industry's `n` largest brands at G, by the review counts that their listings show."""
-    return publish_csv(_g_leaders(spark, data, industry, n), out or fresh_folder(spark, "g_brands"), ["brand_rank"])
+    leaders = _g_leaders(spark, data, industry, n)
+    return publish_csv(leaders, output_path(spark, out, "top_brands_listed"), order_by=["brand_rank"])
 
 
 def top_brands_reviewed(
     spark: SparkSession, data: Data, industry: Industry = BEAUTY, n: int = 100, out: str | None = None
 ) -> DataFrame:
     """An industry's `n` largest brands at Y, by their reviews in the dump."""
-    return publish_csv(_y_leaders(spark, data, industry, n), out or fresh_folder(spark, "y_brands"), ["brand_rank"])
+    leaders = _y_leaders(spark, data, industry, n)
+    return publish_csv(leaders, output_path(spark, out, "top_brands_reviewed"), order_by=["brand_rank"])
 
 
 def compare_leaderboards(
     spark: SparkSession, data: Data, industry: Industry = BEAUTY, n: int = 100, out: str | None = None
 ) -> DataFrame:
     """The brands that are among the `n` largest at both providers, with both review volumes."""
-    return publish_csv(_common_leaders(spark, data, industry, n), out or fresh_folder(spark, "brands"), ["brand_rank"])
+    leaders = _common_leaders(spark, data, industry, n)
+    return publish_csv(leaders, output_path(spark, out, "compare_leaderboards"), order_by=["brand_rank"])
 
 
 def competitor_ratings(

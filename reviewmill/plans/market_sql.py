@@ -20,7 +20,8 @@ _CATEGORY_COUNTS = f"""
 SELECT source, category, count(*) AS listings FROM (SELECT source, unnest(category) AS category FROM ({LISTINGS}))
 WHERE category IS NOT NULL GROUP BY ALL"""
 
-_INDUSTRY_LISTINGS = f"FROM ({LISTINGS}) WHERE name IS NOT NULL AND len([c FOR c IN category IF {_in_industry('c')}]) > 0"
+_INDUSTRY_LISTINGS = f"""
+FROM ({LISTINGS}) WHERE name IS NOT NULL AND len([c FOR c IN category IF {_in_industry("c")}]) > 0"""
 
 CATEGORY_FREQUENCY = f"""
 SELECT *, row_number() OVER (PARTITION BY source ORDER BY listings DESC, category)::INT AS category_rank

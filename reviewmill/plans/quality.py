@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import parse_moment
 from reviewmill.operators import feeds, profiling, reviews
-from reviewmill.operators.columns import union_labelled
+from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.ranking import top_rows
 from reviewmill.plans.brand import dump_records
-from reviewmill.session import concurrently, fresh_folder
+from reviewmill.session import concurrently, output_path
 from reviewmill.sources.inputs import Data, checked, read, read_spread
 from reviewmill.sources.writers import write_parquet
 
@@ -53,7 +53,7 @@ def empty_elite_share(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def duplicate_counts(spark: SparkSession, data: Data, datasets: Sequence[str] = DUMPS) -> DataFrame:
-    """How many rows of each dump are duplicates. Y's reviews are compared without id and votes, to show double posts."""
+    """How many rows of each dump are duplicates. Ids and votes of Y's reviews are ignored, to show double posts."""
     compared = {name: read_spread(spark, data, name).drop(*_NOT_COMPARED.get(name, ())) for name in datasets}
     return union_labelled({name: profiling.duplicate_count(rows) for name, rows in compared.items()}, "dataset")
 
@@ -82,15 +82,15 @@ def preview_latest_reviews(spark: SparkSession, data: Data, n: int = 5) -> DataF
 def validate_raw_reviews(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Count the bad dates, bad ratings and missing texts in the dumps and feeds.
 
-    The faulty records are set aside, with their faults, in a quarantine dataset per input under `out`. An input whose
-    columns or types are not the declared ones is an error.
+    The faulty records are set aside, with their faults, in `out/quarantine/<dataset>`. An input whose columns or types
+    are not the declared ones is an error.
     """
-    out = out or fresh_folder(spark, "quarantine")
+    quarantine = output_path(spark, out, "quarantine")
 
     def validate(dataset: str) -> DataFrame:
         records = _RECORDS_OF[dataset](read(spark, checked(data), dataset))
-        rejected = write_parquet(profiling.with_faults(records).where("size(faults) > 0"), f"{out}/{dataset}")
-        tallies = records.selectExpr("true AS is_record").unionByName(rejected.select("faults"), True)
+        rejected = write_parquet(profiling.with_faults(records).where("size(faults) > 0"), f"{quarantine}/{dataset}")
+        tallies = union_by_name([records.selectExpr("true AS is_record"), rejected.select("faults")])
         return tallies.selectExpr(
             "count(is_record) AS records",
             *(f"count_if(array_contains(faults, '{fault}')) AS {fault}" for fault in profiling.FAULTS),

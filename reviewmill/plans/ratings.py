@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.dates import parse_moment
 from reviewmill.operators.summaries import mean_stars
 from reviewmill.plans.brand import BrandTables
-from reviewmill.session import fresh_folder
+from reviewmill.session import output_path
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data
 from reviewmill.sources.writers import publish_csv
@@ -21,10 +21,10 @@ _DATED_AND_RATED = "year IS NOT NULL AND stars IS NOT NULL"
 def rating_histogram(
     spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, out: str | None = None
 ) -> DataFrame:
-    """The number of reviews per provider, year and rating, also exported as CSV to `out`."""
+    """The number of reviews per provider, year and rating, also exported as CSV to `out/rating_histogram`."""
     rated, cell = BrandTables(spark, data, study).records().where(_DATED_AND_RATED), ["source", "year", "stars"]
     histogram = rated.groupBy(*cell).agg(F.count("*").alias("reviews"))
-    return publish_csv(histogram, out or fresh_folder(spark, "rating_histogram"), order_by=cell)
+    return publish_csv(histogram, output_path(spark, out, "rating_histogram"), order_by=cell)
 
 
 def mean_stars_by_year(

@@ -10,7 +10,7 @@ from reviewmill.operators import feeds, pages
 from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.pages import Y_SELECTORS, ReviewSelectors
 from reviewmill.plans.brand import BrandTables
-from reviewmill.session import checkpoint, fresh_folder
+from reviewmill.session import checkpoint, output_path
 from reviewmill.settings import DEFAULT_STUDY, REPORT_DAY, Study
 from reviewmill.sources.inputs import Data, read, read_spread
 from reviewmill.sources.readers import read_json_documents
@@ -34,14 +34,14 @@ def listing_urls(
     y_suffix: str = "?sort_by=date_desc",
     out: str | None = None,
 ) -> DataFrame:
-    """The page addresses of the brand's stores, also written under `out` as one work list per provider."""
+    """The page addresses of the brand's stores, also written to `out/listing_urls` as a work list per provider."""
     brand = BrandTables(spark, data, study)
     urls = {
         "G": brand.g_listings.select("url").dropna().distinct(),
         "Y": brand.y_listings.select(F.concat(F.lit(y_prefix), "business_id", F.lit(y_suffix)).alias("url")),
     }
     work_list = checkpoint(union_labelled(urls, "source"))
-    write_lines(work_list, out or fresh_folder(spark, "listing_urls"), partition_by=["source"])
+    write_lines(work_list, output_path(spark, out, "listing_urls"), partition_by=["source"])
     return work_list
 
 
@@ -63,10 +63,10 @@ def extract_element(spark: SparkSession, data: Data, tag: str = "div", css_class
 def pages_to_feed(
     spark: SparkSession, data: Data, selectors: ReviewSelectors = Y_SELECTORS, out: str | None = None
 ) -> DataFrame:
-    """Write the stored pages' new reviews to `out` as documents of Y's feed, and return them as the feed is read."""
-    out = out or fresh_folder(spark, "y_feed")
-    write_json_documents(pages.feed_items(read_spread(spark, data, "listing_pages"), selectors), out)
-    items = read_json_documents(spark, out, schemas.RAW["y_feed"])
+    """Write the stored pages' new reviews to `out/y_feed` as feed documents, and return what those hold."""
+    path = output_path(spark, out, "y_feed")
+    write_json_documents(pages.feed_items(read_spread(spark, data, "listing_pages"), selectors), path)
+    items = read_json_documents(spark, path, schemas.RAW["y_feed"])
     return items.selectExpr("item_id AS page_id", "business_id", "reviews")
 
 

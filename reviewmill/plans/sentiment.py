@@ -64,7 +64,7 @@ def filter_facets(
     return facets.select_facets(BrandTables(spark, data, study).enriched(model), selection)
 
 
-def busiest_stores(reviews: DataFrame, n: int) -> list[str]:
+def _busiest_stores(reviews: DataFrame, n: int) -> list[str]:
     """The ids of each source's `n` stores with the most reviews. Ties go to the lowest id."""
     counts = reviews.groupBy("source", "business_id").count()
     busiest = top_rows_per_group(counts, n, ["source"], (F.desc("count"), "business_id"), "rank")
@@ -83,10 +83,9 @@ def filter_business_stars(
 
     An empty list means all stores, and no rating means all ratings.
     """
-    brand = BrandTables(spark, data, study)
-    conformed = with_text(brand.all_reviews())
-    chosen = facets.select_stores_and_stars(conformed, busiest_stores(conformed, 3) if stores is None else stores, stars)
-    return score(chosen, model or default_model(spark, data))
+    conformed = with_text(BrandTables(spark, data, study).all_reviews())
+    stores = _busiest_stores(conformed, 3) if stores is None else stores
+    return score(facets.select_stores_and_stars(conformed, stores, stars), model or default_model(spark, data))
 
 
 def store_scorecard(
@@ -109,7 +108,8 @@ def sentiment_by_stars(
 ) -> DataFrame:
     """The sentiment labels per provider and rating, which shows whether the model agrees with the customers."""
     summary = summaries.sentiment_summary(BrandTables(spark, data, study).scored(model), ["source", "stars"])
-    return summary.selectExpr("source", "stars", "reviews", "positive", "reviews - positive AS negative", "positive_share")
+    both = summary.withColumn("negative", F.expr("reviews - positive"))
+    return both.select("source", "stars", "reviews", "positive", "negative", "positive_share")
 
 
 def top_terms_by_sentiment(
@@ -135,6 +135,6 @@ def dashboard_kpis(
 ) -> DataFrame:
     """The dashboard's five indicators per provider and year, with their change from the year before.
 
-    They are review volume, mean rating, positive share, net rating and the share of stores rated `target_stars` or more.
+    They are volume, mean rating, positive share, net rating and the share of stores rated `target_stars` or more.
     """
     return summaries.yearly_kpis(BrandTables(spark, data, study).scored(model), target_stars)

@@ -21,7 +21,8 @@ CLEANED_TEXTS = f"SELECT source, business_id, user_id, {clean('text')} AS text F
 
 CONTENT_TOKENS = f"""
 SELECT review_id, coalesce(string_agg(term, ' ' ORDER BY n), '') AS text_processed, count(term)::INT AS token_count
-FROM y_reviews LEFT JOIN ({term_uses("SELECT review_id, text FROM y_reviews", 1)}) USING (review_id) GROUP BY review_id"""
+FROM y_reviews LEFT JOIN ({term_uses("SELECT review_id, text FROM y_reviews", 1)}) USING (review_id)
+GROUP BY review_id"""
 
 VOCABULARY = f"""
 SELECT term, {_TERM_INDEX}, count(*) AS occurrences, count(DISTINCT review) AS reviews FROM ({_ALL_USES})
@@ -30,7 +31,8 @@ GROUP BY term QUALIFY term_index < 1000"""
 BAG_OF_WORDS = f"""
 WITH uses AS ({term_uses("SELECT review_id, text FROM y_reviews")})
 SELECT review_id, term, term_index, count(*)::INT AS occurrences
-FROM uses JOIN (SELECT term, {_TERM_INDEX} FROM uses GROUP BY term QUALIFY term_index < 1000) USING (term) GROUP BY ALL"""
+FROM uses JOIN (SELECT term, {_TERM_INDEX} FROM uses GROUP BY term QUALIFY term_index < 1000) USING (term)
+GROUP BY ALL"""
 
 FREQUENT_TERMS = f"""
 SELECT term, count(*) AS occurrences, sum(count(*)) OVER ()::BIGINT AS total_occurrences FROM ({_ALL_USES})

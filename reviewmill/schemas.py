@@ -130,7 +130,15 @@ SCORED_REVIEW = _record(REVIEW, sentiment=_INT, sentiment_label=_TEXT)
 ENRICHED_REVIEW = _record(SCORED_REVIEW, city=_TEXT, state=_TEXT)
 
 SCORED_G_DUMP = _record(
-    gmap_id=_TEXT, user_id=_TEXT, time=_LONG, rating=_INT, text=_TEXT, sentiment=_INT, sentiment_label=_TEXT, year=_INT
+    gmap_id=_TEXT,
+    user_id=_TEXT,
+    time=_LONG,
+    rating=_INT,
+    text=_TEXT,
+    sentiment=_INT,
+    sentiment_label=_TEXT,
+    year=_INT,
+    month=_INT,
 )
 STORE_TOTALS = _record(gmap_id=_TEXT, reviews=_LONG, with_text=_LONG, rated=_LONG, mean_stars=_DOUBLE, last_time=_LONG)
 FEED_DELAYS = _record(source=_TEXT, review_date=_DAY, deliveries=_LONG, over_one_day=_LONG, over_eight_days=_LONG)

@@ -53,10 +53,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place to."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, out: str | None, name: str) -> str:
+    """Where the output called `name` goes: a subfolder, so that replacing it never touches anything else in `out`."""
+    return f"{out or fresh_folder(spark, 'output')}/{name}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     context = rows.sparkSession.sparkContext

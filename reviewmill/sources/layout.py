@@ -2,14 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reviewmill.functions.fields import unescape_path
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.ranking import with_running_total
 
 
+def _file_name() -> Column:
+    return unescape_path(F.col("_metadata.file_name")).alias("file_name")
+
+
 def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
-    """Write each numbered `piece` of each `series`, which the caller has bounded, as one file; return what was stored."""
+    """Write each numbered `piece` of each `series`, bounded by the caller, as one file; return what was stored."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Consecutive pieces go to consecutive tasks. Hashing them would give some tasks several and others none.
     writer = rows.repartitionById(tasks, F.pmod(F.hash(series) + F.col("piece"), tasks).cast("int")).write
@@ -18,9 +22,7 @@ def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def split_files(
-    spark: SparkSession, source: str, schema: StructType, target: str, limit_bytes: float, extra: int
-) -> DataFrame:
+def split_files(spark: SparkSession, source: str, target: str, limit_bytes: float, extra: int) -> DataFrame:
     """Copy the Parquet files at `source` to `target/file_name=<name>/piece=<n>/`, splitting those over the limit.
 
     Such a file becomes `ceil(size / limit) + extra` pieces. Its rows are dealt out by their position in it, so the
@@ -32,7 +34,7 @@ def split_files(
         return F.when(size > limit_bytes, F.ceil(size / limit_bytes) + extra).otherwise(1).cast("int")
 
     piece = F.col("_metadata.row_index") % pieces(F.col("_metadata.file_size"))
-    rows = spark.read.schema(schema).parquet(source).select("*", "_metadata.file_name", piece.alias("piece"))
+    rows = spark.read.option("mergeSchema", True).parquet(source).select("*", _file_name(), piece.alias("piece"))
     written = _write_pieces(rows, target, "file_name").groupBy("file_name", "piece").count()
     counts = written.groupBy("file_name").agg(
         F.expr("count(*) AS filled"),
@@ -52,7 +54,7 @@ def split_files(
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The file_name and size_bytes of each data file at `path`. No file is opened."""
-    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_name", "length AS size_bytes")
+    return spark.read.format("binaryFile").load(path).select(_file_name(), F.col("length").alias("size_bytes"))
 
 
 def write_size_capped(rows: DataFrame, target: str, cap_bytes: int) -> DataFrame:

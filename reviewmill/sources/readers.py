@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reviewmill.functions.fields import unescape_path
+
 JSON_LINES_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "mode": "FAILFAST"}
 # Documents written by Spark's text writer are named part-*.txt.
 JSON_DOCUMENT_OPTIONS = {**JSON_LINES_OPTIONS, "multiLine": "true", "pathGlobFilter": "{*.json,part-*.txt}"}
@@ -64,12 +66,8 @@ def read_state_folders(spark: SparkSession, root: str, schema: StructType) -> Da
 
     A folder named as Spark names partitions, `folder=<escaped name>`, gives the name inside.
     """
-
-    def unescape(name):
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-    name = unescape(F.regexp_extract("_metadata.file_path", "([^/]*+)/[^/]*+$", 1))
-    folder = F.when(name.startswith("folder="), unescape(F.regexp_replace(name, "^folder=", ""))).otherwise(name)
+    name = unescape_path(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    folder = F.when(name.startswith("folder="), unescape_path(F.substring_index(name, "=", -1))).otherwise(name)
     in_shards = StructType([field for field in schema if field.name != "folder"])
     return read_json_lines(spark, root, in_shards).withColumn("folder", folder)
 
@@ -77,7 +75,8 @@ def read_state_folders(spark: SparkSession, root: str, schema: StructType) -> Da
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a headed CSV file or folder, matched by name. Others, such as an index, are dropped.
 
-    Values may span lines. An empty field is null and a quoted empty field is empty text.
+    An empty field is null and a quoted empty field is empty text. Values may span lines, so a file cannot be split
+    between tasks: a large export should be a folder of parts, as `write_csv` makes it.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])

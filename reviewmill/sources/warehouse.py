@@ -48,7 +48,7 @@ Y_REVIEWS = Table("y_reviews", schemas.Y_REVIEW, _BY_MONTH)
 FEED_REVIEWS = Table("feed_reviews", schemas.REVIEW, _BY_MONTH)
 SCORED_REVIEWS = Table("scored_reviews", schemas.SCORED_REVIEW, _BY_MONTH)
 TOPIC_INPUT = Table("topic_input", schemas.ENRICHED_REVIEW, _BY_MONTH)
-SCORED_G_DUMP = Table("scored_g_dump", schemas.SCORED_G_DUMP, ("year",))
+SCORED_G_DUMP = Table("scored_g_dump", schemas.SCORED_G_DUMP, _BY_MONTH)
 STORE_TOTALS = KeyedTable("store_totals", schemas.STORE_TOTALS, key=("gmap_id",))
 FEED_DELAYS = KeyedTable("feed_delays", schemas.FEED_DELAYS, key=("source", "review_date"), buckets=1)
 AUDIT_LOG = Table("audit_log", schemas.AUDIT_LOG)

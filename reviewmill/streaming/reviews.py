@@ -3,8 +3,6 @@
 None has a watermark: the stored table itself tells which rows were seen, so a review may be any amount late.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from reviewmill.functions.dates import from_epoch_millis
 from reviewmill.functions.text import clean_text
 from reviewmill.jobs.run import Run
 from reviewmill.operators import feeds, reviews
+from reviewmill.operators.incremental import Batch
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import checkpoint
@@ -61,12 +60,14 @@ def stream_sentiment(
     spark: SparkSession, data: Data, warehouse: str, model: SentimentModel | None = None, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Score the G reviews of all stores as they land. Only those that `scored_g_dump` lacks reach the model."""
-    target = Warehouse(spark, warehouse)
-    with_sentiment = partial(score, model=model or default_model(spark, data), cleaned=clean_text("text"))
+    target, model = Warehouse(spark, warehouse), model or default_model(spark, data)
+    posted = from_epoch_millis(F.col("time"))
 
-    def commit(dump: DataFrame, _batch_id: str) -> None:
-        distinct = reviews.with_text(dump).distinct().withColumn("year", F.year(from_epoch_millis(F.col("time"))))
-        Run(target).load(SCORED_G_DUMP, distinct, finish=with_sentiment)
+    def commit(dump: DataFrame, load_id: str) -> None:
+        if not target.has_load(SCORED_G_DUMP, load_id):
+            dated = reviews.with_text(dump).distinct().withColumns({"year": F.year(posted), "month": F.month(posted)})
+            unscored = Batch.of(dated, SCORED_G_DUMP.partition_by).unseen_in(target.read(SCORED_G_DUMP))
+            target.append(SCORED_G_DUMP, score(unscored, model, clean_text("text")), load_id)
 
     landed = read_landing(spark, data, "g_reviews", pace).select("gmap_id", "user_id", "time", "rating", "text")
     return start(landed, target, SCORED_G_DUMP.name, commit, pace)

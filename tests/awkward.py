@@ -1,4 +1,4 @@
-"""A small, made-up set of raw datasets in which nearly every value is an edge case. All text is invented for the tests."""
+"""Small raw datasets in which nearly every value is an edge case. All of it is made up for the tests."""
 
 import random
 from datetime import datetime

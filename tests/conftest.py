@@ -15,7 +15,6 @@ from tests.support import write_datasets
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in one with an offset and daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -77,7 +77,8 @@ def inputs_of(spark: SparkSession, **datasets: list[dict]) -> Inputs:
 def write_datasets(folder: Path, datasets: Mapping[str, list[dict]]) -> str:
     """Write a Parquet file for every raw dataset, empty unless given, and return the folder."""
     for name, schema in schemas.RAW.items():
-        pq.write_table(pa.Table.from_pylist(datasets.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        records = pa.Table.from_pylist(datasets.get(name, []), to_arrow_schema(schema))
+        pq.write_table(records, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -44,6 +44,13 @@ def test_frequent_keys_stay_spread_when_the_lookup_is_large(configure, skewed, l
     assert largest_partition_share(join_lookup(skewed, lookup, "key", "left")) < 0.15
 
 
+def test_chained_joins_with_large_lookups_do_not_multiply_the_plan(configure, skewed, lookup):
+    configure(BROADCAST_BYTES, 50_000)
+    once = join_lookup(skewed, lookup, "key", "left_semi")
+    twice = join_lookup(once, lookup, "key", "left_semi")
+    assert physical_plan(twice).count("Join") == physical_plan(once).count("Join")
+
+
 def test_a_lookup_is_measured_when_its_estimate_is_no_help(spark, configure):
     configure(BROADCAST_BYTES, 1000)
     assert Lookup.of(spark.range(100_000).where("id < 100")).small

@@ -49,7 +49,9 @@ def test_python_runs_once_per_row_and_in_batches(spark, sample, report):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize(("report", "inputs"), [(text.content_tokens, 1), (text.bag_of_words, 1), (text.build_vocabulary, 2)])
+@pytest.mark.parametrize(
+    ("report", "inputs"), [(text.content_tokens, 1), (text.bag_of_words, 1), (text.build_vocabulary, 2)]
+)
 def test_texts_are_tokenised_once(spark, sample, report, inputs):
     assert physical_plan(report(spark, sample)).count("regexp_extract_all") == inputs
 

@@ -45,7 +45,7 @@ def test_later_reviews_do_not_influence_the_model(spark, sample, tmp_path):
     flipped = dump.withColumn("stars", F.expr("if(date >= '2021', 6 - stars, stars)"))
     train_sentiment_model(spark, sample, out=f"{tmp_path}/a")
     train_sentiment_model(spark, Inputs().using(y_reviews=flipped), out=f"{tmp_path}/b")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/a"), spark.read.parquet(f"{tmp_path}/b"))
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{model}/term_weights") for model in "ab"))
 
 
 def test_every_test_review_gets_a_consistent_prediction(spark, awkward):

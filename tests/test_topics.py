@@ -53,6 +53,15 @@ def test_planted_subjects_are_recovered(planted, max_local_terms):
     assert sorted("".join(set(one.term.str[0])) for _, one in found.groupby("topic")) == ["x", "y", "z"]
 
 
+def test_the_order_of_documents_does_not_change_the_topics(planted):
+    assert_same_rows(top_topic_terms(planted.repartition(5)), top_topic_terms(planted))
+
+
+def test_a_single_term_is_every_topics_only_term(spark):
+    found = top_topic_terms(frame(spark, "terms array<string>", [(["only"],)]))
+    assert_same_rows(found.drop("weight"), [(topic, 1, "only") for topic in range(5)])
+
+
 def test_a_model_that_would_not_fit_in_one_place_is_refused(planted):
     with pytest.raises(VocabularyTooLarge):
         fit_topics(planted, TopicSettings(vocabulary_size=None, max_local_terms=10))
