@@ -20,7 +20,8 @@ from reviewmill.plans import market, quality, ratings, reconciliation, scraping,
 from reviewmill.plans.brand import default_model
 from reviewmill.session import build_session
 from reviewmill.settings import DEFAULT_STUDY, Industry, Study
-from reviewmill.sources.inputs import READERS, Inputs, Location
+from reviewmill.sources.inputs import READERS, Inputs, Location, MissingInput
+from reviewmill.sources.readers import SchemaError
 from reviewmill.streaming import reviews as review_streams
 from reviewmill.streaming import totals as total_streams
 from reviewmill.streaming.landing import DRAIN, Pace
@@ -49,19 +50,49 @@ def _text_list(option: str) -> list[str]:
     return option.split(",") if option else []
 
 
-# The arguments that are a single option of the same name, by what reads the option's value.
-_PLAIN_OPTIONS: dict[Callable[[str], Any], str] = {
-    str: "warehouse out table csv g_csv y_csv crosswalk_csv scored_csv model_folder name pattern tag css_class"
-    " y_prefix y_suffix",
-    int: "n size chunks stop_after look_back_days first_test_year max_tokens limit_bytes cap_bytes min_pieces",
-    float: "max_km stars target_stars min_share share",
-    date.fromisoformat: "day as_of",
-    datetime.fromisoformat: "now",
-    _text_list: "stores datasets stop_words by",
-    json.loads: "selection",
-    _industry: "industry",
+# The arguments that are a single option of the same name: what reads the option's value, and its help text.
+_PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
+    "as_of": (date.fromisoformat, "the day to look back from, as YYYY-MM-DD"),
+    "by": (_text_list, "comma-separated columns to group by"),
+    "cap_bytes": (int, "the most that the rows of one file may take in memory"),
+    "chunks": (int, "how many separately committed chunks to work in"),
+    "crosswalk_csv": (str, "what build-crosswalk wrote; without it, one is built"),
+    "css_class": (str, "the class to look for"),
+    "csv": (str, "the export to load"),
+    "datasets": (_text_list, "comma-separated dataset names"),
+    "day": (date.fromisoformat, "the first day whose feed items are taken, as YYYY-MM-DD"),
+    "first_test_year": (int, "reviews from this year on are held out"),
+    "g_csv": (str, "the export of the G review table"),
+    "industry": (_industry, 'JSON, such as {"include": ["pizza"], "exclude": ["oven"]}'),
+    "limit_bytes": (int, "files larger than this are split"),
+    "look_back_days": (int, "the months that so many days touch are covered"),
+    "max_km": (float, "the greatest distance that still matches"),
+    "max_tokens": (int, "the longest input that the network takes"),
+    "min_pieces": (int, "about how many files to write at least"),
+    "min_share": (float, "the least share of all occurrences"),
+    "model_folder": (str, "where the model is saved"),
+    "n": (int, "how many to list"),
+    "name": (str, "names the work, so that a rerun finds its place"),
+    "now": (datetime.fromisoformat, "the time to put in the audit log"),
+    "out": (str, "the folder to write into"),
+    "pattern": (str, "a regular expression to find in categories"),
+    "scored_csv": (str, "an export of scored reviews to use in place of the raw data"),
+    "selection": (json.loads, 'JSON, such as {"year": [2021], "source": ["G"]}'),
+    "share": (float, "the limit as a share of the largest file"),
+    "size": (int, "how many terms the vocabulary has"),
+    "source": (str, "G or Y; without it, both"),
+    "stars": (float, "the one rating to keep"),
+    "stop_after": (int, "end the run after so many chunks"),
+    "stop_words": (_text_list, "comma-separated words to use in place of the lexicon's"),
+    "stores": (_text_list, "comma-separated store ids"),
+    "table": (str, "the name of a warehouse table"),
+    "tag": (str, "the tag to look for"),
+    "target_stars": (float, "the mean rating that a store should reach"),
+    "warehouse": (str, "the warehouse's root folder"),
+    "y_csv": (str, "the export of the Y review table"),
+    "y_prefix": (str, "what precedes a store id in Y's addresses"),
+    "y_suffix": (str, "what follows it"),
 }
-_READER_OF = {name: reader for reader, names in _PLAIN_OPTIONS.items() for name in names.split()}
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -> None:
@@ -83,9 +114,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         parser.add_argument("--files-per-batch", type=int, default=DRAIN.files_per_batch)
         parser.add_argument("--interval", help="keep running and look for files this often, e.g. '5 minutes'")
     for name, argument in arguments.items():
-        if name in _READER_OF:
+        if name in _PLAIN_OPTIONS:
+            reader, about = _PLAIN_OPTIONS[name]
             flag, required = "--" + name.replace("_", "-"), argument.default is argument.empty
-            parser.add_argument(flag, type=_READER_OF[name], required=required, default=argument.default)
+            parser.add_argument(flag, type=reader, required=required, default=argument.default, help=about)
     if inspect.signature(command).return_annotation is DataFrame:
         parser.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead of a preview")
 
@@ -118,7 +150,7 @@ def _arguments(spark: SparkSession, command: Callable[..., Any], options: argpar
         "pace": lambda: Pace(options.files_per_batch, options.interval),
     }
     wanted = inspect.signature(command).parameters
-    plain = {name: getattr(options, name) for name in wanted if name in _READER_OF}
+    plain = {name: getattr(options, name) for name in wanted if name in _PLAIN_OPTIONS}
     return plain | {name: build() for name, build in composed.items() if name in wanted}
 
 
@@ -135,7 +167,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> int:
             result.write.parquet(options.save)
         else:
             result.show()
-    except RunFailed as failure:
+    except (RunFailed, MissingInput, SchemaError) as failure:
         print(f"{options.command} failed: {failure}", file=sys.stderr)
         return 1
     return 0

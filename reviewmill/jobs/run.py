@@ -51,6 +51,14 @@ class Outcome:
     load_id: str | None = None
     message: str | None = None
 
+    @property
+    def is_failure(self) -> bool:
+        return self.description in (ERROR, PENDING)
+
+    def __str__(self) -> str:
+        rows = f"{self.rows_loaded} rows loaded" if self.missing_rows is None else f"{self.missing_rows} rows missing"
+        return f"{self.dataset}: {self.description} ({self.message or rows})"
+
 
 class Run:
     """Loads batches into a warehouse and logs each outcome as it happens, dated `now` or else by the clock."""
@@ -66,7 +74,7 @@ class Run:
         line = {"run_id": self.run_id, "log_date": f"{moment:%Y-%m-%d}", "log_time": f"{moment:%H:%M:%S}"}
         self.warehouse.append(AUDIT_LOG, small_frame(self.warehouse.spark, [line | asdict(outcome)], AUDIT_LOG.schema))
         self.outcomes.append(outcome)
-        logger.info("%s: %s, %d rows loaded", outcome.dataset, outcome.description, outcome.rows_loaded)
+        logger.log(logging.ERROR if outcome.is_failure else logging.INFO, "%s", outcome)
         return outcome
 
     def load(
@@ -110,7 +118,6 @@ class Run:
         try:
             yield
         except Exception as error:
-            logger.error("%s failed: %s", dataset or table.name, error)
             stored = self.warehouse.read(table).count()
             self.record(Outcome(dataset or table.name, ERROR, table_rows=stored, message=str(error)))
 
@@ -126,9 +133,9 @@ class Run:
 
     def raise_on_failure(self) -> "Run":
         """Fail if a step failed or a verification found rows missing; else return the run."""
-        failures = [outcome for outcome in self.outcomes if outcome.description in (ERROR, PENDING)]
+        failures = [str(outcome) for outcome in self.outcomes if outcome.is_failure]
         if failures:
-            raise RunFailed("; ".join(f"{each.dataset}: {each.message or 'rows are missing'}" for each in failures))
+            raise RunFailed("; ".join(failures))
         return self
 
     def added_to(self, table: Table) -> DataFrame:

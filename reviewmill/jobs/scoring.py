@@ -68,15 +68,16 @@ def score_recent_reviews(
     model: SentimentModel,
     as_of: date,
     look_back_days: int = 8,
+    source: str | None = None,
     now: datetime | None = None,
 ) -> Run:
     """The weekly job: score the unscored reviews of the months that the look-back touches, and verify the result.
 
-    Only those months of the review tables and of the scored table are read.
+    Only those months of the review tables and of the scored table are read. `source` limits the job to one provider.
     """
     run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
     recent = in_partitions(reviews_with_text(run.warehouse), by_month, recent_months(as_of, look_back_days))
-    batch = Batch.of(recent, by_month)
+    batch = Batch.of(recent.where(F.col("source") == source) if source else recent, by_month)
     if run.load(SCORED_REVIEWS, batch, finish=partial(score, model=model)).rows_loaded:
         run.verify(SCORED_REVIEWS, batch)
     else:

@@ -1 +1 @@
-"""DataFrame transformations that know nothing about paths or table names."""
+"""DataFrame transformations and models. They know nothing of where datasets and tables are kept."""

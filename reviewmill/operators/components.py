@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.operators.joins import Lookup, join_lookup
-from reviewmill.session import fresh_folder
-from reviewmill.sources.writers import write_parquet
+from reviewmill.session import scratch_table
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -38,11 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller graph, so the number of steps is logarithmic in the size of the largest component.
     """
     merges: list[Lookup] = []
-    folder = fresh_folder(edges.sparkSession, "edges")
     for step in count():
-        proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        # A checkpoint would hand on the joins' size estimate, which is cubed by each step until planning stalls.
-        edges = write_parquet(proper, f"{folder}/step-{step}")
+        edges = scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
         merges.append(Lookup.saved(_leaders(edges, step)))

@@ -77,6 +77,16 @@ def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Data
     return saved, observation.get
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them back.
+
+    For loops. A checkpoint hands on its plan's size estimate, which repeated joins inflate until planning stalls.
+    """
+    path = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

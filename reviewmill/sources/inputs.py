@@ -19,6 +19,10 @@ READERS = {
 }
 
 
+class MissingInput(ValueError):
+    """A dataset is needed, and nothing says where it is."""
+
+
 @dataclass(frozen=True)
 class Location:
     """A file, folder or catalog table and its format, a key of `READERS`."""
@@ -48,7 +52,7 @@ class Inputs:
         if name in self.datasets:
             return self.datasets[name]
         if self.folder is None:
-            raise ValueError(f"no location is given for {name}")
+            raise MissingInput(f"no location is given for {name}")
         return Location(f"{self.folder}/{name}.parquet")
 
 
@@ -73,7 +77,7 @@ def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
     if isinstance(source, DataFrame):
         return readers.declared_columns(source, schema, name)
     if inputs.checked and source.format == "parquet":
-        readers.check_schema(spark.read.parquet(source.path).schema, schema, name)
+        readers.check_parquet(spark, source.path, schema, name)
     return READERS[source.format](spark, source.path, schema)
 
 

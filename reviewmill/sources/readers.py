@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from reviewmill.functions.fields import unescape_path
 
@@ -30,6 +30,15 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaError(f"{what}: {'; '.join(faults)}")
 
 
+def check_parquet(spark: SparkSession, path: str, declared: StructType, what: str) -> None:
+    """Check a Parquet dataset's footer against `declared`. Its timestamps are UTC whether or not they are marked so."""
+    found = [
+        StructField(field.name, TimestampNTZType()) if isinstance(field.dataType, TimestampType) else field
+        for field in spark.read.parquet(path).schema
+    ]
+    check_schema(StructType(found), declared, what)
+
+
 def declared_columns(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """The declared columns of `rows` in the declared order, after checking their presence and types."""
     check_schema(rows.schema, schema, what)

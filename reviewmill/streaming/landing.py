@@ -46,10 +46,14 @@ def start(
 ) -> StreamingQuery:
     """Start handing each batch of new or changed rows to `commit`, resuming where the stream `name` last stopped.
 
-    `commit` also gets an id that is the same when a batch is replayed. The checkpoint lies in the warehouse, because
-    those ids only make sense together with the tables written under them.
+    `commit` also gets an id that is the same when a batch is replayed. It includes the id that Spark keeps in the
+    checkpoint, so a stream that starts over without its checkpoint does not mistake new batches for old ones.
     """
+
+    def commit_batch(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        commit(batch, f"{name}-{stream_id}-{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger)
-    writer = writer.foreachBatch(lambda batch, number: commit(batch, f"{name}-{number}"))
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
     return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()

@@ -44,6 +44,11 @@ def test_a_stream_runs_until_it_is_drained(spark, awkward, warehouse, tmp_path):
     assert not warehouse.read(Y_REVIEWS).isEmpty()
 
 
+def test_a_dataset_without_a_location_is_named(spark, capsys):
+    assert run(spark, "empty-elite-share") == 1
+    assert "y_users" in capsys.readouterr().err
+
+
 def test_an_unknown_format_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["profile-tables", "--input", "y_users=pickle:users"])

@@ -147,6 +147,8 @@ def test_the_weekly_job_reads_and_scores_only_recent_months(spark, awkward, ware
     for path in old_files:
         path.write_text("made-up damage: reading this file would fail")
 
+    scoring.score_recent_reviews(spark, warehouse.root, model, TODAY, source="G")
+    assert warehouse.read(SCORED_REVIEWS).isEmpty()
     run = scoring.score_recent_reviews(spark, warehouse.root, model, TODAY).raise_on_failure()
     recent = f"SELECT * REPLACE (0 AS hour) FROM ({brand_sql.Y_FEED}) WHERE year IN (2023, 2024)"
     assert_matches_sql(run.added_to(SCORED_REVIEWS), awkward, brand_sql.scored(recent))

@@ -47,8 +47,8 @@ def test_frequent_keys_stay_spread_when_the_lookup_is_large(configure, skewed, l
 def test_chained_joins_with_large_lookups_do_not_multiply_the_plan(configure, skewed, lookup):
     configure(BROADCAST_BYTES, 50_000)
     once = join_lookup(skewed, lookup, "key", "left_semi")
-    twice = join_lookup(once, lookup, "key", "left_semi")
-    assert physical_plan(twice).count("Join") == physical_plan(once).count("Join")
+    joins = physical_plan(once).count("Join")
+    assert physical_plan(join_lookup(once, lookup, "key", "left_semi")).count("Join") == joins
 
 
 def test_a_lookup_is_measured_when_its_estimate_is_no_help(spark, configure):
