@@ -20,7 +20,7 @@ from reviewmill.plans import market, quality, ratings, reconciliation, scraping,
 from reviewmill.plans.brand import default_model
 from reviewmill.session import build_session
 from reviewmill.settings import DEFAULT_STUDY, Industry, Study
-from reviewmill.sources.inputs import READERS, Inputs, Location, MissingInput
+from reviewmill.sources.inputs import FORMATS, Inputs, Location, MissingInput
 from reviewmill.sources.readers import SchemaError
 from reviewmill.streaming import reviews as review_streams
 from reviewmill.streaming import totals as total_streams
@@ -37,8 +37,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 def _location(option: str) -> tuple[str, Location]:
     dataset, _, place = option.partition("=")
     file_format, _, path = place.partition(":")
-    if dataset not in schemas.RAW or file_format not in READERS or not path:
-        raise argparse.ArgumentTypeError(f"datasets are {', '.join(schemas.RAW)}; formats are {', '.join(READERS)}")
+    if dataset not in schemas.INPUTS or file_format not in FORMATS or not path:
+        raise argparse.ArgumentTypeError(f"datasets are {', '.join(schemas.INPUTS)}; formats are {', '.join(FORMATS)}")
     return dataset, Location(path, file_format)
 
 
@@ -56,7 +56,6 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "by": (_text_list, "comma-separated columns to group by"),
     "cap_bytes": (int, "the most that the rows of one file may take in memory"),
     "chunks": (int, "how many separately committed chunks to work in"),
-    "crosswalk_csv": (str, "what build-crosswalk wrote; without it, one is built"),
     "css_class": (str, "the class to look for"),
     "csv": (str, "the export to load"),
     "datasets": (_text_list, "comma-separated dataset names"),
@@ -76,7 +75,6 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "now": (datetime.fromisoformat, "the time to put in the audit log"),
     "out": (str, "the folder to write into"),
     "pattern": (str, "a regular expression to find in categories"),
-    "scored_csv": (str, "an export of scored reviews to use in place of the raw data"),
     "selection": (json.loads, 'JSON, such as {"year": [2021], "source": ["G"]}'),
     "share": (float, "the limit as a share of the largest file"),
     "size": (int, "how many terms the vocabulary has"),

@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill import schemas
 from reviewmill.jobs.run import Run
 from reviewmill.operators import feeds
 from reviewmill.operators.columns import union_labelled
@@ -70,20 +69,14 @@ def table_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 def _merge_feeds(
     run: Run,
     brand: BrandTables,
-    crosswalk_csv: str | None,
     items: Column | str = "true",
     afterwards: Callable[[Table, Batch], object] | None = None,
 ) -> Run:
     """Load and verify the feed items that meet a condition, and hand each non-empty batch to `afterwards`."""
 
-    def g_feed() -> DataFrame:
-        if crosswalk_csv is None:
-            return brand.g_feed(items)
-        return brand.g_feed(items, feeds.store_keys(read_csv(brand.spark, crosswalk_csv, schemas.CROSSWALK)))
-
-    def merge(dataset: str, table: Table, conform: Callable[[], DataFrame]) -> None:
+    def merge(dataset: str, table: Table, conform: Callable[[Column | str], DataFrame]) -> None:
         with run.step(table, dataset):
-            batch = Batch.of(conform(), table.partition_by)
+            batch = Batch.of(conform(items), table.partition_by)
             run.load(table, batch, dataset=dataset)
             if not batch.size:
                 return
@@ -93,26 +86,21 @@ def _merge_feeds(
 
     concurrently(
         brand.spark,
-        lambda: merge("g_feed", G_REVIEWS, g_feed),
-        lambda: merge("y_feed", Y_REVIEWS, partial(brand.y_feed, items)),
+        lambda: merge("g_feed", G_REVIEWS, brand.g_feed),
+        lambda: merge("y_feed", Y_REVIEWS, brand.y_feed),
     )
     return run
 
 
 def load_feeds(
-    spark: SparkSession,
-    data: Data,
-    warehouse: str,
-    crosswalk_csv: str | None = None,
-    study: Study = DEFAULT_STUDY,
-    now: datetime | None = None,
+    spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, now: datetime | None = None
 ) -> Run:
     """Merge both feeds into the review tables and verify that none of their reviews is missing afterwards.
 
-    G's place ids are translated by the crosswalk at `crosswalk_csv`, or by one built from the listings.
+    G's place ids are translated by the `crosswalk` dataset if `data` has it, else by one built from the listings.
     """
     run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
-    return _merge_feeds(run, brand, crosswalk_csv)
+    return _merge_feeds(run, brand)
 
 
 def daily_refresh(
@@ -120,7 +108,6 @@ def daily_refresh(
     data: Data,
     warehouse: str,
     day: date,
-    crosswalk_csv: str | None = None,
     study: Study = DEFAULT_STUDY,
     model: SentimentModel | None = None,
     now: datetime | None = None,
@@ -136,7 +123,7 @@ def daily_refresh(
         stored = batch.stored_in(run.warehouse.read(table))
         run.load(SCORED_REVIEWS, with_whole_hours(with_text(stored)), finish=with_sentiment)
 
-    return _merge_feeds(run, brand, crosswalk_csv, feeds.fetched_since(day), score_batch)
+    return _merge_feeds(run, brand, feeds.fetched_since(day), score_batch)
 
 
 def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table: str) -> DataFrame:

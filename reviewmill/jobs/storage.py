@@ -72,7 +72,7 @@ def split_large_files(
     pieces = output_path(spark, out, "pieces")
 
     def split(dataset: str) -> DataFrame:
-        source = as_inputs(data).source(dataset).path
+        source = as_inputs(data).parquet_path(dataset)
         return layout.split_files(spark, source, f"{pieces}/{dataset}", limit_bytes, EXTRA_PIECES[dataset])
 
     return _per_dataset(spark, split, list(EXTRA_PIECES))
@@ -82,7 +82,7 @@ def split_to_share_of_largest(
     spark: SparkSession, data: Data, share: float = 0.25, out: str | None = None
 ) -> DataFrame:
     """Even out file sizes: `split_large_files` with the limit set to a share of the largest input file."""
-    files = union_by_name(layout.file_sizes(spark, as_inputs(data).source(dataset).path) for dataset in EXTRA_PIECES)
+    files = union_by_name(layout.file_sizes(spark, as_inputs(data).parquet_path(dataset)) for dataset in EXTRA_PIECES)
     return split_large_files(spark, data, share * files.agg(F.max("size_bytes")).first()[0], out)
 
 

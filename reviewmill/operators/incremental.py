@@ -19,7 +19,7 @@ from reviewmill.session import checkpoint_and_measure
 ID_COLUMNS = ("business_id", "user_id")
 
 # Room for one fingerprint or id in a broadcast.
-_KEY_BYTES = 64
+_KEY_BYTES = 96
 
 Partition = tuple[int | None, ...]
 

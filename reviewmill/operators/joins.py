@@ -14,6 +14,8 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Estimates come from compressed files, so one has to be this much below the limit to be trusted.
 _COMPRESSION = 8
+# What a row takes in a broadcast hash table beyond its values.
+_ROW_OVERHEAD = 48
 _HOT_KEYS = 1000
 
 
@@ -41,7 +43,7 @@ class Lookup:
     @classmethod
     def saved(cls, table: DataFrame) -> "Lookup":
         """Checkpoint a table and measure it on the way."""
-        saved, size = checkpoint_and_measure(table, bytes=F.sum(row_bytes(table.schema)))
+        saved, size = checkpoint_and_measure(table, bytes=F.sum(row_bytes(table.schema) + _ROW_OVERHEAD))
         return cls(saved, small=(size["bytes"] or 0) <= broadcast_limit(table.sparkSession))
 
 

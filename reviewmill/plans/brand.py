@@ -15,7 +15,7 @@ from reviewmill.operators.sentiment import LexiconModel, SentimentModel, score
 from reviewmill.operators.terms import stop_words_of
 from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, read
+from reviewmill.sources.inputs import Data, as_inputs, read
 
 _RECORD = "business_id", "user_id", "stars", "text", "posted", "year(posted) AS year"
 
@@ -38,7 +38,7 @@ def dump_records(g_dump: DataFrame, y_dump: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BrandTables:
-    """How each of the brand's tables follows from the raw datasets."""
+    """How the brand's tables follow from the raw datasets. One that `data` holds ready is used as it is."""
 
     spark: SparkSession
     data: Data
@@ -48,6 +48,11 @@ class BrandTables:
         """A whole raw dataset, of any brand."""
         return read(self.spark, self.data, dataset)
 
+    def _prepared(self, *datasets: str) -> DataFrame | None:
+        """The first of these results of earlier jobs that is among the inputs."""
+        given = [name for name in datasets if name in as_inputs(self.data).datasets]
+        return read(self.spark, self.data, given[0]) if given else None
+
     @cached_property
     def g_listings(self) -> DataFrame:
         """The brand's raw listings at G, closed stores included."""
@@ -98,11 +103,12 @@ class BrandTables:
     @cached_property
     def feed_stores(self) -> Lookup:
         """The crosswalk in the form that G's feed is joined with."""
-        return feeds.store_keys(self.crosswalk())
+        prepared = self._prepared("crosswalk")
+        return feeds.store_keys(self.crosswalk() if prepared is None else prepared)
 
-    def g_feed(self, items: Column | str = "true", stores: Lookup | None = None) -> DataFrame:
+    def g_feed(self, items: Column | str = "true") -> DataFrame:
         """The conformed reviews in the G feed items that meet a condition."""
-        return feeds.conform_g_entries(feeds.g_entries(self.raw("g_feed").where(items)), stores or self.feed_stores)
+        return feeds.conform_g_entries(feeds.g_entries(self.raw("g_feed").where(items)), self.feed_stores)
 
     def y_feed(self, items: Column | str = "true") -> DataFrame:
         """The conformed reviews in the Y feed items that meet a condition."""
@@ -119,12 +125,17 @@ class BrandTables:
         )
         return reviews.union_providers(g_reviews, y_reviews)
 
-    def scored(self, model: SentimentModel | None = None) -> DataFrame:
-        """The conformed reviews of both dumps that have a text, with their sentiment."""
-        return score(self.all_reviews(), model or default_model(self.spark, self.data))
+    def scored(self, model: SentimentModel | None = None, with_feeds: bool = False) -> DataFrame:
+        """The conformed reviews that have a text, of both dumps and if wanted the feeds, with their sentiment."""
+        if (prepared := self._prepared("scored_reviews", "topic_input")) is not None:
+            return prepared.drop("city", "state")
+        conformed = self.merged_reviews() if with_feeds else self.all_reviews()
+        return score(conformed, model or default_model(self.spark, self.data))
 
     def enriched(self, model: SentimentModel | None = None) -> DataFrame:
         """The scored reviews with the city and state of their stores."""
+        if (prepared := self._prepared("topic_input")) is not None:
+            return prepared
         scored, g_businesses, y_businesses = concurrently(
             self.spark, lambda: self.scored(model), self.g_businesses, self.y_businesses
         )

@@ -1,4 +1,8 @@
-"""Reports on scored reviews. Without a `model`, the lexicon's weights do the scoring."""
+"""Reports on scored reviews.
+
+They read `topic_input` or `scored_reviews` if `data` has it. Otherwise they conform and score the raw data, with the
+lexicon's weights unless a `model` is given.
+"""
 
 from collections.abc import Collection
 
@@ -9,9 +13,9 @@ from reviewmill.functions.text import clean_text
 from reviewmill.operators import facets, summaries, terms
 from reviewmill.operators.neural import load_onnx_classifier
 from reviewmill.operators.ranking import top_rows_per_group
-from reviewmill.operators.reviews import with_text
-from reviewmill.operators.sentiment import LOGITS, SentimentModel, classify, score
+from reviewmill.operators.sentiment import LOGITS, SentimentModel, classify
 from reviewmill.plans.brand import BrandTables, default_model, stop_list
+from reviewmill.session import checkpoint
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 
@@ -83,9 +87,11 @@ def filter_business_stars(
 
     An empty list means all stores, and no rating means all ratings.
     """
-    conformed = with_text(BrandTables(spark, data, study).all_reviews())
-    stores = _busiest_stores(conformed, 3) if stores is None else stores
-    return score(facets.select_stores_and_stars(conformed, stores, stars), model or default_model(spark, data))
+    scored = BrandTables(spark, data, study).scored(model)
+    if stores is None:
+        scored = checkpoint(scored)
+        stores = _busiest_stores(scored, 3)
+    return facets.select_stores_and_stars(scored, stores, stars)
 
 
 def store_scorecard(
@@ -99,8 +105,7 @@ def monthly_sentiment_trend(
     spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, model: SentimentModel | None = None
 ) -> DataFrame:
     """The share of positive reviews month by month, across the dumps and the feeds."""
-    merged = BrandTables(spark, data, study).merged_reviews()
-    return summaries.monthly_trend(score(merged, model or default_model(spark, data)))
+    return summaries.monthly_trend(BrandTables(spark, data, study).scored(model, with_feeds=True))
 
 
 def sentiment_by_stars(

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill import schemas
 from reviewmill.functions.text import clean_text
 from reviewmill.operators import facets, feeds, terms, topics
 from reviewmill.operators.columns import union_labelled
@@ -17,7 +16,6 @@ from reviewmill.plans.text import y_documents
 from reviewmill.session import checkpoint, concurrently, fresh_folder
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
-from reviewmill.sources.readers import read_csv
 
 __all__ = [
     "topics_for_selection",
@@ -67,7 +65,6 @@ def topics_by_sentiment(
 def corpus_topics(
     spark: SparkSession,
     data: Data,
-    scored_csv: str | None = None,
     stores: Collection[str] = (),
     stars: float | None = None,
     settings: TopicSettings = WHOLE_VOCABULARY,
@@ -76,13 +73,9 @@ def corpus_topics(
 ) -> DataFrame:
     """The topics of all the brand's scored reviews, or of some stores and one rating, as ten stemmed keywords each.
 
-    The reviews come from the export at `scored_csv` if there is one, else from the raw data.
+    To use a CSV export, with or without an index column, give it as the `scored_reviews` dataset.
     """
-    if scored_csv is None:
-        scored = BrandTables(spark, data, study).scored()
-    else:
-        scored = read_csv(spark, scored_csv, schemas.SCORED_REVIEW)
-    selected = facets.select_stores_and_stars(scored, stores, stars)
+    selected = facets.select_stores_and_stars(BrandTables(spark, data, study).scored(), stores, stars)
     documents = terms.with_stems(selected, stop_list(spark, data, stop_words))
     return topics.as_keywords(topics.top_topic_terms(documents, settings))
 

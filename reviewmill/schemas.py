@@ -129,6 +129,10 @@ Y_REVIEW = _record(REVIEW, hour=_TEXT)
 SCORED_REVIEW = _record(REVIEW, sentiment=_INT, sentiment_label=_TEXT)
 ENRICHED_REVIEW = _record(SCORED_REVIEW, city=_TEXT, state=_TEXT)
 
+# Results of earlier jobs that may be given as inputs too, to save working them out again.
+PREPARED = {"crosswalk": CROSSWALK, "scored_reviews": SCORED_REVIEW, "topic_input": ENRICHED_REVIEW}
+INPUTS = RAW | PREPARED
+
 SCORED_G_DUMP = _record(
     gmap_id=_TEXT,
     user_id=_TEXT,

@@ -1,4 +1,4 @@
-"""Where the raw datasets are and in which format they arrive."""
+"""Where the input datasets are and in which format they arrive."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmill import schemas
 from reviewmill.session import spread
 from reviewmill.sources import readers
+from reviewmill.sources.warehouse import TABLES, Warehouse, raw_table
 
-READERS = {
+_READERS = {
     "parquet": readers.read_parquet,
     "json-lines": readers.read_json_lines,
     "json-documents": readers.read_json_documents,
@@ -17,15 +18,16 @@ READERS = {
     "csv": readers.read_csv,
     "table": readers.read_table,
 }
+FORMATS = (*_READERS, "warehouse")
 
 
 class MissingInput(ValueError):
-    """A dataset is needed, and nothing says where it is."""
+    """A dataset is needed, and it is not where it was said to be or nothing says where it is."""
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file, folder or catalog table and its format, a key of `READERS`."""
+    """A file, a folder, a catalog table or a warehouse's root, and which of `FORMATS` it is."""
 
     path: str
     format: str = "parquet"
@@ -33,10 +35,11 @@ class Location:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw datasets: each is `<folder>/<name>.parquet` unless `datasets` gives a `Location` or DataFrame for it.
+    """The input datasets: a raw one is `<folder>/<name>.parquet` unless `datasets` has a `Location` or DataFrame.
 
-    With `checked`, Parquet footers are compared with the declared schema, so that a missing column is an error
-    and not a column of nulls.
+    A dataset of `schemas.PREPARED` is used if `datasets` has it, and is otherwise worked out from the raw ones. With
+    `checked`, Parquet footers are compared with the declared schema, so that a missing column is an error and not a
+    column of nulls.
     """
 
     folder: str | None = None
@@ -55,6 +58,13 @@ class Inputs:
             raise MissingInput(f"no location is given for {name}")
         return Location(f"{self.folder}/{name}.parquet")
 
+    def parquet_path(self, name: str) -> str:
+        """The path of a dataset, for jobs that work on its Parquet files as such."""
+        source = self.source(name)
+        if not isinstance(source, Location) or source.format != "parquet":
+            raise MissingInput(f"{name} must be given as Parquet files")
+        return source.path
+
 
 # What every report and job takes as `data`: a folder of Parquet datasets, or `Inputs`.
 Data = str | Inputs
@@ -70,17 +80,27 @@ def checked(data: Data) -> Inputs:
     return replace(as_inputs(data), checked=True)
 
 
+def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    table = raw_table(name) if name in schemas.RAW else TABLES.get(name)
+    loads = warehouse.loads(table) if table else []
+    if not loads:
+        raise MissingInput(f"the warehouse at {warehouse.root} does not hold {name}")
+    return warehouse.read(table, loads)
+
+
 def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """A raw dataset, with its declared schema."""
-    inputs, schema = as_inputs(data), schemas.RAW[name]
+    """A dataset, with its declared schema."""
+    inputs, schema = as_inputs(data), schemas.INPUTS[name]
     source = inputs.source(name)
     if isinstance(source, DataFrame):
         return readers.declared_columns(source, schema, name)
+    if source.format == "warehouse":
+        return _read_stored(Warehouse(spark, source.path), name)
     if inputs.checked and source.format == "parquet":
         readers.check_parquet(spark, source.path, schema, name)
-    return READERS[source.format](spark, source.path, schema)
+    return _READERS[source.format](spark, source.path, schema)
 
 
 def read_spread(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """A raw dataset that costly per-row work is to run on, in enough partitions to occupy the cores."""
+    """A dataset that costly per-row work is to run on, in enough partitions to occupy the cores."""
     return spread(read(spark, data, name))

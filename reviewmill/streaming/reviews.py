@@ -42,7 +42,7 @@ def stream_feed_reviews(
 ) -> StreamingQuery:
     """Merge both feeds into the `feed_reviews` table, storing each review once however often it is delivered.
 
-    The crosswalk of G's place ids is built when the stream starts.
+    The crosswalk of G's place ids is fixed when the stream starts.
     """
     target, stores = Warehouse(spark, warehouse), BrandTables(spark, data, study).feed_stores
 

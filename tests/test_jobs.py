@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reviewmill.jobs import conform, layers, layers_sql, loading, scoring
 from reviewmill.jobs.run import RunFailed
 from reviewmill.operators.reviews import union_providers
-from reviewmill.plans import brand_sql, reconciliation
+from reviewmill.plans import brand_sql, reconciliation, sentiment, sentiment_sql
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.settings import Study
-from reviewmill.sources.inputs import Inputs, Location, read
+from reviewmill.sources.inputs import Inputs, Location, MissingInput, read
 from reviewmill.sources.warehouse import AUDIT_LOG, G_REVIEWS, SCORED_REVIEWS, Y_REVIEWS, raw_table
 from reviewmill.sources.writers import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, inputs_of
@@ -108,7 +108,9 @@ def test_feeds_are_merged_once_and_verified(spark, awkward, with_dumps, tmp_path
 
     assert "pending" in statuses()
     conform.build_crosswalk(spark, awkward, out=f"{tmp_path}/places")
-    run = loading.load_feeds(spark, awkward, with_dumps.root, f"{tmp_path}/places/crosswalk").raise_on_failure()
+    crosswalk, absent = Location(f"{tmp_path}/places/crosswalk", "csv"), Location(f"{tmp_path}/absent")
+    data = Inputs(awkward).using(crosswalk=crosswalk, place_directory=absent)
+    run = loading.load_feeds(spark, data, with_dumps.root).raise_on_failure()
     assert run.log().where("description = 'complete' AND missing_rows = 0").count() == 2
     assert statuses() == {"complete"}
 
@@ -199,3 +201,12 @@ def test_the_layers_are_completed_after_a_stop_and_then_left_alone(spark, awkwar
     assert data_files(warehouse) == files
     for dataset in layers.BRONZE:
         assert_same_rows(warehouse.read(raw_table(dataset)), read(spark, awkward, dataset))
+
+
+def test_reports_can_run_on_the_stored_table_alone(spark, awkward, warehouse):
+    stored = Inputs().using(topic_input=Location(warehouse.root, "warehouse"))
+    with pytest.raises(MissingInput, match="topic_input"):
+        sentiment.store_scorecard(spark, stored)
+    scoring.enrich_scored_reviews(spark, awkward, warehouse.root)
+    assert_matches_sql(sentiment.store_scorecard(spark, stored), awkward, sentiment_sql.STORE_SCORECARD)
+    assert_matches_sql(sentiment.dashboard_kpis(spark, stored), awkward, sentiment_sql.YEARLY_KPIS)

@@ -12,6 +12,9 @@ from reviewmill.operators.joins import BROADCAST_BYTES, Lookup, join_lookup
 from reviewmill.operators.ranking import with_rank, with_running_total
 from tests.support import assert_same_rows, frame, physical_plan
 
+# A broadcast limit that holds a thousand rows of the `lookup` fixture, but not all ten thousand.
+ROOM_FOR_HOT_KEYS = 100_000
+
 
 def largest_partition_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -30,14 +33,14 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limit", [10**9, 50_000, 1], ids=["broadcast", "hot keys only", "shuffle"])
+@pytest.mark.parametrize("limit", [10**9, ROOM_FOR_HOT_KEYS, 1], ids=["broadcast", "hot keys only", "shuffle"])
 def test_lookup_join_equals_a_plain_join(configure, skewed, lookup, how, limit):
     configure(BROADCAST_BYTES, limit)
     assert_same_rows(join_lookup(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
 def test_frequent_keys_stay_spread_when_the_lookup_is_large(configure, skewed, lookup):
-    configure(BROADCAST_BYTES, 50_000)
+    configure(BROADCAST_BYTES, ROOM_FOR_HOT_KEYS)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert largest_partition_share(skewed.join(lookup, "key", "left")) > 0.33
@@ -45,14 +48,14 @@ def test_frequent_keys_stay_spread_when_the_lookup_is_large(configure, skewed, l
 
 
 def test_chained_joins_with_large_lookups_do_not_multiply_the_plan(configure, skewed, lookup):
-    configure(BROADCAST_BYTES, 50_000)
+    configure(BROADCAST_BYTES, ROOM_FOR_HOT_KEYS)
     once = join_lookup(skewed, lookup, "key", "left_semi")
     joins = physical_plan(once).count("Join")
     assert physical_plan(join_lookup(once, lookup, "key", "left_semi")).count("Join") == joins
 
 
 def test_a_lookup_is_measured_when_its_estimate_is_no_help(spark, configure):
-    configure(BROADCAST_BYTES, 1000)
+    configure(BROADCAST_BYTES, 8000)
     assert Lookup.of(spark.range(100_000).where("id < 100")).small
     assert not Lookup.of(spark.range(100_000).where("id < 200")).small
 

@@ -8,6 +8,7 @@ import pytest
 from reviewmill.operators.topics import TopicModel, TopicSettings, VocabularyTooLarge, fit_topics, top_topic_terms
 from reviewmill.plans import brand_sql, text, text_sql, topics
 from reviewmill.plans.brand import BrandTables
+from reviewmill.sources.inputs import Inputs, Location
 from reviewmill.sources.writers import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of, run_sql
 
@@ -128,7 +129,8 @@ def test_each_sentiment_has_topics_of_its_own(spark, sample):
 
 def test_keywords_from_an_export_are_distinct_stems(spark, sample, tmp_path):
     write_csv(BrandTables(spark, sample).scored(), str(tmp_path))
-    keywords = dict(topics.corpus_topics(spark, sample, scored_csv=str(tmp_path)).collect())
+    data = Inputs(sample).using(scored_reviews=Location(str(tmp_path), "csv"))
+    keywords = dict(topics.corpus_topics(spark, data).collect())
     assert sorted(keywords) == list(range(5)) and all(len(set(stems)) == 10 for stems in keywords.values())
     all_stems = set().union(*keywords.values())
     assert len(all_stems) >= 25 and "foundat" in all_stems
