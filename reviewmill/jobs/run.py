@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators.incremental import Batch
 from reviewmill.session import checkpoint_and_measure, concurrently, fresh_folder, small_frame
 from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse, new_load_id
+from reviewmill.sources.writers import in_large_files
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ class Run:
         `finish` adds any further columns of the table. It sees only the new rows, so it may be costly. Loading the
         same batch again appends nothing.
         """
-        spark, load_id, earlier = self.warehouse.spark, new_load_id(), self.warehouse.loads(table)
+        load_id, earlier = new_load_id(), self.warehouse.loads(table)
 
         def append(rows: DataFrame) -> int:
             return self.warehouse.append(table, finish(rows), load_id)
@@ -98,7 +99,7 @@ class Run:
             stored = self.warehouse.read(table, earlier)
             saved = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
             load_unseen = partial(_load_unseen, saved, stored, append)
-            (description, loaded), before = concurrently(spark, load_unseen, stored.count)
+            (description, loaded), before = concurrently(self.warehouse.spark, load_unseen, stored.count)
         else:
             # With nothing to compare, the rows go straight to the table and are not saved on the way.
             loaded, before = append(batch.rows if isinstance(batch, Batch) else batch), 0
@@ -155,6 +156,9 @@ def _load_unseen(batch: Batch, stored: DataFrame, append: Callable[[DataFrame],
     new_rows, found = checkpoint_and_measure(batch.unseen_in(stored), rows=F.count("*"))
     if not found["rows"]:
         return ALREADY_REGISTERED, 0
+    if not batch.partition_by:
+        # A few new rows can lie scattered over all tasks of a large batch. Partitioned tables gather them anyway.
+        new_rows = in_large_files(new_rows)
     loaded, is_unrelated = concurrently(
         stored.sparkSession, lambda: append(new_rows), lambda: batch.overlap_with(stored).isEmpty()
     )

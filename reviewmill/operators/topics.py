@@ -18,6 +18,7 @@ from reviewmill.session import checkpoint, checkpoint_and_measure, concurrently,
 _VOCABULARY = "term_index int, term string, occurrences bigint"
 _TERMS_PER_TASK = 25_000
 _MODEST_CORPUS_TERMS = 250_000
+_SMALL_CORPUS_DOCUMENTS = 3000
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,9 @@ class TopicSettings:
     """How a topic model is fitted.
 
     - `vocabulary_size`: how many of the most frequent terms are kept; None keeps all.
-    - `batch_documents`: a corpus up to this size is learned from as a whole in each of the `iterations`. A larger one
-      is learned from in random mini-batches of at least this size, which add up to at least `passes` times its size.
-    - `small_corpus_starts`: a fit can settle in a poor optimum. A corpus within `batch_documents` leaves cores idle,
+    - `batch_share`: how much of the corpus each of the `iterations` learns from. By default all of it; on a very large
+      corpus, a random tenth gives much the same topics for a tenth of the work.
+    - `small_corpus_starts`: a fit can settle in a poor optimum. A corpus of a few thousand documents leaves cores idle,
       so it is fitted from this many starting points at once, and the fit that explains it best is kept.
     - `max_local_terms`: the largest vocabulary whose topic matrix is held in one place and sent to every executor.
     """
@@ -35,9 +36,8 @@ class TopicSettings:
     topics: int = 5
     vocabulary_size: int | None = 1000
     seed: int = 42
-    iterations: int = 12
-    batch_documents: int = 5000
-    passes: float = 2.0
+    iterations: int = 10
+    batch_share: float = 1.0
     small_corpus_starts: int = 3
     max_local_terms: int = 200_000
 
@@ -137,14 +137,14 @@ def _fit_online(documents: DataFrame, size: int, vocabulary: dict[str, int], set
             k=settings.topics,
             seed=settings.seed + start,
             maxIter=settings.iterations,
-            subsamplingRate=min(1.0, max(settings.batch_documents / size, settings.passes / settings.iterations)),
+            subsamplingRate=settings.batch_share,
             # MLlib's default steps are meant for thousands of small batches. A few large ones call for long steps.
             learningOffset=0.01,
             learningDecay=0.2,
             optimizeDocConcentration=False,
         ).fit(vectors)
 
-    if size > settings.batch_documents:
+    if size > _SMALL_CORPUS_DOCUMENTS:
         return TopicModel(spark, vocabulary, fit(0))
     fits = concurrently(spark, *(partial(fit, start) for start in range(settings.small_corpus_starts)))
     likelihoods = concurrently(spark, *(partial(lda.logLikelihood, vectors) for lda in fits))

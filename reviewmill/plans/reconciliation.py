@@ -68,4 +68,5 @@ def unmatched_feed_places(spark: SparkSession, data: Data, study: Study = DEFAUL
     brand = BrandTables(spark, data, study)
     per_place = with_text(feeds.g_entries(brand.raw("g_feed"))).groupBy("store_key")
     delivered = per_place.agg(F.count("*").alias("entries"), F.max("fetched_at").cast("date").alias("last_fetched"))
-    return delivered.join(brand.feed_stores.table, "store_key", "left_anti").withColumnRenamed("store_key", "place_id")
+    known = brand.feed_stores.table.select("store_key").distinct()
+    return delivered.join(known, "store_key", "left_anti").withColumnRenamed("store_key", "place_id")

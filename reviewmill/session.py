@@ -42,14 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="reviewmill-")
-    spark.conf.set(_SHARED_FOLDER, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewmill-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
