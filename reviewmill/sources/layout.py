@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.fields import unescape_path
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.ranking import with_running_total
+from reviewmill.sources.writers import replacing
 
 
 def _file_name() -> Column:
@@ -16,9 +17,8 @@ def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
     """Write each numbered `piece` of each `series`, bounded by the caller, as one file; return what was stored."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Consecutive pieces go to consecutive tasks. Hashing them would give some tasks several and others none.
-    writer = rows.repartitionById(tasks, F.pmod(F.hash(series) + F.col("piece"), tasks).cast("int")).write
-    writer = writer.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-    writer.partitionBy(series, "piece").parquet(path)
+    dealt = rows.repartitionById(tasks, F.pmod(F.hash(series) + F.col("piece"), tasks).cast("int"))
+    replacing(dealt, [series, "piece"]).option("maxRecordsPerFile", 0).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

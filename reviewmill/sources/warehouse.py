@@ -17,7 +17,7 @@ from reviewmill import schemas
 from reviewmill.session import checkpoint, checkpoint_and_measure, small_frame
 from reviewmill.sources import paths
 from reviewmill.sources.readers import declared_columns
-from reviewmill.sources.writers import in_large_files
+from reviewmill.sources.writers import in_large_files, replacing
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -129,8 +129,8 @@ class Warehouse:
         """
         written = Observation()
         counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
-        writer = counted.write.mode("overwrite").options(**_MARK_SUCCESS, partitionOverwriteMode="static")
-        writer.partitionBy(*table.partition_by).parquet(self.path(table, load_id or new_load_id()))
+        writer = replacing(counted, table.partition_by).options(**_MARK_SUCCESS)
+        writer.parquet(self.path(table, load_id or new_load_id()))
         return written.get["rows"]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -141,9 +141,8 @@ class Warehouse:
         if self.loads(table):
             rows = checkpoint(rows)
         load_id = new_load_id()
-        writer = _arranged(table, rows).withColumn("load", F.lit(load_id)).write.mode("overwrite")
-        writer = writer.options(partitionOverwriteMode="static").partitionBy("load", *table.partition_by)
-        writer.parquet(self.path(table))
+        only_load = _arranged(table, rows).withColumn("load", F.lit(load_id))
+        replacing(only_load, ["load", *table.partition_by]).parquet(self.path(table))
         paths.touch(self.spark, f"{self.path(table, load_id)}/_SUCCESS")
         return self.read(table, [load_id])
 
@@ -163,10 +162,10 @@ class Warehouse:
                 stored = reader.parquet(current).where(F.col("bucket").isin(touched["buckets"]))
                 same_key = [stored[name].eqNullSafe(rows[name]) for name in table.key]
                 rows = rows.unionByName(stored.join(rows, same_key, "left_anti"))
-            rows.write.mode("overwrite").parquet(merged)
+            replacing(rows).parquet(merged)
             paths.touch(self.spark, f"{merged}/_{change_id}")
         writer = in_large_files(reader.parquet(merged), ["bucket"]).write.mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic").partitionBy("bucket").parquet(current)
+        writer.options(partitionOverwriteMode="DYNAMIC").partitionBy("bucket").parquet(current)
         paths.touch(self.spark, f"{current}/_SUCCESS")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reviewmill.functions.rows import EXACT_JSON
@@ -22,17 +22,22 @@ def in_large_files(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return rows.hint("rebalance", *partition_by)
 
 
+def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces its whole target, even in a session that is set to overwrite single partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").partitionBy(*partition_by)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as a Parquet dataset and return what was stored."""
     arranged = in_large_files(rows, partition_by) if partition_by else rows
-    arranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(arranged, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write headed CSV from which `read_csv` gets every value back, outer white space and empty text included."""
     options = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).csv(path)
+    replacing(rows, partition_by).options(**options).csv(path)
 
 
 def publish_csv(report: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +49,7 @@ def publish_csv(report: DataFrame, path: str, order_by: Sequence[str], partition
 
 def write_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the one text column that is not in `partition_by`, a value per line and no header."""
-    in_large_files(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).text(path)
+    replacing(in_large_files(rows, partition_by), partition_by).text(path)
 
 
 def write_json_documents(rows: DataFrame, path: str) -> None:
@@ -59,4 +64,4 @@ def write_json_documents(rows: DataFrame, path: str) -> None:
 
     records = rows.select(F.to_json(F.struct("*"), EXACT_JSON).alias("record"))
     documents = records.mapInArrow(as_documents, "document string")
-    documents.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    replacing(documents).option("maxRecordsPerFile", 1).text(path)
