@@ -29,7 +29,6 @@ from reviewmill.sources.warehouse import (
     TABLES,
     Y_BUSINESSES,
     Y_REVIEWS,
-    KeyedTable,
     Table,
     Warehouse,
 )
@@ -133,7 +132,5 @@ def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table:
 
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Rewrite an append-only table that has grown by many small loads as a single load. Stop its writers first."""
-    if isinstance(TABLES[table], KeyedTable):
-        raise ValueError(f"{table} is kept by upserts, which leave no small loads behind")
     stored = Warehouse(spark, warehouse)
     return stored.replace(TABLES[table], stored.read(TABLES[table]))

@@ -1,8 +1,9 @@
 """The warehouse: named Parquet tables under one root folder.
 
-Each write to a table goes to a folder of its own, `<table>/load=<id>/`, and counts once Spark has put its `_SUCCESS`
-marker there. A write that dies half-way therefore adds no rows, a restarted job can see which of its writes are done,
-and nothing depends on a metastore. A table expects one job to write to it at a time.
+Each write to a table goes to a folder of its own, `<table>/version=<n>/load=<id>/`, and counts once Spark has put its
+`_SUCCESS` marker there. A write that dies half-way therefore changes nothing, a restarted job can see which of its
+writes are done, and nothing depends on a metastore. Replacing a table starts its next version. A table expects one job
+to write to it at a time.
 """
 
 import uuid
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from reviewmill import schemas
-from reviewmill.session import checkpoint, checkpoint_and_measure, small_frame
+from reviewmill.session import checkpoint_and_measure, small_frame
 from reviewmill.sources import paths
 from reviewmill.sources.readers import declared_columns
 from reviewmill.sources.writers import in_large_files, replacing
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The load with which each version after the first begins.
+_BASE_LOAD = "base"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,9 +94,16 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def _folder(self, table: Table, version: int | str, load_id: str | None) -> str:
+        return f"{self.root}/{table.name}/version={version}" + (f"/load={load_id}" if load_id else "")
+
+    def _version(self, table: Table) -> int:
+        markers = paths.matching(self.spark, f"{self._folder(table, '*', _BASE_LOAD)}/_SUCCESS")
+        return max((int(marker.split("/")[-3].removeprefix("version=")) for marker in markers), default=0)
+
     def path(self, table: Table, load_id: str | None = None) -> str:
-        """The folder of a table or of one of its loads."""
-        return f"{self.root}/{table.name}" + (f"/load={load_id}" if load_id else "")
+        """The folder of a table's current version, or of one of its loads."""
+        return self._folder(table, self._version(table), load_id)
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the table's completed loads."""
@@ -108,12 +119,12 @@ class Warehouse:
 
         The result does not change when more is appended, so a job may read the table that it appends to.
         """
-        folders = [self.path(table, load_id) for load_id in (self.loads(table) if loads is None else loads)]
-        if not folders:
+        loads = self.loads(table) if loads is None else loads
+        if not loads:
             return small_frame(self.spark, [], table.schema)
-        stored = StructType([*table.schema, StructField("load", StringType())])
-        rows = self.spark.read.schema(stored).option("basePath", self.path(table)).parquet(*folders)
-        return rows.selectExpr(*table.schema.names)
+        folder, stored = self.path(table), StructType([*table.schema, StructField("load", StringType())])
+        reader = self.spark.read.schema(stored).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/load={load_id}" for load_id in loads)).selectExpr(*table.schema.names)
 
     def create_views(self) -> list[str]:
         """Make every stored table available to `spark.sql` and `spark.table` under its name; return the names."""
@@ -127,24 +138,17 @@ class Warehouse:
 
         Writing an id again takes the place of what an interrupted attempt left under it.
         """
-        written = Observation()
-        counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
-        writer = replacing(counted, table.partition_by).options(**_MARK_SUCCESS)
-        writer.parquet(self.path(table, load_id or new_load_id()))
-        return written.get["rows"]
+        return _write_load(table, rows, self.path(table, load_id or new_load_id()))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole contents and return the table.
+        """Make `rows` the table's whole contents, all at once, and return the table.
 
-        The old contents stay until all new rows are computed, so a bad input cannot empty the table.
+        The earlier version's folder is left for readers that are still at work, and may be removed after them.
         """
-        if self.loads(table):
-            rows = checkpoint(rows)
-        load_id = new_load_id()
-        only_load = _arranged(table, rows).withColumn("load", F.lit(load_id))
-        replacing(only_load, ["load", *table.partition_by]).parquet(self.path(table))
-        paths.touch(self.spark, f"{self.path(table, load_id)}/_SUCCESS")
-        return self.read(table, [load_id])
+        if isinstance(table, KeyedTable):
+            raise ValueError(f"{table.name} is kept by upserts and cannot be replaced")
+        _write_load(table, rows, self._folder(table, self._version(table) + 1, _BASE_LOAD))
+        return self.read(table)
 
     def upsert(self, table: KeyedTable, changes: DataFrame, change_id: str) -> None:
         """Insert `changes`, which hold one row per key, in place of the stored rows with the same keys.
@@ -172,3 +176,10 @@ class Warehouse:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     rows = declared_columns(rows, table.schema, table.name)
     return in_large_files(rows, table.partition_by) if table.partition_by else rows
+
+
+def _write_load(table: Table, rows: DataFrame, folder: str) -> int:
+    written = Observation()
+    counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
+    replacing(counted, table.partition_by).options(**_MARK_SUCCESS).parquet(folder)
+    return written.get["rows"]

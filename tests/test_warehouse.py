@@ -62,6 +62,15 @@ def test_replacing_is_all_or_nothing_and_appending_can_go_on(warehouse, visits):
     assert_same_rows(warehouse.read(VISITS), [("new", "u", 3), ("next", "u", 3)])
 
 
+def test_a_replacement_counts_only_once_complete_and_disturbs_no_reader(warehouse, visits):
+    earlier = warehouse.replace(VISITS, visits(("old", "u", 1)))
+    assert_same_rows(warehouse.replace(VISITS, earlier.withColumn("year", F.lit(2))), [("old", "u", 2)])
+    assert_same_rows(earlier, [("old", "u", 1)])
+    [marker] = Path(warehouse.path(VISITS)).glob("*/_SUCCESS")
+    marker.unlink()
+    assert_same_rows(warehouse.read(VISITS), [("old", "u", 1)])
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse, visits):
     stored = [(f"b{n}", "u", 1) for n in range(20)]
     warehouse.upsert(LATEST, visits(*stored, (None, "u", 1)), "first")
