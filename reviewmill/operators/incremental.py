@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.functions.rows import fingerprint
+from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.joins import Lookup, broadcast_limit, join_lookup
 from reviewmill.session import checkpoint_and_measure
 
@@ -67,9 +68,10 @@ class Batch:
     def _is_small(self) -> bool:
         return self.size * _KEY_BYTES <= broadcast_limit(self.keyed.sparkSession)
 
-    def _lookup(self, keys: DataFrame) -> Lookup:
-        """Keys to join with. For a small batch there is at most one per batch row, so they need no measuring."""
-        return Lookup(keys, small=True) if self._is_small else Lookup.saved(keys.distinct())
+    def _values(self, column: str) -> Lookup:
+        """The batch's values of a key column. Those of a small batch need no measuring."""
+        values = self.keyed.select(column)
+        return Lookup(values, small=True) if self._is_small else Lookup.saved(values.distinct())
 
     def _candidates(self, stored: DataFrame) -> DataFrame:
         """The stored rows that could equal a batch row, with their fingerprints over the batch's columns.
@@ -83,26 +85,26 @@ class Batch:
             nearby = nearby.select("*", quick).join(F.broadcast(self.keyed.select(quick)), "quick", "left_semi")
         return nearby.select(*stored.columns, fingerprint(self.schema).alias("fingerprint"))
 
-    def _stored_fingerprints(self, stored: DataFrame) -> DataFrame:
-        return self._candidates(stored).select("fingerprint").distinct()
-
     def stored_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows that equal a batch row, as often as they are stored."""
-        own = self._lookup(self.keyed.select("fingerprint"))
+        own = self._values("fingerprint")
         return join_lookup(self._candidates(stored), own, "fingerprint", "left_semi").drop("fingerprint")
 
     def unseen_in(self, stored: DataFrame) -> DataFrame:
         """The rows that equal no stored row. Columns that only the stored table has are not compared."""
-        seen = self._lookup(self._stored_fingerprints(stored))
-        return join_lookup(self.keyed, seen, "fingerprint", "left_anti", stored=True).drop("fingerprint")
+        seen = self._candidates(stored).select("fingerprint").distinct()
+        if self._is_small:
+            return self.keyed.join(F.broadcast(seen), "fingerprint", "left_anti").drop("fingerprint")
+        # A large batch is mostly a rerun. Comparing fingerprints first means that its few new rows need no shuffle.
+        new = Lookup.saved(self.keyed.select("fingerprint").distinct().join(seen, "fingerprint", "left_anti"))
+        return join_lookup(self.keyed, new, "fingerprint", "left_semi", stored=True).drop("fingerprint")
 
     def reconcile(self, stored: DataFrame, by: Sequence[str]) -> DataFrame:
         """Per group: `batch_rows`, the `missing_rows` among them, and `status` 'complete' or 'pending'."""
-        seen = self._lookup(self._stored_fingerprints(stored).withColumn("is_stored", F.lit(True)))
-        marked = join_lookup(self.keyed.select(*by, "fingerprint"), seen, "fingerprint", "left", stored=True)
-        counts = F.count("*").alias("batch_rows"), F.count_if(F.isnull("is_stored")).alias("missing_rows")
+        tallies = union_labelled({"batch": self.rows, "missing": self.unseen_in(stored)}, "tally")
+        counts = (F.count_if(F.col("tally") == tally).alias(f"{tally}_rows") for tally in ("batch", "missing"))
         status = F.when(F.col("missing_rows") == 0, "complete").otherwise("pending")
-        return marked.groupBy(*by).agg(*counts).withColumn("status", status)
+        return tallies.groupBy(*by).agg(*counts).withColumn("status", status)
 
     def overlap_with(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose store occurs in the batch and whose user, if rows have one, occurs in it too.
@@ -111,5 +113,5 @@ class Batch:
         """
         overlap = stored
         for column in (name for name in ID_COLUMNS if name in self.schema.names):
-            overlap = join_lookup(overlap, self._lookup(self.keyed.select(column)), column, "left_semi", stored=True)
+            overlap = join_lookup(overlap, self._values(column), column, "left_semi", stored=True)
         return overlap.selectExpr(*stored.columns)

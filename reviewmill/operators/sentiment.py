@@ -71,6 +71,21 @@ class LexiconModel:
         return join_lookup(keyed, per_text, "text_key", "left").select(*reviews.columns, *LOGITS)
 
 
+def _once_per_text(load: Callable[[], Predictor]) -> Callable[[], Predictor]:
+    """Spare a model the copies within a batch: short reviews such as 'great' repeat a lot."""
+
+    def load_wrapped() -> Predictor:
+        predict = load()
+
+        def predict_distinct(texts: np.ndarray) -> np.ndarray:
+            distinct, positions = np.unique(texts, return_inverse=True)
+            return np.asarray(predict(distinct))[positions]
+
+        return predict_distinct
+
+    return load_wrapped
+
+
 @dataclass(frozen=True)
 class BatchModel:
     """A Python model. `load` runs once in each worker and returns the function that scores batches of texts."""
@@ -79,7 +94,8 @@ class BatchModel:
     batch_size: int = 512
 
     def with_logits(self, reviews: DataFrame, cleaned: Column) -> DataFrame:
-        predict = predict_batch_udf(self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
+        load = _once_per_text(self.load)
+        predict = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size)
         # Keeps the optimizer from copying the call into filters, which would run the model twice.
         predicted = reviews.withColumn("logits", predict.asNondeterministic()(cleaned))
         return predicted.withColumns({logit: F.col("logits")[n] for n, logit in enumerate(LOGITS)}).drop("logits")

@@ -15,7 +15,7 @@ from reviewmill.operators.neural import load_onnx_classifier
 from reviewmill.operators.ranking import top_rows_per_group
 from reviewmill.operators.sentiment import LOGITS, SentimentModel, classify
 from reviewmill.plans.brand import BrandTables, default_model, stop_list
-from reviewmill.session import checkpoint
+from reviewmill.session import checkpoint, spread
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 
@@ -47,7 +47,7 @@ def classify_with_pretrained_model(
 ) -> DataFrame:
     """The brand's conformed reviews with the logits and sentiment that the ONNX classifier in a folder gives them."""
     model = load_onnx_classifier(spark, model_folder, max_tokens)
-    return classify(BrandTables(spark, data, study).all_reviews(), model)
+    return classify(spread(BrandTables(spark, data, study).all_reviews()), model)
 
 
 def facet_values(

@@ -3,13 +3,16 @@
 None has a watermark: the stored table itself tells which rows were seen, so a review may be any amount late.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill.functions.dates import from_epoch_millis
 from reviewmill.functions.text import clean_text
-from reviewmill.jobs.run import Run
+from reviewmill.jobs.run import ALREADY_REGISTERED, EMPTY, FULL_LOAD, PENDING_ROWS_LOADED, Outcome, Run
 from reviewmill.operators import feeds, reviews
 from reviewmill.operators.incremental import Batch
 from reviewmill.operators.sentiment import SentimentModel, score
@@ -17,7 +20,7 @@ from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import checkpoint
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, as_inputs
-from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Warehouse
+from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Table, Warehouse
 from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
 
 __all__ = ["stream_y_reviews", "stream_feed_reviews", "stream_sentiment"]
@@ -37,6 +40,25 @@ def stream_y_reviews(
     return start(read_landing(spark, data, "y_reviews", pace), target, "y_dump", commit, pace)
 
 
+def _commit_unseen(
+    target: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    load_id: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append the distinct rows that the table lacks, and log the batch. Only the batch's months are scanned."""
+    description, loaded, earlier = ALREADY_REGISTERED, 0, target.loads(table)
+    if load_id not in earlier:
+        batch = Batch.of(rows.distinct(), table.partition_by)
+        loaded = target.append(table, finish(batch.unseen_in(target.read(table, earlier))), load_id)
+        if loaded:
+            description = PENDING_ROWS_LOADED if earlier else FULL_LOAD
+        elif not batch.size:
+            description = EMPTY
+    Run(target).record(Outcome(table.name, description, loaded, load_id=load_id))
+
+
 def stream_feed_reviews(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, pace: Pace = DRAIN
 ) -> StreamingQuery:
@@ -46,11 +68,11 @@ def stream_feed_reviews(
     """
     target, stores = Warehouse(spark, warehouse), BrandTables(spark, data, study).feed_stores
 
-    def commit(entries: DataFrame, _batch_id: str) -> None:
+    def commit(entries: DataFrame, load_id: str) -> None:
         entries = checkpoint(entries)
         g_reviews = feeds.conform_g_entries(entries.where("source = 'G'"), stores)
         y_reviews = feeds.conform_y_entries(entries.where("source = 'Y'"))
-        Run(target).load(FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews).distinct())
+        _commit_unseen(target, FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews), load_id)
 
     landed = feeds.all_entries(read_landing(spark, data, "g_feed", pace), read_landing(spark, data, "y_feed", pace))
     return start(landed, target, FEED_REVIEWS.name, commit, pace)
@@ -60,14 +82,10 @@ def stream_sentiment(
     spark: SparkSession, data: Data, warehouse: str, model: SentimentModel | None = None, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Score the G reviews of all stores as they land. Only those that `scored_g_dump` lacks reach the model."""
-    target, model = Warehouse(spark, warehouse), model or default_model(spark, data)
-    posted = from_epoch_millis(F.col("time"))
-
-    def commit(dump: DataFrame, load_id: str) -> None:
-        if not target.has_load(SCORED_G_DUMP, load_id):
-            dated = reviews.with_text(dump).distinct().withColumns({"year": F.year(posted), "month": F.month(posted)})
-            unscored = Batch.of(dated, SCORED_G_DUMP.partition_by).unseen_in(target.read(SCORED_G_DUMP))
-            target.append(SCORED_G_DUMP, score(unscored, model, clean_text("text")), load_id)
+    target, posted = Warehouse(spark, warehouse), from_epoch_millis(F.col("time"))
+    with_sentiment = partial(score, model=model or default_model(spark, data), cleaned=clean_text("text"))
+    commit = partial(_commit_unseen, target, SCORED_G_DUMP, finish=with_sentiment)
 
     landed = read_landing(spark, data, "g_reviews", pace).select("gmap_id", "user_id", "time", "rating", "text")
-    return start(landed, target, SCORED_G_DUMP.name, commit, pace)
+    dated = reviews.with_text(landed).withColumns({"year": F.year(posted), "month": F.month(posted)})
+    return start(dated, target, SCORED_G_DUMP.name, commit, pace)

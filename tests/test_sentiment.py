@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmill.jobs.training import load_trained_model, train_sentiment_model
-from reviewmill.operators.sentiment import BatchModel, LexiconModel
+from reviewmill.operators.sentiment import LOGITS, BatchModel, LexiconModel, classify
 from reviewmill.plans import brand_sql, sentiment, sentiment_sql
 from reviewmill.sources.inputs import Inputs, read
-from tests.support import assert_matches_sql, assert_same_rows, inputs_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of
 
 TEST_REVIEWS_SQL = f"""
 SELECT review_id, (stars >= 4)::INT AS label FROM y_reviews
@@ -30,6 +30,12 @@ def test_any_function_from_texts_to_logits_can_be_the_model(spark):
     )
 
 
+def test_a_python_model_sees_each_text_of_a_batch_once(spark):
+    model = BatchModel(lambda: lambda texts: [[float(len(texts)), float(len(text))] for text in texts])
+    reviews = frame(spark, "text string", [("great",), ("ok",), ("great",)]).coalesce(1)
+    assert_same_rows(classify(reviews, model).select(*LOGITS), [(2.0, 5.0), (2.0, 2.0), (2.0, 5.0)])
+
+
 def test_the_learned_model_is_accurate_on_later_reviews_and_can_score(spark, sample, tmp_path):
     predictions = train_sentiment_model(spark, sample, out=str(tmp_path)).toPandas()
     accuracy = (predictions.sentiment == predictions.label).groupby(predictions.label).mean()
