@@ -66,7 +66,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every `*.json` document under `path`, each a list of records or a single record."""
+    """Every `*.json` document under `path`, each one list of records or one record, and not JSON lines."""
     return spark.read.schema(schema).options(**JSON_DOCUMENT_OPTIONS).json(path)
 
 
