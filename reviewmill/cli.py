@@ -131,15 +131,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _arguments(spark: SparkSession, command: Callable[..., Any], options: argparse.Namespace) -> dict[str, Any]:
+    wanted = inspect.signature(command).parameters
+
     def data() -> Inputs:
         return Inputs(options.data, dict(options.input))
 
-    def model() -> SentimentModel:
+    def model() -> SentimentModel | None:
         if options.onnx_model:
             return load_onnx_classifier(spark, options.onnx_model)
         if options.trained_model:
             return training.load_trained_model(spark, options.trained_model)
-        return default_model(spark, data())
+        # A command that can do without falls back to the lexicon itself, and only if it has anything to score.
+        return None if wanted["model"].default is None else default_model(spark, data())
 
     composed = {
         "data": data,
@@ -147,7 +150,6 @@ def _arguments(spark: SparkSession, command: Callable[..., Any], options: argpar
         "study": lambda: Study(options.brand, *options.years, options.g_states, options.y_states),
         "pace": lambda: Pace(options.files_per_batch, options.interval),
     }
-    wanted = inspect.signature(command).parameters
     plain = {name: getattr(options, name) for name in wanted if name in _PLAIN_OPTIONS}
     return plain | {name: build() for name, build in composed.items() if name in wanted}
 

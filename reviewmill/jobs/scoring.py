@@ -97,8 +97,8 @@ def score_in_chunks(
     """Score both review tables in separately committed chunks, so that a stop loses little of a long model's work.
 
     Each chunk is one load of the scored table, called after `name` and its number; a rerun under that name skips the
-    loads that are complete. `stop_after` ends the run after so many chunks. A chunk is made of whole months, so all
-    chunks together read the review tables once.
+    loads that are complete, so reviews loaded later need a new name. `stop_after` ends the run after so many chunks.
+    A chunk is made of whole months, so all chunks together read the review tables once.
     """
     run = Run(Warehouse(spark, warehouse), now)
     load_ids = [f"{name}-{chunk}-of-{chunks}" for chunk in range(chunks)]

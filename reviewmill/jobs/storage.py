@@ -11,9 +11,9 @@ from reviewmill.functions.fields import state_from_folder
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.profiling import content_profile
-from reviewmill.session import concurrently, fresh_folder, output_path
-from reviewmill.sources import layout
-from reviewmill.sources.inputs import Data, as_inputs, checked, read
+from reviewmill.session import concurrently, fresh_folder, output_path, spread
+from reviewmill.sources import layout, paths
+from reviewmill.sources.inputs import Data, Location, as_inputs, checked, read
 from reviewmill.sources.writers import write_parquet
 
 __all__ = [
@@ -46,7 +46,10 @@ def convert_dumps_to_parquet(
     out = out or fresh_folder(spark, "dumps")
 
     def convert(dataset: str) -> DataFrame:
-        return content_profile(write_parquet(read(spark, checked(data), dataset), f"{out}/{dataset}.parquet"))
+        source, target = as_inputs(data).source(dataset), f"{out}/{dataset}.parquet"
+        if isinstance(source, Location) and paths.is_within(spark, source.path, target):
+            raise ValueError(f"converting {dataset} to {target} would overwrite its own input")
+        return content_profile(write_parquet(read(spark, checked(data), dataset), target))
 
     return _per_dataset(spark, convert, datasets)
 
@@ -96,5 +99,5 @@ def write_users_size_capped(
     users = read(spark, checked(data), "y_users")
     size = row_bytes(users.schema)
     cap_bytes = min(cap_bytes, math.ceil((users.agg(F.sum(size)).first()[0] or 1) / min_pieces))
-    stored = layout.write_size_capped(users, output_path(spark, out, "y_users_in_pieces"), cap_bytes)
+    stored = layout.write_size_capped(spread(users), output_path(spark, out, "y_users_in_pieces"), cap_bytes)
     return stored.select("user_id", size.alias("row_bytes"), "piece")

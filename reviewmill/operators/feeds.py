@@ -63,7 +63,7 @@ def all_entries(g_feed: DataFrame, y_feed: DataFrame) -> DataFrame:
 def store_keys(crosswalk: DataFrame) -> Lookup:
     """The stores behind each id that G's feed uses. The feed names a store without a place by its own id."""
     store_key = F.when(F.col("place_id") == NO_PLACE, F.col("business_id")).otherwise(F.col("place_id"))
-    return Lookup.of(crosswalk.select(store_key.alias("store_key"), "business_id").distinct())
+    return Lookup.saved(crosswalk.select(store_key.alias("store_key"), "business_id").distinct())
 
 
 def conform_g_entries(entries: DataFrame, stores: Lookup) -> DataFrame:

@@ -1,5 +1,6 @@
 """Before and after the scrapers: their work lists, the pages they store, and what is new in their feeds."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,11 @@ def extract_element(spark: SparkSession, data: Data, tag: str = "div", css_class
 def pages_to_feed(
     spark: SparkSession, data: Data, selectors: ReviewSelectors = Y_SELECTORS, out: str | None = None
 ) -> DataFrame:
-    """Write the stored pages' new reviews to `out/y_feed` as feed documents, and return what those hold."""
-    path = output_path(spark, out, "y_feed")
+    """Add the stored pages' new reviews to `out/y_feed` as feed documents, and return what those hold.
+
+    Each run writes a subfolder of its own, so `out/y_feed` may be the landing folder that the feed jobs read.
+    """
+    path = output_path(spark, out, f"y_feed/pages-{uuid.uuid4().hex}")
     write_json_documents(pages.feed_items(read_spread(spark, data, "listing_pages"), selectors), path)
     items = read_json_documents(spark, path, schemas.RAW["y_feed"])
     return items.selectExpr("item_id AS page_id", "business_id", "reviews")

@@ -15,6 +15,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies inside it, however the two are spelled."""
+
+    def full_name(name: str) -> str:
+        file_system, handle = resolve(spark, name)
+        return file_system.makeQualified(handle).toString() + "/"
+
+    return full_name(path).startswith(full_name(folder))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, handle = resolve(spark, pattern)

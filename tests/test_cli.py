@@ -30,6 +30,12 @@ def test_a_report_takes_options_and_can_be_saved(spark, awkward, tmp_path):
     assert {review.year for review in spark.read.parquet(f"{tmp_path}/out").collect()} == {1970}
 
 
+def test_a_report_on_a_stored_table_needs_no_raw_data(spark, awkward, warehouse, capsys):
+    assert run(spark, "enrich-scored-reviews", "--data", awkward, "--warehouse", warehouse.root) == 0
+    assert run(spark, "dashboard-kpis", "--input", f"topic_input=warehouse:{warehouse.root}") == 0
+    assert "net_rating" in capsys.readouterr().out
+
+
 def test_a_failed_dataset_gives_a_failing_status(spark, awkward, warehouse, tmp_path, capsys):
     options = "--input", f"y_reviews=json-lines:{tmp_path}/absent", "--now", "2024-01-05 01:00"
     assert run(spark, "load-history", "--data", awkward, "--warehouse", warehouse.root, *options) == 1
