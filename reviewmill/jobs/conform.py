@@ -19,7 +19,7 @@ from reviewmill.operators.spatial import COORDINATES
 from reviewmill.plans.brand import BrandTables
 from reviewmill.session import checkpoint_and_measure, concurrently, output_path
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, checked, read
+from reviewmill.sources.inputs import Data, checked, read, safe_target
 from reviewmill.sources.warehouse import G_BUSINESSES, G_REVIEWS, Y_BUSINESSES, Y_REVIEWS
 from reviewmill.sources.writers import write_csv, write_parquet
 
@@ -150,7 +150,7 @@ def resolve_states(spark: SparkSession, data: Data, max_km: float = 50.0, out: s
         read(spark, checked(data), name) for name in ("g_businesses", "state_codes", "gazetteer")
     )
     resolved = places.resolve_states(listings, state_codes, gazetteer, max_km)
-    stored = write_parquet(resolved, output_path(spark, out, "g_listings"))
+    stored = write_parquet(resolved, safe_target(spark, data, "g_businesses", output_path(spark, out, "g_listings")))
     unresolved = stored.where("state_code IS NULL").select(*COORDINATES).distinct().count()
     logger.info("%d coordinate pairs found no state", unresolved)
     return stored.select("gmap_id", "address", "state_code", "method")

@@ -12,8 +12,8 @@ from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.profiling import content_profile
 from reviewmill.session import concurrently, fresh_folder, output_path, spread
-from reviewmill.sources import layout, paths
-from reviewmill.sources.inputs import Data, Location, as_inputs, checked, read
+from reviewmill.sources import layout
+from reviewmill.sources.inputs import Data, as_inputs, checked, read, safe_target
 from reviewmill.sources.writers import write_parquet
 
 __all__ = [
@@ -46,9 +46,7 @@ def convert_dumps_to_parquet(
     out = out or fresh_folder(spark, "dumps")
 
     def convert(dataset: str) -> DataFrame:
-        source, target = as_inputs(data).source(dataset), f"{out}/{dataset}.parquet"
-        if isinstance(source, Location) and paths.is_within(spark, source.path, target):
-            raise ValueError(f"converting {dataset} to {target} would overwrite its own input")
+        target = safe_target(spark, data, dataset, f"{out}/{dataset}.parquet")
         return content_profile(write_parquet(read(spark, checked(data), dataset), target))
 
     return _per_dataset(spark, convert, datasets)
@@ -57,7 +55,8 @@ def convert_dumps_to_parquet(
 def compact_reviews_by_state(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Compact G's many review shards into few large files in `out/g_reviews_by_state`, and summarise each state."""
     reviews = read(spark, checked(data), "g_reviews").withColumn("state", state_from_folder("folder"))
-    stored = write_parquet(reviews, output_path(spark, out, "g_reviews_by_state"), partition_by=["state"])
+    target = safe_target(spark, data, "g_reviews", output_path(spark, out, "g_reviews_by_state"))
+    stored = write_parquet(reviews, target, partition_by=["state"])
     return stored.groupBy("state").agg(
         F.expr("count(*) AS reviews"),
         F.expr("count(DISTINCT gmap_id) AS stores"),
@@ -76,7 +75,8 @@ def split_large_files(
 
     def split(dataset: str) -> DataFrame:
         source = as_inputs(data).parquet_path(dataset)
-        return layout.split_files(spark, source, f"{pieces}/{dataset}", limit_bytes, EXTRA_PIECES[dataset])
+        target = safe_target(spark, data, dataset, f"{pieces}/{dataset}")
+        return layout.split_files(spark, source, target, limit_bytes, EXTRA_PIECES[dataset])
 
     return _per_dataset(spark, split, list(EXTRA_PIECES))
 
@@ -99,5 +99,6 @@ def write_users_size_capped(
     users = read(spark, checked(data), "y_users")
     size = row_bytes(users.schema)
     cap_bytes = min(cap_bytes, math.ceil((users.agg(F.sum(size)).first()[0] or 1) / min_pieces))
-    stored = layout.write_size_capped(spread(users), output_path(spark, out, "y_users_in_pieces"), cap_bytes)
+    target = safe_target(spark, data, "y_users", output_path(spark, out, "y_users_in_pieces"))
+    stored = layout.write_size_capped(spread(users), target, cap_bytes)
     return stored.select("user_id", size.alias("row_bytes"), "piece")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill import schemas
 from reviewmill.session import spread
-from reviewmill.sources import readers
+from reviewmill.sources import paths, readers
 from reviewmill.sources.warehouse import TABLES, Warehouse, raw_table
 
 _READERS = {
@@ -80,6 +80,14 @@ def checked(data: Data) -> Inputs:
     return replace(as_inputs(data), checked=True)
 
 
+def safe_target(spark: SparkSession, data: Data, name: str, target: str) -> str:
+    """`target`, after making sure that replacing it would not destroy the dataset that it is to be written from."""
+    source = as_inputs(data).source(name)
+    if isinstance(source, Location) and paths.is_within(spark, source.path, target):
+        raise ValueError(f"writing {target} would overwrite its own input, {name}")
+    return target
+
+
 def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
     table = raw_table(name) if name in schemas.RAW else TABLES.get(name)
     loads = warehouse.loads(table) if table else []
