@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -160,6 +160,14 @@ def fit_topics(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) -
     return _fit_online(documents, size, vocabulary, settings)
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector named `features`. No built-in makes a sparse one, but the JSON reader knows its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    wrapped = F.from_json(F.to_json(F.struct(stored.alias("features"))), StructType().add("features", VectorUDT()))
+    return wrapped["features"].alias("features")
+
+
 def _distributed_weights(documents: DataFrame, settings: TopicSettings, n: int) -> DataFrame:
     """Each topic's `n` heaviest terms by expectation maximisation, which keeps vocabulary and matrix distributed."""
     vocabulary = checkpoint(terms.index_terms(terms.term_occurrences(documents), settings.vocabulary_size))
@@ -167,10 +175,11 @@ def _distributed_weights(documents: DataFrame, settings: TopicSettings, n: int)
     numbered = checkpoint(documents.withColumn("document", F.monotonically_increasing_id()))
     uses = numbered.selectExpr("document", "explode(terms) AS term").groupBy("document", "term").count()
     indexed = join_lookup(uses, vocabulary.select("term", "term_index"), "term")
-    cells = indexed.groupBy("document").agg(F.collect_list(F.struct("term_index", "count")).alias("cells"))
-    vectors = cells.select(F.udf(lambda pairs: SparseVector(width, pairs), VectorUDT())("cells").alias("features"))
+    cells = F.sort_array(F.collect_list(F.struct("term_index", "count")))
+    vectors = indexed.groupBy("document").agg(_sparse_vector(width, cells["term_index"], cells["count"]))
 
-    lda = LDA(k=settings.topics, seed=settings.seed, maxIter=settings.iterations, optimizer="em")
+    # An iteration here updates each document's mixture once, where an online one settles it, so more are needed.
+    lda = LDA(k=settings.topics, seed=settings.seed, maxIter=3 * settings.iterations, optimizer="em")
     described = lda.setDocConcentration([1 + 1 / settings.topics]).fit(checkpoint(vectors)).describeTopics(n)
     heaviest = described.selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term_index, weight)")
     return vocabulary.join(F.broadcast(heaviest), "term_index")
