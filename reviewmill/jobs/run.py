@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators.incremental import Batch
-from reviewmill.session import checkpoint_and_measure, concurrently, fresh_folder, small_frame
+from reviewmill.session import checkpoint_and_measure, concurrently, folder_or_fresh, small_frame
 from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse, new_load_id
 from reviewmill.sources.writers import in_large_files
 
@@ -37,7 +37,7 @@ class RunFailed(RuntimeError):
 
 def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     """The warehouse at `root`, or a new, empty one in the shared folder."""
-    return Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+    return Warehouse(spark, folder_or_fresh(spark, root, "warehouse"))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from reviewmill.functions.fields import state_from_folder
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.profiling import content_profile
-from reviewmill.session import concurrently, fresh_folder, output_path, spread
+from reviewmill.session import concurrently, folder_or_fresh, output_path, spread
 from reviewmill.sources import layout
 from reviewmill.sources.inputs import Data, as_inputs, checked, read, safe_target
 from reviewmill.sources.writers import write_parquet
@@ -43,7 +43,7 @@ def convert_dumps_to_parquet(
 
     A malformed record fails the job. `out` can then serve as `data` for everything else.
     """
-    out = out or fresh_folder(spark, "dumps")
+    out = folder_or_fresh(spark, out, "dumps")
 
     def convert(dataset: str) -> DataFrame:
         target = safe_target(spark, data, dataset, f"{out}/{dataset}.parquet")

@@ -10,7 +10,7 @@ from reviewmill.functions.dates import moment_text_in_years
 from reviewmill.functions.text import clean_text
 from reviewmill.operators import training
 from reviewmill.operators.sentiment import LexiconModel, classify
-from reviewmill.session import checkpoint_and_measure, fresh_folder
+from reviewmill.session import checkpoint_and_measure, folder_or_fresh
 from reviewmill.sources.inputs import Data, read_spread
 from reviewmill.sources.readers import read_parquet
 from reviewmill.sources.writers import write_parquet
@@ -32,7 +32,7 @@ def train_sentiment_model(
 
     Returns the saved model's prediction for each test review, and logs its accuracy per class.
     """
-    out = out or fresh_folder(spark, "sentiment_model")
+    out = folder_or_fresh(spark, out, "sentiment_model")
     labelled, cleaned = training.with_star_labels(read_spread(spark, data, "y_reviews")), clean_text("text")
     earlier = labelled.where(moment_text_in_years(F.col("date"), 1, first_test_year - 1))
     later = labelled.where(moment_text_in_years(F.col("date"), first_test_year, 9999))

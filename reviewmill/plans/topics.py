@@ -13,7 +13,7 @@ from reviewmill.operators.summaries import sentiment_summary
 from reviewmill.operators.topics import DEFAULT_TOPICS, TopicModel, TopicSettings
 from reviewmill.plans.brand import BrandTables, stop_list
 from reviewmill.plans.text import y_documents
-from reviewmill.session import checkpoint, concurrently, fresh_folder
+from reviewmill.session import checkpoint, concurrently, folder_or_fresh, fresh_folder
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 
@@ -89,7 +89,7 @@ def fit_topic_model(
 ) -> DataFrame:
     """Fit topics on all of Y's reviews, save the model to `out`, and return each term's probability in each topic."""
     fitted = topics.fit_topics(y_documents(spark, data, stop_words), settings)
-    fitted.save(out or fresh_folder(spark, "topic_model"))
+    fitted.save(folder_or_fresh(spark, out, "topic_model"))
     return fitted.term_weights().selectExpr("topic", "term", "occurrences AS corpus_occurrences", "probability")
 
 

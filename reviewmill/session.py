@@ -1,5 +1,6 @@
 """The Spark session and what jobs need from it: shared storage, checkpoints and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -57,9 +60,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def folder_or_fresh(spark: SparkSession, folder: str | None, label: str) -> str:
+    """The folder that the caller named, or else a fresh one, whose path is logged so that it can be found."""
+    if not folder:
+        folder = fresh_folder(spark, label)
+        logger.info("no folder was given; writing to %s", folder)
+    return folder
+
+
 def output_path(spark: SparkSession, out: str | None, name: str) -> str:
     """Where the output called `name` goes: a subfolder, so that replacing it never touches anything else in `out`."""
-    return f"{out or fresh_folder(spark, 'output')}/{name}"
+    return f"{folder_or_fresh(spark, out, 'output')}/{name}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
