@@ -42,11 +42,11 @@ _GLYPH = f"(?:{_LETTER}|{_SIGN})"
 _SEPARATOR = f"[{re.escape(SEPARATORS)}]"
 _WORD_CHARACTER = f"[\\w{re.escape(''.join(LOOKALIKES))}]"
 # Three or more single characters with separators between them; or a word with a sign next to a letter, or with a letter
-# that comes three times, or with two doubled letters in a row. Exclamation marks after a word are just that.
+# that comes three times, or with three doubled letters in a row. Exclamation marks after a word are just that.
 _DISGUISED = re.compile(
     f"(?<!{_WORD_CHARACTER})(?:"
     f"{_GLYPH}(?:{_SEPARATOR}{_GLYPH}(?!\\w)){{2,}}"
-    f"|(?:{_SIGN}++{_LETTER}|{_LETTER}++(?!!++(?!\\w)){_SIGN}|\\w*?({_LETTER})\\1(?:\\1|({_LETTER})\\2))"
+    f"|(?:{_SIGN}++{_LETTER}|{_LETTER}++(?!!++(?!\\w)){_SIGN}|\\w*?({_LETTER})\\1(?:\\1|(?:({_LETTER})\\2){{2}}))"
     f"{_WORD_CHARACTER}*(?<!!))"
 )
 
@@ -90,18 +90,19 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(chances).astype(np.float32)
 
 
-def _readings(stretch: str, position: int, spelled_out: bool) -> list[tuple[str, float]]:
-    """What the character at `position` may have been meant as, and what the channel charges for each."""
-    seen = stretch[position]
-    if spelled_out and position % 2:
-        return [("", _PADDING_COST), (seen, _SIGN_COST)]
-    readings = [(seen, 0.0 if seen.isalpha() else _SIGN_COST)]
-    readings += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
-    if position and seen == stretch[position - 1 - spelled_out]:
+def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
+    """The lattice: for each character, what it may have been meant as and what the channel charges for that."""
+    spelled_out = len(stretch) > 4 and all(between in SEPARATORS for between in stretch[1::2])
+    previous, repeats = None, 0
+    for position, seen in enumerate(stretch):
+        if spelled_out and position % 2:
+            yield [("", _PADDING_COST), (seen, _SIGN_COST)]
+            continue
+        previous, repeats = seen, repeats + 1 if seen == previous else 0
+        literal = seen, 0.0 if seen.isalpha() else _SIGN_COST
         # Once a character has been drawn out, drawing it out further is no surprise.
-        drawn_out = position > 1 and stretch[position - 2 : position] == seen * 2
-        readings.append(("", 0.0 if drawn_out else _ECHO_COST))
-    return readings
+        echo = [("", _ECHO_COST if repeats == 1 else 0.0)] if repeats else []
+        yield [literal, *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")), *echo]
 
 
 class Decoder:
@@ -111,7 +112,8 @@ class Decoder:
         self._costs = memoryview(costs.ravel())
         self._recall = functools.lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
-    def _advance(self, context: int, meant: str) -> tuple[int, float]:
+    def advance(self, context: int, meant: str) -> tuple[int, float]:
+        """The context after `meant`, and what the language model charges for it. A word starts in context 0."""
         cost = 0.0
         for symbol in meant.encode().translate(_SYMBOL_OF_BYTE):
             gram = context * _SYMBOLS + symbol
@@ -122,19 +124,18 @@ class Decoder:
         """The cheapest path through the lattice of a disguised word. One without any letter is a number, and stays."""
         if not any(map(str.isalpha, stretch)):
             return stretch
-        spelled_out = len(stretch) > 4 and all(between in SEPARATORS for between in stretch[1::2])
         # Per context, the cost of the best path that ends in it and the path, as nested (earlier path, last reading).
         best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for position in range(len(stretch)):
+        for alternatives in readings(stretch):
             earlier, best = best, {}
-            for meant, channel_cost in _readings(stretch, position, spelled_out):
+            for meant, channel_cost in alternatives:
                 for context, (cost, path) in earlier.items():
-                    following, model_cost = self._advance(context, meant)
+                    following, model_cost = self.advance(context, meant)
                     cost += channel_cost + model_cost
                     if following not in best or cost < best[following][0]:
                         best[following] = cost, (path, meant)
 
-        _, path = best[min(best, key=lambda context: best[context][0] + self._advance(context, " ")[1])]
+        _, path = best[min(best, key=lambda context: best[context][0] + self.advance(context, " ")[1])]
         backwards = []
         while path:
             path, meant = path

@@ -22,7 +22,6 @@ _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’“”„–—…\N{NO-BREAK SPACE}"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The prior belief that a word is offensive is this number over the size of the vocabulary.
 _EXPECTED_TERMS = 10
-_NEGLIGIBLE = 0.01
 
 
 def _words(restored: str) -> list[bytes]:
@@ -76,7 +75,8 @@ def _offensive_terms(uses: DataFrame, scratch: Scratch, max_terms: int) -> dict[
     """The words of `uses` (word, context, toxic) that alone make a text toxic more often than not, with that chance.
 
     Evidence is counted in distinct contexts and not in texts, so that the words of one much-copied text do not look like
-    a pattern. The chance is discounted by the posterior probability that the word's record is not luck.
+    a pattern. The chance is discounted by the posterior probability that the word's record is not luck. Words for which
+    luck is the likelier explanation are left out, because in a long text their small chances would add up.
     """
     counts = scratch.save(
         uses.distinct().groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
@@ -88,8 +88,8 @@ def _offensive_terms(uses: DataFrame, scratch: Scratch, max_terms: int) -> dict[
     evidence = F.col("toxic") * F.log(own / usual) + (F.col("all") - F.col("toxic")) * F.log((1 - own) / (1 - usual))
     not_luck = 1 / (1 + vocabulary / _EXPECTED_TERMS * F.exp(-evidence))
     effect = (own - usual) / (1 - usual)
-    weighed = counts.where(effect > 0.5).select("word", (effect * not_luck).alias("chance"))
-    return dict(weighed.where(F.col("chance") > _NEGLIGIBLE).orderBy(F.desc("chance"), "word").take(max_terms))
+    weighed = counts.where((effect > 0.5) & (not_luck > 0.5)).select("word", (effect * not_luck).alias("chance"))
+    return dict(weighed.orderBy(F.desc("chance"), "word").take(max_terms))
 
 
 def fit_toxicity(
