@@ -105,14 +105,14 @@ class SpanClassifier:
 
 
 def fit_span_classifier(docs: DataFrame, candidates: Column | str) -> SpanClassifier:
-    """Learn from the `candidates_in` all texts of `docs`. Without any, each labeler's vote counts the same."""
+    """Learn from the `candidates_in` all texts of `docs`. Without any, each labeler is trusted as expected."""
     patterns = docs.select(F.inline_outer(candidates)).groupBy("finder", "votes", "traits").count().dropna()
     table = [[finder, *votes, *traits, count] for finder, votes, traits, count in sorted(patterns.collect())]
     table = np.array(table, np.int64).reshape(-1, len(rules.LABELERS) + len(rules.TRAITS) + 2)
     finders, signals, counts = np.eye(len(rules.FINDERS))[table[:, 0]], table[:, 1:-1], table[:, -1]
     votes = signals[:, : len(rules.LABELERS)]
 
-    reliabilities = estimate_reliabilities(votes, counts)
+    reliabilities = estimate_reliabilities(votes, counts, np.array(list(rules.LABELERS.values())))
     # The classifier learns the verdicts, each weighed by how clear it is. So it also decides ties, by kind and traits.
     belief = posterior(votes, reliabilities)
     trust = np.log(reliabilities / (1 - reliabilities))

@@ -157,7 +157,17 @@ FINDERS = (
 )
 KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 
-LABELERS = ("form", "filler", "fragment", "listed", "impersonal", "cue", "counter_cue", "unsupported")
+# How often each labeler is expected to be right until the corpus says more. Those that seldom speak are trusted most.
+LABELERS = {
+    "form": 0.7,
+    "filler": 0.95,
+    "fragment": 0.8,
+    "listed": 0.8,
+    "impersonal": 0.95,
+    "cue": 0.8,
+    "counter_cue": 0.95,
+    "unsupported": 0.8,
+}
 TRAITS = ("has_digit", "mixed_case", "long", "opens_sentence", "follows_colon")
 
 

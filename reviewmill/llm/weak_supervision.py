@@ -7,8 +7,8 @@ counts.
 
 import numpy as np
 
-# A labeler starts out as if it had been right in this share of this many votes, and is never taken for a liar.
-_PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
+# What is expected of a labeler beforehand counts as this many votes, and no labeler is ever taken for a liar.
+_PRIOR_VOTES = 20
 _LEAST_RELIABILITY, _GREATEST_RELIABILITY = 0.55, 0.99
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
@@ -23,13 +23,13 @@ def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler (columns) is right when it votes, by expectation-maximisation."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, expected: np.ndarray | float = 0.8) -> np.ndarray:
+    """How often each labeler (columns) is right when it votes, by expectation-maximisation from the `expected` shares."""
+    reliabilities = np.full(votes.shape[1], expected)
     cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(_MAX_STEPS):
         positive = posterior(votes, reliabilities)[:, None]
-        right = counts @ ((votes > 0) * positive + (votes < 0) * (1 - positive)) + _PRIOR_VOTES * _PRIOR_RELIABILITY
+        right = counts @ ((votes > 0) * positive + (votes < 0) * (1 - positive)) + _PRIOR_VOTES * expected
         earlier, reliabilities = reliabilities, (right / cast).clip(_LEAST_RELIABILITY, _GREATEST_RELIABILITY)
         if np.abs(reliabilities - earlier).max() < _TOLERANCE:
             break
