@@ -46,6 +46,17 @@ def user_id_from_link(link: Column | str) -> Column:
     return F.regexp_substr(link, F.lit("(?<=userid=)[^&]+"))
 
 
+def float_digits(number: Column) -> Column:
+    """The exact value of a double, rounded to a whole number, in plain digits; null from 10^38 on.
+
+    Casting prints the shortest digits that identify the double, padded with zeros. Cutting it into three limbs by a
+    power of two loses nothing, and decimals put those together again.
+    """
+    whole, limb = F.rint(F.when(F.abs(number) < 1e38, number)), 2**43
+    high, middle, low = ((whole / float(limb**place) % limb).cast("long").cast("decimal(38,0)") for place in (2, 1, 0))
+    return ((high * limb + middle) * limb + low).cast("string")
+
+
 def unescape_path(path: Column) -> Column:
     """A part of a file path with its `%XX` escapes resolved. A plus sign stays a plus sign."""
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

@@ -105,6 +105,7 @@ RAW = {
     "state_codes": _record(ordinal=_LONG, code=_TEXT, name=_TEXT),
     "lexicon": _record(term=_TEXT, weight=_LONG, is_stop=_FLAG),
 }
+FEEDS = ("g_feed", "y_feed")
 
 BUSINESS = _record(
     business_id=_TEXT,
@@ -147,6 +148,10 @@ SCORED_G_DUMP = _record(
 STORE_TOTALS = _record(gmap_id=_TEXT, reviews=_LONG, with_text=_LONG, rated=_LONG, mean_stars=_DOUBLE, last_time=_LONG)
 FEED_DELAYS = _record(source=_TEXT, review_date=_DAY, deliveries=_LONG, over_one_day=_LONG, over_eight_days=_LONG)
 
+# What is stored beside a feed item that was ingested by the day.
+LANDED = _record(run_id=_TEXT, fetch_date=_DAY)
+INGESTED_FILES = _record(dataset=_TEXT, path=_TEXT, size_bytes=_LONG, modified_millis=_LONG)
+
 AUDIT_LOG = _record(
     run_id=_TEXT,
     log_date=_TEXT,

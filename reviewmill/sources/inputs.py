@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill import schemas
 from reviewmill.session import spread
@@ -14,6 +16,7 @@ _READERS = {
     "parquet": readers.read_parquet,
     "json-lines": readers.read_json_lines,
     "json-documents": readers.read_json_documents,
+    "day-folders": readers.read_day_folders,
     "state-folders": readers.read_state_folders,
     "csv": readers.read_csv,
     "table": readers.read_table,
@@ -25,12 +28,32 @@ class MissingInput(ValueError):
     """A dataset is needed, and it is not where it was said to be or nothing says where it is."""
 
 
+class ConflictingInput(ValueError):
+    """An argument would have no effect on the inputs that are given."""
+
+
 @dataclass(frozen=True)
 class Location:
-    """A file, a folder, a catalog table or a warehouse's root, and which of `FORMATS` it is."""
+    """A file, a folder, a catalog table or a warehouse's root, and which of `FORMATS` it is.
+
+    With `modified_since`, in epoch milliseconds, files that were last changed over a second before then are left out.
+    """
 
     path: str
     format: str = "parquet"
+    modified_since: int | None = None
+
+    @property
+    def is_files(self) -> bool:
+        return self.format not in ("table", "warehouse")
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options with which Spark's file readers keep to `modified_since`."""
+        if self.modified_since is None:
+            return {}
+        before = datetime.fromtimestamp((self.modified_since - 1) // 1000, UTC)
+        return {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -96,6 +119,13 @@ def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(table, loads)
 
 
+def read_location(spark: SparkSession, source: Location, name: str) -> DataFrame:
+    """A dataset with what its reader adds: `repaired` for G's dump in JSON, and `fetch_date` for day folders."""
+    is_dump = name == "g_reviews" and source.format == "json-lines"
+    reader = readers.read_dump_lines if is_dump else _READERS[source.format]
+    return reader(spark, source.path, schemas.INPUTS[name], **source.options)
+
+
 def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A dataset, with its declared schema."""
     inputs, schema = as_inputs(data), schemas.INPUTS[name]
@@ -106,7 +136,20 @@ def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
         return _read_stored(Warehouse(spark, source.path), name)
     if inputs.checked and source.format == "parquet":
         readers.check_parquet(spark, source.path, schema, name)
-    return _READERS[source.format](spark, source.path, schema)
+    return read_location(spark, source, name).drop("repaired", "fetch_date")
+
+
+def read_days(spark: SparkSession, data: Data, feed: str, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The items of a feed that were fetched on the given days, with their `fetch_date`.
+
+    Of a feed that lands in `day-folders`, only these days' files are opened. Any other is filtered as it is read.
+    """
+    source = as_inputs(data).source(feed)
+    if isinstance(source, Location) and source.format == "day-folders":
+        return readers.read_day_folders(spark, source.path, schemas.RAW[feed], first, last)
+    start, end = (F.lit(moment).cast("timestamp_ntz") for moment in (f"{first}", f"{last} 23:59:59.999999"))
+    items = read(spark, data, feed).where(F.col("fetched_at").between(start, end))
+    return items.withColumn("fetch_date", F.col("fetched_at").cast("date"))
 
 
 def read_spread(spark: SparkSession, data: Data, name: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\n\n"
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and `path` as its handle."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    handle = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
 
 
@@ -28,7 +34,12 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, handle = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(handle) or ())
+    found = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(handle))
+    if not found:
+        return []
+    # Joined in the JVM: asking each path for its name would take a round trip for every one.
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(found)
+    return sorted(listed.mkString(_BETWEEN_PATHS).split(_BETWEEN_PATHS))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,18 +1,29 @@
-"""Readers for the formats in which dumps, feeds and exports arrive. A malformed record fails the read."""
+"""Readers for the formats in which dumps, feeds and exports arrive. A malformed record fails the read.
 
+Further `options`, such as those that choose among the files, are passed on to Spark's reader.
+"""
+
+import re
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from reviewmill.functions.fields import unescape_path
+from reviewmill.functions.fields import float_digits, unescape_path
+from reviewmill.session import estimated_bytes, small_frame
+from reviewmill.sources import paths
 
 JSON_LINES_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "mode": "FAILFAST"}
 # Documents written by Spark's text writer are named part-*.txt.
 JSON_DOCUMENT_OPTIONS = {**JSON_LINES_OPTIONS, "multiLine": "true", "pathGlobFilter": "{*.json,part-*.txt}"}
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CSV_BYTES_PER_TASK = 4 * 1024 * 1024
+_MAX_CSV_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -50,9 +61,9 @@ def read_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     return declared_columns(spark.table(name), schema, name)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(path)
 
 
 def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -60,36 +71,89 @@ def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True).parquet(root)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Every `*.json` shard under `path`, one record per line. Other files are ignored."""
-    return spark.read.schema(schema).options(**JSON_LINES_OPTIONS).json(path)
+    return spark.read.schema(schema).options(**JSON_LINES_OPTIONS, **options).json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_documents(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
     """Every `*.json` document under `path`, each one list of records or one record, and not JSON lines."""
-    return spark.read.schema(schema).options(**JSON_DOCUMENT_OPTIONS).json(path)
+    return spark.read.schema(schema).options(**JSON_DOCUMENT_OPTIONS, **options).json(path)
+
 
+def read_day_folders(
+    spark: SparkSession, root: str, schema: StructType, first: date = date.min, last: date = date.max, **options: str
+) -> DataFrame:
+    """The JSON documents in the folders `root/<YYYY-MM-DD>` of the given days, with the folder's day as `fetch_date`.
+
+    No other day's folder is listed or opened, and a day without one has no rows. A folder may also be named as Spark
+    names partitions, `<anything>=<YYYY-MM-DD>`.
+    """
+    if not paths.exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    named = ((folder, re.search(f"[/=]({_DAY})$", folder)) for folder in paths.matching(spark, f"{root}/*"))
+    folders = [folder for folder, day in named if day and first.isoformat() <= day[1] <= last.isoformat()]
+    if not folders:
+        return small_frame(spark, [], schema).withColumn("fetch_date", F.lit(None).cast("date"))
+    day = F.regexp_extract("_metadata.file_path", f".*[/=]({_DAY})/", 1).cast("date")
+    return read_json_documents(spark, folders, schema, **options).withColumn("fetch_date", day)
+
+
+def parse_dump_lines(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+    """The records in the JSON lines of column `value`, batch or streaming, with `user_id` always as text.
+
+    A string stays as it is, and a whole number keeps every digit. A float becomes its exact value in plain digits and
+    is marked as `repaired`; the digits that it lost are not guessed. One beyond 38 digits is no id and keeps its
+    exponent.
+    """
+    parsed = F.posexplode(F.from_json("value", ArrayType(schema), {"mode": "FAILFAST"})).alias("position", "record")
+    records = lines.where(F.col("value").rlike(r"\S")).select("value", *keep, parsed)
+    written = F.col("record.user_id")
+    # Only a line whose id looks like a float is parsed again, to see whether the id stands in quotes.
+    as_typed = F.from_json("value", "array<struct<user_id variant>>")[F.col("position")]["user_id"]
+    is_float = written.rlike("^-?[0-9]+[.eE]") & (F.schema_of_variant(as_typed) != "STRING")
+    digits = records.withColumn("digits", F.when(is_float, float_digits(written.try_cast("double"))))
+    values = (F.coalesce("digits", written) if name == "user_id" else F.col("record")[name] for name in schema.names)
+    named = (value.alias(name) for value, name in zip(values, schema.names))
+    return digits.select(*named, *keep, F.isnotnull("digits").alias("repaired"))
 
-def read_state_folders(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """JSON-lines shards kept in a folder per state. The column `folder` is the name of each shard's folder.
+
+def read_dump_lines(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """As `read_json_lines`, with the user ids and the `repaired` column of `parse_dump_lines`."""
+    return parse_dump_lines(spark.read.options(**JSON_LINES_OPTIONS, **options).text(path), schema)
+
+
+def read_state_folders(spark: SparkSession, root: str, schema: StructType, **options: str) -> DataFrame:
+    """As `read_dump_lines`, for shards kept in a folder per state. The column `folder` names each shard's folder.
 
     A folder named as Spark names partitions, `folder=<escaped name>`, gives the name inside.
     """
     name = unescape_path(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
     folder = F.when(name.startswith("folder="), unescape_path(F.substring_index(name, "=", -1))).otherwise(name)
     in_shards = StructType([field for field in schema if field.name != "folder"])
-    return read_json_lines(spark, root, in_shards).withColumn("folder", folder)
+    lines = spark.read.options(**JSON_LINES_OPTIONS, **options).text(root).withColumn("folder", folder)
+    return parse_dump_lines(lines, in_shards, "folder")
+
+
+def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """The rows of files that cannot be split, spread by bytes if one file would keep its task far beyond the others."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size <= 2 * _CSV_BYTES_PER_TASK:
+        return rows
+    fair_share = min(max(size // spark.sparkContext.defaultParallelism, _CSV_BYTES_PER_TASK), _MAX_CSV_BYTES_PER_TASK)
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return rows.repartition(size // fair_share) if largest >= 2 * fair_share else rows
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The declared columns of a headed CSV file or folder, matched by name. Others, such as an index, are dropped.
 
-    An empty field is null and a quoted empty field is empty text. Values may span lines, so a file cannot be split
-    between tasks: a large export should be a folder of parts, as `write_csv` makes it.
+    An empty field is null and a quoted empty field is empty text. Values may span lines, so one task has to parse a
+    whole file. The rows of a large one are then dealt out, so that all further work is shared.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     check_schema(stored, schema, path)
     # By default a quoted empty field is null too. A null marker that occurs in no file keeps the two apart.
-    options = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(stored).options(**options).csv(path).select(*schema.names)
+    options |= {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return _dealt_out(spark.read.schema(stored).options(**options).csv(path), path).select(*schema.names)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill import schemas
 from reviewmill.sources.inputs import Data, as_inputs
-from reviewmill.sources.readers import JSON_DOCUMENT_OPTIONS, JSON_LINES_OPTIONS, declared_columns
+from reviewmill.sources.readers import JSON_DOCUMENT_OPTIONS, JSON_LINES_OPTIONS, declared_columns, parse_dump_lines
 from reviewmill.sources.warehouse import Warehouse
 
 # Spark's format and options for each input format that can be streamed.
@@ -38,7 +38,10 @@ def read_landing(spark: SparkSession, data: Data, name: str, pace: Pace) -> Data
     if source.format not in _STREAMABLE:
         raise ValueError(f"{name}: only {', '.join(_STREAMABLE)} can be streamed")
     file_format, options = _STREAMABLE[source.format]
-    return spark.readStream.load(source.path, file_format, schema, maxFilesPerTrigger=pace.files_per_batch, **options)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, **options)
+    if (name, source.format) == ("g_reviews", "json-lines"):
+        return parse_dump_lines(reader.text(source.path), schema).drop("repaired")
+    return reader.load(source.path, file_format, schema)
 
 
 def start(
