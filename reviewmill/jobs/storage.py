@@ -13,12 +13,13 @@ from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.profiling import content_profile
 from reviewmill.session import concurrently, folder_or_fresh, output_path, spread
 from reviewmill.sources import layout
-from reviewmill.sources.inputs import Data, as_inputs, checked, read, safe_target
+from reviewmill.sources.inputs import Data, Location, MissingInput, as_inputs, checked, read, read_location, safe_target
 from reviewmill.sources.writers import write_parquet
 
 __all__ = [
     "convert_dumps_to_parquet",
     "compact_reviews_by_state",
+    "repair_float_user_ids",
     "split_large_files",
     "split_to_share_of_largest",
     "write_users_size_capped",
@@ -67,6 +68,20 @@ def compact_reviews_by_state(spark: SparkSession, data: Data, out: str | None =
     )
 
 
+def repair_float_user_ids(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Store a JSON dump of G's reviews in `out/g_reviews.parquet` with text ids, and count each id's repaired rows.
+
+    Tools that take an id for a number write it back as a float. Such an id is stored as the float's exact value in
+    plain digits, and its row is marked as `repaired`, because the ids of several users may have become one.
+    """
+    source = as_inputs(data).source("g_reviews")
+    if not isinstance(source, Location) or source.format not in ("json-lines", "state-folders"):
+        raise MissingInput("g_reviews must be given as json-lines or state-folders")
+    target = safe_target(spark, data, "g_reviews", output_path(spark, out, "g_reviews.parquet"))
+    stored = write_parquet(read_location(spark, source, "g_reviews"), target)
+    return stored.groupBy("user_id").agg(F.count("*").alias("reviews"), F.count_if("repaired").alias("repaired"))
+
+
 def split_large_files(
     spark: SparkSession, data: Data, limit_bytes: float = 100_000 * 1024, out: str | None = None
 ) -> DataFrame:
@@ -76,7 +91,8 @@ def split_large_files(
     def split(dataset: str) -> DataFrame:
         source = as_inputs(data).parquet_path(dataset)
         target = safe_target(spark, data, dataset, f"{pieces}/{dataset}")
-        return layout.split_files(spark, source, target, limit_bytes, EXTRA_PIECES[dataset])
+        files = layout.split_files(spark, source, target, limit_bytes, EXTRA_PIECES[dataset])
+        return files.select(F.substring_index("source_file", "/", -1).alias("file_name"), *files.columns[1:])
 
     return _per_dataset(spark, split, list(EXTRA_PIECES))
 

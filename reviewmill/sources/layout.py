@@ -1,16 +1,33 @@
 """Rewriting Parquet data into files of bounded size."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.fields import unescape_path
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.ranking import with_running_total
+from reviewmill.sources import paths
 from reviewmill.sources.writers import replacing
 
 
-def _file_name() -> Column:
-    return unescape_path(F.col("_metadata.file_name")).alias("file_name")
+def _source_file(spark: SparkSession, root: str) -> Column:
+    """The path of a row's file below `root`. Files in different folders may well have the same name."""
+    file_system, handle = paths.resolve(spark, root)
+    steps = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    first = F.least(F.lit(file_system.makeQualified(handle).depth() + 1), F.size(steps))
+    return unescape_path(F.array_join(F.slice(steps, first, F.size(steps)), "/")).alias("source_file")
+
+
+def _one_task_per_file(spark: SparkSession, up_to_bytes: float) -> SparkSession:
+    """A session like `spark` whose scans do not cut files of up to this size."""
+    session, size = spark.newSession(), str(math.ceil(up_to_bytes) + 1)
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    uncut = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
+    for name, value in (dict(changed) | uncut).items():
+        session.conf.set(name, value)
+    return session
 
 
 def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
@@ -23,27 +40,34 @@ def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:
 
 
 def split_files(spark: SparkSession, source: str, target: str, limit_bytes: float, extra: int) -> DataFrame:
-    """Copy the Parquet files at `source` to `target/file_name=<name>/piece=<n>/`, splitting those over the limit.
+    """Copy the Parquet files at `source` to `target/source_file=<path below source>/piece=<n>/`, splitting large ones.
 
-    Such a file becomes `ceil(size / limit) + extra` pieces. Its rows are dealt out by their position in it, so the
-    pieces differ by one row at most, and a retried task deals them out the same way. Returns one row per source file:
-    file_name, size_bytes, pieces, and the row_count, min_rows and max_rows found in the written pieces.
+    A file over the limit becomes `ceil(size / limit) + extra` pieces. Its rows are dealt out by their position in it,
+    so the pieces differ by one row at most, and a retried task deals them out the same way. Any other file is rewritten
+    whole by the task that reads it, without a shuffle. Returns one row per source file: source_file, size_bytes,
+    pieces, and the row_count, min_rows and max_rows found in the written pieces.
     """
 
     def pieces(size: Column) -> Column:
         return F.when(size > limit_bytes, F.ceil(size / limit_bytes) + extra).otherwise(1).cast("int")
 
-    piece = F.col("_metadata.row_index") % pieces(F.col("_metadata.file_size"))
-    rows = spark.read.option("mergeSchema", True).parquet(source).select("*", _file_name(), piece.alias("piece"))
-    written = _write_pieces(rows, target, "file_name").groupBy("file_name", "piece").count()
-    counts = written.groupBy("file_name").agg(
+    size = F.col("_metadata.file_size")
+    columns = "*", _source_file(spark, source), (F.col("_metadata.row_index") % pieces(size)).alias("piece")
+    stored = spark.read.option("mergeSchema", True).parquet(source)
+    large = stored.where(size > limit_bytes).select(*columns)
+    small = _one_task_per_file(spark, limit_bytes).read.schema(stored.schema).parquet(source).where(size <= limit_bytes)
+    _write_pieces(large, target, "source_file")
+    small.select(*columns).write.option("maxRecordsPerFile", 0).parquet(target, "append", ["source_file", "piece"])
+
+    written = spark.read.schema(large.schema).parquet(target).groupBy("source_file", "piece").count()
+    counts = written.groupBy("source_file").agg(
         F.expr("count(*) AS filled"),
         F.expr("sum(count) AS row_count"),
         F.expr("min(count) AS min_rows"),
         F.expr("max(count) AS max_rows"),
     )
     files = file_sizes(spark, source).withColumn("pieces", pieces(F.col("size_bytes")))
-    return files.join(counts, "file_name", "left").selectExpr(
+    return files.join(counts, "source_file", "left").selectExpr(
         *files.columns,
         "coalesce(row_count, 0) AS row_count",
         # A file with fewer rows than pieces leaves some of them empty, and those are not written.
@@ -53,8 +77,9 @@ def split_files(spark: SparkSession, source: str, target: str, limit_bytes: floa
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The file_name and size_bytes of each data file at `path`. No file is opened."""
-    return spark.read.format("binaryFile").load(path).select(_file_name(), F.col("length").alias("size_bytes"))
+    """The source_file and size_bytes of each data file at `path`. No file is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(_source_file(spark, path), F.col("length").alias("size_bytes"))
 
 
 def write_size_capped(rows: DataFrame, target: str, cap_bytes: int) -> DataFrame:
