@@ -15,14 +15,14 @@ EXACT_JSON = {
 
 
 def fingerprint(schema: T.StructType) -> Column:
-    """A SHA-256 digest of the columns in `schema`, equal for equal rows, null equal to null.
+    """A SHA-256 digest of the columns in `schema`, in any order: equal for equal rows, null equal to null.
 
     Rows are compared by shuffling these 32 bytes instead of their text.
     """
     values = [
         # Adding zero makes -0.0 and 0.0, which are equal, print alike.
         (F.col(field.name) + 0.0).alias(field.name) if isinstance(field.dataType, T.DoubleType) else field.name
-        for field in schema
+        for field in sorted(schema, key=lambda field: field.name)
     ]
     return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON), 256))
 

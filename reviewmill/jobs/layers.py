@@ -4,6 +4,7 @@ Bronze is the `raw_*` tables, silver the business and review tables, and gold th
 built from the stored one before it, and every load is incremental and logged.
 """
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,25 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.jobs.loading import load_feeds, load_history
-from reviewmill.jobs.run import Run, open_warehouse
+from reviewmill.jobs.run import ALREADY_REGISTERED, Outcome, Run, open_warehouse
 from reviewmill.jobs.scoring import reviews_with_text
 from reviewmill.operators.reviews import with_store_location
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import default_model
-from reviewmill.session import spread
+from reviewmill.session import checkpoint_and_measure, concurrently, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, Inputs, as_inputs, checked, read
-from reviewmill.sources.warehouse import G_BUSINESSES, TOPIC_INPUT, Y_BUSINESSES, raw_table
+from reviewmill.sources.inputs import Data, Inputs, Location, as_inputs, checked, read
+from reviewmill.sources.warehouse import G_BUSINESSES, INGESTED_FILES, TOPIC_INPUT, Y_BUSINESSES, raw_table
 
 __all__ = ["build_review_layers"]
 
 BRONZE = ("g_businesses", "y_businesses", "g_reviews", "y_reviews", "g_feed", "y_feed")
 
 
+def _ingest(run: Run, data: Inputs, dataset: str) -> None:
+    """Load a raw dataset. Of one that lies in files, none is opened that is older than all that are new or changed.
+
+    Files are noted only after their rows are stored. A stop in between costs a second comparison, but adds no row
+    twice.
+    """
+    spark, table, source = run.warehouse.spark, raw_table(dataset), data.source(dataset)
+    if not isinstance(source, Location) or not source.is_files:
+        run.load(table, read(spark, data, dataset))
+        return
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source.path)
+    files = listed.select(F.lit(dataset), "path", "length", F.unix_millis("modificationTime"))
+    files = files.toDF(*INGESTED_FILES.schema.names)
+    if run.warehouse.loads(table):
+        files = files.join(run.warehouse.read(INGESTED_FILES), files.columns, "left_anti")
+        files, found = checkpoint_and_measure(files, since=F.min("modified_millis"))
+        if found["since"] is None:
+            run.record(Outcome(table.name, ALREADY_REGISTERED, table_rows=run.warehouse.count(table)))
+            return
+        data = data.using(**{dataset: replace(source, modified_since=found["since"])})
+    run.load(table, read(spark, data, dataset))
+    run.warehouse.append(INGESTED_FILES, files)
+
+
 def _build_bronze(run: Run, data: Data) -> Inputs:
     """Store the raw datasets unchanged, and return inputs that read the stored copies."""
-    read_raw = partial(read, run.warehouse.spark, checked(data))
-    run.load_each({raw_table(dataset): partial(read_raw, dataset) for dataset in BRONZE}).raise_on_failure()
+
+    def ingest(dataset: str) -> None:
+        with run.step(raw_table(dataset)):
+            _ingest(run, checked(data), dataset)
+
+    concurrently(run.warehouse.spark, *(partial(ingest, dataset) for dataset in BRONZE))
+    run.raise_on_failure()
     return as_inputs(data).using(**{dataset: run.warehouse.read(raw_table(dataset)) for dataset in BRONZE})
 
 

@@ -8,11 +8,11 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.jobs.run import Run
-from reviewmill.operators import feeds
+from reviewmill import schemas
+from reviewmill.jobs.run import DAYS_REPLACED, Outcome, Run
 from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.incremental import Batch
 from reviewmill.operators.reviews import with_text, with_whole_hours
@@ -20,7 +20,7 @@ from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, checked
+from reviewmill.sources.inputs import Data, checked, read_days
 from reviewmill.sources.readers import read_csv
 from reviewmill.sources.warehouse import (
     G_BUSINESSES,
@@ -31,9 +31,19 @@ from reviewmill.sources.warehouse import (
     Y_REVIEWS,
     Table,
     Warehouse,
+    feed_days_table,
 )
 
-__all__ = ["load_history", "table_summary", "load_feeds", "daily_refresh", "reload_table_from_csv", "compact_table"]
+__all__ = [
+    "load_history",
+    "table_summary",
+    "load_feeds",
+    "daily_refresh",
+    "backfill_feed_days",
+    "feed_days_summary",
+    "reload_table_from_csv",
+    "compact_table",
+]
 
 
 def load_history(
@@ -66,27 +76,24 @@ def table_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _merge_feeds(
-    run: Run,
-    brand: BrandTables,
-    items: Column | str = "true",
-    afterwards: Callable[[Table, Batch], object] | None = None,
+    run: Run, brand_for: Callable[[str], BrandTables], afterwards: Callable[[Table, Batch], object] | None = None
 ) -> Run:
-    """Load and verify the feed items that meet a condition, and hand each non-empty batch to `afterwards`."""
+    """Load and verify each feed as `brand_for` it has it, and hand each non-empty batch to `afterwards`."""
 
-    def merge(dataset: str, table: Table, conform: Callable[[Column | str], DataFrame]) -> None:
-        with run.step(table, dataset):
-            batch = Batch.of(conform(items), table.partition_by)
-            run.load(table, batch, dataset=dataset)
+    def merge(feed: str, table: Table, conform: Callable[[BrandTables], DataFrame]) -> None:
+        with run.step(table, feed):
+            batch = Batch.of(conform(brand_for(feed)), table.partition_by)
+            run.load(table, batch, dataset=feed)
             if not batch.size:
                 return
-            run.verify(table, batch, dataset=dataset)
+            run.verify(table, batch, dataset=feed)
             if afterwards:
                 afterwards(table, batch)
 
     concurrently(
-        brand.spark,
-        lambda: merge("g_feed", G_REVIEWS, brand.g_feed),
-        lambda: merge("y_feed", Y_REVIEWS, brand.y_feed),
+        run.warehouse.spark,
+        lambda: merge("g_feed", G_REVIEWS, BrandTables.g_feed),
+        lambda: merge("y_feed", Y_REVIEWS, BrandTables.y_feed),
     )
     return run
 
@@ -98,8 +105,8 @@ def load_feeds(
 
     G's place ids are translated by the `crosswalk` dataset if `data` has it, else by one built from the listings.
     """
-    run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
-    return _merge_feeds(run, brand)
+    brand = BrandTables(spark, checked(data), study)
+    return _merge_feeds(Run(Warehouse(spark, warehouse), now, touched_only=True), lambda feed: brand)
 
 
 def daily_refresh(
@@ -114,15 +121,59 @@ def daily_refresh(
     """Load the unseen reviews of the feed items fetched from `day` on, however old the reviews are, and score them.
 
     What to score is worked out from the stored tables, so a rerun after a stop between the two steps scores the rest.
+    Only the months of the day's reviews are read from those tables, and of feeds in `day-folders` no earlier day.
     """
-    run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
+    run = Run(Warehouse(spark, warehouse), now, touched_only=True)
     with_sentiment = partial(score, model=model or default_model(spark, data))
 
+    def with_latest(feed: str) -> BrandTables:
+        return BrandTables(spark, checked(data).using(**{feed: read_days(spark, checked(data), feed, day)}), study)
+
     def score_batch(table: Table, batch: Batch) -> None:
-        stored = batch.stored_in(run.warehouse.read(table))
+        stored = batch.stored_in(run.warehouse.read_to_compare(table))
         run.load(SCORED_REVIEWS, with_whole_hours(with_text(stored)), finish=with_sentiment)
 
-    return _merge_feeds(run, brand, feeds.fetched_since(day), score_batch)
+    return _merge_feeds(run, with_latest, score_batch)
+
+
+def backfill_feed_days(
+    spark: SparkSession,
+    data: Data,
+    warehouse: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    now: datetime | None = None,
+) -> Run:
+    """Store the given days' items of both feeds unchanged, in place of what the `*_feed_days` tables held for them.
+
+    This is how a day that landed late or in part is taken in again. Other days are neither read nor rewritten, and a
+    day without documents is stored as empty.
+    """
+    run = Run(Warehouse(spark, warehouse), now)
+
+    def backfill(feed: str) -> None:
+        table = feed_days_table(feed)
+        with run.step(table):
+            items = read_days(spark, checked(data), feed, first_day, last_day).withColumn("run_id", F.lit(run.run_id))
+            stored = run.warehouse.replace_partitions(table, items, lambda day: f"{first_day}" <= day <= f"{last_day}")
+            run.record(Outcome(table.name, DAYS_REPLACED, stored))
+
+    concurrently(spark, *(partial(backfill, feed) for feed in schemas.FEEDS))
+    return run
+
+
+def feed_days_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per source and stored day of the feeds: items, distinct stores, non-null entries, and the run that wrote it."""
+
+    def measure(feed: str, store: str) -> DataFrame:
+        return Warehouse(spark, warehouse).read(feed_days_table(feed)).groupBy("fetch_date").agg(
+            F.count("*").alias("items"),
+            F.count_distinct(store).alias("stores"),
+            F.zeroifnull(F.sum(F.array_size(F.array_compact("reviews")))).alias("entries"),
+            F.max("run_id").alias("run_id"),
+        )
+
+    return union_labelled({"G": measure("g_feed", "place_id"), "Y": measure("y_feed", "business_id")}, "source")
 
 
 def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table: str) -> DataFrame:
@@ -131,6 +182,6 @@ def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table:
 
 
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Rewrite an append-only table that has grown by many small loads as a single load. Stop its writers first."""
+    """Rewrite a table that has grown by many small loads as a single load. Stop its writers first."""
     stored = Warehouse(spark, warehouse)
     return stored.replace(TABLES[table], stored.read(TABLES[table]))

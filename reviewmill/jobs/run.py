@@ -1,6 +1,7 @@
 """One run of a job against a warehouse: idempotent loads, their verification, and the audit log of both."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.operators.incremental import Batch
+from reviewmill.operators.incremental import Batch, in_partitions
 from reviewmill.session import checkpoint_and_measure, concurrently, folder_or_fresh, small_frame
+from reviewmill.sources.readers import SchemaError
 from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse, new_load_id
 from reviewmill.sources.writers import in_large_files
 
@@ -23,6 +25,7 @@ EMPTY = "empty"
 FULL_LOAD = "full load"
 PENDING_ROWS_LOADED = "pending rows loaded"
 ALREADY_REGISTERED = "already registered"
+DAYS_REPLACED = "days replaced"
 ERROR = "error"
 
 # What it says about the check after a load.
@@ -62,18 +65,25 @@ class Outcome:
 
 
 class Run:
-    """Loads batches into a warehouse and logs each outcome as it happens, dated `now` or else by the clock."""
+    """Loads batches into a warehouse and logs each outcome as it happens, dated `now` or else by the clock.
 
-    def __init__(self, warehouse: Warehouse, now: datetime | None = None):
-        self.warehouse, self.now = warehouse, now
+    A load is logged as full if no stored row has both a store and a user of the batch. With `touched_only`, that is
+    judged by the partitions that the batch touches, and the run opens no other.
+    """
+
+    def __init__(self, warehouse: Warehouse, now: datetime | None = None, touched_only: bool = False):
+        self.warehouse, self.now, self._touched_only = warehouse, now, touched_only
         self.run_id = uuid.uuid4().hex
         self.outcomes: list[Outcome] = []
+        self._logging = threading.Lock()
 
     def record(self, outcome: Outcome) -> Outcome:
-        """Append an outcome to the audit log."""
+        """Append an outcome to the audit log, in which all lines of a run are one load."""
         moment = self.now or datetime.now(UTC)
         line = {"run_id": self.run_id, "log_date": f"{moment:%Y-%m-%d}", "log_time": f"{moment:%H:%M:%S}"}
-        self.warehouse.append(AUDIT_LOG, small_frame(self.warehouse.spark, [line | asdict(outcome)], AUDIT_LOG.schema))
+        row = small_frame(self.warehouse.spark, [line | asdict(outcome)], AUDIT_LOG.schema)
+        with self._logging:
+            self.warehouse.add_line(AUDIT_LOG, row, self.run_id)
         self.outcomes.append(outcome)
         logger.log(logging.ERROR if outcome.is_failure else logging.INFO, "%s", outcome)
         return outcome
@@ -87,7 +97,7 @@ class Run:
     ) -> Outcome:
         """Append the rows of `batch` that the table lacks, and log that under `dataset` or the table's name.
 
-        `finish` adds any further columns of the table. It sees only the new rows, so it may be costly. Loading the
+        `finish` adds the table's derived columns. It sees only the new rows, so it may be costly. Loading the
         same batch again appends nothing.
         """
         load_id, earlier = new_load_id(), self.warehouse.loads(table)
@@ -96,10 +106,13 @@ class Run:
             return self.warehouse.append(table, finish(rows), load_id)
 
         if earlier:
-            stored = self.warehouse.read(table, earlier)
+            stored, before = self.warehouse.read_to_compare(table, earlier), self.warehouse.count(table, earlier)
             saved = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
-            load_unseen = partial(_load_unseen, saved, stored, append)
-            (description, loaded), before = concurrently(self.warehouse.spark, load_unseen, stored.count)
+            if set(saved.schema.names) != set(table.identity.names):
+                raise SchemaError(f"a batch for {table.name} must have the columns {', '.join(table.identity.names)}")
+            if self._touched_only:
+                stored = in_partitions(stored, saved.partition_by, saved.partitions)
+            description, loaded = _load_unseen(saved, stored, append)
         else:
             # With nothing to compare, the rows go straight to the table and are not saved on the way.
             loaded, before = append(batch.rows if isinstance(batch, Batch) else batch), 0
@@ -110,7 +123,7 @@ class Run:
 
     def verify(self, table: Table, batch: Batch, dataset: str | None = None) -> Outcome:
         """Read the table afresh, and log whether it now holds every row of `batch`."""
-        result = batch.reconcile(self.warehouse.read(table), by=[]).first()
+        result = batch.reconcile(self.warehouse.read_to_compare(table), by=[]).first()
         return self.record(Outcome(dataset or table.name, result.status, missing_rows=result.missing_rows))
 
     @contextmanager
@@ -119,7 +132,7 @@ class Run:
         try:
             yield
         except Exception as error:
-            stored = self.warehouse.read(table).count()
+            stored = self.warehouse.count(table)
             self.record(Outcome(dataset or table.name, ERROR, table_rows=stored, message=str(error)))
 
     def load_each(self, batches: Mapping[Table, Callable[[], DataFrame]]) -> "Run":
@@ -146,7 +159,7 @@ class Run:
 
     def log(self) -> DataFrame:
         """This run's lines of the stored audit log."""
-        return self.warehouse.read(AUDIT_LOG).where(F.col("run_id") == self.run_id)
+        return self.warehouse.read(AUDIT_LOG, [self.run_id] if self.outcomes else [])
 
 
 def _load_unseen(batch: Batch, stored: DataFrame, append: Callable[[DataFrame], int]) -> tuple[str, int]:

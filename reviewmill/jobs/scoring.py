@@ -2,13 +2,16 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.jobs.run import COMPLETE, NOTHING_TO_UPDATE, PENDING_ROWS_LOADED, Outcome, Run, open_warehouse
-from reviewmill.operators.incremental import Batch, in_partitions, recent_months
+from reviewmill.functions.fields import constant
+from reviewmill.functions.rows import fingerprint
+from reviewmill.jobs.run import COMPLETE, NOTHING_TO_UPDATE, PENDING, PENDING_ROWS_LOADED, Outcome, Run, open_warehouse
+from reviewmill.operators.incremental import Batch, Partition, in_partitions, recent_months
 from reviewmill.operators.reviews import union_providers, with_text
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
@@ -75,7 +78,7 @@ def score_recent_reviews(
 
     Only those months of the review tables and of the scored table are read. `source` limits the job to one provider.
     """
-    run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
+    run, by_month = Run(Warehouse(spark, warehouse), now, touched_only=True), SCORED_REVIEWS.partition_by
     recent = in_partitions(reviews_with_text(run.warehouse), by_month, recent_months(as_of, look_back_days))
     batch = Batch.of(recent.where(F.col("source") == source) if source else recent, by_month)
     if run.load(SCORED_REVIEWS, batch, finish=partial(score, model=model)).rows_loaded:
@@ -85,40 +88,56 @@ def score_recent_reviews(
     return run
 
 
+def _chunk_of_row(reviews: DataFrame, chunks: int) -> Column:
+    """Which of `chunks` near-equal parts a review is in: they follow the calendar, and cut a month by row hash.
+
+    So a chunk touches few months, a busy month is shared by several chunks, and the copies of a row stay together.
+    """
+    month = F.concat_ws("-", F.zeroifnull("year"), F.lpad(F.zeroifnull("month"), 2, "0"))
+    sizes = dict(sorted(reviews.groupBy(month).count().collect()))
+    spans = {name: [end - sizes[name], sizes[name]] for name, end in zip(sizes, accumulate(sizes.values()))}
+    span = constant(spans, "map<string,array<bigint>>")[month]
+    place = span[0] + F.pmod(F.xxhash64(*reviews.columns), span[1])
+    return F.call_function("div", place * chunks, F.lit(max(sum(sizes.values()), 1)))
+
+
 def score_in_chunks(
     spark: SparkSession,
     warehouse: str,
     model: SentimentModel,
     chunks: int = 20,
     stop_after: int | None = None,
-    name: str = "backfill",
     now: datetime | None = None,
 ) -> Run:
     """Score both review tables in separately committed chunks, so that a stop loses little of a long model's work.
 
-    Each chunk is one load of the scored table, called after `name` and its number; a rerun under that name skips the
-    loads that are complete, so reviews loaded later need a new name. `stop_after` ends the run after so many chunks.
-    A chunk is made of whole months, so all chunks together read the review tables once.
+    The scored table is the job's only record of progress: a rerun scores whatever that lacks, including reviews that
+    were loaded in the meantime. `stop_after` ends the run after so many chunks. A run that gets to the end compares the
+    tables afresh, and logs `complete` only if nothing is missing.
     """
-    run = Run(Warehouse(spark, warehouse), now)
-    load_ids = [f"{name}-{chunk}-of-{chunks}" for chunk in range(chunks)]
-    committed = set(run.warehouse.loads(SCORED_REVIEWS))
-    from_other_jobs = sorted(committed.difference(load_ids))
-    reviews = reviews_with_text(run.warehouse)
-    chunk_of_row = F.pmod(F.zeroifnull(F.expr("year * 12 + month")), chunks)
-
-    def score_chunk(chunk: int) -> int:
-        rows = spread(reviews.where(chunk_of_row == chunk))
-        if from_other_jobs:
-            scored = run.warehouse.read(SCORED_REVIEWS, from_other_jobs)
-            rows = Batch.of(rows, SCORED_REVIEWS.partition_by).unseen_in(scored)
-        return run.warehouse.append(SCORED_REVIEWS, score(rows, model), load_ids[chunk])
-
-    remaining = [chunk for chunk in range(chunks) if load_ids[chunk] not in committed]
-    loaded = concurrently(spark, *(partial(score_chunk, chunk) for chunk in remaining[:stop_after]))
-    left = len(remaining) - len(loaded)
-    description = PENDING_ROWS_LOADED if left else COMPLETE
-    run.record(Outcome(SCORED_REVIEWS.name, description, sum(loaded), message=f"{left} of {chunks} chunks are left"))
+    run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
+
+    def lacking(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("fingerprint", fingerprint(SCORED_REVIEWS.identity))
+        return keyed.join(stored.select("fingerprint"), "fingerprint", "left_anti").drop("fingerprint")
+
+    reviews, scored = reviews_with_text(run.warehouse), run.warehouse.read_to_compare(SCORED_REVIEWS)
+    chunk_of_row = _chunk_of_row(reviews, chunks)
+    pending = lacking(reviews.withColumn("chunk", chunk_of_row), scored).groupBy("chunk")
+    remaining = sorted(pending.agg(F.collect_set(F.array(*by_month))).collect())
+
+    def score_chunk(chunk: int, months: list[Partition]) -> int:
+        rows = in_partitions(reviews, by_month, months).where(chunk_of_row == chunk)
+        unscored = lacking(rows, in_partitions(scored, by_month, months))
+        return run.warehouse.append(SCORED_REVIEWS, score(spread(unscored), model))
+
+    loaded = concurrently(spark, *(partial(score_chunk, *chunk) for chunk in remaining[:stop_after]))
+    if left := len(remaining) - len(loaded):
+        outcome = Outcome(SCORED_REVIEWS.name, PENDING_ROWS_LOADED, sum(loaded), message=f"{left} chunks are left")
+    else:
+        missing = lacking(reviews_with_text(run.warehouse), run.warehouse.read_to_compare(SCORED_REVIEWS)).count()
+        outcome = Outcome(SCORED_REVIEWS.name, PENDING if missing else COMPLETE, sum(loaded), missing_rows=missing)
+    run.record(outcome)
     return run
 
 

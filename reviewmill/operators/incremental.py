@@ -76,10 +76,13 @@ class Batch:
     def _candidates(self, stored: DataFrame) -> DataFrame:
         """The stored rows that could equal a batch row, with their fingerprints over the batch's columns.
 
-        Only the batch's partitions are read. For a small batch, a cheap hash discards nearly all of their rows right
-        at the scan, so the table is neither digested nor shuffled.
+        Only the batch's partitions are read, and of a table that has its `fingerprint` stored, only that column. For a
+        small batch, nearly all of their rows are discarded right at the scan, so the table is not shuffled.
         """
         nearby = in_partitions(stored, self.partition_by, self.partitions)
+        if "fingerprint" in stored.columns:
+            own = F.broadcast(self.keyed.select("fingerprint"))
+            return nearby.join(own, "fingerprint", "left_semi") if self._is_small else nearby
         if self._is_small:
             quick = F.xxhash64(*self.schema.names).alias("quick")
             nearby = nearby.select("*", quick).join(F.broadcast(self.keyed.select(quick)), "quick", "left_semi")

@@ -7,15 +7,16 @@ to write to it at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from reviewmill import schemas
-from reviewmill.session import checkpoint_and_measure, small_frame
+from reviewmill.functions.rows import fingerprint
+from reviewmill.session import small_frame
 from reviewmill.sources import paths
 from reviewmill.sources.readers import declared_columns
 from reviewmill.sources.writers import in_large_files, replacing
@@ -24,37 +25,52 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # The load with which each version after the first begins.
 _BASE_LOAD = "base"
+# A marker beside a load's files has its number of rows in its name.
+_ROWS_MARKER = "_ROWS-"
+_UPSERTS_BETWEEN_COMPACTIONS = 50
+
+_FINGERPRINT = StructField("fingerprint", BinaryType())
+_REVISION = StructField("revision", IntegerType())
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and partition columns."""
+    """A table's name, columns and partition columns.
+
+    A row is identified by all its columns but the `derived` ones, and is stored with a fingerprint of those.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    derived: tuple[str, ...] = ()
+
+    @property
+    def identity(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.derived])
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table with one row per `key`, hashed into buckets so that an upsert rewrites only those it touches."""
+    """A table with one row per `key`. Changed rows are appended as revisions, and readers see each key's latest."""
 
     key: tuple[str, ...]
-    buckets: int = 16
 
 
 _BY_MONTH = ("year", "month")
+_SENTIMENT = ("sentiment", "sentiment_label")
 
 G_BUSINESSES = Table("g_businesses", schemas.BUSINESS)
 Y_BUSINESSES = Table("y_businesses", schemas.BUSINESS)
 G_REVIEWS = Table("g_reviews", schemas.REVIEW, _BY_MONTH)
 Y_REVIEWS = Table("y_reviews", schemas.Y_REVIEW, _BY_MONTH)
 FEED_REVIEWS = Table("feed_reviews", schemas.REVIEW, _BY_MONTH)
-SCORED_REVIEWS = Table("scored_reviews", schemas.SCORED_REVIEW, _BY_MONTH)
-TOPIC_INPUT = Table("topic_input", schemas.ENRICHED_REVIEW, _BY_MONTH)
-SCORED_G_DUMP = Table("scored_g_dump", schemas.SCORED_G_DUMP, _BY_MONTH)
+SCORED_REVIEWS = Table("scored_reviews", schemas.SCORED_REVIEW, _BY_MONTH, _SENTIMENT)
+TOPIC_INPUT = Table("topic_input", schemas.ENRICHED_REVIEW, _BY_MONTH, (*_SENTIMENT, "city", "state"))
+SCORED_G_DUMP = Table("scored_g_dump", schemas.SCORED_G_DUMP, _BY_MONTH, _SENTIMENT)
 STORE_TOTALS = KeyedTable("store_totals", schemas.STORE_TOTALS, key=("gmap_id",))
-FEED_DELAYS = KeyedTable("feed_delays", schemas.FEED_DELAYS, key=("source", "review_date"), buckets=1)
+FEED_DELAYS = KeyedTable("feed_delays", schemas.FEED_DELAYS, key=("source", "review_date"))
+INGESTED_FILES = Table("ingested_files", schemas.INGESTED_FILES)
 AUDIT_LOG = Table("audit_log", schemas.AUDIT_LOG)
 
 
@@ -63,6 +79,12 @@ def raw_table(dataset: str) -> Table:
     return Table(f"raw_{dataset}", schemas.RAW[dataset])
 
 
+def feed_days_table(feed: str) -> Table:
+    """The table that holds a feed's items unchanged, by the day on which they landed and with the run that wrote it."""
+    schema = StructType([*schemas.RAW[feed], *schemas.LANDED])
+    return Table(f"{feed}_days", schema, ("fetch_date",), tuple(schemas.LANDED.names))
+
+
 TABLES = {
     table.name: table
     for table in (
@@ -76,8 +98,10 @@ TABLES = {
         SCORED_G_DUMP,
         STORE_TOTALS,
         FEED_DELAYS,
+        INGESTED_FILES,
         AUDIT_LOG,
         *map(raw_table, schemas.RAW),
+        *map(feed_days_table, schemas.FEEDS),
     )
 }
 
@@ -114,17 +138,36 @@ class Warehouse:
         """Whether the load with this id is complete."""
         return paths.exists(self.spark, f"{self.path(table, load_id)}/_SUCCESS")
 
+    def _scan(self, table: Table, loads: Sequence[str] | None, *extra: StructField) -> DataFrame:
+        columns, loads = StructType([*table.schema, *extra]), self.loads(table) if loads is None else loads
+        if not loads:
+            return small_frame(self.spark, [], columns)
+        folder, stored = self.path(table), StructType([*columns, StructField("load", StringType())])
+        reader = self.spark.read.schema(stored).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/load={load_id}" for load_id in loads)).selectExpr(*columns.names)
+
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, or those of some loads. A table that was never written is empty.
 
         The result does not change when more is appended, so a job may read the table that it appends to.
         """
+        if not isinstance(table, KeyedTable):
+            return self._scan(table, loads)
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("revision")))
+        return self._scan(table, loads, _REVISION).withColumn("age", age).where("age = 1").drop("revision", "age")
+
+    def read_to_compare(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
+        """As `read`, with each row's stored `fingerprint`, so that a batch is compared without reading any text."""
+        missing = F.raise_error(f"{table.name} has rows without a fingerprint; compact the table to add them")
+        return self._scan(table, loads, _FINGERPRINT).withColumn("fingerprint", F.coalesce("fingerprint", missing))
+
+    def count(self, table: Table, loads: Sequence[str] | None = None) -> int:
+        """The rows of an append-only table or of some loads. Only a load whose number went unrecorded is opened."""
+        markers = (path.split("/") for path in paths.matching(self.spark, f"{self.path(table, '*')}/{_ROWS_MARKER}*"))
+        noted = {load.removeprefix("load="): int(name.removeprefix(_ROWS_MARKER)) for *_, load, name in markers}
         loads = self.loads(table) if loads is None else loads
-        if not loads:
-            return small_frame(self.spark, [], table.schema)
-        folder, stored = self.path(table), StructType([*table.schema, StructField("load", StringType())])
-        reader = self.spark.read.schema(stored).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/load={load_id}" for load_id in loads)).selectExpr(*table.schema.names)
+        unknown = [load_id for load_id in loads if load_id not in noted]
+        return sum(noted.get(load_id, 0) for load_id in loads) + (self.read(table, unknown).count() if unknown else 0)
 
     def create_views(self) -> list[str]:
         """Make every stored table available to `spark.sql` and `spark.table` under its name; return the names."""
@@ -138,48 +181,62 @@ class Warehouse:
 
         Writing an id again takes the place of what an interrupted attempt left under it.
         """
-        return _write_load(table, rows, self.path(table, load_id or new_load_id()))
+        return self._write_load(table, _as_stored(table, rows), self.path(table, load_id or new_load_id()))
+
+    def add_line(self, table: Table, line: DataFrame, load_id: str) -> None:
+        """Add one row to a load that may exist already. One row is one file, so this is all or nothing too."""
+        _as_stored(table, line).write.mode("append").options(**_MARK_SUCCESS).parquet(self.path(table, load_id))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole contents, all at once, and return the table.
 
         The earlier version's folder is left for readers that are still at work, and may be removed after them.
         """
-        if isinstance(table, KeyedTable):
-            raise ValueError(f"{table.name} is kept by upserts and cannot be replaced")
-        _write_load(table, rows, self._folder(table, self._version(table) + 1, _BASE_LOAD))
+        self._write_load(table, _as_stored(table, rows), self._folder(table, self._version(table) + 1, _BASE_LOAD))
         return self.read(table)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool]) -> int:
+        """Make `rows` the contents of the partitions whose value, as text, `is_replaced`, and return their number.
+
+        The table has one partition column and is written in no other way. Its other partitions are not opened. A write
+        that fails changes nothing, unless it dies while swapping folders; repeating it then completes the swap.
+        """
+        folder, [column], written = self.path(table, _BASE_LOAD), table.partition_by, Observation()
+        earlier = {path.rpartition("=")[2] for path in paths.matching(self.spark, f"{folder}/{column}=*")}
+        stored, values = _as_stored(table, rows), F.collect_set(F.col(column).cast("string")).alias("values")
+        writer = stored.observe(written, F.count("*").alias("rows"), values).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "DYNAMIC").partitionBy(column).parquet(folder)
+        for emptied in filter(is_replaced, earlier.difference(written.get["values"])):
+            replacing(stored.drop(column).limit(0)).parquet(f"{folder}/{column}={emptied}")
+        paths.touch(self.spark, f"{folder}/_SUCCESS")
+        return written.get["rows"]
+
     def upsert(self, table: KeyedTable, changes: DataFrame, change_id: str) -> None:
         """Insert `changes`, which hold one row per key, in place of the stored rows with the same keys.
 
-        The merged buckets are saved aside before they replace the stored ones. Repeating an interrupted call with
-        the same `change_id` finishes from that copy, so no unchanged row is lost.
+        Only the changes are written, and only once for a `change_id`. Every so often the revisions are merged.
         """
-        current, merged = self.path(table, "current"), f"{self.root}/_merged/{table.name}"
-        reader = self.spark.read.schema(StructType([*table.schema, StructField("bucket", IntegerType())]))
-        # Computed even when the merge is done already: a stream commits its state only as its batch is read.
-        bucketed = _arranged(table, changes).withColumn("bucket", F.pmod(F.hash(*table.key), table.buckets))
-        rows, touched = checkpoint_and_measure(bucketed, buckets=F.collect_set("bucket"))
-        if not paths.exists(self.spark, f"{merged}/_{change_id}"):
-            if self.has_load(table, "current"):
-                stored = reader.parquet(current).where(F.col("bucket").isin(touched["buckets"]))
-                same_key = [stored[name].eqNullSafe(rows[name]) for name in table.key]
-                rows = rows.unionByName(stored.join(rows, same_key, "left_anti"))
-            replacing(rows).parquet(merged)
-            paths.touch(self.spark, f"{merged}/_{change_id}")
-        writer = in_large_files(reader.parquet(merged), ["bucket"]).write.mode("overwrite")
-        writer.options(partitionOverwriteMode="DYNAMIC").partitionBy("bucket").parquet(current)
-        paths.touch(self.spark, f"{current}/_SUCCESS")
-
-
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+        earlier = self.loads(table)
+        if change_id in earlier:
+            # A stream commits its state only as its batch is read.
+            changes.write.format("noop").mode("overwrite").save()
+            return
+        self._write_load(table, _as_stored(table, changes, revision=len(earlier)), self.path(table, change_id))
+        if len(earlier) >= _UPSERTS_BETWEEN_COMPACTIONS:
+            self.replace(table, self.read(table))
+
+    def _write_load(self, table: Table, stored: DataFrame, folder: str) -> int:
+        written = Observation()
+        counted = stored.observe(written, F.count("*").alias("rows"))
+        replacing(counted, table.partition_by).options(**_MARK_SUCCESS).parquet(folder)
+        paths.touch(self.spark, f"{folder}/{_ROWS_MARKER}{written.get['rows']}")
+        return written.get["rows"]
+
+
+def _as_stored(table: Table, rows: DataFrame, revision: int = 0) -> DataFrame:
+    """`rows` arranged for the table's files, with the column that the warehouse keeps beside the declared ones."""
     rows = declared_columns(rows, table.schema, table.name)
-    return in_large_files(rows, table.partition_by) if table.partition_by else rows
-
-
-def _write_load(table: Table, rows: DataFrame, folder: str) -> int:
-    written = Observation()
-    counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
-    replacing(counted, table.partition_by).options(**_MARK_SUCCESS).parquet(folder)
-    return written.get["rows"]
+    if isinstance(table, KeyedTable):
+        return in_large_files(rows.withColumn("revision", F.lit(revision)))
+    rows = in_large_files(rows, table.partition_by) if table.partition_by else rows
+    return rows.withColumn("fingerprint", fingerprint(table.identity))

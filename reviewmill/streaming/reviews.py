@@ -15,11 +15,12 @@ from reviewmill.functions.text import clean_text
 from reviewmill.jobs.run import ALREADY_REGISTERED, EMPTY, FULL_LOAD, PENDING_ROWS_LOADED, Outcome, Run
 from reviewmill.operators import feeds, reviews
 from reviewmill.operators.incremental import Batch
+from reviewmill.operators.joins import Lookup
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import checkpoint
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, as_inputs
+from reviewmill.sources.inputs import Data
 from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Table, Warehouse
 from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
 
@@ -29,34 +30,42 @@ __all__ = ["stream_y_reviews", "stream_feed_reviews", "stream_sentiment"]
 def stream_y_reviews(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, pace: Pace = DRAIN
 ) -> StreamingQuery:
-    """Conform Y's dump as it lands and append each batch to the Y review table exactly once, double posts included."""
+    """Conform Y's dump as it lands and append each batch to the Y review table exactly once, double posts included.
+
+    The brand's stores are fixed when the stream starts.
+    """
     target = Warehouse(spark, warehouse)
+    stores = Lookup.saved(BrandTables(spark, data, study).y_listings.select("business_id").distinct())
 
     def commit(dump: DataFrame, load_id: str) -> None:
         if not target.has_load(Y_REVIEWS, load_id):
-            conformed = BrandTables(spark, as_inputs(data).using(y_reviews=dump), study).y_reviews()
-            target.append(Y_REVIEWS, conformed, load_id)
+            own = reviews.of_stores(dump, stores, "business_id")
+            target.append(Y_REVIEWS, reviews.conform_y_dump(own, study.first_year, study.last_year), load_id)
 
     return start(read_landing(spark, data, "y_reviews", pace), target, "y_dump", commit, pace)
 
 
 def _commit_unseen(
-    target: Warehouse,
+    run: Run,
     table: Table,
     rows: DataFrame,
     load_id: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Append the distinct rows that the table lacks, and log the batch. Only the batch's months are scanned."""
+    """Append the distinct rows that the table lacks, and log the batch.
+
+    Of the table, only the fingerprints of the batch's months are read.
+    """
+    target = run.warehouse
     description, loaded, earlier = ALREADY_REGISTERED, 0, target.loads(table)
     if load_id not in earlier:
         batch = Batch.of(rows.distinct(), table.partition_by)
-        loaded = target.append(table, finish(batch.unseen_in(target.read(table, earlier))), load_id)
+        loaded = target.append(table, finish(batch.unseen_in(target.read_to_compare(table, earlier))), load_id)
         if loaded:
             description = PENDING_ROWS_LOADED if earlier else FULL_LOAD
         elif not batch.size:
             description = EMPTY
-    Run(target).record(Outcome(table.name, description, loaded, load_id=load_id))
+    run.record(Outcome(table.name, description, loaded, load_id=load_id))
 
 
 def stream_feed_reviews(
@@ -66,26 +75,26 @@ def stream_feed_reviews(
 
     The crosswalk of G's place ids is fixed when the stream starts.
     """
-    target, stores = Warehouse(spark, warehouse), BrandTables(spark, data, study).feed_stores
+    run, stores = Run(Warehouse(spark, warehouse)), BrandTables(spark, data, study).feed_stores
 
     def commit(entries: DataFrame, load_id: str) -> None:
         entries = checkpoint(entries)
         g_reviews = feeds.conform_g_entries(entries.where("source = 'G'"), stores)
         y_reviews = feeds.conform_y_entries(entries.where("source = 'Y'"))
-        _commit_unseen(target, FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews), load_id)
+        _commit_unseen(run, FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews), load_id)
 
     landed = feeds.all_entries(read_landing(spark, data, "g_feed", pace), read_landing(spark, data, "y_feed", pace))
-    return start(landed, target, FEED_REVIEWS.name, commit, pace)
+    return start(landed, run.warehouse, FEED_REVIEWS.name, commit, pace)
 
 
 def stream_sentiment(
     spark: SparkSession, data: Data, warehouse: str, model: SentimentModel | None = None, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Score the G reviews of all stores as they land. Only those that `scored_g_dump` lacks reach the model."""
-    target, posted = Warehouse(spark, warehouse), from_epoch_millis(F.col("time"))
+    run, posted = Run(Warehouse(spark, warehouse)), from_epoch_millis(F.col("time"))
     with_sentiment = partial(score, model=model or default_model(spark, data), cleaned=clean_text("text"))
-    commit = partial(_commit_unseen, target, SCORED_G_DUMP, finish=with_sentiment)
+    commit = partial(_commit_unseen, run, SCORED_G_DUMP, finish=with_sentiment)
 
     landed = read_landing(spark, data, "g_reviews", pace).select("gmap_id", "user_id", "time", "rating", "text")
     dated = reviews.with_text(landed).withColumns({"year": F.year(posted), "month": F.month(posted)})
-    return start(dated, target, SCORED_G_DUMP.name, commit, pace)
+    return start(dated, run.warehouse, SCORED_G_DUMP.name, commit, pace)

@@ -9,13 +9,14 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from reviewmill.jobs.run import Run, RunFailed
 from reviewmill.operators.incremental import Batch, recent_months
+from reviewmill.sources import warehouse as warehouse_module
 from reviewmill.sources.readers import SchemaError
 from reviewmill.sources.warehouse import AUDIT_LOG, KeyedTable, Table
 from tests.support import assert_same_rows, frame
 
 SCHEMA = StructType().add("business_id", StringType()).add("user_id", StringType()).add("year", IntegerType())
 VISITS = Table("visits", SCHEMA, ("year",))
-LATEST = KeyedTable("latest", SCHEMA, key=("business_id",), buckets=4)
+LATEST = KeyedTable("latest", SCHEMA, key=("business_id",))
 
 
 @pytest.fixture
@@ -71,24 +72,46 @@ def test_a_replacement_counts_only_once_complete_and_disturbs_no_reader(warehous
     assert_same_rows(warehouse.read(VISITS), [("old", "u", 1)])
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(warehouse, visits):
+def test_an_upsert_writes_only_its_changes_and_only_once(spark, warehouse, visits):
     stored = [(f"b{n}", "u", 1) for n in range(20)]
-    warehouse.upsert(LATEST, visits(*stored, (None, "u", 1)), "first")
-    before = set(Path(warehouse.path(LATEST)).rglob("*.parquet"))
-    warehouse.upsert(LATEST, visits((None, "v", 2)), "second")
+    warehouse.upsert(LATEST, visits(*stored, (None, "u", 1)), "z")
+    before = set(Path(warehouse.root).rglob("*.parquet"))
+    for _ in range(2):
+        warehouse.upsert(LATEST, visits((None, "v", 2)), "a")
     assert_same_rows(warehouse.read(LATEST), [*stored, (None, "v", 2)])
-    assert len(before - set(Path(warehouse.path(LATEST)).rglob("*.parquet"))) == 1
+    [added] = set(Path(warehouse.root).rglob("*.parquet")) ^ before
+    assert spark.read.parquet(str(added)).count() == 1
 
 
-def test_an_upsert_that_died_while_swapping_files_is_finished_by_its_replay(warehouse, visits):
-    stored = [(f"b{n}", "u", 1) for n in range(20)]
-    warehouse.upsert(LATEST, visits(*stored), "first")
-    before = set(Path(warehouse.path(LATEST)).rglob("*.parquet"))
-    warehouse.upsert(LATEST, visits(("new", "v", 2)), "second")
-    for swapped_in in set(Path(warehouse.path(LATEST)).rglob("*.parquet")) - before:
-        swapped_in.unlink()
-    warehouse.upsert(LATEST, visits(("new", "v", 2)), "second")
-    assert_same_rows(warehouse.read(LATEST), [*stored, ("new", "v", 2)])
+def test_revisions_are_merged_now_and_then_and_a_replay_is_still_harmless(warehouse, visits, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "_UPSERTS_BETWEEN_COMPACTIONS", 2)
+    for year in (1, 2, 3, 3, 4):
+        warehouse.upsert(LATEST, visits(("busy", "u", year), (f"b{year}", "u", year)), f"batch{year}")
+        assert len(warehouse.loads(LATEST)) <= 2
+    assert_same_rows(warehouse.read(LATEST), [("busy", "u", 4), *((f"b{year}", "u", year) for year in range(1, 5))])
+
+
+def test_rows_are_counted_without_opening_loads_whose_number_was_noted(warehouse, visits):
+    warehouse.append(VISITS, visits(("a", "u", 1), ("b", "u", 1)), "noted")
+    warehouse.append(VISITS, visits(("c", "u", 1)), "unnoted")
+    next(Path(warehouse.path(VISITS, "unnoted")).glob("_ROWS*")).unlink()
+    next(Path(warehouse.path(VISITS, "noted")).rglob("*.parquet")).write_text("made-up damage")
+    assert warehouse.count(VISITS) == 3
+
+
+def test_a_table_without_fingerprints_is_refused_until_it_is_compacted(warehouse, visits):
+    visits(("a", "u", 1)).write.partitionBy("year").parquet(warehouse.path(VISITS, "old"))
+    with pytest.raises(Exception, match="compact the table"):
+        Run(warehouse).load(VISITS, visits(("a", "u", 1)))
+    warehouse.replace(VISITS, warehouse.read(VISITS))
+    assert Run(warehouse).load(VISITS, visits(("a", "u", 1))).description == "already registered"
+
+
+def test_all_audit_lines_of_a_run_share_a_folder(warehouse, visits):
+    run = Run(warehouse)
+    for _ in range(3):
+        run.load(VISITS, visits())
+    assert (len(warehouse.loads(AUDIT_LOG)), run.log().count()) == (1, 3)
 
 
 @pytest.mark.parametrize("large", [False, True], ids=["small batch", "large batch"])
