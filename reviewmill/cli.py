@@ -20,7 +20,7 @@ from reviewmill.plans import market, quality, ratings, reconciliation, scraping,
 from reviewmill.plans.brand import default_model
 from reviewmill.session import build_session
 from reviewmill.settings import DEFAULT_STUDY, Industry, Study
-from reviewmill.sources.inputs import FORMATS, Inputs, Location, MissingInput
+from reviewmill.sources.inputs import FORMATS, ConflictingInput, Inputs, Location, MissingInput
 from reviewmill.sources.readers import SchemaError
 from reviewmill.streaming import reviews as review_streams
 from reviewmill.streaming import totals as total_streams
@@ -60,9 +60,11 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "csv": (str, "the export to load"),
     "datasets": (_text_list, "comma-separated dataset names"),
     "day": (date.fromisoformat, "the first day whose feed items are taken, as YYYY-MM-DD"),
+    "first_day": (date.fromisoformat, "the first day to take, as YYYY-MM-DD; without it, from the beginning"),
     "first_test_year": (int, "reviews from this year on are held out"),
     "g_csv": (str, "the export of the G review table"),
     "industry": (_industry, 'JSON, such as {"include": ["pizza"], "exclude": ["oven"]}'),
+    "last_day": (date.fromisoformat, "the last day to take, as YYYY-MM-DD; without it, to the end"),
     "limit_bytes": (int, "files larger than this are split"),
     "look_back_days": (int, "the months that so many days touch are covered"),
     "max_km": (float, "the greatest distance that still matches"),
@@ -71,7 +73,7 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "min_share": (float, "the least share of all occurrences"),
     "model_folder": (str, "where the model is saved"),
     "n": (int, "how many to list"),
-    "name": (str, "names the work, so that a rerun finds its place"),
+    "n_topics": (int, "how many topics to find"),
     "now": (datetime.fromisoformat, "the time to put in the audit log"),
     "out": (str, "the folder to write into"),
     "pattern": (str, "a regular expression to find in categories"),
@@ -108,6 +110,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         models = parser.add_mutually_exclusive_group()
         models.add_argument("--trained-model", metavar="FOLDER", help="score with what train-sentiment-model saved")
         models.add_argument("--onnx-model", metavar="FOLDER", help="score with model.onnx and tokenizer.json")
+    if "with_feeds" in arguments:
+        parser.add_argument("--with-feeds", action=argparse.BooleanOptionalAction, default=True)
     if "pace" in arguments:
         parser.add_argument("--files-per-batch", type=int, default=DRAIN.files_per_batch)
         parser.add_argument("--interval", help="keep running and look for files this often, e.g. '5 minutes'")
@@ -149,6 +153,7 @@ def _arguments(spark: SparkSession, command: Callable[..., Any], options: argpar
         "model": model,
         "study": lambda: Study(options.brand, *options.years, options.g_states, options.y_states),
         "pace": lambda: Pace(options.files_per_batch, options.interval),
+        "with_feeds": lambda: options.with_feeds,
     }
     plain = {name: getattr(options, name) for name in wanted if name in _PLAIN_OPTIONS}
     return plain | {name: build() for name, build in composed.items() if name in wanted}
@@ -167,7 +172,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> int:
             result.write.parquet(options.save)
         else:
             result.show()
-    except (RunFailed, MissingInput, SchemaError) as failure:
+    except (RunFailed, MissingInput, ConflictingInput, SchemaError) as failure:
         print(f"{options.command} failed: {failure}", file=sys.stderr)
         return 1
     return 0

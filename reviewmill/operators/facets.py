@@ -25,9 +25,9 @@ def select_facets(reviews: DataFrame, selection: Selection) -> DataFrame:
     return reviews
 
 
-def select_stores_and_stars(reviews: DataFrame, stores: Collection[str], stars: float | None) -> DataFrame:
-    """The reviews of the given stores, or of all without any, that have the given rating, or any without one."""
-    return select_facets(reviews, {"business_id": stores, "stars": () if stars is None else [stars]})
+def stores_and_stars(stores: Collection[str], stars: float | None) -> Selection:
+    """The selection of the given stores, or of all without any, and of the given rating, or of any without one."""
+    return {"business_id": stores, "stars": () if stars is None else [stars]}
 
 
 def facet_values(reviews: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:

@@ -24,6 +24,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def fits_into(table: DataFrame, max_bytes: int) -> bool:
+    """Whether a table's values take at most `max_bytes`. Unless its files are far smaller, they are measured."""
+    if estimated_bytes(table) * _COMPRESSION <= max_bytes:
+        return True
+    return (table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0) <= max_bytes
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, and whether it is known to be small enough to broadcast."""

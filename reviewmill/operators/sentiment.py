@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from reviewmill.functions.fields import constant
 from reviewmill.functions.text import words
-from reviewmill.operators.joins import Lookup, join_lookup
+from reviewmill.operators.joins import Lookup, fits_into, join_lookup
 
 LOGITS = ("negative_logit", "positive_logit")
 
@@ -31,15 +31,15 @@ class SentimentModel(Protocol):
 class LexiconModel:
     """A linear model over a table of (term, weight): each logit sums the weights of one sign over all words.
 
-    A lexicon of up to `max_inline_terms` travels inside the plan, and scoring is a pure JVM projection. A larger one
-    is joined with the words of each distinct text. Weights are whole numbers in units of `unit`, so sums are exact.
+    A lexicon of up to `max_inline_bytes`, about half a million terms, travels inside the plan, and scoring is a pure
+    JVM projection. A larger one is joined with the words of each distinct text. Weights are whole numbers in units of
+    `unit`, so sums are exact.
     """
 
-    def __init__(self, lexicon: DataFrame, unit: float = 1.0, max_inline_terms: int = 20_000):
+    def __init__(self, lexicon: DataFrame, unit: float = 1.0, max_inline_bytes: int = 8 * 1024 * 1024):
         self._unit = unit
         weights = lexicon.where("weight != 0").select("term", "weight")
-        first = weights.take(max_inline_terms + 1)
-        self._weights = dict(first) if len(first) <= max_inline_terms else Lookup.of(weights)
+        self._weights = dict(weights.collect()) if fits_into(weights, max_inline_bytes) else Lookup.of(weights)
 
     def with_logits(self, reviews: DataFrame, cleaned: Column) -> DataFrame:
         add_sums = self._sums_by_join if isinstance(self._weights, Lookup) else self._sums_in_place

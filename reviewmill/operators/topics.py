@@ -1,7 +1,6 @@
 """Topic models: latent Dirichlet allocation on raw term counts, fitted by MLlib."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
@@ -13,33 +12,28 @@ from pyspark.sql.types import StructType
 from reviewmill.operators import terms
 from reviewmill.operators.joins import join_lookup
 from reviewmill.operators.ranking import top_rows_per_group
-from reviewmill.session import checkpoint, checkpoint_and_measure, concurrently, small_frame
+from reviewmill.session import checkpoint, checkpoint_and_measure, small_frame
 
 _VOCABULARY = "term_index int, term string, occurrences bigint"
-_TERMS_PER_TASK = 25_000
-_MODEST_CORPUS_TERMS = 250_000
-_SMALL_CORPUS_DOCUMENTS = 3000
+# A model's topic matrix is held in one place and sent to every executor.
+_MAX_VOCABULARY_SIZE = 200_000
+# The number of partitions follows from the corpus alone, so that it is the same on any cluster.
+_FEW_TERMS_PER_TASK, _MANY_TERMS_PER_TASK, _FEW_TASKS = 25_000, 2_000_000, 8
+_COPIES_PER_BUNDLE = 1000
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How a topic model is fitted.
-
-    - `vocabulary_size`: how many of the most frequent terms are kept; None keeps all.
-    - `batch_share`: how much of the corpus each of the `iterations` learns from. By default all of it; on a very large
-      corpus, a random tenth gives much the same topics for a tenth of the work.
-    - `small_corpus_starts`: a fit can settle in a poor optimum. A corpus of a few thousand documents leaves cores idle,
-      so it is fitted from this many starting points at once, and the fit that explains it best is kept.
-    - `max_local_terms`: the largest vocabulary whose topic matrix is held in one place and sent to every executor.
-    """
+    """How a topic model is fitted: on the `vocabulary_size` most frequent terms, in `iterations` over the corpus."""
 
     topics: int = 5
-    vocabulary_size: int | None = 1000
+    vocabulary_size: int = 1000
     seed: int = 42
     iterations: int = 10
-    batch_share: float = 1.0
-    small_corpus_starts: int = 3
-    max_local_terms: int = 200_000
+
+    def __post_init__(self):
+        if self.vocabulary_size > _MAX_VOCABULARY_SIZE:
+            raise ValueError(f"a model has at most {_MAX_VOCABULARY_SIZE} terms; see `keywords_from_all_terms`")
 
 
 DEFAULT_TOPICS = TopicSettings()
@@ -98,66 +92,42 @@ class TopicModel:
         return cls(spark, vocabulary, LocalLDAModel.load(f"{folder}/lda") if vocabulary else None)
 
 
-class VocabularyTooLarge(ValueError):
-    """The topic matrix of this many terms cannot be held in one place."""
-
+def _arranged(documents: DataFrame) -> DataFrame:
+    """The documents' terms, placed by their content, so that a seed gives the same topics however the rows came.
 
-def _prepared(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents' terms, saved for the passes over them and spread over the cores, and their number.
-
-    A modest corpus is arranged by its content, so that a seed gives the same topics in whatever order rows came.
+    Copies of one document travel as bundles, so that very many of them still spread over the partitions.
     """
-    total_terms = F.zeroifnull(F.sum(F.size("terms")))
-    saved, found = checkpoint_and_measure(documents.select("terms"), rows=F.count("*"), terms=total_terms)
-    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, found["terms"] // _TERMS_PER_TASK + 1)
-    if found["terms"] + found["rows"] <= _MODEST_CORPUS_TERMS:
-        saved = saved.repartition(tasks, "terms").sortWithinPartitions("terms")
-    elif saved.rdd.getNumPartitions() < tasks:
-        saved = saved.repartition(tasks)
-    return saved, found["rows"]
-
-
-def _local_vocabulary(documents: DataFrame, settings: TopicSettings) -> dict[str, int] | None:
-    """The vocabulary, or None if it has more than `max_local_terms`."""
-    limit = settings.max_local_terms
-    vocabulary = terms.top_vocabulary(documents, min(settings.vocabulary_size or limit + 1, limit + 1))
-    return vocabulary if len(vocabulary) <= limit else None
-
-
-def _fit_online(documents: DataFrame, size: int, vocabulary: dict[str, int], settings: TopicSettings) -> TopicModel:
-    """Online variational Bayes (Hoffman, Blei and Bach 2010)."""
-    spark = documents.sparkSession
-    if not vocabulary:
-        return TopicModel(spark, vocabulary, None)
-    vectors = terms.with_term_counts(documents, vocabulary)
-
-    def fit(start: int) -> LocalLDAModel:
-        return LDA(
-            featuresCol="term_counts",
-            k=settings.topics,
-            seed=settings.seed + start,
-            maxIter=settings.iterations,
-            subsamplingRate=settings.batch_share,
-            # MLlib's default steps are meant for thousands of small batches. A few large ones call for long steps.
-            learningOffset=0.01,
-            learningDecay=0.2,
-            optimizeDocConcentration=False,
-        ).fit(vectors)
-
-    if size > _SMALL_CORPUS_DOCUMENTS:
-        return TopicModel(spark, vocabulary, fit(0))
-    fits = concurrently(spark, *(partial(fit, start) for start in range(settings.small_corpus_starts)))
-    likelihoods = concurrently(spark, *(partial(lda.logLikelihood, vectors) for lda in fits))
-    return TopicModel(spark, vocabulary, fits[likelihoods.index(max(likelihoods))])
+    distinct, found = checkpoint_and_measure(
+        documents.groupBy("terms").count(), terms=F.zeroifnull(F.sum(F.size("terms") * F.col("count")))
+    )
+    tasks = max(min(_FEW_TASKS, found["terms"] // _FEW_TERMS_PER_TASK + 1), found["terms"] // _MANY_TERMS_PER_TASK)
+    bundles = distinct.where("size(terms) > 0").selectExpr(
+        "terms", "count", f"explode(sequence(0, count - 1, {_COPIES_PER_BUNDLE})) AS first"
+    )
+    placed = bundles.repartition(tasks, "terms", "first").sortWithinPartitions("terms", "first")
+    copies = f"explode(sequence(1, least(count - first, {_COPIES_PER_BUNDLE})))"
+    return placed.selectExpr("terms", copies).select("terms")
 
 
 def fit_topics(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) -> TopicModel:
-    """Learn a vocabulary and its topics from the `terms` of `documents`."""
-    documents, size = _prepared(documents)
-    vocabulary = _local_vocabulary(documents, settings)
-    if vocabulary is None:
-        raise VocabularyTooLarge(f"choose a vocabulary of at most {settings.max_local_terms} terms")
-    return _fit_online(documents, size, vocabulary, settings)
+    """Learn a vocabulary and its topics from the `terms` of `documents`, by online variational Bayes."""
+    documents = _arranged(documents)
+    vocabulary = terms.top_vocabulary(documents, settings.vocabulary_size)
+    lda = LDA(
+        featuresCol="term_counts",
+        k=settings.topics,
+        seed=settings.seed,
+        maxIter=settings.iterations,
+        subsamplingRate=1.0,
+        # MLlib's default steps are meant for thousands of small batches. A few large ones call for long steps.
+        learningOffset=0.01,
+        learningDecay=0.2,
+        # Under a flat prior documents do not commit to a topic early, so the fit seldom settles in a poor optimum.
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+    )
+    fitted = lda.fit(terms.with_term_counts(documents, vocabulary)) if vocabulary else None
+    return TopicModel(documents.sparkSession, vocabulary, fitted)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -168,23 +138,6 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return wrapped["features"].alias("features")
 
 
-def _distributed_weights(documents: DataFrame, settings: TopicSettings, n: int) -> DataFrame:
-    """Each topic's `n` heaviest terms by expectation maximisation, which keeps vocabulary and matrix distributed."""
-    vocabulary = checkpoint(terms.index_terms(terms.term_occurrences(documents), settings.vocabulary_size))
-    width = vocabulary.count()
-    numbered = checkpoint(documents.withColumn("document", F.monotonically_increasing_id()))
-    uses = numbered.selectExpr("document", "explode(terms) AS term").groupBy("document", "term").count()
-    indexed = join_lookup(uses, vocabulary.select("term", "term_index"), "term")
-    cells = F.sort_array(F.collect_list(F.struct("term_index", "count")))
-    vectors = indexed.groupBy("document").agg(_sparse_vector(width, cells["term_index"], cells["count"]))
-
-    # An iteration here updates each document's mixture once, where an online one settles it, so more are needed.
-    lda = LDA(k=settings.topics, seed=settings.seed, maxIter=3 * settings.iterations, optimizer="em")
-    described = lda.setDocConcentration([1 + 1 / settings.topics]).fit(checkpoint(vectors)).describeTopics(n)
-    heaviest = described.selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term_index, weight)")
-    return vocabulary.join(F.broadcast(heaviest), "term_index")
-
-
 def heaviest_terms(weights: DataFrame, n: int) -> DataFrame:
     """The `n` heaviest rows of each topic in a table of (topic, term, weight), with `term_rank` from 1."""
     return top_rows_per_group(weights, n, ["topic"], (F.desc("weight"), "term"), "term_rank")
@@ -193,19 +146,43 @@ def heaviest_terms(weights: DataFrame, n: int) -> DataFrame:
 def top_topic_terms(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, n: int = 10) -> DataFrame:
     """Fit topics and list the `n` heaviest terms of each: topic, term_rank from 1, term and weight.
 
-    Weights are unnormalised and rounded to two decimals after ranking. Beyond `max_local_terms` they are shares of
-    the topic instead, which is all that the distributed fit gives.
+    Weights are unnormalised, and rounded to two decimals after ranking.
     """
-    documents, size = _prepared(documents)
-    vocabulary = _local_vocabulary(documents, settings)
-    if vocabulary is None:
-        weights, shown = _distributed_weights(documents, settings, n), F.col("weight")
-    else:
-        weights, shown = _fit_online(documents, size, vocabulary, settings).term_weights(), F.bround("weight", 2)
-    return heaviest_terms(weights, n).select("topic", "term_rank", "term", shown.alias("weight"))
+    ranked = heaviest_terms(fit_topics(documents, settings).term_weights(), n)
+    return ranked.select("topic", "term_rank", "term", F.bround("weight", 2).alias("weight"))
 
 
 def as_keywords(topic_terms: DataFrame) -> DataFrame:
     """Ranked terms as one list of `keywords` per topic, heaviest first."""
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term")))
     return topic_terms.groupBy("topic").agg(in_order.getField("term").alias("keywords"))
+
+
+def keywords_from_all_terms(
+    documents: DataFrame, topics: int = 5, n: int = 10, seed: int = 42, iterations: int = 30
+) -> DataFrame:
+    """Fit topics on every term, however rare, and give each topic's `n` heaviest as `keywords`.
+
+    Such a vocabulary has no bound, so the fit is by expectation maximisation, which keeps it and the topic matrix
+    distributed. An iteration updates each document's mixture once, where an online one settles it, so more are needed.
+    """
+    numbered = checkpoint(_arranged(documents).withColumn("document", F.monotonically_increasing_id()))
+    vocabulary, found = checkpoint_and_measure(
+        terms.index_terms(terms.term_occurrences(numbered), None).select("term", "term_index"), size=F.count("*")
+    )
+    if not found["size"]:
+        return small_frame(documents.sparkSession, [], StructType.fromDDL("topic int, keywords array<string>"))
+    uses = numbered.selectExpr("document", "explode(terms) AS term").groupBy("document", "term").count()
+    cells = F.sort_array(F.collect_list(F.struct("term_index", "count")))
+    vectors = (
+        join_lookup(uses, vocabulary, "term")
+        .repartition(numbered.rdd.getNumPartitions(), "document")
+        .groupBy("document")
+        .agg(_sparse_vector(found["size"], cells["term_index"], cells["count"]))
+        .sortWithinPartitions("document")
+    )
+
+    lda = LDA(k=topics, seed=seed, maxIter=iterations, optimizer="em", docConcentration=[1 + 1 / topics])
+    described = lda.fit(checkpoint(vectors)).describeTopics(n)
+    heaviest = described.selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term_index, weight)")
+    return as_keywords(heaviest_terms(vocabulary.join(F.broadcast(heaviest), "term_index"), n))

@@ -6,8 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reviewmill import schemas
 from reviewmill.operators import feeds, listings, places, reviews
 from reviewmill.operators.columns import union_labelled
+from reviewmill.operators.facets import Selection, select_facets
 from reviewmill.operators.incremental import Batch
 from reviewmill.operators.joins import Lookup
 from reviewmill.operators.reviews import Dedupe, Stores
@@ -15,9 +17,10 @@ from reviewmill.operators.sentiment import LexiconModel, SentimentModel, score
 from reviewmill.operators.terms import stop_words_of
 from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, as_inputs, read
+from reviewmill.sources.inputs import ConflictingInput, Data, as_inputs, read
 
 _RECORD = "business_id", "user_id", "stars", "text", "posted", "year(posted) AS year"
+_SCORED = "scored_reviews", "topic_input"
 
 
 def default_model(spark: SparkSession, data: Data) -> SentimentModel:
@@ -125,18 +128,52 @@ class BrandTables:
         )
         return reviews.union_providers(g_reviews, y_reviews)
 
-    def scored(self, model: SentimentModel | None = None, with_feeds: bool = False) -> DataFrame:
-        """The conformed reviews that have a text, of both dumps and if wanted the feeds, with their sentiment."""
-        if (prepared := self._prepared("scored_reviews", "topic_input")) is not None:
-            return prepared.drop("city", "state")
-        conformed = self.merged_reviews() if with_feeds else self.all_reviews()
+    def _stored(self, *names: str, model: SentimentModel | None = None, with_feeds: bool = False) -> DataFrame | None:
+        """A table of scored reviews among the inputs. It is read as it is, so whatever would shape it is refused."""
+        stored = self._prepared(*names)
+        asked = {"a model": model is not None, "a study": self.study != DEFAULT_STUDY, "with_feeds": with_feeds}
+        if stored is not None and any(asked.values()):
+            refused = " and ".join(name for name, given in asked.items() if given)
+            raise ConflictingInput(f"a stored table of scored reviews is read as it is, so {refused} cannot apply")
+        return stored
+
+    def scorable(self) -> DataFrame:
+        """The rows of `scored`, to count or choose from before any model runs."""
+        stored = self._stored(*_SCORED)
+        return reviews.with_text(self.all_reviews()) if stored is None else stored.select(*schemas.REVIEW.names)
+
+    def scored(
+        self, model: SentimentModel | None = None, with_feeds: bool = False, only: Selection | None = None
+    ) -> DataFrame:
+        """The conformed reviews that have a text, of both dumps and if wanted the feeds, with their sentiment.
+
+        `only` selects by the reviews' own columns, and the model sees no other review.
+        """
+        if (stored := self._stored(*_SCORED, model=model, with_feeds=with_feeds)) is not None:
+            return select_facets(stored.drop("city", "state"), only or {})
+        conformed = select_facets(self.merged_reviews() if with_feeds else self.all_reviews(), only or {})
         return score(conformed, model or default_model(self.spark, self.data))
 
+    def selected(self, selection: Selection, model: SentimentModel | None = None, labelled: bool = True) -> DataFrame:
+        """The rows of `enriched` that match a selection. The model sees only those that match all other facets.
+
+        Unless they have to be `labelled`, or are selected by their label, the model does not run at all.
+        """
+        if (stored := self._stored("topic_input", model=model)) is not None:
+            return select_facets(stored, selection)
+
+        def without(*facets: str) -> Selection:
+            return {facet: chosen for facet, chosen in selection.items() if facet not in facets}
+
+        stored = self._stored("scored_reviews", model=model)
+        rows = select_facets(self.scorable() if stored is None else stored, without("city", "state", "sentiment_label"))
+        g_businesses, y_businesses = concurrently(self.spark, self.g_businesses, self.y_businesses)
+        rows = reviews.with_store_location(rows, g_businesses.unionByName(y_businesses))
+        if stored is None and (labelled or selection.get("sentiment_label")):
+            rows = score(select_facets(rows, without("sentiment_label")), model or default_model(self.spark, self.data))
+            rows = rows.select(*schemas.ENRICHED_REVIEW.names)
+        return select_facets(rows, selection)
+
     def enriched(self, model: SentimentModel | None = None) -> DataFrame:
         """The scored reviews with the city and state of their stores."""
-        if (prepared := self._prepared("topic_input")) is not None:
-            return prepared
-        scored, g_businesses, y_businesses = concurrently(
-            self.spark, lambda: self.scored(model), self.g_businesses, self.y_businesses
-        )
-        return reviews.with_store_location(scored, g_businesses.unionByName(y_businesses))
+        return self.selected({}, model)

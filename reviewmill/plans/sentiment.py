@@ -1,7 +1,7 @@
 """Reports on scored reviews.
 
-They read `topic_input` or `scored_reviews` if `data` has it. Otherwise they conform and score the raw data, with the
-lexicon's weights unless a `model` is given.
+They conform and score the raw data, with the lexicon's weights unless a `model` is given. If `data` has `topic_input`
+or `scored_reviews`, they read that as it is instead, and refuse a model or a study.
 """
 
 from collections.abc import Collection
@@ -15,7 +15,7 @@ from reviewmill.operators.neural import load_onnx_classifier
 from reviewmill.operators.ranking import top_rows_per_group
 from reviewmill.operators.sentiment import LOGITS, SentimentModel, classify
 from reviewmill.plans.brand import BrandTables, default_model, stop_list
-from reviewmill.session import checkpoint, spread
+from reviewmill.session import spread
 from reviewmill.settings import DEFAULT_STUDY, FOCUS, Study
 from reviewmill.sources.inputs import Data, read_spread
 
@@ -64,8 +64,8 @@ def filter_facets(
     study: Study = DEFAULT_STUDY,
     model: SentimentModel | None = None,
 ) -> DataFrame:
-    """The enriched reviews that match a selection on any of the eight facets."""
-    return facets.select_facets(BrandTables(spark, data, study).enriched(model), selection)
+    """The enriched reviews that match a selection on any of the eight facets. Only candidates for it are scored."""
+    return BrandTables(spark, data, study).selected(selection, model)
 
 
 def _busiest_stores(reviews: DataFrame, n: int) -> list[str]:
@@ -85,13 +85,11 @@ def filter_business_stars(
 ) -> DataFrame:
     """The scored reviews of some stores, by default each provider's three busiest, that have one rating.
 
-    An empty list means all stores, and no rating means all ratings.
+    An empty list means all stores, and no rating means all ratings. No other review is scored.
     """
-    scored = BrandTables(spark, data, study).scored(model)
-    if stores is None:
-        scored = checkpoint(scored)
-        stores = _busiest_stores(scored, 3)
-    return facets.select_stores_and_stars(scored, stores, stars)
+    brand = BrandTables(spark, data, study)
+    stores = _busiest_stores(brand.scorable(), 3) if stores is None else stores
+    return brand.scored(model, only=facets.stores_and_stars(stores, stars))
 
 
 def store_scorecard(
@@ -102,10 +100,17 @@ def store_scorecard(
 
 
 def monthly_sentiment_trend(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, model: SentimentModel | None = None
+    spark: SparkSession,
+    data: Data,
+    study: Study = DEFAULT_STUDY,
+    model: SentimentModel | None = None,
+    with_feeds: bool = True,
 ) -> DataFrame:
-    """The share of positive reviews month by month, across the dumps and the feeds."""
-    return summaries.monthly_trend(BrandTables(spark, data, study).scored(model, with_feeds=True))
+    """The share of positive reviews month by month, across the dumps and the feeds.
+
+    Feeds cannot be added to a stored table. Turn `with_feeds` off to report on just the months that it holds.
+    """
+    return summaries.monthly_trend(BrandTables(spark, data, study).scored(model, with_feeds))
 
 
 def sentiment_by_stars(

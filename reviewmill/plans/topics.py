@@ -27,8 +27,6 @@ __all__ = [
     "sentiment_by_topic",
 ]
 
-WHOLE_VOCABULARY = TopicSettings(vocabulary_size=None)
-
 _LABELS = ("positive", "negative")
 
 
@@ -41,8 +39,11 @@ def topics_for_selection(
     model: SentimentModel | None = None,
     stop_words: Collection[str] | None = None,
 ) -> DataFrame:
-    """The topics of the brand's reviews that match a selection of facets, each with its ten heaviest terms."""
-    selected = facets.select_facets(BrandTables(spark, data, study).enriched(model), selection)
+    """The topics of the brand's reviews that match a selection of facets, each with its ten heaviest terms.
+
+    The sentiment model runs only if the selection names a label, and then only on what the other facets let through.
+    """
+    selected = BrandTables(spark, data, study).selected(selection, model, labelled=False)
     return topics.top_topic_terms(terms.with_content_words(selected, stop_list(spark, data, stop_words)), settings)
 
 
@@ -67,17 +68,18 @@ def corpus_topics(
     data: Data,
     stores: Collection[str] = (),
     stars: float | None = None,
-    settings: TopicSettings = WHOLE_VOCABULARY,
+    n_topics: int = 5,
     study: Study = DEFAULT_STUDY,
     stop_words: Collection[str] | None = None,
 ) -> DataFrame:
     """The topics of all the brand's scored reviews, or of some stores and one rating, as ten stemmed keywords each.
 
-    To use a CSV export, with or without an index column, give it as the `scored_reviews` dataset.
+    Every stem counts, however rare. To use a CSV export, with or without an index column, give it as the
+    `scored_reviews` dataset.
     """
-    selected = facets.select_stores_and_stars(BrandTables(spark, data, study).scored(), stores, stars)
+    selected = facets.select_facets(BrandTables(spark, data, study).scorable(), facets.stores_and_stars(stores, stars))
     documents = terms.with_stems(selected, stop_list(spark, data, stop_words))
-    return topics.as_keywords(topics.top_topic_terms(documents, settings))
+    return topics.keywords_from_all_terms(documents, n_topics)
 
 
 def fit_topic_model(
@@ -97,7 +99,7 @@ def document_topics(
     spark: SparkSession, data: Data, settings: TopicSettings = DEFAULT_TOPICS, stop_words: Collection[str] | None = None
 ) -> DataFrame:
     """Fit topics on all of Y's reviews and give each review that has a vocabulary term its share of every topic."""
-    documents = y_documents(spark, data, stop_words)
+    documents = checkpoint(y_documents(spark, data, stop_words).select("review_id", "terms"))
     mixtures = topics.fit_topics(documents, settings).with_topic_shares(documents)
     shares = mixtures.selectExpr("review_id", "token_count", "posexplode(topic_shares) AS (topic, topic_share)")
     return shares.select("review_id", "topic", "token_count", "topic_share")

@@ -1,6 +1,8 @@
 """The loading and scoring jobs: reruns, stops and failures."""
 
+import json
 import logging
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,10 +16,10 @@ from reviewmill.operators.reviews import union_providers
 from reviewmill.plans import brand_sql, reconciliation, sentiment, sentiment_sql
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.settings import Study
-from reviewmill.sources.inputs import Inputs, Location, MissingInput, read
-from reviewmill.sources.warehouse import AUDIT_LOG, G_REVIEWS, SCORED_REVIEWS, Y_REVIEWS, raw_table
+from reviewmill.sources.inputs import ConflictingInput, Inputs, Location, MissingInput, read
+from reviewmill.sources.warehouse import AUDIT_LOG, G_REVIEWS, SCORED_REVIEWS, Y_REVIEWS, feed_days_table, raw_table
 from reviewmill.sources.writers import write_csv
-from tests.support import assert_matches_sql, assert_same_rows, inputs_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of, write_datasets
 
 TODAY = date(2024, 1, 5)
 
@@ -38,6 +40,35 @@ def data_files(warehouse) -> set[Path]:
     return {path for path in Path(warehouse.root).rglob("*.parquet") if AUDIT_LOG.name not in path.parts}
 
 
+def damage(files) -> None:
+    """Overwrite files with made-up rubbish, so that reading them fails, but leave their size and time as they were."""
+    assert files
+    for path in files:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def y_item(item_id: int, day: str, *published: str) -> dict:
+    entries = [{"user_ids": f"u{item_id}", "fechas": each, "stars": "5", "reviews": "Good"} for each in published]
+    return {"item_id": item_id, "business_id": "y", "fetched_at": f"{day}T08:00:00", "reviews": entries}
+
+
+@pytest.fixture
+def land(awkward, tmp_path):
+    """Adds Y items to the folders of their days, and returns inputs whose feeds are such folders."""
+
+    def land_items(*items: dict) -> Inputs:
+        (tmp_path / "g_feed").mkdir(exist_ok=True)
+        for item in items:
+            folder = tmp_path / "y_feed" / item["fetched_at"][:10]
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / f"{item['item_id']}.json").write_text(json.dumps([item]))
+        return Inputs(awkward, {feed: Location(str(tmp_path / feed), "day-folders") for feed in ("g_feed", "y_feed")})
+
+    return land_items
+
+
 @pytest.fixture
 def model(spark, awkward):
     return default_model(spark, awkward)
@@ -144,10 +175,7 @@ def test_the_daily_job_scores_the_rest_after_a_stop_between_loading_and_scoring(
 
 def test_the_weekly_job_reads_and_scores_only_recent_months(spark, awkward, warehouse, model):
     warehouse.append(Y_REVIEWS, BrandTables(spark, awkward).y_feed())
-    old_files = [path for path in data_files(warehouse) if "year=2021" in path.parts]
-    assert old_files
-    for path in old_files:
-        path.write_text("made-up damage: reading this file would fail")
+    damage([path for path in data_files(warehouse) if "year=2021" in path.parts])
 
     scoring.score_recent_reviews(spark, warehouse.root, model, TODAY, source="G")
     assert warehouse.read(SCORED_REVIEWS).isEmpty()
@@ -159,6 +187,57 @@ def test_the_weekly_job_reads_and_scores_only_recent_months(spark, awkward, ware
     assert again.outcomes[-1].description == "nothing to update"
 
 
+def test_the_scheduled_jobs_open_no_other_months_and_no_earlier_days(spark, warehouse, model, land, tmp_path):
+    data = land(y_item(1, "2024-01-03", "2019-09-01", "2023-12-30", "2024-01-02"))
+    loading.daily_refresh(spark, data, warehouse.root, date(2024, 1, 3)).raise_on_failure()
+    loading.load_feeds(spark, land(y_item(2, "2024-01-04", "2023-12-31")), warehouse.root).raise_on_failure()
+    for table in (Y_REVIEWS, SCORED_REVIEWS):
+        damage([path for path in data_files(warehouse) if {table.name, "year=2019"} < set(path.parts)])
+    damage(list(tmp_path.glob("y_feed/*/*.json")))
+
+    daily = loading.daily_refresh(spark, land(y_item(3, "2024-01-05", "2024-01-04")), warehouse.root, TODAY)
+    weekly = scoring.score_recent_reviews(spark, warehouse.root, model, TODAY)
+    for run, user, table_rows in ((daily, "u3", 4), (weekly, "u2", 5)):
+        assert_same_rows(run.raise_on_failure().added_to(SCORED_REVIEWS).select("user_id"), [(user,)])
+        assert run.log().where("dataset = 'scored_reviews' AND rows_loaded = 1").first().table_rows == table_rows
+
+
+def test_a_backfill_replaces_its_days_and_touches_no_other(spark, warehouse, land, tmp_path):
+    data = land(*(y_item(day, f"2024-01-0{day}", "2024-01-01") for day in (1, 2, 3, 5)))
+    first = loading.backfill_feed_days(spark, data, warehouse.root, last_day=date(2024, 1, 3)).raise_on_failure()
+    untouched = {path for path in data_files(warehouse) if "fetch_date=2024-01-01" in path.parts}
+    damage([tmp_path / "y_feed/2024-01-01/1.json", tmp_path / "y_feed/2024-01-05/5.json"])
+    (tmp_path / "y_feed/2024-01-03/3.json").unlink()
+    land(y_item(6, "2024-01-02") | {"business_id": None, "reviews": None})
+
+    second = loading.backfill_feed_days(spark, data, warehouse.root, date(2024, 1, 2), date(2024, 1, 4))
+    with pytest.raises(RunFailed, match="y_feed_days"):
+        loading.backfill_feed_days(spark, data, warehouse.root).raise_on_failure()
+    assert_same_rows(
+        loading.feed_days_summary(spark, warehouse.root),
+        [("Y", date(2024, 1, 1), 1, 1, 1, first.run_id), ("Y", date(2024, 1, 2), 2, 1, 1, second.run_id)],
+    )
+    assert_same_rows(warehouse.read(feed_days_table("y_feed")).select("item_id"), [(1,), (2,), (6,)])
+    assert second.raise_on_failure() and untouched < data_files(warehouse)
+
+
+def test_chunks_share_a_busy_month_and_a_restart_scores_what_arrived_meanwhile(spark, warehouse, model):
+    def reviews(users: range, month: int | None):
+        rows = [(f"u{n // 2}", "g", 5.0, "good", month, month and 2020, 0, "G") for n in users]
+        return frame(spark, G_REVIEWS.schema.toDDL(), rows)
+
+    warehouse.append(G_REVIEWS, reviews(range(800), 6))
+    stopped = scoring.score_in_chunks(spark, warehouse.root, model, chunks=4, stop_after=3)
+    assert stopped.outcomes[-1].description == "pending rows loaded"
+    sizes = [warehouse.count(SCORED_REVIEWS, [chunk]) for chunk in warehouse.loads(SCORED_REVIEWS)]
+    assert sizes == pytest.approx([200] * 3, abs=50)
+
+    warehouse.append(G_REVIEWS, reviews(range(800, 900), 6).union(reviews(range(10), None)))
+    [outcome] = scoring.score_in_chunks(spark, warehouse.root, model, chunks=4).outcomes
+    assert (outcome.description, outcome.missing_rows) == ("complete", 0)
+    assert_same_rows(warehouse.read(SCORED_REVIEWS).select(G_REVIEWS.schema.names), warehouse.read(G_REVIEWS))
+
+
 def test_chunked_scoring_resumes_without_losing_or_repeating_rows(spark, awkward, with_dumps, model):
     scoring.score_in_chunks(spark, with_dumps.root, model, chunks=5, stop_after=3)
     *finished, interrupted = with_dumps.loads(SCORED_REVIEWS)
@@ -203,6 +282,23 @@ def test_the_layers_are_completed_after_a_stop_and_then_left_alone(spark, awkwar
         assert_same_rows(warehouse.read(raw_table(dataset)), read(spark, awkward, dataset))
 
 
+def test_a_rerun_of_the_layers_opens_only_raw_files_that_are_new(spark, warehouse, tmp_path):
+    def shard(name: str, modified: int, *users: str) -> Path:
+        path = tmp_path / "dump" / "review-Utah" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(json.dumps({"gmap_id": "g", "user_id": user}) for user in users))
+        os.utime(path, (modified, modified))
+        return path
+
+    data = Inputs(write_datasets(tmp_path, {})).using(g_reviews=Location(f"{tmp_path}/dump", "state-folders"))
+    for name, modified, users in (("1.json", 1_700_000_000, "ab"), ("2.json", 1_700_000_005, "bc")):
+        latest = shard(name, modified, *users)
+        layers.build_review_layers(spark, data, warehouse.root)
+        damage([latest])
+    layers.build_review_layers(spark, data, warehouse.root)
+    assert_same_rows(warehouse.read(raw_table("g_reviews")).select("user_id"), [("a",), ("b",), ("c",)])
+
+
 def test_reports_can_run_on_the_stored_table_alone(spark, awkward, warehouse):
     stored = Inputs().using(topic_input=Location(warehouse.root, "warehouse"))
     with pytest.raises(MissingInput, match="topic_input"):
@@ -210,3 +306,10 @@ def test_reports_can_run_on_the_stored_table_alone(spark, awkward, warehouse):
     scoring.enrich_scored_reviews(spark, awkward, warehouse.root)
     assert_matches_sql(sentiment.store_scorecard(spark, stored), awkward, sentiment_sql.STORE_SCORECARD)
     assert_matches_sql(sentiment.dashboard_kpis(spark, stored), awkward, sentiment_sql.YEARLY_KPIS)
+
+    trend = sentiment.monthly_sentiment_trend
+    assert_same_rows(trend(spark, stored, with_feeds=False), trend(spark, awkward, with_feeds=False))
+    with pytest.raises(ConflictingInput, match="with_feeds"):
+        trend(spark, stored)
+    with pytest.raises(ConflictingInput, match="a model and a study"):
+        sentiment.store_scorecard(spark, stored, Study("Rival"), BrokenModel())

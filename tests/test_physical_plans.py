@@ -39,8 +39,7 @@ def test_conforming_and_scoring_stay_in_the_jvm_and_shuffle_reviews_once(spark,
 
 def test_a_filter_on_the_label_does_not_run_the_model_again(spark, sample):
     filtered, unfiltered = (sentiment.filter_facets(spark, sample, {"sentiment_label": s}) for s in (["negative"], []))
-    # The lexicon lookup stands once in each provider's branch of the union.
-    assert physical_plan(filtered).count("crc32") == physical_plan(unfiltered).count("crc32") == 2
+    assert physical_plan(filtered).count("crc32") == physical_plan(unfiltered).count("crc32") == 1
 
 
 @pytest.mark.parametrize("report", [scraping.extract_page_reviews, scraping.extract_html_table, text.stemmed_tokens])

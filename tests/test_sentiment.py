@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from reviewmill.jobs.training import load_trained_model, train_sentiment_model
 from reviewmill.operators.sentiment import LOGITS, BatchModel, LexiconModel, classify
-from reviewmill.plans import brand_sql, sentiment, sentiment_sql
+from reviewmill.plans import brand_sql, sentiment, sentiment_sql, topics
 from reviewmill.sources.inputs import Inputs, read
-from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of, physical_plan
 
 TEST_REVIEWS_SQL = f"""
 SELECT review_id, (stars >= 4)::INT AS label FROM y_reviews
@@ -16,10 +16,53 @@ WHERE text IS NOT NULL AND year({brand_sql.Y_POSTED}) >= 2021 AND (stars <= 2 OR
 
 
 def test_a_lexicon_too_large_for_the_plan_scores_the_same(spark, awkward, large_lookups):
-    model = LexiconModel(read(spark, awkward, "lexicon"), max_inline_terms=2)
+    model = LexiconModel(read(spark, awkward, "lexicon"), max_inline_bytes=20)
     assert_matches_sql(sentiment.classify_reviews(spark, awkward, model), awkward, sentiment_sql.CLASSIFIED_REVIEWS)
 
 
+def test_a_lexicon_of_a_hundred_thousand_terms_scores_without_a_join(spark):
+    model = LexiconModel(spark.range(1, 100_001).selectExpr("concat('t', id) AS term", "id AS weight"))
+    scored = classify(frame(spark, "text string", [("t7 t100000 other",)]), model)
+    assert "Join" not in physical_plan(scored)
+    assert_same_rows(scored.select(*LOGITS), [(0.0, 100_007.0)])
+
+
+def refusing_all_but(*allowed: str) -> BatchModel:
+    def predict(texts: np.ndarray) -> list[list[float]]:
+        if unwanted := set(texts).difference(allowed):
+            raise ValueError(f"the model was given {unwanted}")
+        return [[1.0, 2.0 * ("lovely" in text)] for text in texts]
+
+    return BatchModel(lambda: predict)
+
+
+def test_reviews_outside_a_selection_never_reach_the_model(spark):
+    def review(store: str, year: int, stars: float, text: str) -> dict:
+        return {"business_id": store, "stars": stars, "text": text, "date": f"{year}-05-01 10:00:00"}
+
+    data = inputs_of(
+        spark,
+        y_businesses=[{"business_id": state, "name": "Acme Beauty", "state": state} for state in ("CA", "NV")],
+        y_reviews=[
+            review("CA", 2020, 1.0, "rude staff"),
+            review("CA", 2020, 2.0, "lovely scent"),
+            review("CA", 2020, 5.0, "five stars"),
+            review("CA", 2019, 1.0, "other year"),
+            review("NV", 2020, 1.0, "other state"),
+        ],
+    )
+    complaints = sentiment.filter_facets(spark, data, model=refusing_all_but("rude staff", "lovely scent"))
+    assert_same_rows(complaints.select("text", "sentiment_label", "state"), [("rude staff", "negative", "california")])
+    praise = sentiment.filter_business_stars(spark, data, model=refusing_all_but("five stars"))
+    assert_same_rows(praise.select("text"), [("five stars",)])
+
+    unlabelled = topics.topics_for_selection(spark, data, model=refusing_all_but())
+    assert {row.term for row in unlabelled.collect()} == {"rude", "staff", "lovely", "scent", "five", "stars"}
+    selection = {"stars": [2, 5], "sentiment_label": ["positive"]}
+    labelled = topics.topics_for_selection(spark, data, selection, model=refusing_all_but("lovely scent", "five stars"))
+    assert {row.term for row in labelled.collect()} == {"lovely", "scent"}
+
+
 def test_any_function_from_texts_to_logits_can_be_the_model(spark):
     model = BatchModel(lambda: lambda texts: np.array([[3.0, len(text)] for text in texts]), batch_size=2)
     texts = {"long": "Lovely!", "tie": "Meh", "empty": "", "none": None}

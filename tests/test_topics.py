@@ -5,20 +5,23 @@ import random
 import numpy as np
 import pytest
 
-from reviewmill.operators.topics import TopicModel, TopicSettings, VocabularyTooLarge, fit_topics, top_topic_terms
+from reviewmill.operators.topics import TopicModel, TopicSettings, keywords_from_all_terms, top_topic_terms
 from reviewmill.plans import brand_sql, text, text_sql, topics
 from reviewmill.plans.brand import BrandTables
+from reviewmill.settings import FOCUS
 from reviewmill.sources.inputs import Inputs, Location
 from reviewmill.sources.writers import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    """Documents that each draw on one of three word sets; a word's first letter names its set."""
+def planted_texts(count: int, subjects: str) -> list[list[str]]:
+    """Documents that each draw on one set of words, in turn; a word's first letter names its set."""
     chance = random.Random(0)
-    subjects = [[first + second for second in "abcdefghijkl"] for first in "xyz"]
-    return frame(spark, "terms array<string>", [(chance.choices(subjects[n % 3], k=25),) for n in range(300)] + [([],)])
+    return [[subjects[n % len(subjects)] + each for each in chance.choices("abcdefghijkl", k=25)] for n in range(count)]
+
+
+def planted(spark, count: int = 300):
+    return frame(spark, "terms array<string>", [(terms,) for terms in [*planted_texts(count, "xyz"), []]])
 
 
 @pytest.fixture(scope="module")
@@ -47,15 +50,22 @@ def terms_in(folder: str, reviews: str) -> set[str]:
     return {term for (term,) in run_sql(folder, f"SELECT DISTINCT term {text_sql.term_uses(reviews)}")[1]}
 
 
-@pytest.mark.parametrize("max_local_terms", [1000, 10], ids=["local matrix", "distributed matrix"])
-def test_planted_subjects_are_recovered(planted, max_local_terms):
-    settings = TopicSettings(topics=3, vocabulary_size=None, max_local_terms=max_local_terms)
-    found = top_topic_terms(planted, settings).toPandas()
-    assert sorted("".join(set(one.term.str[0])) for _, one in found.groupby("topic")) == ["x", "y", "z"]
+@pytest.mark.parametrize("count", [300, 12_000])
+def test_planted_subjects_are_recovered_alike_in_any_order_of_documents(spark, count):
+    found = top_topic_terms(planted(spark, count), TopicSettings(topics=3))
+    assert sorted("".join(set(one.term.str[0])) for _, one in found.toPandas().groupby("topic")) == ["x", "y", "z"]
+    assert_same_rows(top_topic_terms(planted(spark, count).repartition(5), TopicSettings(topics=3)), found)
+
+
+def test_planted_subjects_are_recovered_from_all_terms(spark):
+    found = keywords_from_all_terms(planted(spark), topics=3).collect()
+    assert sorted("".join({term[0] for term in topic.keywords}) for topic in found) == ["x", "y", "z"]
 
 
-def test_the_order_of_documents_does_not_change_the_topics(planted):
-    assert_same_rows(top_topic_terms(planted.repartition(5)), top_topic_terms(planted))
+def test_weights_count_every_copy_of_a_document(spark):
+    found = top_topic_terms(frame(spark, "terms array<string>", [(["often"],)] * 4500 + [(["seldom"],)] * 500))
+    weights = dict(found.groupBy("term").sum("weight").collect())
+    assert weights == pytest.approx({"often": 4500, "seldom": 500}, rel=0.15)
 
 
 def test_a_single_term_is_every_topics_only_term(spark):
@@ -63,9 +73,9 @@ def test_a_single_term_is_every_topics_only_term(spark):
     assert_same_rows(found.drop("weight"), [(topic, 1, "only") for topic in range(5)])
 
 
-def test_a_model_that_would_not_fit_in_one_place_is_refused(planted):
-    with pytest.raises(VocabularyTooLarge):
-        fit_topics(planted, TopicSettings(vocabulary_size=None, max_local_terms=10))
+def test_a_model_that_would_not_fit_in_one_place_is_refused():
+    with pytest.raises(ValueError, match="at most"):
+        TopicSettings(vocabulary_size=10**6)
 
 
 def test_topics_explain_the_reviews_better_than_term_frequencies(saved, counts):
@@ -114,17 +124,25 @@ def test_every_feed_entry_is_assigned(spark, sample):
     assert found.topic_share.dropna().between(0.2, 1).all() and found.topic.nunique() >= 3
 
 
+def test_the_default_selection_has_five_different_topics(spark, large_sample):
+    selected = f"FROM ({brand_sql.ENRICHED_REVIEWS}) WHERE year IN {FOCUS['year']} AND state IN {FOCUS['state']}"
+    found = topics.topics_for_selection(spark, large_sample).toPandas()
+    assert_ranked_lists(found, terms_in(large_sample, selected), 25)
+
+
 def test_topics_come_from_the_selected_reviews_only(spark, sample):
     selected = f"FROM ({brand_sql.ENRICHED_REVIEWS}) WHERE source = 'Y' AND stars = 1"
     found = topics.topics_for_selection(spark, sample, {"source": ["Y"], "stars": [1], "city": []})
     assert_ranked_lists(found.toPandas(), terms_in(sample, selected), 15)
 
 
-def test_each_sentiment_has_topics_of_its_own(spark, sample):
-    found = topics.topics_by_sentiment(spark, sample).toPandas()
+@pytest.mark.parametrize("datasets", ["sample", "large_sample"])
+def test_each_sentiment_has_topics_of_its_own(spark, request, datasets):
+    folder = request.getfixturevalue(datasets)
+    found = topics.topics_by_sentiment(spark, folder).toPandas()
     for label in ("positive", "negative"):
         reviews = f"FROM ({brand_sql.SCORED_REVIEWS}) WHERE sentiment_label = '{label}'"
-        assert_ranked_lists(found[found.sentiment_label == label], terms_in(sample, reviews), 25)
+        assert_ranked_lists(found[found.sentiment_label == label], terms_in(folder, reviews), 25)
 
 
 def test_keywords_from_an_export_are_distinct_stems(spark, sample, tmp_path):
@@ -144,6 +162,25 @@ def test_sentiment_by_topic_accounts_for_every_scored_review(spark, sample):
     assert [len(keywords) for keywords in found.dropna(subset="topic").keywords] == [10] * 5
 
 
+def test_each_topic_gets_the_sentiment_and_rating_of_its_own_reviews(spark):
+    stars = {"x": 5.0, "y": 1.0, "z": 3.0}
+    reviews = [
+        {"business_id": "b", "stars": stars[terms[0][0]], "text": " ".join(terms), "date": "2020-01-01 00:00:00"}
+        for terms in planted_texts(400, "xxyz")
+    ]
+    data = inputs_of(
+        spark,
+        y_businesses=[{"business_id": "b", "name": "Acme Beauty"}],
+        y_reviews=reviews,
+        lexicon=[{"term": "x" + each, "weight": 1} for each in "abcdefghijkl"],
+    )
+    found = topics.sentiment_by_topic(spark, data, TopicSettings(topics=3)).collect()
+    assert_same_rows(
+        [({term[0] for term in row.keywords}.pop(), row.reviews, row.positive_share, row.mean_stars) for row in found],
+        [("x", 200, 1.0, 5.0), ("y", 100, 0.0, 1.0), ("z", 100, 0.0, 3.0)],
+    )
+
+
 @pytest.mark.parametrize("report", [topics.fit_topic_model, topics.document_topics, topics.assign_feed_topics])
 def test_no_vocabulary_gives_no_topics(spark, empty, report):
     assert report(spark, empty).isEmpty()
