@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import millis_in_years, moment_text_in_years
-from reviewmill.operators import market
+from reviewmill.operators import market, rivals
 from reviewmill.operators.columns import union_labelled
+from reviewmill.operators.listings import of_brand
 from reviewmill.operators.ranking import with_rank
 from reviewmill.plans.brand import dump_records
 from reviewmill.session import output_path
@@ -24,6 +25,8 @@ __all__ = [
     "top_brands_reviewed",
     "compare_leaderboards",
     "competitor_ratings",
+    "competitor_reviewer_overlap",
+    "local_competition",
 ]
 
 
@@ -127,3 +130,40 @@ def competitor_ratings(
     )
     all_brands = F.sum("reviews").over(Window.partitionBy("source", "year"))
     return brands.withColumn("review_share", F.col("reviews") / all_brands)
+
+
+def _brand_and_rivals(spark: SparkSession, data: Data, study: Study, industry: Industry) -> tuple[DataFrame, DataFrame]:
+    """The listings of the brand and of its industry at both providers, and all ratings from one to five stars."""
+
+    def contenders(listings: DataFrame, exclude: tuple[str, ...]) -> DataFrame:
+        chosen = of_brand(listings, study.brand).union(market.in_industry(listings, industry.include, exclude))
+        return chosen.select("business_id", "name", "latitude", "longitude")
+
+    g_listings = read(spark, data, "g_businesses").withColumnRenamed("gmap_id", "business_id")
+    listings = {
+        "G": contenders(g_listings, industry.exclude + industry.g_exclude),
+        "Y": contenders(_y_listings(spark, data), industry.exclude),
+    }
+    records = dump_records(read(spark, data, "g_reviews"), read(spark, data, "y_reviews"))
+    ratings = records.where("stars BETWEEN 1 AND 5").select("source", "business_id", "user_id", "stars")
+    return union_labelled(listings, "source"), ratings
+
+
+def competitor_reviewer_overlap(
+    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, industry: Industry = BEAUTY
+) -> DataFrame:
+    """The competitors that the brand's own reviewers also rate, and whether those people rate them above the brand.
+
+    Ratings of all years count, and each reviewer counts once per name with the mean of their ratings.
+    """
+    return rivals.reviewer_overlap(*_brand_and_rivals(spark, data, study, industry), study.brand)
+
+
+def local_competition(
+    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, industry: Industry = BEAUTY, max_km: float = 10.0
+) -> DataFrame:
+    """Each of the brand's stores against the industry's other stores within `max_km` at the same provider.
+
+    Ratings of all years count. `better_rivals` is null for a store without any.
+    """
+    return rivals.local_standing(*_brand_and_rivals(spark, data, study, industry), study.brand, max_km)

@@ -1,6 +1,6 @@
 """The market reports in DuckDB SQL, for tests to compare with."""
 
-from reviewmill.plans.brand_sql import LISTINGS, RECORDS
+from reviewmill.plans.brand_sql import BRAND, LISTINGS, RECORDS, distance, placed
 from reviewmill.settings import BEAUTY
 
 
@@ -55,3 +55,35 @@ SELECT source, year, name, count(*) AS reviews, count(DISTINCT business_id) AS s
 FROM ({RECORDS}) JOIN (SELECT DISTINCT source, business_id, name FROM ({LISTINGS})) USING (source, business_id)
 WHERE year BETWEEN 2019 AND 2021 AND name IN (SELECT name FROM ({COMMON_LEADERS}))
 GROUP BY source, year, name"""
+
+_RATINGS = f"FROM ({RECORDS}) WHERE stars BETWEEN 1 AND 5"
+
+REVIEWER_OVERLAP = f"""
+WITH names AS (
+    SELECT source, business_id, name {_INDUSTRY_LISTINGS}
+    UNION SELECT source, business_id, name FROM ({LISTINGS}) WHERE {BRAND}
+),
+scores AS (
+    SELECT source, user_id, name, avg(stars) AS score FROM ({_RATINGS}) JOIN names USING (source, business_id)
+    WHERE user_id IS NOT NULL GROUP BY ALL
+),
+own AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY source) AS audience FROM scores WHERE {BRAND})
+SELECT source, other.name, count(*) AS shared_reviewers, count(*) / audience AS reviewer_share,
+       avg(own.score) AS brand_stars, avg(other.score) AS competitor_stars,
+       count(*) FILTER (other.score > own.score) AS prefer_competitor
+FROM own JOIN scores other USING (source, user_id) WHERE other.name != own.name GROUP BY source, other.name, audience"""
+
+LOCAL_COMPETITION = f"""
+WITH rated AS (SELECT source, business_id, sum(stars) AS stars, count(*) AS ratings {_RATINGS} GROUP BY ALL),
+own AS (FROM ({LISTINGS}) own WHERE {BRAND} AND {placed("own")}),
+pairs AS (
+    SELECT DISTINCT source, own.business_id, rival.business_id AS rival_id
+    FROM own JOIN ({_INDUSTRY_LISTINGS} AND NOT {BRAND}) rival USING (source)
+    WHERE own.business_id != rival.business_id AND {distance("own", "rival")} <= 10
+),
+stores AS (SELECT DISTINCT source, business_id, stars / ratings AS mean_stars FROM own NATURAL LEFT JOIN rated)
+SELECT source, business_id, mean_stars, count(rival_id) AS rivals, sum(stars) / sum(ratings) AS rival_mean_stars,
+       if(mean_stars IS NULL, NULL, count(*) FILTER (stars / ratings > mean_stars)) AS better_rivals
+FROM stores LEFT JOIN pairs USING (source, business_id)
+LEFT JOIN (SELECT source, business_id AS rival_id, stars, ratings FROM rated) USING (source, rival_id)
+GROUP BY source, business_id, mean_stars"""

@@ -56,6 +56,8 @@ SQL_OF = {
     market.top_brands_reviewed: market_sql.TOP_BRANDS_REVIEWED,
     market.compare_leaderboards: market_sql.COMMON_LEADERS,
     market.competitor_ratings: market_sql.COMPETITOR_RATINGS,
+    market.competitor_reviewer_overlap: market_sql.REVIEWER_OVERLAP,
+    market.local_competition: market_sql.LOCAL_COMPETITION,
     stores.parse_addresses: stores_sql.PARSED_ADDRESSES,
     stores.reverse_geocode_listings: stores_sql.GEOCODED_LOCATIONS,
     stores.shared_names: stores_sql.SHARED_NAMES,
