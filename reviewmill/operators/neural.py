@@ -8,20 +8,26 @@ from reviewmill.operators.sentiment import BatchModel, Predictor
 _WINDOWS_PER_CALL = 32
 
 
-def _file_bytes(spark: SparkSession, path: str) -> bytes:
-    """One file's contents. Spark refuses files over 2 GiB, which is also the most that ONNX allows."""
-    return bytes(spark.read.format("binaryFile").load(path).first().content)
+def _file_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """One file's contents. One over `max_bytes` is not opened."""
+    found = spark.read.format("binaryFile").load(path).where(f"length <= {max_bytes:d}").first()
+    if found is None:
+        raise ValueError(f"{path} has more than the {max_bytes} bytes that may be sent to every executor")
+    return bytes(found.content)
 
 
-def load_onnx_classifier(spark: SparkSession, folder: str, max_tokens: int = 512) -> BatchModel:
+def load_onnx_classifier(
+    spark: SparkSession, folder: str, max_tokens: int = 512, max_file_bytes: int = 768 * 1024 * 1024
+) -> BatchModel:
     """The two-class model in `folder`: `model.onnx`, whose first output is the logits, and its `tokenizer.json`.
 
     The network never sees more than `max_tokens` at a time. A longer text is cut into windows of that length, and
     their logits are averaged by length, so that its end counts as much as its beginning.
+
+    Both files are broadcast, so neither may exceed `max_file_bytes`. Spark frees them once no plan uses the model.
     """
-    files = spark.sparkContext.broadcast(
-        (_file_bytes(spark, f"{folder}/model.onnx"), _file_bytes(spark, f"{folder}/tokenizer.json"))
-    )
+    names = "model.onnx", "tokenizer.json"
+    files = spark.sparkContext.broadcast([_file_bytes(spark, f"{folder}/{name}", max_file_bytes) for name in names])
     threads = int(spark.conf.get("spark.task.cpus", "1"))
 
     def load() -> Predictor:
