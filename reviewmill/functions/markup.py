@@ -74,7 +74,7 @@ class _PageReader(HTMLParser):
             self.tree.end(closed)
 
     def handle_data(self, data: str) -> None:
-        if self.open_tags[-1] not in ("script", "style"):
+        if self.open_tags[-1] != "script":
             self.tree.data(data)
 
     def parse_comment(self, i: int, report: bool = True) -> int:
