@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: drop toxic texts, copies, near copies and benchmark leaks, then mix the sources.
+"""From raw documents to a training mix: drop toxic texts, copies, near copies and benchmark leaks, then mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, where it finds labels
 and the benchmark. Its result is stored as Parquet, so a lost executor never sends work back to an earlier stage.
