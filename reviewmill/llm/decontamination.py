@@ -2,8 +2,8 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003). Of the k-grams
 in every stretch of `span` words, the one with the smallest hash is a fingerprint. Two texts that share such a stretch
-pick the same k-gram in it, so joining the fingerprints misses none. Each hit is then extended to both sides by comparing
-the words themselves, which also weeds out hash collisions. Everything runs as DataFrame operations.
+pick the same k-gram in it, so joining the fingerprints misses none. Each hit is then extended to both sides by
+comparing the words themselves, which also weeds out hash collisions. Everything runs as DataFrame operations.
 """
 
 from dataclasses import dataclass

@@ -99,7 +99,7 @@ class _Search:
         return self._save(found.select("node", "text").distinct())
 
     def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pairs of labels (a, b) that connect all similar nodes among `seats` (home, block, shift, node, label, visits).
+        """Pairs of labels (a, b) that connect the similar nodes of `seats` (home, block, shift, node, label, visits).
 
         Where a block has visitors they are compared with its residents, and otherwise the residents with each other.
         """
@@ -134,7 +134,9 @@ class _Search:
         listed = self._save(listed)
         classes = listed.groupBy("value", "label").agg(F.count("*").alias("members"))
         majorities = classes.groupBy("value").agg(
-            F.max_by("label", "members").alias("majority"), F.sum("members").alias("listed"), F.count("*").alias("split")
+            F.max_by("label", "members").alias("majority"),
+            F.sum("members").alias("listed"),
+            F.count("*").alias("split"),
         )
         unsettled = self._save(join_by_frequency(listed, self._save(majorities.where("split > 1")), "value", "listed"))
 
@@ -205,9 +207,9 @@ def find_near_copies(
     """One row per row of `docs`: (doc_id, n_shingles, component_id, kept).
 
     Words are the runs between ASCII white space, with A to Z lower-cased. `component_id` is the smallest id that can be
-    reached over links between similar texts, and the row that has this id is `kept`. A text that is null or has no words
-    is linked with nothing, not even its like. A null id is kept only if its class has no other. Rows are linked by their
-    texts alone, so repeated rows get the same answer. Other columns are ignored, and no rows give no rows.
+    reached over links between similar texts, and the row that has this id is `kept`. A text that is null or has no
+    words is linked with nothing, not even its like. A null id is kept only if its class has no other. Rows are linked
+    by their texts alone, so repeated rows get the same answer. Other columns are ignored, and no rows give no rows.
 
     `block_shingles` bounds what a task holds at once, and does not change the result.
     """

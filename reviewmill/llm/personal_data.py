@@ -61,13 +61,13 @@ def _with_reach(spans: Column) -> Column:
     """`spans` in order of start, the longest first, each with the furthest end of any before it as `reach`."""
 
     def by_start(span: Column) -> Column:
-        return F.struct(span["start"], (-span["end"]).alias("length"), (~span["certain"]).alias("doubt"), span.alias("s"))
+        return F.struct(span["start"], -span["end"], ~span["certain"], span.alias("span"))
 
     def annotate(ordered: Column) -> Column:
         reaches = F.array_prepend(running(ordered["end"], F.greatest), 0)
         return let(reaches, lambda reach: F.transform(ordered, lambda span, at: span.withField("reach", reach[at])))
 
-    return let(F.sort_array(F.transform(spans, by_start))["s"], annotate)
+    return let(F.sort_array(F.transform(spans, by_start))["span"], annotate)
 
 
 @dataclass(frozen=True)
@@ -125,15 +125,15 @@ def fit_span_classifier(docs: DataFrame, candidates: Column | str) -> SpanClassi
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, spans) per row of `docs`, from a classifier that is fitted on these same texts.
 
-    A null or empty text has no spans. Rows are never grouped by id, so null and repeated ids pass through. Other columns
-    are ignored, and no rows give no rows.
+    A null or empty text has no spans. Rows are never grouped by id, so null and repeated ids pass through. Other
+    columns are ignored, and no rows give no rows.
     """
     proposed = checkpoint(docs.select(F.col(id).alias("doc_id"), candidates_in(text).alias("candidates")))
     return proposed.select("doc_id", fit_span_classifier(proposed, "candidates").spans("candidates").alias("spans"))
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
-    """The text with each of its `spans` replaced by `[kind]`. One that lies inside another leaves no mark; null stays."""
+    """The text with each of its `spans` replaced by `[kind]`. One inside another leaves no mark; null stays."""
     text, spans = (F.col(each) if isinstance(each, str) else each for each in (text, spans))
 
     def rewritten(characters: Column) -> Column:

@@ -1,6 +1,7 @@
-"""The kinds of personal data: how candidates are found, and the regex, gazetteer and context labelers that vote on them.
+"""The kinds of personal data: how candidates are found, and the regex, gazetteer and context labelers that vote.
 
-Patterns use possessive quantifiers and start only where a run starts, so they take linear time and no stack on any text.
+Patterns use possessive quantifiers and start only where a run starts, so they take linear time and no stack on any
+text.
 """
 
 from collections.abc import Callable

@@ -1,8 +1,9 @@
 """A quality classifier: kernel ridge regression on document statistics, with calibrated probabilities.
 
-After Rahimi and Recht, "Random features for large-scale kernel machines" (2007). Cosines of random projections have inner
-products that approximate a Gaussian kernel, so a linear fit on them is a kernel fit. Its normal equations have a fixed
-size and add up over partitions, so every labelled row is used. Isotonic regression turns scores into probabilities.
+After Rahimi and Recht, "Random features for large-scale kernel machines" (2007). Cosines of random projections have
+inner products that approximate a Gaussian kernel, so a linear fit on them is a kernel fit. Its normal equations have a
+fixed size and add up over partitions, so every labelled row is used. Isotonic regression turns scores into
+probabilities.
 """
 
 import math
@@ -53,7 +54,7 @@ _SCORE_STEP, _LOWEST_SCORE, _HIGHEST_SCORE = 0.005, -1.0, 2.0
 
 
 def describe(content: bytes) -> list[float]:
-    """The `STATISTICS` of a text in UTF-8, all 0 if it has no words. Shares are given as roots, to spread small ones."""
+    """The `STATISTICS` of a text in UTF-8, all 0 if it has no words. Shares are roots, to spread small ones."""
     words = content.split()
     if not words:
         return [0.0] * len(STATISTICS)
@@ -111,7 +112,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge scores `baseline + features · weights`, and the points (scores, chances) of the curve that calibrates them."""
+    """Ridge scores `baseline + features · weights`, and the curve (scores, chances) that calibrates them."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -185,8 +186,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on all rows of `examples`, given their `statistics_of` and a `label` that is 1 for good quality.
 
-    The calibration uses each row's exact leave-one-out score, so it needs no rows of its own and is not flattered by the
-    fit. Rows with a null label are ignored, as are other columns; repeated rows count each time. If all labels are
+    The calibration uses each row's exact leave-one-out score, so it needs no rows of its own and is not flattered by
+    the fit. Rows with a null label are ignored, as are other columns; repeated rows count each time. If all labels are
     alike, every text gets that label as its score, and without any example it gets 0.5.
     """
     good = (F.col(label).cast("int") == 1).cast("double")

@@ -86,7 +86,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, as learned from the labels that are not held out."""
     described = checkpoint(read_documents(spark, folder).select("doc_id", statistics_of("text").alias("statistics")))
     examples = described.join(training_labels(spark, folder).select("doc_id", "quality").distinct(), "doc_id")
-    return _with_verdict(described, fit_quality(examples, "statistics").score_statistics("statistics"), corpus.GOOD_FROM)
+    model = fit_quality(examples, "statistics")
+    return _with_verdict(described, model.score_statistics("statistics"), corpus.GOOD_FROM)
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

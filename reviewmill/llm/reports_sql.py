@@ -22,8 +22,8 @@ FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITIO
 NEAR_COPIES = rf"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_words(r"[^\x20\x09-\x0D]+")} AS words FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-           AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
@@ -32,7 +32,9 @@ links AS MATERIALIZED (
     SELECT a.doc_id AS here, b.doc_id AS there FROM sized a JOIN sized b USING (shingle)
     GROUP BY here, there, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ),
-reached AS (SELECT doc_id, doc_id AS here FROM documents UNION SELECT doc_id, there FROM reached JOIN links USING (here))
+reached AS (
+    SELECT doc_id, doc_id AS here FROM documents UNION SELECT doc_id, there FROM reached JOIN links USING (here)
+)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id)
 JOIN (SELECT doc_id, min(here) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
@@ -41,7 +43,9 @@ _ALPHANUMERIC_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+items AS (
+    SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+),
 windows AS (
     SELECT item, size, unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS stretch
     FROM items WHERE size > 0

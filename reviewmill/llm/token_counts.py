@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Per trie node: its children by byte, the node at which matching goes on if no child fits, and the pieces taken off then.
+# Per trie node: its children by byte, where matching goes on if no child fits, and the pieces taken off then.
 Automaton = tuple[list[dict[int, int]], list[int], list[int]]
 
 _ROOT, _STUCK = 0, -1
@@ -41,7 +41,7 @@ def load_vocabulary(path: str | None = None) -> list[bytes]:
 
 
 def build_automaton(vocabulary: Iterable[bytes]) -> Automaton:
-    """The trie of `vocabulary` with its failure links and popped-piece counts. Empty and repeated pieces add nothing."""
+    """The trie of `vocabulary` with its failure links and popped-piece counts. Empty pieces add nothing."""
     children: list[dict[int, int]] = [{}]
     piece_ends = set()
     for piece in vocabulary:

@@ -1,7 +1,7 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-The score is a noisy-or: each offensive term in a text makes it toxic with a learned probability, and a small leak stands
-for everything else. One slur therefore counts as much in a long text as in a short one.
+The score is a noisy-or: each offensive term in a text makes it toxic with a learned probability, and a small leak
+stands for everything else. One slur therefore counts as much in a long text as in a short one.
 """
 
 import math
@@ -74,9 +74,9 @@ class ToxicityModel:
 def _offensive_terms(uses: DataFrame, scratch: Scratch, max_terms: int) -> dict[str, float]:
     """The words of `uses` (word, context, toxic) that alone make a text toxic more often than not, with that chance.
 
-    Evidence is counted in distinct contexts and not in texts, so that the words of one much-copied text do not look like
-    a pattern. The chance is discounted by the posterior probability that the word's record is not luck. Words for which
-    luck is the likelier explanation are left out, because in a long text their small chances would add up.
+    Evidence is counted in distinct contexts and not in texts, so that the words of one much-copied text do not look
+    like a pattern. The chance is discounted by the posterior probability that the word's record is not luck. Words for
+    which luck is the likelier explanation are left out, because in a long text their small chances would add up.
     """
     counts = scratch.save(
         uses.distinct().groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
@@ -101,7 +101,7 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 50_000,
 ) -> ToxicityModel:
-    """Learn the character model from all `docs`, and up to `max_terms` terms from `labels` (id, label), where 1 is toxic.
+    """Learn the character model from all `docs`, and up to `max_terms` terms from `labels` (id, label; 1 is toxic).
 
     The terms are learned from at most `max_examples` labelled ids, chosen by their hash. Labels with a null id or value
     and labels without a document are ignored, as are other columns. An id that is labelled both ways counts as toxic.

@@ -97,9 +97,9 @@ def write_archives(
     """Write one record per row of `pages` (page_id, url, html) to archives in a new `folder`, and return the folder.
 
     The payload is the html in UTF-8, and null counts as empty. Of equal payloads of at least `revisit_from_bytes`, the
-    largest page_id gets the response, and the others get revisit records that point to it. Rows that tie for the largest
-    id are all responses, and a null id loses to any other. A missing url is written as `about:blank`. Other columns are
-    ignored, and no rows give no records.
+    largest page_id gets the response, and the others get revisit records that point to it. Rows that tie for the
+    largest id are all responses, and a null id loses to any other. A missing url is written as `about:blank`. Other
+    columns are ignored, and no rows give no records.
     """
     folder = folder_or_fresh(pages.sparkSession, folder, "warc")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

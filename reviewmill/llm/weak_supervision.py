@@ -24,7 +24,7 @@ def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, expected: np.ndarray | float = 0.8) -> np.ndarray:
-    """How often each labeler (columns) is right when it votes, by expectation-maximisation from the `expected` shares."""
+    """How often each labeler (columns) is right when it votes, by expectation-maximisation from `expected`."""
     reliabilities = np.full(votes.shape[1], expected)
     cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(_MAX_STEPS):

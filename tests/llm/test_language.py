@@ -36,7 +36,8 @@ def test_the_automaton_finds_the_longest_matches(texts, references):
 def labelled(spark):
     rows = [(prose(n, 40, syllables), language) for language, syllables in SYLLABLES.items() for n in range(10)]
     rows += [(prose(n, 400, SYLLABLES["ka"]), "ka") for n in range(100)] * 2
-    return documents(spark, [*rows, ("unlabelled", None), (None, "none"), ("123", "digits")], "text string, lang string")
+    rows += [("unlabelled", None), (None, "none"), ("123", "digits")]
+    return documents(spark, rows, "text string, lang string")
 
 
 def identified(spark, model: LanguageModel, texts: list[str | None]) -> list[tuple[str, float]]:

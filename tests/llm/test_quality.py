@@ -56,7 +56,8 @@ def test_partition_sums_give_the_ridge_solution_and_it_separates_a_ring(spark):
 
 def scores(spark, labelled: list[tuple], texts: list[str | None]) -> list[float]:
     model = fit_quality(documents(spark, labelled, "text string, quality int"), statistics_of("text"))
-    return [score for _, score in sorted(documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_odd_texts_get_probabilities(spark):

@@ -27,13 +27,18 @@ def counts_by_trial(vocabulary: set[bytes], text: str | None) -> tuple[int, int,
     return len(pieces), sum(max(each, 1) for each in pieces), pieces.count(0)
 
 
-@given(st.lists(st.from_regex(rb" ?[ab]{0,5}", fullmatch=True), max_size=14), st.from_regex(b"[ab]{1,14}", fullmatch=True))
-def test_the_automaton_counts_what_longest_match_first_would_build(vocabulary, word):
+@given(
+    st.lists(st.from_regex(b" ?[ab]{0,5}", fullmatch=True), max_size=14),
+    st.sampled_from([[], [b" ", b"a"], [b" ", b"a", b"b"]]),
+    st.from_regex(b"[ab]{1,14}", fullmatch=True),
+)
+def test_the_automaton_counts_what_longest_match_first_would_build(pieces, single_bytes, word):
+    vocabulary = pieces + single_bytes
     assert count_pieces(build_automaton(vocabulary), word) == pieces_by_trial(set(vocabulary), word)
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
-    pieces = "[UNK] ka kalo kalomin lo m mi ne su ta ##a ##i ##ka ##lo ##lomi ##m ##ne ##nesu ##su ##t ##ri ##de".split()
+    pieces = "[UNK] ka kalo kalomin lo m mi ne su ta ##a ##i ##ka ##lo ##lomi ##m ##ne ##nesu ##su ##t ##ri".split()
     (tmp_path / "vocab.txt").write_text("\n".join(pieces))
     tokenizer = Tokenizer(models.WordPiece({piece: number for number, piece in enumerate(pieces)}, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
