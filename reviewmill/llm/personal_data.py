@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewmill.llm import personal_data_rules as rules
 from reviewmill.llm.expressions import let, running, text_or_empty
-from reviewmill.llm.weak_supervision import estimate_reliabilities, fit_logistic, posterior
+from reviewmill.llm.logistic import fit_logistic
+from reviewmill.llm.weak_supervision import estimate_reliabilities, posterior
 from reviewmill.session import checkpoint
 
 _CONTEXT_CHARS = 40

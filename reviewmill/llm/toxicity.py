@@ -1,14 +1,16 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-The score is a noisy-or: each offensive term in a text makes it toxic with a learned probability, and a small leak
-stands for everything else. One slur therefore counts as much in a long text as in a short one.
+Offensive terms, whole words as well as stems, are learned from labelled texts. A logistic regression then weighs how
+many of them a text has and how densely. A word that is all but certain to make a text toxic does so in a text of any
+length.
 """
 
 import math
 import string
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -16,12 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reviewmill.llm.deobfuscation import Decoder, fit_character_model
+from reviewmill.llm.logistic import fit_logistic, sigmoid
 from reviewmill.llm.staging import Scratch
 
 _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’“”„–—…\N{NO-BREAK SPACE}"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# The prior belief that a word is offensive is this number over the size of the vocabulary.
+# A stem is the start of a longer word, and is written with a hyphen after it.
+_STEM_LENGTHS = (4, 5, 6, 7)
+# The prior belief that a term is offensive is this number over the number of terms.
 _EXPECTED_TERMS = 10
+_ALL_BUT_CERTAIN = 0.95
+# The weights of the constant, the amount and the density of offensive terms, before any example is seen.
+_PRIOR_WEIGHTS = (-3.0, 2.0, 2.0)
 
 
 def _words(restored: str) -> list[bytes]:
@@ -33,7 +41,7 @@ def _words(restored: str) -> list[bytes]:
 def _first_uses(restored: str) -> bytes:
     """Each distinct word after the word that precedes its first use, as lines of `context word`."""
     words = _words(restored)
-    contexts = dict(zip(reversed(words), [*reversed(words[:-1]), b""]))
+    contexts = dict(zip(reversed(words), [*reversed(words[:-1]), b"."]))
     return b"\n".join(map(b" ".join, zip(contexts.values(), contexts)))
 
 
@@ -49,47 +57,87 @@ def _from_restored(text: Column | str, characters: Broadcast, derive: Callable,
     return restore_batches(F.make_valid_utf8(text))
 
 
+class Lexicon:
+    """Offensive words and stems, each with its chance of making a text toxic."""
+
+    def __init__(self, chances: Mapping[str, float]):
+        self.chances = chances
+        self._heads = {term.encode()[: min(_STEM_LENGTHS)] for term in chances}
+
+    def measure(self, words: Iterable[bytes]) -> tuple[float, float, float]:
+        """The amount and the density of offensive terms among a text's distinct words, and its worst word's chance."""
+        distinct, heads, head_bytes, chance = set(words), self._heads, min(_STEM_LENGTHS), self.chances.get
+        suspects = [word.decode() for word in distinct if word[:head_bytes] in heads]
+        forms = ([word, *(word[:size] + "-" for size in _STEM_LENGTHS if size < len(word))] for word in suspects)
+        total = math.fsum(max(chance(term, 0.0) for term in own) for own in forms)
+        worst = max((chance(word, 0.0) for word in suspects), default=0.0)
+        return math.log1p(total), math.sqrt(100 * total / max(len(distinct), 1)), worst
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, each offensive term's chance of making a text toxic, and the chance without any term."""
+    """The character model, the offensive terms, and the weights of the constant, their amount and their density."""
 
     characters: Broadcast
-    terms: Mapping[str, float]
-    leak: float
+    lexicon: Lexicon
+    weights: tuple[float, ...]
 
     def restore(self, text: Column | str) -> Column:
         """The whole text in lower case with leetspeak, spacing and repetition undone. Null counts as empty."""
         return _from_restored(text, self.characters, str, pa.string())
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic, from all its restored words. A null or empty text gets the leak."""
-        harmless, no_leak = {term.encode(): 1 - chance for term, chance in self.terms.items()}, 1 - self.leak
+        """The probability that a text is toxic, from all its restored words. Null or empty scores as any clean text."""
+        lexicon, (constant, per_amount, per_density) = self.lexicon, self.weights
 
-        def noisy_or(restored: str) -> float:
-            return 1 - no_leak * math.prod(harmless[term] for term in sorted(harmless.keys() & _words(restored)))
+        def probability(restored: str) -> float:
+            amount, density, worst = lexicon.measure(_words(restored))
+            weighed = sigmoid(constant + per_amount * amount + per_density * density)
+            return max(weighed, worst) if worst >= _ALL_BUT_CERTAIN else weighed
 
-        return _from_restored(text, self.characters, noisy_or, pa.float64())
+        return _from_restored(text, self.characters, probability, pa.float64())
 
 
-def _offensive_terms(uses: DataFrame, scratch: Scratch, max_terms: int) -> dict[str, float]:
-    """The words of `uses` (word, context, toxic) that alone make a text toxic more often than not, with that chance.
+def _learn_lexicon(examples: DataFrame, scratch: Scratch, max_terms: int) -> Lexicon:
+    """The terms in `examples` (toxic, first_uses) that alone make a text toxic more often than not.
 
     Evidence is counted in distinct contexts and not in texts, so that the words of one much-copied text do not look
-    like a pattern. The chance is discounted by the posterior probability that the word's record is not luck. Words for
+    like a pattern. A term's chance is discounted by the posterior probability that its record is not luck. Terms for
     which luck is the likelier explanation are left out, because in a long text their small chances would add up.
     """
+    lines = examples.select("toxic", F.explode(F.split("first_uses", "\n")).alias("line")).where("line != ''")
+    uses = lines.select(F.substring_index("line", " ", -1).alias("word"), F.hash("line"), "toxic").distinct()
+    stems = (F.when(F.length("word") > size, F.expr(f"left(word, {size}) || '-'")) for size in _STEM_LENGTHS)
     counts = scratch.save(
-        uses.distinct().groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
+        uses.groupBy("word")
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
+        .select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "all")
+        .dropna()
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     )
-    vocabulary, toxic_uses, all_uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("all")).first()
-    if not vocabulary:
-        return {}
+    terms, toxic_uses, all_uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("all")).first()
+    if not terms:
+        return Lexicon({})
     usual, own = (toxic_uses + 1) / (all_uses + 2), (F.col("toxic") + 1) / (F.col("all") + 2)
     evidence = F.col("toxic") * F.log(own / usual) + (F.col("all") - F.col("toxic")) * F.log((1 - own) / (1 - usual))
-    not_luck = 1 / (1 + vocabulary / _EXPECTED_TERMS * F.exp(-evidence))
+    not_luck = 1 / (1 + terms / _EXPECTED_TERMS * F.exp(-evidence))
     effect = (own - usual) / (1 - usual)
-    weighed = counts.where((effect > 0.5) & (not_luck > 0.5)).select("word", (effect * not_luck).alias("chance"))
-    return dict(weighed.orderBy(F.desc("chance"), "word").take(max_terms))
+    weighed = counts.where((effect > 0.5) & (not_luck > 0.5)).select("term", (effect * not_luck).alias("chance"))
+    return Lexicon(dict(weighed.orderBy(F.desc("chance"), "term").take(max_terms)))
+
+
+def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
+    """The logistic weights. Examples are counted on a grid of amounts and densities, so few rows are collected."""
+
+    @F.arrow_udf("array<double>")
+    def features(first_uses: pa.Array) -> pa.Array:
+        measured = (lexicon.measure(each.as_py().encode().split()[1::2]) for each in first_uses)
+        return pa.array([[1.0, round(amount, 2), round(density, 1)] for amount, density, _ in measured])
+
+    cells = sorted(examples.groupBy(features("first_uses").alias("features"), "toxic").count().collect())
+    table = np.array([[*values, toxic, count] for values, toxic, count in cells]).reshape(-1, len(_PRIOR_WEIGHTS) + 2)
+    return tuple(fit_logistic(table[:, :-2], table[:, -2], table[:, -1], np.array(_PRIOR_WEIGHTS)).tolist())
 
 
 def fit_toxicity(
@@ -103,25 +151,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the character model from all `docs`, and up to `max_terms` terms from `labels` (id, label; 1 is toxic).
 
-    The terms are learned from at most `max_examples` labelled ids, chosen by their hash. Labels with a null id or value
-    and labels without a document are ignored, as are other columns. An id that is labelled both ways counts as toxic.
-    Without any example, no term is known and every text scores 0.25.
+    Terms and weights are learned from at most `max_examples` labelled ids, chosen by their hash. Labels with a null id
+    or value and labels without a document are ignored, as are other columns. An id that is labelled both ways counts as
+    toxic. Without any example, no term is known and every text scores just under 0.05.
     """
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs, text))
     marked = labels.select(F.col(id).alias("id"), (F.col(label).cast("int") == 1).alias("toxic")).dropna()
     sample = marked.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     chosen = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
+    first_uses = _from_restored("text", characters, _first_uses, pa.binary()).cast("string")
 
     with Scratch(docs.sparkSession) as scratch:
-        lines = _from_restored("text", characters, _first_uses, pa.binary()).cast("string")
-        examples = scratch.save(chosen.select("id", "toxic", lines.alias("lines")))
-        each = examples.select("id", "toxic", F.explode(F.split("lines", "\n")).alias("line")).where("line != ''")
-        uses = each.withColumns({"word": F.substring_index("line", " ", -1), "context": F.hash("line")})
-        terms = _offensive_terms(uses.select("word", "context", "toxic"), scratch, max_terms)
-
-        offensive = uses.where(F.col("word").isin([term for term, chance in terms.items() if chance >= 0.5]))
-        toxic, total = examples.join(offensive, "id", "left_anti").agg(F.count_if("toxic"), F.count("*")).first()
-    return ToxicityModel(characters, terms, leak=(toxic + 0.5) / (total + 2))
+        examples = scratch.save(chosen.select("toxic", first_uses.alias("first_uses")))
+        lexicon = _learn_lexicon(examples, scratch, max_terms)
+        return ToxicityModel(characters, lexicon, _learn_weights(examples, lexicon))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:

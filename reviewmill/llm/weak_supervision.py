@@ -1,12 +1,13 @@
 """Learning from labelers that vote +1, -1 or 0 (abstain), without any true label.
 
-After Dawid and Skene (1979) and Ratner et al., "Data programming" (2016). Both fits need only how often each distinct
-combination of votes and features occurs. Spark counts that over the whole corpus, and the arithmetic here is on the
-counts.
+After Dawid and Skene (1979) and Ratner et al., "Data programming" (2016). The fit needs only how often each distinct
+combination of votes occurs. Spark counts that over the whole corpus, and the arithmetic here is on the counts.
 """
 
 import numpy as np
 
+from reviewmill.llm.logistic import sigmoid
+
 # What is expected of a labeler beforehand counts as this many votes, and no labeler is ever taken for a liar.
 _PRIOR_VOTES = 20
 _LEAST_RELIABILITY, _GREATEST_RELIABILITY = 0.55, 0.99
@@ -14,13 +15,9 @@ _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
 def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """For each row of `votes`, the probability that the truth is +1, if both answers are equally likely beforehand."""
-    return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
+    return sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, expected: np.ndarray | float = 0.8) -> np.ndarray:
@@ -34,18 +31,3 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, expected: np.n
         if np.abs(reliabilities - earlier).max() < _TOLERANCE:
             break
     return reliabilities
-
-
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression on probabilities as `targets`, with a unit Gaussian around the `prior` weights.
-
-    Each step minimises Böhning's quadratic upper bound of the loss, so it cannot overshoot.
-    """
-    curvature = np.linalg.inv(features.T @ (features * counts[:, None]) / 4 + np.eye(len(prior)))
-    weights = prior
-    for _ in range(_MAX_STEPS):
-        step = curvature @ (features.T @ (counts * (_sigmoid(features @ weights) - targets)) + weights - prior)
-        weights = weights - step
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return weights

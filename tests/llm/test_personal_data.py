@@ -11,8 +11,9 @@ import numpy as np
 
 from reviewmill.llm import reports
 from reviewmill.llm.corpus import read_table
+from reviewmill.llm.logistic import fit_logistic
 from reviewmill.llm.personal_data import candidates_in, find_personal_data, fit_span_classifier, redact
-from reviewmill.llm.weak_supervision import estimate_reliabilities, fit_logistic, posterior
+from reviewmill.llm.weak_supervision import estimate_reliabilities, posterior
 from tests.llm.corpora import ODD_TEXTS, assert_runs_no_python, documents
 from tests.support import assert_same_rows
 

@@ -1,4 +1,4 @@
-"""Deobfuscation against trying every reading, and toxicity by held-out accuracy. The insults are made up for the test."""
+"""Deobfuscation against trying every reading, and toxicity by held-out accuracy. The toxic texts are made up."""
 
 import itertools
 import random
@@ -70,12 +70,12 @@ def test_the_character_model_counts_whole_texts_however_they_are_batched(spark,
 
 
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(model):
-    assert {term for term, chance in model.terms.items() if chance >= 0.5} == set(INSULTS)
-    assert 0.01 < model.leak < 0.1
+    assert {term for term in model.lexicon.chances if not term.endswith("-")} == set(INSULTS)
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     toxic = [f"{prose(7, 10)} {disguise} {prose(8, 10)}" for disguise in DISGUISES] + [f"{prose(9, 200_000)} m0r0n"]
+    toxic += [f"{prose(7, 20)} {inflected}" for inflected in ("moronic", "stup1dity")]
     clean = [*ODD_TEXTS, prose(9, 200_000), "a zebra crossed", "a" * 100_000, "k4" * 20_000, "a " * 20_000]
     scores = applied(spark, model.score, toxic + clean)
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
@@ -89,12 +89,13 @@ def test_dropping_judges_each_row_by_its_text(spark, model):
 
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, "doc_id long, toxic int", []))
-    assert applied(spark, model.score, ["idiot", "1d10t"]) == [0.25, 0.25] and applied(spark, model.score, []) == []
+    assert applied(spark, model.score, ["idiot", "1d10t"]) == pytest.approx([0.047] * 2, abs=0.001)
+    assert applied(spark, model.score, []) == []
 
 
-def test_held_out_labels_are_predicted(spark, sample):
-    scored = reports.toxicity_scores(spark, sample).toPandas()
-    assert len(scored) == read_table(spark, sample, "documents").count()
+def test_held_out_labels_are_predicted(spark, large_sample):
+    scored = reports.toxicity_scores(spark, large_sample).toPandas()
+    assert len(scored) == read_table(spark, large_sample, "documents").count()
     assert (scored.predicted == (scored.score >= 0.5)).all()
-    tested = scored[scored.held_out].merge(read_table(spark, sample, "labels").toPandas())
-    assert (tested.predicted == tested.toxic).mean() > 0.95 and tested.toxic[tested.predicted == 1].mean() > 0.9
+    tested = scored[scored.held_out].merge(read_table(spark, large_sample, "labels").toPandas())
+    assert tested.predicted[tested.toxic == 1].mean() > 0.9 and tested.toxic[tested.predicted == 1].mean() > 0.95
