@@ -105,7 +105,11 @@ def test_competitor_ratings(spark):
     )
     assert_same_rows(
         market.competitor_ratings(spark, data),
-        [("G", 2020, "Rival", 1, 1, 4.0, 1.0), ("Y", 2020, BRAND, 3, 2, 3.5, 0.75), ("Y", 2020, "Rival", 1, 1, 1.0, 0.25)],
+        [
+            ("G", 2020, "Rival", 1, 1, 4.0, 1.0),
+            ("Y", 2020, BRAND, 3, 2, 3.5, 0.75),
+            ("Y", 2020, "Rival", 1, 1, 1.0, 0.25),
+        ],
     )
 
 
