@@ -99,7 +99,7 @@ def write_archives(
     The payload is the html in UTF-8, and null counts as empty. Of equal payloads of at least `revisit_from_bytes`, the
     largest page_id gets the response, and the others get revisit records that point to it. Rows that tie for the
     largest id are all responses, and a null id loses to any other. A missing url is written as `about:blank`. Other
-    columns are ignored, and no rows give no records.
+    columns are ignored, and no rows give no records. The archives are the folder's `part-*` files.
     """
     folder = folder_or_fresh(pages.sparkSession, folder, "warc")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -181,6 +181,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True, str
 
     Each archive is read from start to end by one task, and every block and payload is held against its digest. For a
     revisit, `payload_bytes` and `payload_digest` are those of the payload that it stands for, and `payload` is null.
+    The digest is the one that the record states, or else the SHA-1, in hexadecimal.
 
     Tasks `stream` the files, holding a record at a time, wherever Arrow can open them. From storage that only Spark
     reaches, they are handed one compressed archive at a time.
