@@ -6,6 +6,8 @@ and the benchmark. Its result is stored as Parquet, so a lost executor never sen
 All stages carry every column along unchanged, whatever its name, and give no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.llm import corpus
@@ -14,7 +16,7 @@ from reviewmill.llm.exact_dedup import drop_exact_copies
 from reviewmill.llm.mixing import Mix
 from reviewmill.llm.near_dedup import drop_near_copies
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
-from reviewmill.session import folder_or_fresh, spread
+from reviewmill.session import build_session, folder_or_fresh, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for each stage's result; the mix is its subfolder `mixing`")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.out)
