@@ -105,8 +105,7 @@ def test_the_first_list_sets_the_length_of_a_zip(spark):
 
 def test_an_empty_selection_is_no_constraint(spark):
     reviews = frame(spark, "business_id string, stars double", [("a", 5.0), ("b", 5.0), ("a", None), (None, 1.0)])
-    assert facets.select_stores_and_stars(reviews, [], None).count() == 4
-    assert facets.select_stores_and_stars(reviews, ["a"], None).count() == 2
-    assert facets.select_stores_and_stars(reviews, ["a"], 5).count() == 1
+    for stores, stars, selected in (([], None, 4), (["a"], None, 2), (["a"], 5, 1)):
+        assert facets.select_facets(reviews, facets.stores_and_stars(stores, stars)).count() == selected
     with pytest.raises(KeyError, match="colour"):
         facets.select_facets(reviews, {"colour": ["red"]})
