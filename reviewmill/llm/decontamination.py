@@ -6,7 +6,6 @@ pick the same k-gram in it, so joining the fingerprints misses none. Each hit is
 comparing the words themselves, which also weeds out hash collisions. Everything runs as DataFrame operations.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,54 +16,45 @@ from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.session import checkpoint
 
 # A run of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
-_LOW_HALF = 2**32 - 1
+_LOW_HALF, _LARGEST_RANK = 2**32 - 1, 2**63 - 1
 # The Bloom filter of the benchmark's fingerprints is broadcast. It has at most this many rows of 64 bits.
 _FILTER_CELLS = 2**20
 
 
-@dataclass(frozen=True)
-class _Winnowing:
-    """Fingerprints that are certain to reveal any `span` consecutive words that two texts share."""
+def _winnow(texts: DataFrame, span: int) -> DataFrame:
+    """The rows of `texts`, which have `words`, once for each `fingerprint` with its `position`.
 
-    span: int
-
-    def gram_hash(self, words: Column | str, position: Column) -> Column:
-        return F.xxhash64(F.lit(self.span), *stretch(words, position, range(self._gram)))
-
-    @property
-    def _gram(self) -> int:
-        return (self.span + 1) // 2
-
-    def positions(self, words: Column) -> Column:
-        """Where the k-grams start that have the smallest hash in some stretch, the leftmost of equals; or null."""
-
-        def starts(length: int) -> Column:
-            return F.sequence(F.lit(0), F.size(words) - length)
+    Two texts that share `span` consecutive words share a fingerprint in them: the leftmost smallest k-gram hash.
+    """
+    gram, start = (span + 1) // 2, F.col("start")
+    last = span - gram
 
-        def minima(ranks: Column) -> Column:
-            rivals = range(self.span - self._gram + 1)
-            smallest = F.least if len(rivals) > 1 else F.coalesce
-            return F.array_distinct(F.transform(starts(self.span), lambda at: smallest(*stretch(ranks, at, rivals))))
+    def gram_hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(F.lit(span), word, *stretch(words, at, range(1, gram))))
 
-        # With the hash in the upper half of a number and the position in the lower, one comparison settles both.
-        ranks = F.transform(starts(self._gram), lambda at: self.gram_hash(words, at).bitwiseAND(~_LOW_HALF) + at)
-        chosen = F.transform(let(ranks, minima), lambda rank: rank.bitwiseAND(_LOW_HALF).cast("int"))
-        return F.when(F.size(words) >= self.span, chosen)
+    def smallest(*offsets: int) -> Column:
+        """With the hash in the upper half of a number and the offset in the lower, one comparison settles both."""
+        ranks = (F.get("hashes", start + offset).bitwiseAND(~_LOW_HALF).bitwiseOR(offset + 1) for offset in offsets)
+        return F.least(*ranks, *[F.lit(_LARGEST_RANK)] * max(2 - len(offsets), 0))
 
-    def fingerprints(self, texts: DataFrame) -> DataFrame:
-        """The rows of `texts`, which have `words`, once for each `fingerprint` with its `position`."""
-        chosen = texts.withColumn("positions", let(F.col("words"), self.positions))
-        # A plain explode would make Spark winnow a second time, to filter out the texts that have no fingerprint.
-        each = chosen.select(*texts.columns, F.explode_outer("positions").alias("position"))
-        return each.where("position IS NOT NULL").withColumn("fingerprint", self.gram_hash("words", F.col("position")))
+    # A row per stretch makes the sliding minimum generated code, where an array function would be interpreted. A plain
+    # explode would make Spark hash everything a second time, only to skip the texts without words.
+    hashed = texts.withColumn("hashes", let(F.col("words"), gram_hashes))
+    stretches = hashed.select("*", F.posexplode_outer("hashes").alias("start", "hash"))
+    # The minimum changes when the k-gram that left the stretch, or the one that entered it, is below all that stay.
+    has_new_minimum = (start == 0) | (smallest(-1, last) < smallest(*range(last)))
+    position = start - 1 + smallest(*range(last + 1)).bitwiseAND(_LOW_HALF).cast("int")
+    chosen = stretches.where((start + span <= F.size("words")) & has_new_minimum).withColumn("position", position)
+    return chosen.select(*texts.columns, "position", F.zeroifnull(F.get("hashes", "position")).alias("fingerprint"))
 
 
 def _surroundings(window: int) -> Column:
     """The words before a fingerprint, nearest first, and those from it on, as far as a window that holds it reaches."""
-    before = F.array(*stretch("words", F.col("position"), range(-1, -window - 1, -1)))
-    return F.struct(before.alias("before"), F.array(*stretch("words", F.col("position"), range(window))).alias("after"))
+    position, reach = F.col("position"), F.least("position", F.lit(window))
+    before, after = F.reverse(F.slice("words", position - reach + 1, reach)), F.slice("words", position + 1, window)
+    return F.struct(before.alias("before"), after.alias("after"))
 
 
 def _agreeing(side: str) -> Column:
@@ -75,11 +65,11 @@ def _agreeing(side: str) -> Column:
 
 def _likely_among(found: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `found` that pass a Bloom filter of the `wanted` fingerprints. The others are never shuffled."""
-    cell = F.pmod("fingerprint", F.lit(_FILTER_CELLS)).alias("cell")
+    cell = F.col("fingerprint").bitwiseAND(_FILTER_CELLS - 1).alias("cell")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in (20, 26, 32)))
     cells = wanted.groupBy(cell).agg(F.bit_or(bits).alias("bits_set"))
     probed = found.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("bits_set").bitwiseAND(bits) == bits).select(*found.columns)
+    return probed.where(F.bitwise_not("bits_set").bitwiseAND(bits) == 0).select(*found.columns)
 
 
 def _document(id: str, text: str) -> Column:
@@ -91,7 +81,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, id: str, text:
     """Overlapping stretches (document, start, end, item_ids) that together cover every occurrence of a window."""
     if window < 1:
         raise ValueError("a window must have at least one word")
-    # Items shorter than a window need denser fingerprints. Halving the span keeps the number of schemes small.
+    # Items shorter than a window need denser fingerprints. Each span in use is a pass, so there are few.
     spans, needed = [window >> halvings for halvings in range(window.bit_length())], F.col("needed")
     items = checkpoint(
         benchmark.select(F.col("item_id").cast("string"), words_of("text", WORD).alias("words"))
@@ -99,15 +89,14 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, id: str, text:
         .withColumn("span", F.array_max(F.filter(F.lit(spans), lambda span: span <= needed)))
     )
     used = [row.span for row in items.select("span").dropna().distinct().collect()] or [window]
-    schemes = [_Winnowing(span) for span in used]
 
-    of_items = reduce(DataFrame.union, (each.fingerprints(items.where(F.col("span") == each.span)) for each in schemes))
+    of_items = reduce(DataFrame.union, (_winnow(items.where(F.col("span") == span), span) for span in used))
     # Items that share a template are compared with a document once.
     alike = of_items.groupBy("fingerprint", "needed", _surroundings(window).alias("wanted"))
     wanted = Lookup.saved(alike.agg(F.collect_set("item_id").alias("item_ids")))
 
     texts = docs.select(_document(id, text), words_of(text, WORD).alias("words"))
-    likely = (_likely_among(each.fingerprints(texts), wanted.table) for each in schemes)
+    likely = (_likely_among(_winnow(texts, span), wanted.table) for span in used)
     columns = ("document", "fingerprint", "position", _surroundings(window).alias("found"))
     hits = join_lookup(reduce(DataFrame.union, (each.select(*columns) for each in likely)), wanted, "fingerprint")
     start, end = F.col("position") - _agreeing("before"), F.col("position") + _agreeing("after")

@@ -74,3 +74,10 @@ def test_empty_tables(spark):
 
 def test_the_report_agrees_with_sql(spark, sample):
     assert_matches_corpus_sql(reports.contamination(spark, sample), sample, reports_sql.CONTAMINATION)
+
+
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, sample, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    execution = reports.contamination(spark, sample)._jdf.queryExecution()
+    sizes = re.findall("maxMethodCodeSize:([0-9]+)", spark._jvm.PythonSQLUtils.explainString(execution, "codegen"))
+    assert max(map(int, sizes)) < 8000
