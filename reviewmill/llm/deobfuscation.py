@@ -1,8 +1,8 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
-A disguised word has many readings: `1` may be i, l or itself, a separator may be padding, a letter may be an echo of the
-one before. The readings form a lattice, and the Viterbi algorithm finds the one that is likeliest under the channel and
-a character language model of the corpus together. Text that has only one reading is passed through.
+A disguised word has many readings: `1` may be i, l or itself, a separator may be padding, a letter may be an echo of
+the one before. The readings form a lattice, and the Viterbi algorithm finds the one that is likeliest under the channel
+and a character language model of the corpus together. Text that has only one reading is passed through.
 """
 
 import functools
@@ -34,7 +34,7 @@ _COUNTED_AT_ONCE = 2 * 1024 * 1024
 
 # What the channel charges, as negative log probabilities. A sign that is meant as itself pays for being that very sign.
 _LOOKALIKE_COST, _ECHO_COST, _PADDING_COST, _SIGN_COST = (-math.log(chance) for chance in (0.3, 0.2, 0.9, 0.002))
-_REMEMBERED_STRETCHES = 50_000
+_REMEMBERED_STRETCHES, _MAX_REMEMBERED_CHARS = 50_000, 64
 
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _LETTER = r"[^\W\d_]"
@@ -43,29 +43,39 @@ _SEPARATOR = f"[{re.escape(SEPARATORS)}]"
 _WORD_CHARACTER = f"[\\w{re.escape(''.join(LOOKALIKES))}]"
 # Three or more single characters with separators between them; or a word with a sign next to a letter, or with a letter
 # that comes three times, or with three doubled letters in a row. Exclamation marks after a word are just that.
-_DISGUISED = re.compile(
+DISGUISED = re.compile(
     f"(?<!{_WORD_CHARACTER})(?:"
     f"{_GLYPH}(?:{_SEPARATOR}{_GLYPH}(?!\\w)){{2,}}"
     f"|(?:{_SIGN}++{_LETTER}|{_LETTER}++(?!!++(?!\\w)){_SIGN}|\\w*?({_LETTER})\\1(?:\\1|(?:({_LETTER})\\2){{2}}))"
     f"{_WORD_CHARACTER}*(?<!!))"
 )
+_PLAIN_LETTERS = re.compile(f"(?:({_LETTER})(?!\\1))*")
+# By code point. The last entry stands for all higher ones.
+_IS_SIGN, _IS_SEPARATOR = (
+    np.isin(np.arange(ord(max(characters)) + 2), [*map(ord, characters)]) for characters in (LOOKALIKES, SEPARATORS)
+)
+
+
+def _symbols_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The symbols of all texts end to end, in pieces of bounded size that overlap by one context."""
+    pending = bytearray([_BOUNDARY] * (_ORDER - 1))
+    for content in (each.as_py() for batch in batches for each in batch.column(0)):
+        pending += (content + b" ").translate(_SYMBOL_OF_BYTE)
+        while len(pending) > _COUNTED_AT_ONCE:
+            yield np.frombuffer(pending[:_COUNTED_AT_ONCE], np.uint8)
+            del pending[: _COUNTED_AT_ONCE - _ORDER + 1]
+    yield np.frombuffer(pending, np.uint8)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, padding = np.zeros(_SYMBOLS**_ORDER, np.int64), bytes([_BOUNDARY] * (_ORDER - 1))
-    for batch in batches:
-        offsets, content = (memoryview(buffer) for buffer in batch.column(0).cast(pa.large_binary()).buffers()[1:])
-        first, last = np.frombuffer(offsets, np.int64)[[batch.column(0).offset, batch.column(0).offset + len(batch)]]
-        carried = padding
-        for start in range(first, last, _COUNTED_AT_ONCE):
-            piece = carried + bytes(content[start : min(last, start + _COUNTED_AT_ONCE)]).translate(_SYMBOL_OF_BYTE)
-            symbols, carried = np.frombuffer(piece, np.uint8), piece[1 - _ORDER :]
-            # A context reaches back to the start of its word and no further.
-            context = np.zeros(len(symbols) - _ORDER + 1, np.int32)
-            for back in range(_ORDER - 1):
-                latest = symbols[back : back + len(context)]
-                context = (context * _SYMBOLS + latest) * (latest != _BOUNDARY)
-            counts += np.bincount(context * _SYMBOLS + symbols[_ORDER - 1 :], minlength=len(counts))
+    counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
+    for symbols in _symbols_in_pieces(batches):
+        # A context reaches back to the start of its word and no further.
+        context = np.zeros(len(symbols) - _ORDER + 1, np.int32)
+        for back in range(_ORDER - 1):
+            latest = symbols[back : back + len(context)]
+            context = (context * _SYMBOLS + latest) * (latest != _BOUNDARY)
+        counts += np.bincount(context * _SYMBOLS + symbols[_ORDER - 1 :], minlength=len(counts))
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
@@ -73,11 +83,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The cost, in nats, of each symbol (columns) after each context of three (rows), from the whole of all texts.
 
-    Tasks count into a table of fixed size, so at most 28^4 sums are collected. Witten-Bell smoothing blends each context
-    with the shorter ones, down to equal chances if there is no text at all.
+    Tasks count into a table of fixed size, so at most 28^4 sums are collected. Witten-Bell smoothing blends each
+    context with the shorter ones, down to equal chances if there is no text at all.
     """
-    ended = docs.select(F.concat(F.col(text), F.lit(" ")).cast("binary")).dropna()
-    sums = ended.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
+    contents = docs.select(F.col(text).cast("binary").alias("content")).dropna()
+    sums = contents.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[sums[0].to_numpy()] = sums[1].to_numpy()
 
@@ -90,6 +100,22 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(chances).astype(np.float32)
 
 
+def disguised_words(text: str) -> Iterator[re.Match]:
+    """The matches of `DISGUISED`. The pattern is slow, so it is tried only on words in which array scans see a hint."""
+    codes, size = np.frombuffer(f"{text}\n\r\n\r\n".encode("utf-32-le"), np.uint32), len(text)
+    doubled, separator = codes[1:] == codes[:-1], _IS_SEPARATOR.take(codes, mode="clip")
+    hints = _IS_SIGN.take(codes[:size], mode="clip") | separator[1:][:size] & separator[3:][:size]
+    hints |= doubled[:size] & (doubled[1:][:size] | doubled[2:][:size] & doubled[4:][:size])
+    tried = 0
+    for hint in np.flatnonzero(hints).tolist():
+        for start in range(max(tried, text.rfind(" ", tried, hint)), hint + 1):
+            found = DISGUISED.match(text, start)
+            tried = found.end() if found else start + 1
+            if found:
+                yield found
+                break
+
+
 def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """The lattice: for each character, what it may have been meant as and what the channel charges for that."""
     spelled_out = len(stretch) > 4 and all(between in SEPARATORS for between in stretch[1::2])
@@ -100,9 +126,12 @@ def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
             continue
         previous, repeats = seen, repeats + 1 if seen == previous else 0
         literal = seen, 0.0 if seen.isalpha() else _SIGN_COST
-        # Once a character has been drawn out, drawing it out further is no surprise.
-        echo = [("", _ECHO_COST if repeats == 1 else 0.0)] if repeats else []
-        yield [literal, *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")), *echo]
+        if repeats > 1:
+            # No word has a letter three times in a row, and drawing a character out further is no surprise.
+            yield [literal, ("", 0.0)]
+            continue
+        lookalikes = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
+        yield [literal, *lookalikes, ("", _ECHO_COST)] if repeats else [literal, *lookalikes]
 
 
 class Decoder:
@@ -144,4 +173,11 @@ class Decoder:
 
     def restore(self, text: str | None) -> str:
         """The whole text in lower case, with each disguised word replaced by its likeliest reading. Null is empty."""
-        return _DISGUISED.sub(lambda found: self._recall(found[0]), (text or "").lower())
+        text, pieces, done = (text or "").lower(), [], 0
+        for found in disguised_words(text):
+            # Of the letters before the first choice, only the last few bear on it. Endings recur more than words.
+            start = max(found.start(), _PLAIN_LETTERS.match(text, found.start()).end() - _ORDER + 1)
+            decode = self._recall if found.end() - start <= _MAX_REMEMBERED_CHARS else self.decode
+            pieces += text[done:start], decode(text[start : found.end()])
+            done = found.end()
+        return "".join(pieces) + text[done:]

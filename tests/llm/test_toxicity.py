@@ -8,7 +8,7 @@ import pytest
 
 from reviewmill.llm import reports
 from reviewmill.llm.corpus import read_table
-from reviewmill.llm.deobfuscation import Decoder, fit_character_model, readings
+from reviewmill.llm.deobfuscation import DISGUISED, Decoder, fit_character_model, readings
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.corpora import ODD_TEXTS, assert_rows_kept, documents, edited, prose
 from tests.support import frame
@@ -61,6 +61,13 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model):
         assert costs[decoder.decode(stretch)] == pytest.approx(min(costs.values()))
 
 
+def test_the_shortcuts_in_restoring_change_nothing(model):
+    decoder, chance = Decoder(model.characters.value), random.Random(0)
+    for _ in range(3000):
+        text = "".join(chance.choices([*"ooiirdté😀   .-_*!10€\n", "kalomi", "mmoo"], k=chance.randint(0, 16)))
+        assert decoder.restore(text) == DISGUISED.sub(lambda found: decoder.decode(found[0]), text)
+
+
 def test_the_character_model_counts_whole_texts_however_they_are_batched(spark, configure):
     texts = [prose(n, 30) for n in range(20)] + ["ka " * 800_000 + "xyzzy " * 50, None]
     whole = fit_character_model(documents(spark, [(0, " ".join(filter(None, texts)))]))
