@@ -28,6 +28,8 @@ _MAX_DEPTH = 20
 # Loads are measured this many bits finer than an even spread would need, so that heavy buckets can split further.
 _SPARE_DEPTH = 3
 _OWNER_BYTES = 256 * 1024 * 1024
+# A lookup that needs the files of more owners than this reads all of them.
+_FEW_OWNERS = 1000
 
 
 def _key(text: Column | str, hash_of: HashFunction) -> Column:
@@ -39,6 +41,17 @@ def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth).alias("slot")
 
 
+def _bytes(text: str) -> Column:
+    return (F.octet_length(text_or_empty(text)) + 1).alias("bytes")
+
+
+def _probes(docs: DataFrame, id: str, text: str, hash_of: HashFunction) -> DataFrame:
+    """All that planning an index and looking into one need to know of each row: (doc_id, key, digest, bytes)."""
+    return checkpoint(
+        docs.select(F.col(id).alias("doc_id"), _key(text, hash_of), digest_of(text).alias("digest"), _bytes(text))
+    )
+
+
 def grow_directory(loads: np.ndarray, capacity: int) -> np.ndarray:
     """The local depth of each slot's bucket, once no bucket holds more than `capacity` or `loads` can be cut no finer.
 
@@ -74,16 +87,16 @@ def _plan_directory(sized_keys: DataFrame, bucket_bytes: int) -> pa.Table:
     return pa.table({"slot": slots, "bucket": buckets, "local_depth": depths, "owner": owners.astype(np.int32)})
 
 
-def _first_equal(keys: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For rows in order of their keys, the position of the first row with the same bytes.
+def _first_equal(keys: np.ndarray, texts: pa.Array, order: np.ndarray) -> np.ndarray:
+    """For each row, the one with the same bytes that comes first in `order`, which sorts the rows by key.
 
-    Each round compares the rows that are still unplaced with the next link in their key's chain.
+    Each pass compares the rows that are still unplaced with the next link in their key's chain.
     """
-    first, unplaced = np.arange(len(keys)), np.arange(len(keys))
+    first, unplaced = np.arange(len(keys)), order
     while len(unplaced):
         links = unplaced[np.searchsorted(keys[unplaced], keys[unplaced])]
         unplaced, links = unplaced[unplaced != links], links[unplaced != links]
-        equal = pc.equal(texts.take(unplaced), texts.take(links)).to_numpy(zero_copy_only=False)
+        equal = np.asarray(pc.equal(texts.take(unplaced).fill_null(""), texts.take(links).fill_null("")))
         first[unplaced[equal]] = links[equal]
         unplaced = unplaced[~equal]
     return first
@@ -91,9 +104,9 @@ def _first_equal(keys: np.ndarray, texts: pa.Array) -> np.ndarray:
 
 def _merge_copies(entries: pa.RecordBatch) -> pa.RecordBatch:
     """One entry per distinct text, in order of key: that with the largest id, counting the copies of all."""
-    entries = entries.sort_by([("key", "ascending"), ("keep_id", "descending")])
-    first = _first_equal(entries["key"].to_numpy(), entries["text"].fill_null(""))
-    staying = np.unique(first)
+    order = pc.sort_indices(entries, [("key", "ascending"), ("keep_id", "descending")]).to_numpy().astype(np.int64)
+    first = _first_equal(entries["key"].to_numpy(), entries["text"], order)
+    staying = order[first[order] == order]
     sizes = np.bincount(first, entries["group_size"].to_numpy())[staying].astype(np.int64)
     return entries.take(staying).set_column(entries.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
 
@@ -139,14 +152,16 @@ class HashIndex:
 
         The directory says which owners' files to read. Within a chain, a link is found by the SHA-256 of its bytes.
         """
-        probes = checkpoint(
-            docs.select(F.col(id).alias("doc_id"), _key(text, self.hash_of), digest_of(text).alias("digest"))
-        )
+        return self.answer(_probes(docs, id, text, self.hash_of))
+
+    def answer(self, probes: DataFrame) -> DataFrame:
+        """As `look_up`, for rows that are given as a stored table (doc_id, key, digest)."""
         directory = self.directory()
         slots = probes.select(_slot(int(math.log2(directory.count()))))
-        owners = [row.owner for row in slots.join(F.broadcast(directory), "slot").select("owner").distinct().collect()]
-        links = self.entries().where(F.col("owner").isin(owners)).select("digest", "keep_id", "group_size")
-        return join_by_frequency(probes.drop("key"), links, "digest", "group_size").select(
+        owners = slots.join(F.broadcast(directory), "slot").select("owner").distinct().take(_FEW_OWNERS + 1)
+        is_needed = F.col("owner").isin([row.owner for row in owners]) if len(owners) <= _FEW_OWNERS else F.lit(True)
+        links = self.entries().where(is_needed).select("digest", "keep_id", "group_size")
+        return join_by_frequency(probes.select("doc_id", "digest"), links, "digest", "group_size").select(
             "doc_id",
             "keep_id",
             "group_size",
@@ -163,15 +178,17 @@ def build_index(
     store_records: bool = False,
     bucket_bytes: int = 1024 * 1024,
     hash_of: HashFunction = F.xxhash64,
+    sized_keys: DataFrame | None = None,
 ) -> HashIndex:
     """Index the distinct texts of `docs` in a new `folder`, by default a fresh one in the shared folder.
 
     A bucket is overfull when its distinct texts have more than `bucket_bytes`. With `store_records`, each entry holds
-    the whole row that stays. The files are committed by Spark, so a lost executor only costs its tasks.
+    the whole row that stays. `sized_keys` (key, bytes), if they are at hand, save a pass over the texts. The files are
+    committed by Spark, so a lost executor only costs its tasks.
     """
     spark = docs.sparkSession
     index = HashIndex(spark, folder_or_fresh(spark, folder, "hash-index"), hash_of)
-    sized_keys = docs.select(_key(text, hash_of), (F.octet_length(text_or_empty(text)) + 1).alias("bytes"))
+    sized_keys = docs.select(_key(text, hash_of), _bytes(text)) if sized_keys is None else sized_keys
     planned = _plan_directory(sized_keys, bucket_bytes)
     spark.createDataFrame(planned).coalesce(1).write.parquet(f"{index.folder}/directory")
 
@@ -207,7 +224,8 @@ def find_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     only if its group has no other. Rows that repeat both id and text all count, and all get the same answer. Other
     columns are ignored, and no rows give no rows.
     """
-    return build_index(docs, id=id, text=text).look_up(docs, id, text)
+    probes = _probes(docs, id, text, F.xxhash64)
+    return build_index(docs, id=id, text=text, sized_keys=probes.select("key", "bytes")).answer(probes)
 
 
 def drop_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
