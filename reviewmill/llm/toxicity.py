@@ -24,7 +24,9 @@ from reviewmill.llm.staging import Scratch
 _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’“”„–—…\N{NO-BREAK SPACE}"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # A stem is the start of a longer word, and is written with a hyphen after it.
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 11)
+# An offensive word is also recognised with an ending, unless it is so short that harmless words start with it.
+_ENDING_LENGTHS, _SHORTEST_INFLECTED = range(1, 5), 5
 # The prior belief that a term is offensive is this number over the number of terms.
 _EXPECTED_TERMS = 10
 _ALL_BUT_CERTAIN = 0.95
@@ -64,12 +66,16 @@ class Lexicon:
         self.chances = chances
         self._heads = {term.encode()[: min(_STEM_LENGTHS)] for term in chances}
 
+    def _chance_by_any_form(self, word: str) -> float:
+        stems = (word[:size] + "-" for size in _STEM_LENGTHS if size < len(word))
+        uninflected = (word[:-size] for size in _ENDING_LENGTHS if len(word) - size >= _SHORTEST_INFLECTED)
+        return max(self.chances.get(term, 0.0) for term in (word, *stems, *uninflected))
+
     def measure(self, words: Iterable[bytes]) -> tuple[float, float, float]:
         """The amount and the density of offensive terms among a text's distinct words, and its worst word's chance."""
         distinct, heads, head_bytes, chance = set(words), self._heads, min(_STEM_LENGTHS), self.chances.get
         suspects = [word.decode() for word in distinct if word[:head_bytes] in heads]
-        forms = ([word, *(word[:size] + "-" for size in _STEM_LENGTHS if size < len(word))] for word in suspects)
-        total = math.fsum(max(chance(term, 0.0) for term in own) for own in forms)
+        total = math.fsum(map(self._chance_by_any_form, suspects))
         worst = max((chance(word, 0.0) for word in suspects), default=0.0)
         return math.log1p(total), math.sqrt(100 * total / max(len(distinct), 1)), worst
 
@@ -98,6 +104,22 @@ class ToxicityModel:
         return _from_restored(text, self.characters, probability, pa.float64())
 
 
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The uses (term, toxic, all) of the stems of `words` (term, toxic, all), without each one's worst next letter.
+
+    A stem thus has to be offensive however it goes on. That "pathetic" is an insult says nothing about "pathway".
+    """
+    sizes = F.filter(F.lit(list(_STEM_LENGTHS)), lambda size: size < F.length("term"))
+    branches = (
+        words.select("*", F.explode(sizes).alias("size"))
+        .groupBy(F.expr("left(term, size + 1) AS branch"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
+    )
+    worst = F.max(F.struct("toxic", "all"))
+    others = ((F.sum(uses) - worst[uses]).alias(uses) for uses in ("toxic", "all"))
+    return branches.groupBy(F.expr("left(branch, length(branch) - 1) || '-' AS term")).agg(*others).where("`all` > 0")
+
+
 def _learn_lexicon(examples: DataFrame, scratch: Scratch, max_terms: int) -> Lexicon:
     """The terms in `examples` (toxic, first_uses) that alone make a text toxic more often than not.
 
@@ -106,16 +128,9 @@ def _learn_lexicon(examples: DataFrame, scratch: Scratch, max_terms: int) -> Lex
     which luck is the likelier explanation are left out, because in a long text their small chances would add up.
     """
     lines = examples.select("toxic", F.explode(F.split("first_uses", "\n")).alias("line")).where("line != ''")
-    uses = lines.select(F.substring_index("line", " ", -1).alias("word"), F.hash("line"), "toxic").distinct()
-    stems = (F.when(F.length("word") > size, F.expr(f"left(word, {size}) || '-'")) for size in _STEM_LENGTHS)
-    counts = scratch.save(
-        uses.groupBy("word")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-        .select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "all")
-        .dropna()
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-    )
+    uses = lines.select(F.substring_index("line", " ", -1).alias("term"), F.hash("line"), "toxic").distinct()
+    words = scratch.save(uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all")))
+    counts = words.unionByName(scratch.save(_stem_counts(words)))
     terms, toxic_uses, all_uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("all")).first()
     if not terms:
         return Lexicon({})

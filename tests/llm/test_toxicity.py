@@ -89,6 +89,20 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_word_that_only_starts_like_an_insult_is_clean(spark, model):
+    harmless = ["morocco", "idiom", "stupendous", "loses"]
+    assert max(applied(spark, model.score, [*harmless, " ".join(harmless)])) < 0.5
+
+
+def test_a_stem_that_offends_with_many_endings_is_known_with_a_new_one(spark):
+    endings = [first + second for first in "abcdefgh" for second in "lmnop"]
+    texts = [f"{prose(n, 9)} grobl{ending}" for n, ending in enumerate(endings)] + [prose(n, 9) for n in range(400)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < len(endings))) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert "grobl-" in model.lexicon.chances and all(term.startswith("grobl") for term in model.lexicon.chances)
+    assert [score >= 0.5 for score in applied(spark, model.score, ["ka groblux", "ka grobian"])] == [True, False]
+
+
 def test_dropping_judges_each_row_by_its_text(spark, model):
     docs = documents(spark, [(1, "you 1d10t"), (1, "hello"), (1, "hello"), (None, None), (None, "“loser”")])
     assert_rows_kept(drop_toxic(docs, model), docs, [(1, "hello"), (1, "hello"), (None, None)])
