@@ -28,6 +28,7 @@ _MAX_DEPTH = 20
 # Loads are measured this many bits finer than an even spread would need, so that heavy buckets can split further.
 _SPARE_DEPTH = 3
 _OWNER_BYTES = 256 * 1024 * 1024
+_HELD_BACK_BYTES = 8 * 1024 * 1024
 # A lookup that needs the files of more owners than this reads all of them.
 _FEW_OWNERS = 1000
 
@@ -111,18 +112,33 @@ def _merge_copies(entries: pa.RecordBatch) -> pa.RecordBatch:
     return entries.take(staying).set_column(entries.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
 
 
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle: however often a text occurs, its owner receives it once per batch."""
-    return (_merge_copies(batch) for batch in batches)
+def _merge_into(held: pa.RecordBatch | None, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return _merge_copies(pa.concat_batches([held.cast(batch.schema), batch]) if held else batch)
+
+
+def merge_before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge a task's entries (key, keep_id, group_size, text), so that a much-copied text does not flood its owner.
+
+    Texts that recur are held back to absorb their later copies, until the task ends or they take more than 8 MiB.
+    """
+    held = None
+    for batch in batches:
+        merged = _merge_into(held, batch)
+        recurs = pc.greater(merged["group_size"], 1)
+        yield merged.filter(pc.invert(recurs))
+        held = merged.filter(recurs)
+        if held.nbytes > _HELD_BACK_BYTES:
+            yield held
+            held = None
+    if held:
+        yield held
 
 
 def _own_key_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge entries that arrive in order of key. Only the chain of the latest key is held between batches."""
     open_chain = None
     for batch in batches:
-        if open_chain is not None:
-            batch = pa.concat_batches([open_chain.cast(batch.schema), batch])
-        merged = _merge_copies(batch)
+        merged = _merge_into(open_chain, batch)
         keys = merged["key"].to_numpy()
         closed = int(np.searchsorted(keys, keys[-1]))
         yield merged.slice(0, closed)
@@ -204,7 +220,7 @@ def build_index(
     owners = F.broadcast(index.directory().select("slot", "owner"))
     routed = entries.withColumn("slot", _slot(int(math.log2(len(planned))))).join(owners, "slot").drop("slot")
     distinct = (
-        routed.mapInArrow(_merge_within_batches, routed.schema)
+        routed.mapInArrow(merge_before_shuffle, routed.schema)
         .repartitionById(pc.max(planned["owner"]).as_py() + 1, "owner")
         .sortWithinPartitions("key")
         .mapInArrow(_own_key_range, routed.schema)

@@ -1,16 +1,24 @@
 """The extendible-hash index against grouping in plain Python and SQL."""
 
 import hashlib
+import itertools
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewmill.llm import reports, reports_sql
-from reviewmill.llm.exact_dedup import build_index, drop_exact_copies, find_exact_copies, grow_directory
+from reviewmill.llm.exact_dedup import (
+    build_index,
+    drop_exact_copies,
+    find_exact_copies,
+    grow_directory,
+    merge_before_shuffle,
+)
 from tests.llm.corpora import ODD_TEXTS, assert_matches_corpus_sql, assert_rows_kept, documents, prose
 from tests.support import assert_same_rows
 
@@ -81,3 +89,24 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_report_agrees_with_sql(spark, sample):
     assert_matches_corpus_sql(reports.exact_copies(spark, sample), sample, reports_sql.EXACT_COPIES)
+
+
+def sent_by_one_task(batches: list[list[str]]) -> list[tuple]:
+    """The entries (text, keep_id, group_size) that leave a task. Ids count up, and texts of one length collide."""
+    ids = itertools.count()
+    entries = (
+        pa.RecordBatch.from_pylist([dict(key=len(text), keep_id=next(ids), group_size=1, text=text) for text in texts])
+        for texts in batches
+    )
+    sent = pa.Table.from_batches(merge_before_shuffle(entries))
+    return [(row["text"], row["keep_id"], row["group_size"]) for row in sent.to_pylist()]
+
+
+def test_a_much_copied_text_leaves_a_task_once():
+    sent = sent_by_one_task([["hot", f"{n:03}", "hot"] for n in range(50)] + [["end"], ["hot"]])
+    assert sent == [*((f"{n:03}", 3 * n + 1, 1) for n in range(50)), ("end", 150, 1), ("hot", 151, 101)]
+
+
+def test_held_back_texts_move_on_when_they_take_too_much_room():
+    sent = sent_by_one_task([[letter * 3_000_000] * 2 for letter in "abca"])
+    assert sorted((text[0], *rest) for text, *rest in sent) == [("a", 1, 2), ("a", 7, 2), ("b", 3, 2), ("c", 5, 2)]
