@@ -18,15 +18,28 @@ from reviewmill.llm.near_dedup import drop_near_copies
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
 from reviewmill.session import build_session, folder_or_fresh, spread
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand texts to Python 4 MiB at a time, unless the session has its own setting. Results are the same.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default lets each reach 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts have no offensive term; repeated rows fare alike."""
+    use_small_batches(spark)
     docs = spread(docs)
     return drop_toxic(docs, fit_toxicity(docs, corpus.training_labels(spark, sf_dir)), corpus.TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: that with the largest id, and one of several that tie. Null counts as the empty text."""
+    use_small_batches(spark)
     return drop_exact_copies(docs)
 
 
