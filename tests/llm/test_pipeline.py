@@ -1,5 +1,6 @@
 """The pipeline on a made-up corpus in which each stage has something to remove."""
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -10,6 +11,13 @@ COLUMNS = "doc_id long, text string, source string"
 QUESTION = prose(5000, 15)
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """Keeps the pipeline's batch size from reaching other tests."""
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+
+
 def write_corpus(spark, folder, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
     documents(spark, docs, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -43,3 +51,13 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+@pytest.mark.parametrize(("own_setting", "megabytes"), [(None, 4), ("9m", 9)])
+def test_batches_are_small_unless_the_session_says_otherwise(spark, configure, own_setting, megabytes):
+    if own_setting:
+        configure(corpus_pipeline.BATCH_BYTES, own_setting)
+    corpus_pipeline.use_small_batches(spark)
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n long")
+    assert max(size for size, in sizes.collect()) == pytest.approx(megabytes * 2**20, abs=200_000)
