@@ -22,8 +22,8 @@ from reviewmill.session import checkpoint, scratch_table
 
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
-# Rounding takes documents in the order of this many priority classes.
-_PRIORITIES = 4096
+# Rounding takes documents in the order of this many priority classes, whose tokens are added up band by band.
+_PRIORITIES, _PRIORITIES_PER_BAND = 4096, 64
 
 
 @dataclass(frozen=True)
@@ -134,19 +134,31 @@ def _priority(rate: Column) -> Column:
     return F.when(fraction > 0, F.floor(_PRIORITIES * odds_against / (odds_against + fraction * (1 - draw))))
 
 
+def _with_running_total(classes: DataFrame) -> DataFrame:
+    """Those of `classes` that have a priority, each with the `total` of its source if rounding up ends with it.
+
+    No window spans the classes of a whole source: one runs over its bands, and one over the classes of a band.
+    """
+    banded = classes.withColumn("band", F.floor(F.col("priority") / _PRIORITIES_PER_BAND))
+    bands = banded.groupBy("source", "band").agg(
+        F.sum("certain").alias("certain"), F.sum(F.when(F.col("band").isNotNull(), F.col("tokens"))).alias("tokens")
+    )
+    of_source, of_band = Window.partitionBy("source"), Window.partitionBy("source", "band")
+    ahead = F.sum("certain").over(of_source) + F.sum("tokens").over(of_source.orderBy("band")) - F.col("tokens")
+    placed = banded.join(bands.select("source", "band", ahead.alias("ahead")), ["source", "band"])
+    return placed.withColumn("total", F.col("ahead") + F.sum("tokens").over(of_band.orderBy("priority")))
+
+
 def _with_cutoffs(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
     """Add to `tilts` the last priority to be rounded up, which brings the source nearest to its target."""
     rate = _rate(max_copies)
-    classes = (
+    classes = scratch_table(
         join_lookup(sized, tilts, "source", stored=True)
-        .groupBy(*tilts.columns, _priority(rate).alias("priority"))
+        .groupBy("source", "target", _priority(rate).alias("priority"))
         .agg(F.sum(F.floor(rate) * F.col("size")).alias("certain"), F.sum("size").alias("tokens"))
     )
-    extra = F.when(F.col("priority").isNotNull(), F.col("tokens"))
-    of_source = Window.partitionBy(*tilts.columns)
-    halfway = F.sum("certain").over(of_source) + F.sum(extra).over(of_source.orderBy("priority")) - extra / 2
-    worthwhile = classes.withColumn("cutoff", F.when(halfway <= F.col("target"), F.col("priority")))
-    return worthwhile.groupBy(*tilts.columns).agg(F.max("cutoff").alias("cutoff"))
+    worthwhile = _with_running_total(classes).where(F.col("total") - F.col("tokens") / 2 <= F.col("target"))
+    return tilts.join(worthwhile.groupBy("source").agg(F.max("priority").alias("cutoff")), "source", "left")
 
 
 class Mix:
