@@ -6,11 +6,15 @@
 | `labels` | doc_id, quality, toxic: 0 or 1, for some of the documents |
 | `benchmark` | item_id, text: what a model will be tested on |
 | `pages` | page_id, url, html |
+| `embeddings` | vec_id, embedding |
+| `conversations` | conv_id, turn, role, text |
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.llm.expressions import WORD, text_or_empty
+from reviewmill.llm.filter_audit import Filter, Repeats
 from reviewmill.llm.mixing import Recipe
 from reviewmill.session import spread
 
@@ -39,3 +43,16 @@ def held_out() -> Column:
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that models may learn from."""
     return read_table(spark, folder, "labels").where(~held_out())
+
+
+def heuristic_filters() -> dict[str, Filter]:
+    """What makes a text fail: A few words, B few distinct words, C many capitals, D markup signs, E being a repeat."""
+    text = text_or_empty("text")
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 50 * F.size(words).cast("long"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 2 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats("text"),
+    }
