@@ -1,4 +1,4 @@
-"""Each operator applied to the whole corpus in a folder, with one row of findings per document or page."""
+"""Each operator applied to the whole corpus in a folder, with all its findings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,18 @@ from reviewmill.llm import corpus
 from reviewmill.llm.corpus import held_out, read_documents, read_table, training_labels
 from reviewmill.llm.decontamination import find_contamination
 from reviewmill.llm.exact_dedup import find_exact_copies
+from reviewmill.llm.filter_audit import audit_filters
 from reviewmill.llm.language import fit_languages
+from reviewmill.llm.list_digests import digests_of_lists
 from reviewmill.llm.mixing import Mix, Recipe
 from reviewmill.llm.near_dedup import find_near_copies
 from reviewmill.llm.personal_data import find_personal_data
 from reviewmill.llm.personal_data_rules import FINDERS
+from reviewmill.llm.prefix_trie import build_trie
 from reviewmill.llm.quality import fit_quality, statistics_of
 from reviewmill.llm.token_counts import count_tokens, load_vocabulary
 from reviewmill.llm.toxicity import fit_toxicity
+from reviewmill.llm.vector_search import search
 from reviewmill.llm.warc import read_archives, write_archives
 from reviewmill.session import checkpoint, spread
 
@@ -101,3 +105,23 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each heuristic filter removes in every order of them, and how much of it is good or toxic."""
+    marks = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(read_documents(spark, folder), corpus.heuristic_filters(), marks, separator="")
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of `query_every`, the `k` others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search(spread(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the ids of those that end there."""
+    trie = build_trie(turns, conversations)
+    described = trie.nodes.join(digests_of_lists(trie.endings, "node", "conv_id"), "node", "left")
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return described.withColumn("ends_sha256", ends).drop("node", "parent", "tokens", "sha256")

@@ -63,3 +63,53 @@ hits AS (
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT *, filter_order[step] AS "filter"
+    FROM (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5)
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, min(doc_id) OVER (PARTITION BY body) AS first_id
+    FROM documents
+),
+patterns AS (
+    SELECT part, count(*) AS n, count(*) FILTER (quality = 1) AS good, count(*) FILTER (toxic = 1) AS bad,
+           if(len(words) < 200, 'A', '') || if(100 * list_unique(words) < 50 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '') || if(doc_id > first_id, 'E', '') AS failed
+    FROM texts LEFT JOIN labels USING (doc_id) GROUP BY ALL
+),
+fates AS (
+    SELECT *, contains(failed, "filter") AS fails, translate(failed, left(filter_order, step - 1), '') = failed AS here
+    FROM patterns, steps
+),
+counts AS (
+    SELECT part, filter_order, step, "filter",
+           sum(if(here AND NOT fails, n, 0))::BIGINT AS kept, sum(if(here AND fails, n, 0))::BIGINT AS removed,
+           sum(if(fails AND NOT here, n, 0))::BIGINT AS redundant,
+           sum(if(failed = "filter", n, 0))::BIGINT AS unique_fails,
+           sum(if(here AND fails, good, 0))::BIGINT AS good_lost, sum(if(here AND fails, bad, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE ("filter"), (sum(removed) OVER (PARTITION BY part, "filter"))::BIGINT AS shapley, "filter"
+FROM counts"""
+
+NEAREST_VECTORS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS components FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.components, c.components)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10"""

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, frame
 CLASHING_NAMES = (
     *"id key digest keep_id kept owner slot record row others node label component size words position".split(),
     *"document fingerprint score language passage draw rate copies target spans candidates payload toxic".split(),
+    *"part mask first_id removed vector number query depth band top high low tokens ancestors parent".split(),
     "with.dot",
     "with space",
 )
@@ -50,11 +51,10 @@ def assert_rows_kept(actual: DataFrame, docs: DataFrame, expected: Iterable[tupl
 
 def assert_matches_corpus_sql(actual: DataFrame, folder: str, sql: str) -> None:
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark"):
-            path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
-        types = [str(each).lower().replace("varchar", "string") for each in result.types]
+        types = [str(each).lower().replace("varchar", "string").replace("integer", "int") for each in result.types]
         assert actual.dtypes == list(zip(result.columns, types))
         assert_same_rows(actual, result.fetchall())
 
