@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.fields import unescape_path
 from reviewmill.functions.rows import row_bytes
 from reviewmill.operators.ranking import with_running_total
+from reviewmill.session import session_with
 from reviewmill.sources import paths
 from reviewmill.sources.writers import replacing
 
@@ -22,12 +23,8 @@ def _source_file(spark: SparkSession, root: str) -> Column:
 
 def _one_task_per_file(spark: SparkSession, up_to_bytes: float) -> SparkSession:
     """A session like `spark` whose scans do not cut files of up to this size."""
-    session, size = spark.newSession(), str(math.ceil(up_to_bytes) + 1)
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    uncut = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
-    for name, value in (dict(changed) | uncut).items():
-        session.conf.set(name, value)
-    return session
+    size = str(math.ceil(up_to_bytes) + 1)
+    return session_with(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size})
 
 
 def _write_pieces(rows: DataFrame, path: str, series: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listing and marking paths through Hadoop's file system layer, so that any storage Spark can read will do."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _BETWEEN_PATHS = "\n\n"
@@ -21,14 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system."""
+    file_system, handle = resolve(spark, path)
+    return file_system.makeQualified(handle).toString()
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or lies inside it, however the two are spelled."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
-    def full_name(name: str) -> str:
-        file_system, handle = resolve(spark, name)
-        return file_system.makeQualified(handle).toString() + "/"
 
-    return full_name(path).startswith(full_name(folder))
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or all of a shorter one."""
+    file_system, handle = resolve(spark, path)
+    with closing(file_system.open(handle)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,8 +1,11 @@
 """Comparing results, and building small input tables."""
 
 import math
+import os
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -10,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +21,7 @@ from reviewmill import schemas
 from reviewmill.functions.rows import EXACT_JSON
 from reviewmill.session import small_frame
 from reviewmill.sources.inputs import Inputs, Location
+from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -84,3 +89,48 @@ def write_datasets(folder: Path, datasets: Mapping[str, list[dict]]) -> str:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_side(joined: DataFrame) -> str:
+    """The right side of a plan that is one join."""
+    return re.search(r"(?s)\n *\+- (?:(?!\n *:).)*\Z", physical_plan(joined).partition("Join")[2])[0]
+
+
+class BrokenModel:
+    """Fails on the first text that it is given."""
+
+    def with_logits(self, reviews, cleaned):
+        failure = F.when(cleaned.isNotNull(), F.raise_error(F.lit("model is down"))).cast("double")
+        return reviews.withColumns({"negative_logit": failure, "positive_logit": failure})
+
+
+def data_files(warehouse: Warehouse) -> set[Path]:
+    return {path for path in Path(warehouse.root).rglob("*.parquet") if AUDIT_LOG.name not in path.parts}
+
+
+def files_of(warehouse: Warehouse, *tables: Table, folder: str = "") -> list[Path]:
+    """The files of the tables' loads, or those below one partition's `folder`."""
+    return [path for table in tables for path in Path(warehouse.path(table)).glob(f"load=*/{folder}/**/*.parquet")]
+
+
+def _overwrite(path: Path, content: bytes) -> None:
+    before = path.stat()
+    path.write_bytes(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def damage(files: list[Path]) -> None:
+    """Overwrite files with made-up rubbish, so that reading them fails, but leave their size and time as they were."""
+    assert files
+    for path in files:
+        _overwrite(path, b"?" * path.stat().st_size)
+
+
+@contextmanager
+def unreadable(files: list[Path]) -> Iterator[None]:
+    """Damage files for the length of the block."""
+    contents = {path: path.read_bytes() for path in files}
+    damage(files)
+    yield
+    for path, content in contents.items():
+        _overwrite(path, content)
