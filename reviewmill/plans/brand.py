@@ -17,7 +17,7 @@ from reviewmill.operators.sentiment import LexiconModel, SentimentModel, score
 from reviewmill.operators.terms import stop_words_of
 from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import ConflictingInput, Data, as_inputs, read
+from reviewmill.sources.inputs import ConflictingInput, Data, as_inputs, read, scan
 
 _RECORD = "business_id", "user_id", "stars", "text", "posted", "year(posted) AS year"
 _SCORED = "scored_reviews", "topic_input"
@@ -49,7 +49,7 @@ class BrandTables:
 
     def raw(self, dataset: str) -> DataFrame:
         """A whole raw dataset, of any brand."""
-        return read(self.spark, self.data, dataset)
+        return scan(self.spark, self.data, dataset)
 
     def _prepared(self, *datasets: str) -> DataFrame | None:
         """The first of these results of earlier jobs that is among the inputs."""

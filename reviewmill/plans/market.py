@@ -14,7 +14,7 @@ from reviewmill.operators.ranking import with_rank
 from reviewmill.plans.brand import dump_records
 from reviewmill.session import output_path
 from reviewmill.settings import BEAUTY, DEFAULT_STUDY, Industry, Study
-from reviewmill.sources.inputs import Data, read
+from reviewmill.sources.inputs import Data, read, scan
 from reviewmill.sources.writers import publish_csv
 
 __all__ = [
@@ -116,7 +116,7 @@ def competitor_ratings(
     stores = union_labelled(listings, "source").join(leaders, "name", "left_semi").distinct()
 
     years = study.first_year, study.last_year
-    g_dump = read(spark, data, "g_reviews").where(millis_in_years(F.col("time"), *years))
+    g_dump = scan(spark, data, "g_reviews").where(millis_in_years(F.col("time"), *years))
     y_dump = read(spark, data, "y_reviews").where(moment_text_in_years(F.col("date"), *years))
     # Summing per store first leaves the join a few rows per key, however many reviews one store has.
     sums = F.expr("count(*) AS reviews"), F.expr("count(stars) AS rated"), F.expr("sum(stars) AS stars")
@@ -144,7 +144,7 @@ def _brand_and_rivals(spark: SparkSession, data: Data, study: Study, industry: I
         "G": contenders(g_listings, industry.exclude + industry.g_exclude),
         "Y": contenders(_y_listings(spark, data), industry.exclude),
     }
-    records = dump_records(read(spark, data, "g_reviews"), read(spark, data, "y_reviews"))
+    records = dump_records(scan(spark, data, "g_reviews"), read(spark, data, "y_reviews"))
     ratings = records.where("stars BETWEEN 1 AND 5").select("source", "business_id", "user_id", "stars")
     return union_labelled(listings, "source"), ratings
 

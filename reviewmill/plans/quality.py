@@ -12,7 +12,7 @@ from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.ranking import top_rows
 from reviewmill.plans.brand import dump_records
 from reviewmill.session import concurrently, output_path
-from reviewmill.sources.inputs import Data, checked, read, read_spread
+from reviewmill.sources.inputs import Data, checked, read, read_spread, scan
 from reviewmill.sources.writers import write_parquet
 
 __all__ = [
@@ -60,7 +60,7 @@ def duplicate_counts(spark: SparkSession, data: Data, datasets: Sequence[str] =
 
 def distinct_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The exact numbers of different stores, users, coordinates and category spellings in the raw data."""
-    g_reviews, y_reviews = read(spark, data, "g_reviews"), read(spark, data, "y_reviews")
+    g_reviews, y_reviews = scan(spark, data, "g_reviews"), read(spark, data, "y_reviews")
     values = {
         "g_stores": g_reviews.select("gmap_id"),
         "g_reviewers": g_reviews.select("user_id"),
@@ -107,7 +107,7 @@ def approx_distinct_reviewers(spark: SparkSession, data: Data) -> DataFrame:
 
     The dumps are scanned once; the overall figure merges the yearly sketches.
     """
-    records = dump_records(read(spark, data, "g_reviews"), read(spark, data, "y_reviews")).where("user_id IS NOT NULL")
+    records = dump_records(scan(spark, data, "g_reviews"), read(spark, data, "y_reviews")).where("user_id IS NOT NULL")
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     years = records.groupBy("source", "year").agg(F.count("*").alias("reviews"), sketch.alias("sketch"))
     periods = years.where("year IS NOT NULL").withColumn("year", F.expr("explode(array(year, NULL))"))
@@ -122,7 +122,7 @@ def approx_review_length_quantiles(
 
     They show how long a sentiment model's input has to be.
     """
-    records = reviews.with_text(dump_records(read(spark, data, "g_reviews"), read(spark, data, "y_reviews")))
+    records = reviews.with_text(dump_records(scan(spark, data, "g_reviews"), read(spark, data, "y_reviews")))
     lengths = F.percentile_approx(F.length("text"), [percentile / 100 for percentile in percentiles], 1000)
     groups = records.groupBy("source", "stars").agg(F.count("*").alias("reviews"), lengths.alias("lengths"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "lengths")).alias("percentile", "text_length")

@@ -10,7 +10,7 @@ from reviewmill.operators.reviews import with_text
 from reviewmill.plans.brand import BrandTables, dump_records
 from reviewmill.session import checkpoint_and_measure, concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.inputs import Data, read
+from reviewmill.sources.inputs import Data, read, scan
 from reviewmill.sources.warehouse import G_REVIEWS, Y_REVIEWS, Warehouse
 
 __all__ = ["listed_versus_collected", "probe_existing_reviews", "verify_feed_load", "unmatched_feed_places"]
@@ -26,7 +26,7 @@ def listed_versus_collected(spark: SparkSession, data: Data) -> DataFrame:
         "Y": read(spark, data, "y_businesses").selectExpr("business_id", "review_count AS listed"),
     }
     listings = union_labelled(shown, "source").withColumn("is_listing", F.lit(True))
-    records = dump_records(read(spark, data, "g_reviews"), read(spark, data, "y_reviews"))
+    records = dump_records(scan(spark, data, "g_reviews"), read(spark, data, "y_reviews"))
     stacked = union_by_name([listings, records.selectExpr("source", "business_id", "false AS is_listing")])
     stores = stacked.groupBy("source", "business_id").agg(
         F.expr("bool_or(is_listing) AS is_listed"),

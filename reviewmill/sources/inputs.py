@@ -139,6 +139,18 @@ def read(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return read_location(spark, source, name).drop("repaired", "fetch_date")
 
 
+def scan(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """As `read`, for work that wants only some rows or columns and makes no copy of the dataset.
+
+    The two differ for G's dump in JSON, where this lets filters and column choices reach the parser.
+    """
+    source = as_inputs(data).source(name)
+    if name == "g_reviews" and isinstance(source, Location) and source.format in ("json-lines", "state-folders"):
+        reader = spark.read.options(**source.options)
+        return readers.scan_dump(reader, source.path, schemas.RAW[name], by_state=source.format == "state-folders")
+    return read(spark, data, name)
+
+
 def read_days(spark: SparkSession, data: Data, feed: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """The items of a feed that were fetched on the given days, with their `fetch_date`.
 
@@ -154,4 +166,4 @@ def read_days(spark: SparkSession, data: Data, feed: str, first: date = date.min
 
 def read_spread(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A dataset that costly per-row work is to run on, in enough partitions to occupy the cores."""
-    return spread(read(spark, data, name))
+    return spread(scan(spark, data, name))

@@ -3,17 +3,31 @@
 Further `options`, such as those that choose among the files, are passed on to Spark's reader.
 """
 
+import codecs
+import logging
 import re
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import (
+    ArrayType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
 
 from reviewmill.functions.fields import float_digits, unescape_path
 from reviewmill.session import estimated_bytes, small_frame
 from reviewmill.sources import paths
+from reviewmill.sources.csv_ranges import split_records
+
+logger = logging.getLogger(__name__)
 
 JSON_LINES_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "mode": "FAILFAST"}
 # Documents written by Spark's text writer are named part-*.txt.
@@ -22,7 +36,10 @@ CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'
 
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CSV_BYTES_PER_TASK = 4 * 1024 * 1024
-_MAX_CSV_BYTES_PER_TASK = 128 * 1024 * 1024
+_MAX_CSV_BYTES_PER_TASK = 32 * 1024 * 1024
+_MAX_HEADER_BYTES = 64 * 1024
+# The endings by which Spark takes a file to be compressed.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class SchemaError(ValueError):
@@ -123,37 +140,84 @@ def read_dump_lines(spark: SparkSession, path: str, schema: StructType, **option
     return parse_dump_lines(spark.read.options(**JSON_LINES_OPTIONS, **options).text(path), schema)
 
 
+def _folder_name() -> Column:
+    """The folder that a row's file lies in. One named as Spark names partitions gives the name inside."""
+    name = unescape_path(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    return F.when(name.startswith("folder="), unescape_path(F.substring_index(name, "=", -1))).otherwise(name)
+
+
+def _in_shards(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != "folder"])
+
+
 def read_state_folders(spark: SparkSession, root: str, schema: StructType, **options: str) -> DataFrame:
-    """As `read_dump_lines`, for shards kept in a folder per state. The column `folder` names each shard's folder.
+    """As `read_dump_lines`, for shards kept in a folder per state. The column `folder` names each shard's folder."""
+    lines = spark.read.options(**JSON_LINES_OPTIONS, **options).text(root).withColumn("folder", _folder_name())
+    return parse_dump_lines(lines, _in_shards(schema), "folder")
+
 
-    A folder named as Spark names partitions, `folder=<escaped name>`, gives the name inside.
+def scan_dump(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, by_state: bool) -> DataFrame:
+    """The rows of `read_dump_lines` or, `by_state`, of `read_state_folders`, through Spark's own JSON scan.
+
+    That scan skips the fields that nothing uses, and gives up a record at the first field that fails a filter. It reads
+    `user_id` as a variant, which tells a string from a float but holds a number's value and not its spelling. So digits
+    followed by `.0` are kept as they are, and a number of more than 38 digits fails the read instead of losing any.
     """
-    name = unescape_path(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
-    folder = F.when(name.startswith("folder="), unescape_path(F.substring_index(name, "=", -1))).otherwise(name)
-    in_shards = StructType([field for field in schema if field.name != "folder"])
-    lines = spark.read.options(**JSON_LINES_OPTIONS, **options).text(root).withColumn("folder", folder)
-    return parse_dump_lines(lines, in_shards, "folder")
+    fields = (StructField(field.name, VariantType()) if field.name == "user_id" else field for field in schema)
+    typed = StructType(list(fields))
+    records = reader.schema(_in_shards(typed) if by_state else typed).options(**JSON_LINES_OPTIONS).json(path)
+
+    value = F.col("user_id").cast("string")
+    is_float = value.rlike("^-?([0-9]+[.]|Infinity)") & (F.schema_of_variant("user_id") != "STRING")
+    too_long = F.raise_error("a user_id is a number of over 38 digits; convert the dump with repair_float_user_ids")
+    user_id = F.when(is_float, F.coalesce(float_digits(value.try_cast("double")), too_long)).otherwise(value)
+    return records.withColumns({"user_id": user_id, **({"folder": _folder_name()} if by_state else {})})
+
 
+def _parse_records(records: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+    # The parser would drop a byte order mark that starts a record, so each gets an empty field in front.
+    padded = StructType([StructField("_padding", StringType()), *schema])
+    parsed = F.from_csv(F.concat(F.lit(","), "record"), padded.toDDL(), options)
+    # A generator is evaluated once per row, whatever filters follow.
+    return records.select(F.inline(F.array(parsed)))
 
-def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
-    """The rows of files that cannot be split, spread by bytes if one file would keep its task far beyond the others."""
-    spark, size = rows.sparkSession, estimated_bytes(rows)
+
+def _shared_out(whole_files: DataFrame, path: str, dialect: dict[str, str], options: dict[str, str]) -> DataFrame:
+    """The same rows, read by byte ranges if one file would keep its task far beyond the others.
+
+    A file that cannot be cut is parsed by one task after all, and its rows are dealt out for all further work.
+    """
+    spark, size = whole_files.sparkSession, estimated_bytes(whole_files)
     if size <= 2 * _CSV_BYTES_PER_TASK:
-        return rows
+        return whole_files
     fair_share = min(max(size // spark.sparkContext.defaultParallelism, _CSV_BYTES_PER_TASK), _MAX_CSV_BYTES_PER_TASK)
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    return rows.repartition(size // fair_share) if largest >= 2 * fair_share else rows
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    largest = files.select("path", "length").orderBy(F.desc("length")).first()
+    if largest is None or largest.length < 2 * fair_share:
+        return whole_files
+
+    start = paths.first_bytes(spark, largest.path, _MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
+    header = re.match(rb"[^\r\n]+\r?\n", start)
+    has_partitions = files.columns[-1] != "content"
+    is_compressed = any(file.lower().endswith(_COMPRESSED) for file in whole_files.inputFiles())
+    is_plain = header and not has_partitions and not is_compressed
+    records = split_records(spark, path, header[0], fair_share, **options) if is_plain else None
+    if records is None:
+        logger.warning("%s cannot be cut into ranges, so each of its files is parsed by one task", path)
+        return whole_files.repartition(size // fair_share)
+    return _parse_records(records, whole_files.schema, dialect)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The declared columns of a headed CSV file or folder, matched by name. Others, such as an index, are dropped.
 
-    An empty field is null and a quoted empty field is empty text. Values may span lines, so one task has to parse a
-    whole file. The rows of a large one are then dealt out, so that all further work is shared.
+    An empty field is null and a quoted empty field is empty text. Values may span lines, and many tasks still share a
+    large file, unless it is compressed, lies in a partition folder or has quotes inside unquoted values.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     check_schema(stored, schema, path)
     # By default a quoted empty field is null too. A null marker that occurs in no file keeps the two apart.
-    options |= {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return _dealt_out(spark.read.schema(stored).options(**options).csv(path), path).select(*schema.names)
+    dialect = {**CSV_DIALECT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    whole_files = spark.read.schema(stored).options(**dialect, **options, multiLine=True).csv(path)
+    return _shared_out(whole_files, path, dialect, options).select(*schema.names)

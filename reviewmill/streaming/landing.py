@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill import schemas
 from reviewmill.sources.inputs import Data, as_inputs
-from reviewmill.sources.readers import JSON_DOCUMENT_OPTIONS, JSON_LINES_OPTIONS, declared_columns, parse_dump_lines
+from reviewmill.sources.readers import JSON_DOCUMENT_OPTIONS, JSON_LINES_OPTIONS, declared_columns, scan_dump
 from reviewmill.sources.warehouse import Warehouse
 
 # Spark's format and options for each input format that can be streamed.
@@ -40,10 +40,15 @@ def read_landing(spark: SparkSession, data: Data, name: str, pace: Pace) -> Data
     file_format, options = _STREAMABLE[source.format]
     reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, **options)
     if (name, source.format) == ("g_reviews", "json-lines"):
-        return parse_dump_lines(reader.text(source.path), schema).drop("repaired")
+        return scan_dump(reader, source.path, schema, by_state=False)
     return reader.load(source.path, file_format, schema)
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    """Where the stream `name` keeps its place and its state."""
+    return f"{warehouse.root}/_checkpoints/{name}"
+
+
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, commit: Callable[[DataFrame, str], object], pace: Pace
 ) -> StreamingQuery:
@@ -59,4 +64,4 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
+    return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).start()

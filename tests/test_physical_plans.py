@@ -6,6 +6,7 @@ import pytest
 
 from reviewmill.plans import market, ratings, scraping, sentiment, stores, text
 from reviewmill.plans.brand import BrandTables
+from reviewmill.sources.inputs import Inputs, Location
 from tests.support import physical_plan
 
 
@@ -26,6 +27,16 @@ def test_year_ranges_and_column_choices_reach_the_scans(spark, sample):
     assert "pics" not in plan and "useful" not in plan
 
 
+@pytest.mark.parametrize("layout", ["state-folders", "json-lines"])
+def test_year_ranges_and_column_choices_reach_the_json_parser(spark, sample, tmp_path, layout):
+    data = Inputs(sample).using(g_reviews=Location(str(tmp_path), layout))
+    plan = physical_plan(BrandTables(spark, data).g_reviews())
+    [scan] = [line for line in plan.splitlines() if "FileScan json" in line]
+    assert "GreaterThanOrEqual(time,1546300800000), LessThan(time,1640995200000)" in scan and "IsNotNull(text)" in scan
+    assert scan.endswith("struct<gmap_id:string,user_id:variant,time:bigint,rating:int,text:string>")
+    assert "from_json" not in plan and "text:string" not in physical_plan(ratings.mean_stars_by_year(spark, data))
+
+
 def test_rating_reports_never_read_text(spark, sample):
     for report in (ratings.mean_stars_by_year, market.competitor_ratings):
         assert "text:string" not in physical_plan(report(spark, sample))
