@@ -85,14 +85,17 @@ def repair_float_user_ids(spark: SparkSession, data: Data, out: str | None = Non
 def split_large_files(
     spark: SparkSession, data: Data, limit_bytes: float = 100_000 * 1024, out: str | None = None
 ) -> DataFrame:
-    """Copy the review and listing files to `out/pieces`, splitting those over the limit evenly; report on each."""
+    """Copy the review and listing files to `out/pieces`, splitting those over the limit evenly; report on each.
+
+    A file's name in the report is its path below the dataset's folder, so namesakes in two folders stay apart.
+    """
     pieces = output_path(spark, out, "pieces")
 
     def split(dataset: str) -> DataFrame:
         source = as_inputs(data).parquet_path(dataset)
         target = safe_target(spark, data, dataset, f"{pieces}/{dataset}")
         files = layout.split_files(spark, source, target, limit_bytes, EXTRA_PIECES[dataset])
-        return files.select(F.substring_index("source_file", "/", -1).alias("file_name"), *files.columns[1:])
+        return files.withColumnRenamed("source_file", "file_name")
 
     return _per_dataset(spark, split, list(EXTRA_PIECES))
 
