@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,11 @@ _KEY_BYTES = 96
 Partition = tuple[int | None, ...]
 
 
+def keys_fit_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether a fingerprint or an id of each of so many rows may be sent to every executor."""
+    return rows * _KEY_BYTES <= broadcast_limit(spark)
+
+
 def in_partitions(rows: DataFrame, columns: Sequence[str], partitions: Iterable[Partition]) -> DataFrame:
     """The rows whose integer `columns` hold one of the given combinations. Other partitions are not read."""
     if not columns:
@@ -65,13 +70,13 @@ class Batch:
         return self.keyed.drop("fingerprint")
 
     @property
-    def _is_small(self) -> bool:
-        return self.size * _KEY_BYTES <= broadcast_limit(self.keyed.sparkSession)
+    def is_small(self) -> bool:
+        return keys_fit_broadcast(self.keyed.sparkSession, self.size)
 
     def _values(self, column: str) -> Lookup:
         """The batch's values of a key column. Those of a small batch need no measuring."""
         values = self.keyed.select(column)
-        return Lookup(values, small=True) if self._is_small else Lookup.saved(values.distinct())
+        return Lookup(values, small=True) if self.is_small else Lookup.saved(values.distinct())
 
     def _candidates(self, stored: DataFrame) -> DataFrame:
         """The stored rows that could equal a batch row, with their fingerprints over the batch's columns.
@@ -82,8 +87,8 @@ class Batch:
         nearby = in_partitions(stored, self.partition_by, self.partitions)
         if "fingerprint" in stored.columns:
             own = F.broadcast(self.keyed.select("fingerprint"))
-            return nearby.join(own, "fingerprint", "left_semi") if self._is_small else nearby
-        if self._is_small:
+            return nearby.join(own, "fingerprint", "left_semi") if self.is_small else nearby
+        if self.is_small:
             quick = F.xxhash64(*self.schema.names).alias("quick")
             nearby = nearby.select("*", quick).join(F.broadcast(self.keyed.select(quick)), "quick", "left_semi")
         return nearby.select(*stored.columns, fingerprint(self.schema).alias("fingerprint"))
@@ -93,13 +98,19 @@ class Batch:
         own = self._values("fingerprint")
         return join_lookup(self._candidates(stored), own, "fingerprint", "left_semi").drop("fingerprint")
 
+    def new_fingerprints(self, stored: DataFrame) -> DataFrame:
+        """The batch's distinct fingerprints that no stored row has. A bucketed table stays where it is for this."""
+        # Grouped by the fingerprint alone, this side would be in place already, and Spark would move the other to it.
+        own = self.keyed.select("fingerprint", F.hash("fingerprint")).distinct().select("fingerprint")
+        return own.join(self._candidates(stored).select("fingerprint"), "fingerprint", "left_anti")
+
     def unseen_in(self, stored: DataFrame) -> DataFrame:
         """The rows that equal no stored row. Columns that only the stored table has are not compared."""
-        seen = self._candidates(stored).select("fingerprint").distinct()
-        if self._is_small:
+        if self.is_small:
+            seen = self._candidates(stored).select("fingerprint").distinct()
             return self.keyed.join(F.broadcast(seen), "fingerprint", "left_anti").drop("fingerprint")
         # A large batch is mostly a rerun. Comparing fingerprints first means that its few new rows need no shuffle.
-        new = Lookup.saved(self.keyed.select("fingerprint").distinct().join(seen, "fingerprint", "left_anti"))
+        new = Lookup.saved(self.new_fingerprints(stored))
         return join_lookup(self.keyed, new, "fingerprint", "left_semi", stored=True).drop("fingerprint")
 
     def reconcile(self, stored: DataFrame, by: Sequence[str]) -> DataFrame:

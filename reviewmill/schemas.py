@@ -147,6 +147,10 @@ SCORED_G_DUMP = _record(
 )
 STORE_TOTALS = _record(gmap_id=_TEXT, reviews=_LONG, with_text=_LONG, rated=_LONG, mean_stars=_DOUBLE, last_time=_LONG)
 FEED_DELAYS = _record(source=_TEXT, review_date=_DAY, deliveries=_LONG, over_one_day=_LONG, over_eight_days=_LONG)
+MONTHLY_REVIEWS = _record(source=_TEXT, year=_INT, month=_INT, reviews=_LONG)
+
+# Some loads of the review tables, and the places at which their rows are cut into chunks to be scored.
+SCORING_PLAN = _record(plan_id=_TEXT, g_loads=_TEXTS, y_loads=_TEXTS, cuts=T.ArrayType(_LONG))
 
 # What is stored beside a feed item that was ingested by the day.
 LANDED = _record(run_id=_TEXT, fetch_date=_DAY)
