@@ -23,7 +23,7 @@ from reviewmill.sources.writers import in_large_files, replacing
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# The load with which each version after the first begins.
+# How the id of the load starts with which each version after the first begins.
 _BASE_LOAD = "base"
 # A marker beside a load's files has its number of rows in its name.
 _ROWS_MARKER = "_ROWS-"
@@ -122,7 +122,7 @@ class Warehouse:
         return f"{self.root}/{table.name}/version={version}" + (f"/load={load_id}" if load_id else "")
 
     def _version(self, table: Table) -> int:
-        markers = paths.matching(self.spark, f"{self._folder(table, '*', _BASE_LOAD)}/_SUCCESS")
+        markers = paths.matching(self.spark, f"{self._folder(table, '*', _BASE_LOAD)}*/_SUCCESS")
         return max((int(marker.split("/")[-3].removeprefix("version=")) for marker in markers), default=0)
 
     def path(self, table: Table, load_id: str | None = None) -> str:
@@ -192,7 +192,8 @@ class Warehouse:
 
         The earlier version's folder is left for readers that are still at work, and may be removed after them.
         """
-        self._write_load(table, _as_stored(table, rows), self._folder(table, self._version(table) + 1, _BASE_LOAD))
+        folder = self._folder(table, self._version(table) + 1, f"{_BASE_LOAD}-{new_load_id()}")
+        self._write_load(table, _as_stored(table, rows), folder)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool]) -> int:
