@@ -1,9 +1,13 @@
 """The whole flow, from raw dumps and feeds to the table behind the dashboard and the topic explorer.
 
 Bronze is the `raw_*` tables, silver the business and review tables, and gold the `topic_input` table. Each layer is
-built from the stored one before it, and every load is incremental and logged.
+built from the stored one before it, and every load is logged.
+
+A run does work only for what has changed. Reviews are a join of raw rows with stores, so what is new in it is the new
+raw rows with the stores known before, and all raw rows with the stores that are new. Without either, no review is read.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,16 +15,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.jobs.loading import load_feeds, load_history
-from reviewmill.jobs.run import ALREADY_REGISTERED, Outcome, Run, open_warehouse
-from reviewmill.jobs.scoring import reviews_with_text
-from reviewmill.operators.reviews import with_store_location
+from reviewmill.jobs.backlog import Backlog
+from reviewmill.jobs.run import REPLACED, Outcome, Run, open_warehouse
+from reviewmill.operators import feeds, reviews
+from reviewmill.operators.columns import union_by_name
+from reviewmill.operators.incremental import Batch
+from reviewmill.operators.joins import Lookup
+from reviewmill.operators.listings import still_open
 from reviewmill.operators.sentiment import SentimentModel, score
-from reviewmill.plans.brand import default_model
+from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import checkpoint_and_measure, concurrently, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
+from reviewmill.sources.changes import Changes, JoinChanges, progress_folder
 from reviewmill.sources.inputs import Data, Inputs, Location, as_inputs, checked, read
-from reviewmill.sources.warehouse import G_BUSINESSES, INGESTED_FILES, TOPIC_INPUT, Y_BUSINESSES, raw_table
+from reviewmill.sources.warehouse import (
+    G_BUSINESSES,
+    G_REVIEWS,
+    INGESTED_FILES,
+    TOPIC_INPUT,
+    Y_BUSINESSES,
+    Y_REVIEWS,
+    Table,
+    Warehouse,
+    raw_table,
+)
 
 __all__ = ["build_review_layers"]
 
@@ -44,7 +62,7 @@ def _ingest(run: Run, data: Inputs, dataset: str) -> None:
         files = files.join(run.warehouse.read(INGESTED_FILES), files.columns, "left_anti")
         files, found = checkpoint_and_measure(files, since=F.min("modified_millis"))
         if found["since"] is None:
-            run.record(Outcome(table.name, ALREADY_REGISTERED, table_rows=run.warehouse.count(table)))
+            run.skip(table)
             return
         data = data.using(**{dataset: replace(source, modified_since=found["since"])})
     run.load(table, read(spark, data, dataset))
@@ -63,14 +81,83 @@ def _build_bronze(run: Run, data: Data) -> Inputs:
     return as_inputs(data).using(**{dataset: run.warehouse.read(raw_table(dataset)) for dataset in BRONZE})
 
 
+def _load_dump(run: Run, table: Table, stores: DataFrame, conform: Callable[..., DataFrame], study: Study) -> None:
+    """Load what is new in a dump's reviews of `stores`. With other years in the study, all of it is."""
+    [key], first, last = stores.columns, study.first_year, study.last_year
+    progress = progress_folder(run.warehouse, table, f"dump-{first}-{last}")
+    changes = JoinChanges(run.warehouse, raw_table(table.name), Lookup.saved(stores.dropna().distinct()), progress)
+    rows = changes.new_rows(lambda dump, some: conform(reviews.of_stores(dump, some, key), first, last))
+    if rows is None:
+        run.skip(table)
+    else:
+        run.load(table, rows)
+    changes.mark_done()
+
+
+def _load_feed(run: Run, feed: str, table: Table, rows: DataFrame | None, changes: Changes | JoinChanges) -> None:
+    """Load and verify the new `rows` of a feed. Unless all are stored then, the next run takes them again."""
+    if rows is None:
+        run.skip(table, feed)
+    else:
+        batch = Batch.of(rows, table.partition_by)
+        run.load(table, batch, dataset=feed)
+        if batch.size and run.verify(table, batch, feed).is_failure:
+            return
+    changes.mark_done()
+
+
+def _build_silver(run: Run, brand: BrandTables) -> None:
+    """Conform the listings, which are few, in full. Of each provider's reviews, load the dump before the feed."""
+    warehouse = run.warehouse
+
+    @run.step(G_REVIEWS)
+    def load_g_reviews() -> None:
+        _load_dump(run, G_REVIEWS, still_open(brand.g_listings).select("gmap_id"), reviews.conform_g_dump, brand.study)
+        progress = progress_folder(warehouse, G_REVIEWS, "feed")
+        changes = JoinChanges(warehouse, raw_table("g_feed"), brand.feed_stores, progress)
+        rows = changes.new_rows(lambda items, stores: feeds.conform_g_entries(feeds.g_entries(items), stores))
+        _load_feed(run, "g_feed", G_REVIEWS, rows, changes)
+
+    @run.step(Y_REVIEWS)
+    def load_y_reviews() -> None:
+        _load_dump(run, Y_REVIEWS, brand.y_listings.select("business_id"), reviews.conform_y_dump, brand.study)
+        changes = Changes.of(warehouse, raw_table("y_feed"), progress_folder(warehouse, Y_REVIEWS, "feed"))
+        rows = feeds.conform_y_entries(feeds.y_entries(changes.new_rows())) if changes.pending else None
+        _load_feed(run, "y_feed", Y_REVIEWS, rows, changes)
+
+    load_listings = partial(run.load_each, {G_BUSINESSES: brand.g_businesses, Y_BUSINESSES: brand.y_businesses})
+    concurrently(brand.spark, load_listings, load_g_reviews, load_y_reviews)
+    run.raise_on_failure()
+
+
+def _relocate(run: Run, businesses: DataFrame) -> None:
+    """Rewrite gold if a late listing has changed the city or state of reviews that are in it. None is scored again."""
+    stored, place = run.warehouse.read(TOPIC_INPUT), F.struct("city", "state")
+    placed = stored.select("source", "business_id", place.alias("stored_place")).distinct()
+    if not reviews.with_store_location(placed, businesses).where(place != F.col("stored_place")).isEmpty():
+        run.warehouse.replace(TOPIC_INPUT, reviews.with_store_location(stored.drop("city", "state"), businesses))
+        Backlog(run.warehouse, TOPIC_INPUT).mark_done()
+        rows = run.warehouse.count(TOPIC_INPUT)
+        run.record(Outcome(TOPIC_INPUT.name, REPLACED, rows, rows))
+
+
 def _build_gold(run: Run, model: SentimentModel) -> None:
-    businesses = run.warehouse.read(G_BUSINESSES).unionByName(run.warehouse.read(Y_BUSINESSES))
+    warehouse, listings = run.warehouse, (G_BUSINESSES, Y_BUSINESSES)
+    businesses = union_by_name(map(warehouse.read, listings))
+
+    def listing_changes() -> list[Changes]:
+        return [Changes.of(warehouse, table, progress_folder(warehouse, TOPIC_INPUT, "places")) for table in listings]
 
-    def enrich(reviews: DataFrame) -> DataFrame:
-        return score(with_store_location(spread(reviews), businesses), model)
+    def enrich(unscored: DataFrame) -> DataFrame:
+        return score(reviews.with_store_location(spread(unscored), businesses), model)
 
     with run.step(TOPIC_INPUT):
-        run.load(TOPIC_INPUT, reviews_with_text(run.warehouse), finish=enrich)
+        may_have_moved = warehouse.count(TOPIC_INPUT) and any(changes.pending for changes in listing_changes())
+        Backlog(warehouse, TOPIC_INPUT).load(run, enrich)
+        if may_have_moved:
+            _relocate(run, businesses)
+        for changes in listing_changes():
+            changes.mark_done()
     run.raise_on_failure()
 
 
@@ -85,12 +172,10 @@ def build_review_layers(
     """Bring the bronze, silver and gold layers up to date, and summarise gold per source, state and year.
 
     The flow stops at the first layer with a failure, so no layer is built from an incomplete one. Running it again
-    completes what is missing and changes nothing else.
+    completes what is missing, takes in new raw files, and gives a store that is listed late its earlier reviews.
     """
     run = Run(open_warehouse(spark, warehouse), now)
-    bronze = _build_bronze(run, data)
-    load_history(spark, bronze, run.warehouse.root, study, now).raise_on_failure()
-    load_feeds(spark, bronze, run.warehouse.root, study=study, now=now).raise_on_failure()
+    _build_silver(run, BrandTables(spark, checked(_build_bronze(run, data)), study))
     _build_gold(run, model or default_model(spark, data))
 
     return run.warehouse.read(TOPIC_INPUT).groupBy("source", "state", "year").agg(

@@ -22,6 +22,7 @@ from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked, read_days
 from reviewmill.sources.readers import read_csv
+from reviewmill.sources.side_tables import stored_ids
 from reviewmill.sources.warehouse import (
     G_BUSINESSES,
     G_REVIEWS,
@@ -106,7 +107,7 @@ def load_feeds(
     G's place ids are translated by the `crosswalk` dataset if `data` has it, else by one built from the listings.
     """
     brand = BrandTables(spark, checked(data), study)
-    return _merge_feeds(Run(Warehouse(spark, warehouse), now, touched_only=True), lambda feed: brand)
+    return _merge_feeds(Run(Warehouse(spark, warehouse), now), lambda feed: brand)
 
 
 def daily_refresh(
@@ -123,7 +124,7 @@ def daily_refresh(
     What to score is worked out from the stored tables, so a rerun after a stop between the two steps scores the rest.
     Only the months of the day's reviews are read from those tables, and of feeds in `day-folders` no earlier day.
     """
-    run = Run(Warehouse(spark, warehouse), now, touched_only=True)
+    run = Run(Warehouse(spark, warehouse), now)
     with_sentiment = partial(score, model=model or default_model(spark, data))
 
     def with_latest(feed: str) -> BrandTables:
@@ -176,12 +177,18 @@ def feed_days_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return union_labelled({"G": measure("g_feed", "place_id"), "Y": measure("y_feed", "business_id")}, "source")
 
 
+def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    replaced = warehouse.replace(table, rows)
+    stored_ids(warehouse, table)
+    return replaced
+
+
 def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table: str) -> DataFrame:
     """Replace the whole contents of a named table with a CSV export. A missing or bad export changes nothing."""
-    return Warehouse(spark, warehouse).replace(TABLES[table], read_csv(spark, csv, TABLES[table].schema))
+    return _replace(Warehouse(spark, warehouse), TABLES[table], read_csv(spark, csv, TABLES[table].schema))
 
 
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Rewrite a table that has grown by many small loads as a single load. Stop its writers first."""
     stored = Warehouse(spark, warehouse)
-    return stored.replace(TABLES[table], stored.read(TABLES[table]))
+    return _replace(stored, TABLES[table], stored.read(TABLES[table]))

@@ -4,7 +4,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.operators.incremental import Batch, in_partitions
+from reviewmill.operators.incremental import Batch
 from reviewmill.session import checkpoint_and_measure, concurrently, folder_or_fresh, small_frame
 from reviewmill.sources.readers import SchemaError
+from reviewmill.sources.side_tables import stored_fingerprints, stored_ids
 from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse, new_load_id
 from reviewmill.sources.writers import in_large_files
 
@@ -26,6 +27,7 @@ FULL_LOAD = "full load"
 PENDING_ROWS_LOADED = "pending rows loaded"
 ALREADY_REGISTERED = "already registered"
 DAYS_REPLACED = "days replaced"
+REPLACED = "replaced"
 ERROR = "error"
 
 # What it says about the check after a load.
@@ -67,12 +69,11 @@ class Outcome:
 class Run:
     """Loads batches into a warehouse and logs each outcome as it happens, dated `now` or else by the clock.
 
-    A load is logged as full if no stored row has both a store and a user of the batch. With `touched_only`, that is
-    judged by the partitions that the batch touches, and the run opens no other.
+    A load is logged as full if no stored row, of any month, has both a store and a user of the batch.
     """
 
-    def __init__(self, warehouse: Warehouse, now: datetime | None = None, touched_only: bool = False):
-        self.warehouse, self.now, self._touched_only = warehouse, now, touched_only
+    def __init__(self, warehouse: Warehouse, now: datetime | None = None):
+        self.warehouse, self.now = warehouse, now
         self.run_id = uuid.uuid4().hex
         self.outcomes: list[Outcome] = []
         self._logging = threading.Lock()
@@ -100,30 +101,52 @@ class Run:
         `finish` adds the table's derived columns. It sees only the new rows, so it may be costly. Loading the
         same batch again appends nothing.
         """
-        load_id, earlier = new_load_id(), self.warehouse.loads(table)
+        load_id, before = new_load_id(), self.warehouse.count(table)
 
         def append(rows: DataFrame) -> int:
             return self.warehouse.append(table, finish(rows), load_id)
 
-        if earlier:
-            stored, before = self.warehouse.read_to_compare(table, earlier), self.warehouse.count(table, earlier)
+        if self.warehouse.loads(table):
             saved = batch if isinstance(batch, Batch) else Batch.of(batch, table.partition_by)
-            if set(saved.schema.names) != set(table.identity.names):
-                raise SchemaError(f"a batch for {table.name} must have the columns {', '.join(table.identity.names)}")
-            if self._touched_only:
-                stored = in_partitions(stored, saved.partition_by, saved.partitions)
-            description, loaded = _load_unseen(saved, stored, append)
+            description, loaded = self._load_unseen(table, saved, append)
         else:
             # With nothing to compare, the rows go straight to the table and are not saved on the way.
-            loaded, before = append(batch.rows if isinstance(batch, Batch) else batch), 0
-            description = FULL_LOAD if loaded else EMPTY
-        return self.record(
-            Outcome(dataset or table.name, description, loaded, before + loaded, load_id=load_id if loaded else None)
-        )
+            loaded = append(batch.rows if isinstance(batch, Batch) else batch)
+            description = describe_load(loaded, loaded, is_related=False)
+        if not loaded:
+            return self.record(Outcome(dataset or table.name, description, table_rows=before))
+        outcome = Outcome(dataset or table.name, description, loaded, before + loaded, load_id=load_id)
+        # Taking in the new ids now means that no later run has to open this load for them.
+        concurrently(self.warehouse.spark, lambda: self.record(outcome), lambda: stored_ids(self.warehouse, table))
+        return outcome
+
+    def _compared_with(self, table: Table, batch: Batch) -> AbstractContextManager[DataFrame]:
+        """What to compare a batch with. A small one is sent to the table's own files, and needs no bucketed copy."""
+        if batch.is_small:
+            return nullcontext(self.warehouse.read_to_compare(table))
+        return stored_fingerprints(self.warehouse, table)
+
+    def _load_unseen(self, table: Table, batch: Batch, append: Callable[[DataFrame], int]) -> tuple[str, int]:
+        """Append the batch's rows that are not stored; return what kind of load that was, and their number."""
+        if set(batch.schema.names) != set(table.identity.names):
+            raise SchemaError(f"a batch for {table.name} must have the columns {', '.join(table.identity.names)}")
+        with self._compared_with(table, batch) as stored:
+            new_rows = unseen_rows(batch, stored)
+        loaded, is_related = 0, False
+        if new_rows is not None:
+            overlap = batch.overlap_with(stored_ids(self.warehouse, table))
+            steps = lambda: append(new_rows), lambda: not overlap.isEmpty()
+            loaded, is_related = concurrently(self.warehouse.spark, *steps)
+        return describe_load(batch.size, loaded, is_related), loaded
+
+    def skip(self, table: Table, dataset: str | None = None) -> Outcome:
+        """Log that a table is known to hold all that it would be given, without comparing anything."""
+        return self.record(Outcome(dataset or table.name, ALREADY_REGISTERED, table_rows=self.warehouse.count(table)))
 
     def verify(self, table: Table, batch: Batch, dataset: str | None = None) -> Outcome:
         """Read the table afresh, and log whether it now holds every row of `batch`."""
-        result = batch.reconcile(self.warehouse.read_to_compare(table), by=[]).first()
+        with self._compared_with(table, batch) as stored:
+            result = batch.reconcile(stored, by=[]).first()
         return self.record(Outcome(dataset or table.name, result.status, missing_rows=result.missing_rows))
 
     @contextmanager
@@ -162,17 +185,19 @@ class Run:
         return self.warehouse.read(AUDIT_LOG, [self.run_id] if self.outcomes else [])
 
 
-def _load_unseen(batch: Batch, stored: DataFrame, append: Callable[[DataFrame], int]) -> tuple[str, int]:
-    """Append the batch's rows that are not stored; return what kind of load that was, and their number."""
+def unseen_rows(batch: Batch, stored: DataFrame) -> DataFrame | None:
+    """The batch's rows that are not stored, saved so that they can be appended; None if there are none."""
     if not batch.size:
-        return EMPTY, 0
+        return None
     new_rows, found = checkpoint_and_measure(batch.unseen_in(stored), rows=F.count("*"))
     if not found["rows"]:
-        return ALREADY_REGISTERED, 0
-    if not batch.partition_by:
-        # A few new rows can lie scattered over all tasks of a large batch. Partitioned tables gather them anyway.
-        new_rows = in_large_files(new_rows)
-    loaded, is_unrelated = concurrently(
-        stored.sparkSession, lambda: append(new_rows), lambda: batch.overlap_with(stored).isEmpty()
-    )
-    return FULL_LOAD if is_unrelated else PENDING_ROWS_LOADED, loaded
+        return None
+    # A few new rows can lie scattered over all tasks of a large batch. Partitioned tables gather them anyway.
+    return new_rows if batch.partition_by else in_large_files(new_rows)
+
+
+def describe_load(batch_rows: int, loaded: int, is_related: bool) -> str:
+    """What the audit log calls a load. It `is_related` if an earlier row has both a store and a user of the batch."""
+    if not loaded:
+        return ALREADY_REGISTERED if batch_rows else EMPTY
+    return PENDING_ROWS_LOADED if is_related else FULL_LOAD

@@ -1,24 +1,26 @@
-"""Building and extending the table of scored reviews. A review that is already scored never reaches the model."""
+"""Building and extending the table of scored reviews. A review that is already scored never reaches the model.
+
+The jobs that score whole review tables follow their loads, and do not open one that they have finished.
+"""
 
 from datetime import date, datetime
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.functions.fields import constant
-from reviewmill.functions.rows import fingerprint
+from reviewmill.jobs.backlog import Backlog, ChunkPlan, reviews_with_text
 from reviewmill.jobs.run import COMPLETE, NOTHING_TO_UPDATE, PENDING, PENDING_ROWS_LOADED, Outcome, Run, open_warehouse
-from reviewmill.operators.incremental import Batch, Partition, in_partitions, recent_months
-from reviewmill.operators.reviews import union_providers, with_text
+from reviewmill.operators.incremental import Batch, in_partitions, recent_months
+from reviewmill.operators.reviews import union_providers
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import concurrently, output_path, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked
 from reviewmill.sources.readers import read_csv
+from reviewmill.sources.side_tables import stored_fingerprints, stored_ids
 from reviewmill.sources.warehouse import G_REVIEWS, SCORED_REVIEWS, TOPIC_INPUT, Y_REVIEWS, Warehouse
 from reviewmill.sources.writers import write_csv
 
@@ -32,17 +34,12 @@ __all__ = [
 ]
 
 
-def reviews_with_text(warehouse: Warehouse) -> DataFrame:
-    """What there is to score: the rows of both stored review tables that have a text."""
-    return with_text(union_providers(warehouse.read(G_REVIEWS), warehouse.read(Y_REVIEWS)))
-
-
 def score_stored_reviews(
     spark: SparkSession, warehouse: str, model: SentimentModel, now: datetime | None = None
 ) -> Run:
     """Score every review of both review tables that the scored table lacks, in one load."""
     run = Run(Warehouse(spark, warehouse), now)
-    run.load(SCORED_REVIEWS, spread(reviews_with_text(run.warehouse)), finish=partial(score, model=model))
+    Backlog(run.warehouse, SCORED_REVIEWS).load(run, lambda reviews: score(spread(reviews), model))
     return run
 
 
@@ -78,7 +75,7 @@ def score_recent_reviews(
 
     Only those months of the review tables and of the scored table are read. `source` limits the job to one provider.
     """
-    run, by_month = Run(Warehouse(spark, warehouse), now, touched_only=True), SCORED_REVIEWS.partition_by
+    run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
     recent = in_partitions(reviews_with_text(run.warehouse), by_month, recent_months(as_of, look_back_days))
     batch = Batch.of(recent.where(F.col("source") == source) if source else recent, by_month)
     if run.load(SCORED_REVIEWS, batch, finish=partial(score, model=model)).rows_loaded:
@@ -88,17 +85,15 @@ def score_recent_reviews(
     return run
 
 
-def _chunk_of_row(reviews: DataFrame, chunks: int) -> Column:
-    """Which of `chunks` near-equal parts a review is in: they follow the calendar, and cut a month by row hash.
+def _score_chunks(warehouse: Warehouse, plan: ChunkPlan, chunks: list[int], model: SentimentModel) -> int:
+    """Commit each of some chunks as a load of its own, and return how many rows they added."""
+    with stored_fingerprints(warehouse, SCORED_REVIEWS) as scored:
 
-    So a chunk touches few months, a busy month is shared by several chunks, and the copies of a row stay together.
-    """
-    month = F.concat_ws("-", F.zeroifnull("year"), F.lpad(F.zeroifnull("month"), 2, "0"))
-    sizes = dict(sorted(reviews.groupBy(month).count().collect()))
-    spans = {name: [end - sizes[name], sizes[name]] for name, end in zip(sizes, accumulate(sizes.values()))}
-    span = constant(spans, "map<string,array<bigint>>")[month]
-    place = span[0] + F.pmod(F.xxhash64(*reviews.columns), span[1])
-    return F.call_function("div", place * chunks, F.lit(max(sum(sizes.values()), 1)))
+        def score_chunk(chunk: int) -> int:
+            unscored = spread(plan.lacking([chunk], scored))
+            return warehouse.append(SCORED_REVIEWS, score(unscored, model), plan.load_id(chunk))
+
+        return sum(concurrently(warehouse.spark, *(partial(score_chunk, chunk) for chunk in chunks)))
 
 
 def score_in_chunks(
@@ -111,33 +106,29 @@ def score_in_chunks(
 ) -> Run:
     """Score both review tables in separately committed chunks, so that a stop loses little of a long model's work.
 
-    The scored table is the job's only record of progress: a rerun scores whatever that lacks, including reviews that
-    were loaded in the meantime. `stop_after` ends the run after so many chunks. A run that gets to the end compares the
-    tables afresh, and logs `complete` only if nothing is missing.
+    The loads that are not scored yet are cut into `chunks`. A rerun finishes those, opening only the months of the
+    chunks that are missing, and then goes on with whatever was loaded in the meantime. `stop_after` ends the run after
+    so many chunks. A run that gets to the end compares its chunks with the table afresh, and logs `complete` only if
+    nothing is missing.
     """
-    run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
-
-    def lacking(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("fingerprint", fingerprint(SCORED_REVIEWS.identity))
-        return keyed.join(stored.select("fingerprint"), "fingerprint", "left_anti").drop("fingerprint")
-
-    reviews, scored = reviews_with_text(run.warehouse), run.warehouse.read_to_compare(SCORED_REVIEWS)
-    chunk_of_row = _chunk_of_row(reviews, chunks)
-    pending = lacking(reviews.withColumn("chunk", chunk_of_row), scored).groupBy("chunk")
-    remaining = sorted(pending.agg(F.collect_set(F.array(*by_month))).collect())
-
-    def score_chunk(chunk: int, months: list[Partition]) -> int:
-        rows = in_partitions(reviews, by_month, months).where(chunk_of_row == chunk)
-        unscored = lacking(rows, in_partitions(scored, by_month, months))
-        return run.warehouse.append(SCORED_REVIEWS, score(spread(unscored), model))
-
-    loaded = concurrently(spark, *(partial(score_chunk, *chunk) for chunk in remaining[:stop_after]))
-    if left := len(remaining) - len(loaded):
-        outcome = Outcome(SCORED_REVIEWS.name, PENDING_ROWS_LOADED, sum(loaded), message=f"{left} chunks are left")
+    run, loaded, missing, left = Run(Warehouse(spark, warehouse), now), 0, 0, 0
+    while not missing and (plan := Backlog(run.warehouse, SCORED_REVIEWS).plan(chunks)):
+        remaining = plan.remaining()
+        chosen = remaining[:stop_after]
+        loaded += _score_chunks(run.warehouse, plan, chosen, model)
+        if left := len(remaining) - len(chosen):
+            break
+        stop_after = stop_after and stop_after - len(chosen)
+        with stored_fingerprints(run.warehouse, SCORED_REVIEWS) as scored:
+            missing = plan.lacking(chosen, scored).count()
+        if not missing:
+            plan.mark_done()
+
+    stored_ids(run.warehouse, SCORED_REVIEWS)
+    if left:
+        run.record(Outcome(SCORED_REVIEWS.name, PENDING_ROWS_LOADED, loaded, message=f"{left} chunks are left"))
     else:
-        missing = lacking(reviews_with_text(run.warehouse), run.warehouse.read_to_compare(SCORED_REVIEWS)).count()
-        outcome = Outcome(SCORED_REVIEWS.name, PENDING if missing else COMPLETE, sum(loaded), missing_rows=missing)
-    run.record(outcome)
+        run.record(Outcome(SCORED_REVIEWS.name, PENDING if missing else COMPLETE, loaded, missing_rows=missing))
     return run
 
 

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from reviewmill.jobs import conform, layers, layers_sql, loading, scoring
 from reviewmill.jobs.run import RunFailed
@@ -19,36 +18,24 @@ from reviewmill.settings import Study
 from reviewmill.sources.inputs import ConflictingInput, Inputs, Location, MissingInput, read
 from reviewmill.sources.warehouse import AUDIT_LOG, G_REVIEWS, SCORED_REVIEWS, Y_REVIEWS, feed_days_table, raw_table
 from reviewmill.sources.writers import write_csv
-from tests.support import assert_matches_sql, assert_same_rows, frame, inputs_of, write_datasets
+from tests.support import (
+    BrokenModel,
+    assert_matches_sql,
+    assert_same_rows,
+    damage,
+    data_files,
+    frame,
+    inputs_of,
+    write_datasets,
+)
 
 TODAY = date(2024, 1, 5)
 
 
-class BrokenModel:
-    """Fails on the first text that it is given."""
-
-    def with_logits(self, reviews, cleaned):
-        failure = F.when(cleaned.isNotNull(), F.raise_error(F.lit("model is down"))).cast("double")
-        return reviews.withColumns({"negative_logit": failure, "positive_logit": failure})
-
-
 def descriptions(run) -> dict[str, str]:
     return {line.dataset: line.description for line in run.log().collect()}
 
 
-def data_files(warehouse) -> set[Path]:
-    return {path for path in Path(warehouse.root).rglob("*.parquet") if AUDIT_LOG.name not in path.parts}
-
-
-def damage(files) -> None:
-    """Overwrite files with made-up rubbish, so that reading them fails, but leave their size and time as they were."""
-    assert files
-    for path in files:
-        before = path.stat()
-        path.write_bytes(b"?" * before.st_size)
-        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def y_item(item_id: int, day: str, *published: str) -> dict:
     entries = [{"user_ids": f"u{item_id}", "fechas": each, "stars": "5", "reviews": "Good"} for each in published]
     return {"item_id": item_id, "business_id": "y", "fetched_at": f"{day}T08:00:00", "reviews": entries}
