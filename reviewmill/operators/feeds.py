@@ -13,6 +13,8 @@ from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.operators.places import NO_PLACE
 from reviewmill.operators.reviews import as_review_rows, with_text
 
+_DELIVERED = "store_key", "user_id", "stars", "text", "written", "posted"
+
 
 def fetched_since(day: date) -> Column:
     """Whether an item was fetched on or after `day`."""
@@ -66,10 +68,14 @@ def store_keys(crosswalk: DataFrame) -> Lookup:
     return Lookup.saved(crosswalk.select(store_key.alias("store_key"), "business_id").distinct())
 
 
+def conform_g_deliveries(entries: DataFrame, stores: Lookup) -> DataFrame:
+    """G's entries with text, batch or streaming, as conformed reviews of each store at their place."""
+    return as_review_rows(join_lookup(with_text(entries).select(*_DELIVERED), stores, "store_key"), "G")
+
+
 def conform_g_entries(entries: DataFrame, stores: Lookup) -> DataFrame:
-    """G's entries with text as conformed reviews: once however often delivered, for each store at their place."""
-    delivered = "store_key", "user_id", "stars", "text", "written", "posted"
-    return as_review_rows(join_lookup(with_text(entries).selectExpr(*delivered).distinct(), stores, "store_key"), "G")
+    """As `conform_g_deliveries`, with each entry once however often it was delivered."""
+    return conform_g_deliveries(with_text(entries).select(*_DELIVERED).distinct(), stores)
 
 
 def conform_y_entries(entries: DataFrame) -> DataFrame:
@@ -93,6 +99,19 @@ def delivery_delays(entries: DataFrame) -> DataFrame:
     )
 
 
+def daily_visits(items: DataFrame, store_column: str) -> DataFrame:
+    """Per `store_key` and `day` of items with a `fetch_date`: whether a visit `succeeded`, and the `failures`.
+
+    A visit failed if it brought no list of reviews, or reports an error. An empty list is a success.
+    """
+    # One field's list is null just when the whole list is, and asking for it leaves the texts unread.
+    failed = F.isnull("reviews.stars")
+    if "has_error" in items.columns:
+        failed |= F.col("has_error").eqNullSafe(True)
+    visits = items.groupBy(F.col(store_column).alias("store_key"), F.col("fetch_date").alias("day"))
+    return visits.agg(F.bool_or(~failed).alias("succeeded"), F.count_if(failed).alias("failures"))
+
+
 def zip_lists(items: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     """Pair parallel lists by position into one row each; `lists` maps a list column to the name of its values.
 

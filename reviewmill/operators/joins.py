@@ -17,6 +17,7 @@ _COMPRESSION = 8
 # What a row takes in a broadcast hash table beyond its values.
 _ROW_OVERHEAD = 48
 _HOT_KEYS = 1000
+_SALTS = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -62,10 +63,16 @@ def join_lookup(
     A small lookup is broadcast. Of a large one, only the part for the most frequent keys is: their rows stay where
     they are, and the others, none of whose keys can have over a thousandth of the rows, are shuffled. That takes
     several passes over `rows`, so they are checkpointed first, unless they come straight from `stored` data.
+
+    A stream's frequent keys cannot be known in advance, so the rows of each of its keys are dealt to sixteen tasks.
     """
     keys, lookup = [on] if isinstance(on, str) else list(on), Lookup.of(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.table), keys, how)
+    if rows.isStreaming:
+        salted = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+        return dealt.join(salted, [*keys, "_salt"], how).drop("_salt")
 
     rows = rows if stored else checkpoint(rows)
     # A hash also stands for null keys, and a collision merely treats one more key as frequent.

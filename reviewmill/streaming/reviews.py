@@ -1,9 +1,5 @@
-"""Streams that append reviews to the warehouse.
+"""Streams that append reviews to the warehouse. None has a watermark, so a review may be any amount late."""
 
-None has a watermark: the stored table itself tells which rows were seen, so a review may be any amount late.
-"""
-
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill.functions.dates import from_epoch_millis
 from reviewmill.functions.text import clean_text
-from reviewmill.jobs.run import ALREADY_REGISTERED, EMPTY, FULL_LOAD, PENDING_ROWS_LOADED, Outcome, Run
+from reviewmill.jobs.run import Run
 from reviewmill.operators import feeds, reviews
-from reviewmill.operators.incremental import Batch
 from reviewmill.operators.joins import Lookup
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
-from reviewmill.session import checkpoint
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data
-from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Table, Warehouse
+from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Warehouse
+from reviewmill.streaming.distinct import append_distinct
 from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
 
 __all__ = ["stream_y_reviews", "stream_feed_reviews", "stream_sentiment"]
@@ -45,29 +40,6 @@ def stream_y_reviews(
     return start(read_landing(spark, data, "y_reviews", pace), target, "y_dump", commit, pace)
 
 
-def _commit_unseen(
-    run: Run,
-    table: Table,
-    rows: DataFrame,
-    load_id: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Append the distinct rows that the table lacks, and log the batch.
-
-    Of the table, only the fingerprints of the batch's months are read.
-    """
-    target = run.warehouse
-    description, loaded, earlier = ALREADY_REGISTERED, 0, target.loads(table)
-    if load_id not in earlier:
-        batch = Batch.of(rows.distinct(), table.partition_by)
-        loaded = target.append(table, finish(batch.unseen_in(target.read_to_compare(table, earlier))), load_id)
-        if loaded:
-            description = PENDING_ROWS_LOADED if earlier else FULL_LOAD
-        elif not batch.size:
-            description = EMPTY
-    run.record(Outcome(table.name, description, loaded, load_id=load_id))
-
-
 def stream_feed_reviews(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, pace: Pace = DRAIN
 ) -> StreamingQuery:
@@ -75,16 +47,10 @@ def stream_feed_reviews(
 
     The crosswalk of G's place ids is fixed when the stream starts.
     """
-    run, stores = Run(Warehouse(spark, warehouse)), BrandTables(spark, data, study).feed_stores
-
-    def commit(entries: DataFrame, load_id: str) -> None:
-        entries = checkpoint(entries)
-        g_reviews = feeds.conform_g_entries(entries.where("source = 'G'"), stores)
-        y_reviews = feeds.conform_y_entries(entries.where("source = 'Y'"))
-        _commit_unseen(run, FEED_REVIEWS, reviews.union_providers(g_reviews, y_reviews), load_id)
-
-    landed = feeds.all_entries(read_landing(spark, data, "g_feed", pace), read_landing(spark, data, "y_feed", pace))
-    return start(landed, run.warehouse, FEED_REVIEWS.name, commit, pace)
+    g_feed, y_feed = read_landing(spark, data, "g_feed", pace), read_landing(spark, data, "y_feed", pace)
+    g_reviews = feeds.conform_g_deliveries(feeds.g_entries(g_feed), BrandTables(spark, data, study).feed_stores)
+    delivered = reviews.union_providers(g_reviews, feeds.conform_y_entries(feeds.y_entries(y_feed)))
+    return append_distinct(delivered, Run(Warehouse(spark, warehouse)), FEED_REVIEWS, pace)
 
 
 def stream_sentiment(
@@ -93,8 +59,7 @@ def stream_sentiment(
     """Score the G reviews of all stores as they land. Only those that `scored_g_dump` lacks reach the model."""
     run, posted = Run(Warehouse(spark, warehouse)), from_epoch_millis(F.col("time"))
     with_sentiment = partial(score, model=model or default_model(spark, data), cleaned=clean_text("text"))
-    commit = partial(_commit_unseen, run, SCORED_G_DUMP, finish=with_sentiment)
 
     landed = read_landing(spark, data, "g_reviews", pace).select("gmap_id", "user_id", "time", "rating", "text")
     dated = reviews.with_text(landed).withColumns({"year": F.year(posted), "month": F.month(posted)})
-    return start(dated, run.warehouse, SCORED_G_DUMP.name, commit, pace)
+    return append_distinct(dated, run, SCORED_G_DUMP, pace, finish=with_sentiment)
