@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill import schemas
-from reviewmill.jobs import conform, layers, loading, scoring, storage, training
+from reviewmill.jobs import conform, layers, loading, publishing, scoring, storage, training
 from reviewmill.jobs.run import Run, RunFailed
 from reviewmill.operators.neural import load_onnx_classifier
 from reviewmill.operators.sentiment import SentimentModel
@@ -26,7 +26,7 @@ from reviewmill.streaming import reviews as review_streams
 from reviewmill.streaming import totals as total_streams
 from reviewmill.streaming.landing import DRAIN, Pace
 
-_JOBS = conform, loading, scoring, training, layers, storage, review_streams, total_streams
+_JOBS = conform, loading, scoring, training, layers, publishing, storage, review_streams, total_streams
 _REPORTS = quality, reconciliation, ratings, market, stores, scraping, text, sentiment, topics
 
 COMMANDS: dict[str, Callable[..., Any]] = {
@@ -53,18 +53,21 @@ def _text_list(option: str) -> list[str]:
 # The arguments that are a single option of the same name: what reads the option's value, and its help text.
 _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "as_of": (date.fromisoformat, "the day to look back from, as YYYY-MM-DD"),
+    "buckets": (int, "how many buckets a new table gets; 0 for a table without fingerprints"),
     "by": (_text_list, "comma-separated columns to group by"),
     "cap_bytes": (int, "the most that the rows of one file may take in memory"),
     "chunks": (int, "how many separately committed chunks to work in"),
+    "conformed": (json.loads, 'JSON: the Parquet datasets to publish, such as {"g_reviews": "/conformed/g"}'),
     "css_class": (str, "the class to look for"),
     "csv": (str, "the export to load"),
+    "database": (str, "the catalog's database; without it, the current one"),
     "datasets": (_text_list, "comma-separated dataset names"),
     "day": (date.fromisoformat, "the first day whose feed items are taken, as YYYY-MM-DD"),
-    "first_day": (date.fromisoformat, "the first day to take, as YYYY-MM-DD; without it, from the beginning"),
+    "first_day": (date.fromisoformat, "the first day to take, as YYYY-MM-DD"),
     "first_test_year": (int, "reviews from this year on are held out"),
     "g_csv": (str, "the export of the G review table"),
     "industry": (_industry, 'JSON, such as {"include": ["pizza"], "exclude": ["oven"]}'),
-    "last_day": (date.fromisoformat, "the last day to take, as YYYY-MM-DD; without it, to the end"),
+    "last_day": (date.fromisoformat, "the last day to take, as YYYY-MM-DD"),
     "limit_bytes": (int, "files larger than this are split"),
     "look_back_days": (int, "the months that so many days touch are covered"),
     "max_km": (float, "the greatest distance that still matches"),
@@ -74,6 +77,7 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "model_folder": (str, "where the model is saved"),
     "n": (int, "how many to list"),
     "n_topics": (int, "how many topics to find"),
+    "names": (json.loads, 'JSON: other table names, such as {"g_reviews": "map_reviews"}'),
     "now": (datetime.fromisoformat, "the time to put in the audit log"),
     "out": (str, "the folder to write into"),
     "pattern": (str, "a regular expression to find in categories"),
@@ -86,6 +90,7 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "stop_words": (_text_list, "comma-separated words to use in place of the lexicon's"),
     "stores": (_text_list, "comma-separated store ids"),
     "table": (str, "the name of a warehouse table"),
+    "tables": (_text_list, "comma-separated names of catalog tables"),
     "tag": (str, "the tag to look for"),
     "target_stars": (float, "the mean rating that a store should reach"),
     "warehouse": (str, "the warehouse's root folder"),
