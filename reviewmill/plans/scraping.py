@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from reviewmill import schemas
 from reviewmill.operators import feeds, pages
 from reviewmill.operators.columns import union_labelled
+from reviewmill.operators.gaps import missed_runs
+from reviewmill.operators.joins import join_lookup
 from reviewmill.operators.pages import Y_SELECTORS, ReviewSelectors
 from reviewmill.plans.brand import BrandTables
 from reviewmill.session import checkpoint, output_path
-from reviewmill.settings import DEFAULT_STUDY, REPORT_DAY, Study
-from reviewmill.sources.inputs import Data, read, read_spread
+from reviewmill.settings import DEFAULT_STUDY, FIRST_SCRAPE_DAY, REPORT_DAY, Study
+from reviewmill.sources.inputs import Data, read, read_days, read_spread
 from reviewmill.sources.readers import read_json_documents
-from reviewmill.sources.writers import write_json_documents, write_lines
+from reviewmill.sources.writers import publish_csv, write_json_documents, write_lines
 
 __all__ = [
     "listing_urls",
@@ -24,6 +26,7 @@ __all__ = [
     "extract_element",
     "pages_to_feed",
     "feed_reviews_since",
+    "find_scrape_gaps",
 ]
 
 
@@ -79,3 +82,34 @@ def feed_reviews_since(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     entries = feeds.all_entries(read(spark, data, "g_feed"), read(spark, data, "y_feed"))
     new = feeds.published_since(entries, as_of - timedelta(days=1))
     return new.select("source", "item_id", "entry_index", "store_key", "user_id", "review_date", "text")
+
+
+def find_scrape_gaps(
+    spark: SparkSession,
+    data: Data,
+    study: Study = DEFAULT_STUDY,
+    first_day: date = FIRST_SCRAPE_DAY,
+    last_day: date = REPORT_DAY,
+    out: str | None = None,
+) -> DataFrame:
+    """The runs of days on which no visit to one of the brand's stores succeeded, with the failed visits in each.
+
+    Closed stores count too, and one that was never visited has the whole period as its gap. The gaps are also written
+    to `out/scrape_gaps`, as a CSV work list per provider.
+    """
+    brand = BrandTables(spark, data, study)
+    g_visits, y_visits = (
+        feeds.daily_visits(read_days(spark, data, feed, first_day, last_day), store_column)
+        for feed, store_column in (("g_feed", "place_id"), ("y_feed", "business_id"))
+    )
+    y_stores = brand.y_listings.selectExpr("business_id AS store_key", "business_id").distinct()
+    visits = {
+        "G": join_lookup(g_visits, brand.feed_stores, "store_key"),
+        "Y": join_lookup(y_visits, y_stores, "store_key"),
+    }
+    listed = {"G": brand.g_listings.selectExpr("gmap_id AS business_id"), "Y": y_stores}
+
+    key, stores = ["source", "business_id"], union_labelled(listed, "source").drop("store_key").dropna().distinct()
+    days = join_lookup(union_labelled(visits, "source").drop("store_key"), stores, key, "left_semi")
+    gaps = missed_runs(days, stores, key, first_day, last_day).withColumnRenamed("failures", "failed_items")
+    return publish_csv(gaps, output_path(spark, out, "scrape_gaps"), ["business_id", "first_day"], ["source"])

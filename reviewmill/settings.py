@@ -40,6 +40,8 @@ Y_STATE_NAMES = {
 
 # The day that date-dependent reports describe unless they are given another.
 REPORT_DAY = date(2024, 1, 5)
+# The day since which every store is meant to be scraped daily.
+FIRST_SCRAPE_DAY = date(2023, 12, 27)
 
 # The facet values that the topic explorer starts with.
 FOCUS = {"year": (2020, 2021), "state": ("california", "florida", "pennsylvania")}

@@ -66,6 +66,7 @@ SQL_OF = {
     stores.store_ratings_across_providers: stores_sql.RATINGS_ACROSS_PROVIDERS,
     scraping.listing_urls: scraping_sql.LISTING_URLS,
     scraping.feed_reviews_since: scraping_sql.NEW_FEED_REVIEWS,
+    scraping.find_scrape_gaps: scraping_sql.SCRAPE_GAPS,
     text.clean_review_text: text_sql.CLEANED_TEXTS,
     text.content_tokens: text_sql.CONTENT_TOKENS,
     text.build_vocabulary: text_sql.VOCABULARY,
@@ -104,7 +105,8 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkwa
 @pytest.mark.parametrize(
     "query",
     [layers.build_review_layers, stores.match_by_name, stores.link_store_listings, text.bag_of_words]
-    + [quality.empty_elite_share, quality.duplicate_counts, quality.distinct_counts, quality.validate_raw_reviews],
+    + [quality.empty_elite_share, quality.duplicate_counts, quality.distinct_counts, quality.validate_raw_reviews]
+    + [scraping.find_scrape_gaps],
     ids=name_of,
 )
 def test_empty_input_is_no_error(spark, empty, query):
