@@ -209,7 +209,8 @@ def build_index(
     spark.createDataFrame(planned).coalesce(1).write.parquet(f"{index.folder}/directory")
 
     others = [name for name in docs.columns if name != text] if store_records else []
-    payload = [F.struct(*(docs[f"`{name}`"] for name in others)).alias("others")] if others else []
+    quoted = ("`" + name.replace("`", "``") + "`" for name in others)
+    payload = [F.struct(*quoted).alias("others")] if others else []
     entries = docs.select(
         _key(text, hash_of),
         F.col(id).alias("keep_id"),
@@ -236,9 +237,9 @@ def build_index(
 def find_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `docs`: (doc_id, keep_id, group_size, kept, text_sha256).
 
-    Texts are equal if their bytes are, and null counts as empty. Of equal texts the largest id stays; a null id stays
-    only if its group has no other. Rows that repeat both id and text all count, and all get the same answer. Other
-    columns are ignored, and no rows give no rows.
+    Texts of any length are equal if all their bytes are, and null counts as empty. Of equal texts the largest id stays;
+    a null id stays only if its group has no other. Rows that repeat both id and text all count, and all get the same
+    answer. Other columns are ignored, and no rows give no rows.
     """
     probes = _probes(docs, id, text, F.xxhash64)
     return build_index(docs, id=id, text=text, sized_keys=probes.select("key", "bytes")).answer(probes)

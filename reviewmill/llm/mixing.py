@@ -170,7 +170,7 @@ class Mix:
 
     A rate is rounded up or down by a hash of id and text, so reruns agree and repeated rows are treated alike. A source
     misses its target by at most half the tokens of one of its 4,096 priority classes, which for a small source is half
-    a document. Other columns are only carried along, and no rows give no rows.
+    a document, since a text of any length is taken whole. Other columns are only carried along; no rows give no rows.
     """
 
     def __init__(

@@ -126,8 +126,8 @@ def fit_span_classifier(docs: DataFrame, candidates: Column | str) -> SpanClassi
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, spans) per row of `docs`, from a classifier that is fitted on these same texts.
 
-    A null or empty text has no spans. Rows are never grouped by id, so null and repeated ids pass through. Other
-    columns are ignored, and no rows give no rows.
+    A null or empty text has no spans, and one of any length is searched to its end. Rows are never grouped by id, so
+    null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     proposed = checkpoint(docs.select(F.col(id).alias("doc_id"), candidates_in(text).alias("candidates")))
     return proposed.select("doc_id", fit_span_classifier(proposed, "candidates").spans("candidates").alias("spans"))

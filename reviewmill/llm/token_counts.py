@@ -33,6 +33,8 @@ def load_vocabulary(path: str | None = None) -> list[bytes]:
 
     The default is the multilingual byte-level vocabulary in the folder that `TOKENIZER_DIR` names.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a vocabulary file, or set TOKENIZER_DIR to the folder that holds {_DEFAULT_VOCABULARY}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
     entries = [line.split()[0] for line in file.read_bytes().splitlines() if line.strip()]
     if file.suffix == ".tiktoken":

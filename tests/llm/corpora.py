@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import shutil
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.llm.corpus import held_out, read_table
 from tests.support import assert_same_rows, frame
 
 # Names that the operators use for columns of their own, and some that need quoting.
@@ -17,6 +19,7 @@ CLASHING_NAMES = (
     *"part mask first_id removed vector number query depth band top high low tokens ancestors parent".split(),
     "with.dot",
     "with space",
+    "with`backtick",
 )
 ODD_TEXTS = (None, "", " \t\n", "?!", "é", "\x00", "😀 a b c", "İstanbul ǅ ẞ")
 
@@ -43,6 +46,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple], columns: str = "doc_id
     return with_clashing_columns(frame(spark, columns, rows)).repartition(3)
 
 
+def with_held_out_labels_flipped(spark: SparkSession, folder: str, copy: Path) -> str:
+    """A copy of a corpus in which every held-out label is the opposite."""
+    shutil.copy(Path(folder, "documents.parquet"), copy)
+    flipped = {label: F.when(held_out(), 1 - F.col(label)).otherwise(F.col(label)) for label in ("quality", "toxic")}
+    read_table(spark, folder, "labels").withColumns(flipped).write.parquet(f"{copy}/labels.parquet")
+    return str(copy)
+
+
 def assert_rows_kept(actual: DataFrame, docs: DataFrame, expected: Iterable[tuple]) -> None:
     """`actual` has the columns of `docs`, and of its rows those that begin with the `expected` values."""
     assert actual.dtypes == docs.dtypes

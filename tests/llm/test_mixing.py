@@ -56,6 +56,30 @@ def test_rates_are_exponential_in_size_and_meet_extreme_targets(spark, request,
     assert np.allclose(listed.rate, np.exp(np.minimum(listed.tilt * listed["size"], np.log(3))))
 
 
+def rates_by_bisection(sizes: list[int], target: float, max_copies: int) -> np.ndarray:
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        rates = np.exp(np.minimum((low + high) / 2 * np.array(sizes), np.log(max_copies)))
+        low, high = ((low + high) / 2, high) if rates @ sizes < target else (low, (low + high) / 2)
+    return rates
+
+
+def test_targets_and_rates_are_those_of_pouring_and_bisecting(spark):
+    chance = random.Random(1)
+    sizes = {f"s{n}": [chance.randint(1, 60) for _ in range(chance.randint(3, 90))] for n in range(8)}
+    ceilings, weights = np.array([2 * sum(own) for own in sizes.values()]), np.resize([3, 1, 2], len(sizes))
+    targets = np.zeros(len(sizes))
+    for _ in sizes:
+        open_weights = weights * (targets < ceilings)
+        poured = (0.75 * ceilings.sum() - targets.sum()) * open_weights / open_weights.sum()
+        targets = np.minimum(targets + poured, ceilings)
+
+    shares = Mix(corpus_of(spark, sizes), RECIPE).shares().toPandas().sort_values("doc_id")
+    assert np.allclose(shares.groupby("source").target.first(), targets) and (targets == ceilings).any()
+    expected = np.concatenate([rates_by_bisection(own, target, 2) for own, target in zip(sizes.values(), targets)])
+    assert np.allclose(shares.rate, expected, atol=1e-3)
+
+
 def test_odd_rows_have_defined_shares_and_reruns_agree(spark):
     odd = [(1000 + n, text, "odd") for n, text in enumerate(ODD_TEXTS)] + [(2000, None, "wordless")]
     docs = corpus_of(spark, {"ties": [7] * 300, "long": [200_000, 3]}, [*odd, *[(None, "same row", "ties")] * 2])

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from reviewmill.llm import reports
 from reviewmill.llm.corpus import read_table
 from reviewmill.llm.quality import STATISTICS, FourierFeatures, describe, fit_quality, isotonic_curve, statistics_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_held_out_labels_flipped
+from tests.support import assert_same_rows
 
 
 def test_statistics_of_a_small_text():
@@ -54,6 +55,27 @@ def test_partition_sums_give_the_ridge_solution_and_it_separates_a_ring(spark):
     assert np.mean([label == (score >= 0.5) for label, score in tested]) > 0.95
 
 
+def test_the_calibration_is_that_of_fitting_again_without_each_row(spark):
+    points = np.zeros((60, len(STATISTICS)))
+    points[:, :2] = np.random.default_rng(0).normal(size=(60, 2))
+    good = (points[:, 0] + np.random.default_rng(1).normal(size=60) > 0).astype(int)
+    table = documents(spark, zip(points.tolist(), good.tolist()), "statistics array<double>, quality int")
+    model = fit_quality(table, "statistics", feature_count=16, ridge=0.1)
+
+    mapped, pools = model.features.of(points), {}
+    for row in range(60):
+        others, residuals = np.delete(mapped, row, axis=0), np.delete(good, row) - good.mean()
+        weights = np.linalg.pinv(others.T @ others + 0.1 * np.eye(16)) @ others.T @ residuals
+        pools.setdefault(round((good.mean() + mapped[row] @ weights) / 0.005) * 0.005, []).append(good[row])
+    curve = isotonic_curve([(score, sum(labels), len(labels)) for score, labels in sorted(pools.items())])
+    assert np.allclose((model.scores, model.chances), curve)
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    flipped = with_held_out_labels_flipped(spark, sample, tmp_path)
+    assert_same_rows(reports.quality_scores(spark, flipped), reports.quality_scores(spark, sample))
+
+
 def scores(spark, labelled: list[tuple], texts: list[str | None]) -> list[float]:
     model = fit_quality(documents(spark, labelled, "text string, quality int"), statistics_of("text"))
     scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
