@@ -1,15 +1,21 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
-A disguised word has many readings: `1` may be i, l or itself, a separator may be padding, a letter may be an echo of
-the one before. The readings form a lattice, and the Viterbi algorithm finds the one that is likeliest under the channel
-and a character language model of the corpus together. Text that has only one reading is passed through.
+A text has many readings: `1` may be i, l or itself, any gap between two words may be padding, and any letter may be an
+echo of the one before. The readings form a lattice, and the Viterbi algorithm finds the one that is likeliest under the
+channel and a character language model of the corpus together.
+
+Nearly all of a text means what it says, so the lattice is pruned first. Array operations work out what the model would
+gain from each single deletion. The search covers the words where that pays for much of it, and those that the channel
+charges for as they stand.
 """
 
 import functools
 import math
 import re
-import string
+import sys
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +27,58 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "€": "e", "*": "aeiou",
 }
-# What is put between the characters of a word that is spelled out.
-SEPARATORS = " ._-*"
+# Those that are also put between letters.
+_PADDING_SIGNS = "|+*"
 
-# The language model sees a word boundary, a to z, and one symbol for each byte of any character beyond ASCII.
-_ORDER, _SYMBOLS, _BOUNDARY, _FOREIGN = 4, 28, 0, 27
+# The language model sees a word boundary, a to z, and five symbols that all other letters share by their code point.
+_ORDER, _SYMBOLS, _BOUNDARY, _FOREIGN = 4, 32, 0, 27
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_SYMBOL_OF_BYTE = bytes(
-    _FOREIGN if byte > 127 else string.ascii_lowercase.find(chr(byte).lower()) + 1 for byte in range(256)
-)
 _COUNTED_AT_ONCE = 2 * 1024 * 1024
+# A word may also be unknown to the model, and then all symbols are equally likely. Nothing is deleted from such a word.
+_UNKNOWN = -1
+UNKNOWN_WORD_COST, UNKNOWN_SYMBOL_COST = -math.log(0.001), math.log(_SYMBOLS)
 
 # What the channel charges, as negative log probabilities. A sign that is meant as itself pays for being that very sign.
-_LOOKALIKE_COST, _ECHO_COST, _PADDING_COST, _SIGN_COST = (-math.log(chance) for chance in (0.3, 0.2, 0.9, 0.002))
-_REMEMBERED_STRETCHES, _MAX_REMEMBERED_CHARS = 50_000, 64
-
-_SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
-_LETTER = r"[^\W\d_]"
-_GLYPH = f"(?:{_LETTER}|{_SIGN})"
-_SEPARATOR = f"[{re.escape(SEPARATORS)}]"
-_WORD_CHARACTER = f"[\\w{re.escape(''.join(LOOKALIKES))}]"
-# Three or more single characters with separators between them; or a word with a sign next to a letter, or with a letter
-# that comes three times, or with three doubled letters in a row. Exclamation marks after a word are just that.
-DISGUISED = re.compile(
-    f"(?<!{_WORD_CHARACTER})(?:"
-    f"{_GLYPH}(?:{_SEPARATOR}{_GLYPH}(?!\\w)){{2,}}"
-    f"|(?:{_SIGN}++{_LETTER}|{_LETTER}++(?!!++(?!\\w)){_SIGN}|\\w*?({_LETTER})\\1(?:\\1|(?:({_LETTER})\\2){{2}}))"
-    f"{_WORD_CHARACTER}*(?<!!))"
-)
-_PLAIN_LETTERS = re.compile(f"(?:({_LETTER})(?!\\1))*")
-# By code point. The last entry stands for all higher ones.
-_IS_SIGN, _IS_SEPARATOR = (
-    np.isin(np.arange(ord(max(characters)) + 2), [*map(ord, characters)]) for characters in (LOOKALIKES, SEPARATORS)
-)
+_LOOKALIKE_COST, _SIGN_COST = -math.log(0.3), -math.log(0.002)
+# One gap or doubled letter is seldom a disguise. In a word that is spelled out or drawn out, it mostly is.
+_STRAY_COST, _PADDING_COST, _ECHO_COST = -math.log(0.003), -math.log(0.99), -math.log(0.2)
+_REMEMBERED, _MAX_REMEMBERED_CHARS = 50_000, 64
+
+_WORD = re.compile(f"((?:[^\\W_]|[{re.escape(''.join(LOOKALIKES))}])+)")
+_REPEATS = re.compile(r"(.)\1*")
+_PLAIN_LETTERS_OR_REPEATS = re.compile(r"(?:([^\W\d_])(?!\1))+|(.)\2*")
+
+# What a stretch of text may have been meant as, and what the channel charges for that.
+Alternatives = list[tuple[str, float]]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _symbol_table() -> np.ndarray:
+    """The model's symbol for each code point."""
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    symbols = ((_FOREIGN + codes % (_SYMBOLS - _FOREIGN)) * np.strings.isalpha(codes.view("U1"))).astype(np.uint8)
+    for first in "aA":
+        symbols[ord(first) :][: _FOREIGN - 1] = np.arange(1, _FOREIGN)
+    return symbols
+
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol from the fourth on, numbered with its context, which reaches back to its word's start at most."""
+    context = np.zeros(symbols[_ORDER - 1 :].shape, np.int32)
+    for back in range(_ORDER - 1):
+        latest = symbols[back : back + len(context)]
+        context = (context * _SYMBOLS + latest) * (latest != _BOUNDARY)
+    return context * _SYMBOLS + symbols[_ORDER - 1 :]
 
 
 def _symbols_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The symbols of all texts end to end, in pieces of bounded size that overlap by one context."""
-    pending = bytearray([_BOUNDARY] * (_ORDER - 1))
-    for content in (each.as_py() for batch in batches for each in batch.column(0)):
-        pending += (content + b" ").translate(_SYMBOL_OF_BYTE)
+    pending, symbol_of = bytearray([_BOUNDARY] * (_ORDER - 1)), _symbol_table()
+    for text in (each.as_py() for batch in batches for each in batch.column(0)):
+        pending += symbol_of.take(_code_points(text + " ")).tobytes()
         while len(pending) > _COUNTED_AT_ONCE:
             yield np.frombuffer(pending[:_COUNTED_AT_ONCE], np.uint8)
             del pending[: _COUNTED_AT_ONCE - _ORDER + 1]
@@ -70,12 +88,7 @@ def _symbols_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
     for symbols in _symbols_in_pieces(batches):
-        # A context reaches back to the start of its word and no further.
-        context = np.zeros(len(symbols) - _ORDER + 1, np.int32)
-        for back in range(_ORDER - 1):
-            latest = symbols[back : back + len(context)]
-            context = (context * _SYMBOLS + latest) * (latest != _BOUNDARY)
-        counts += np.bincount(context * _SYMBOLS + symbols[_ORDER - 1 :], minlength=len(counts))
+        counts += np.bincount(_grams(symbols), minlength=len(counts))
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
@@ -83,11 +96,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The cost, in nats, of each symbol (columns) after each context of three (rows), from the whole of all texts.
 
-    Tasks count into a table of fixed size, so at most 28^4 sums are collected. Witten-Bell smoothing blends each
+    Tasks count into a table of fixed size, so at most 32^4 sums are collected. Witten-Bell smoothing blends each
     context with the shorter ones, down to equal chances if there is no text at all.
     """
-    contents = docs.select(F.col(text).cast("binary").alias("content")).dropna()
-    sums = contents.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
+    texts = docs.select(F.make_valid_utf8(text).alias("text")).dropna()
+    sums = texts.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
     counts = np.zeros(_SYMBOLS**_ORDER)
     counts[sums[0].to_numpy()] = sums[1].to_numpy()
 
@@ -100,84 +113,143 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(chances).astype(np.float32)
 
 
-def disguised_words(text: str) -> Iterator[re.Match]:
-    """The matches of `DISGUISED`. The pattern is slow, so it is tried only on words in which array scans see a hint."""
-    codes, size = np.frombuffer(f"{text}\n\r\n\r\n".encode("utf-32-le"), np.uint32), len(text)
-    doubled, separator = codes[1:] == codes[:-1], _IS_SEPARATOR.take(codes, mode="clip")
-    hints = _IS_SIGN.take(codes[:size], mode="clip") | separator[1:][:size] & separator[3:][:size]
-    hints |= doubled[:size] & (doubled[1:][:size] | doubled[2:][:size] & doubled[4:][:size])
-    tried = 0
-    for hint in np.flatnonzero(hints).tolist():
-        for start in range(max(tried, text.rfind(" ", tried, hint)), hint + 1):
-            found = DISGUISED.match(text, start)
-            tried = found.end() if found else start + 1
-            if found:
-                yield found
-                break
-
-
-def readings(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """The lattice: for each character, what it may have been meant as and what the channel charges for that."""
-    spelled_out = len(stretch) > 4 and all(between in SEPARATORS for between in stretch[1::2])
-    previous, repeats = None, 0
-    for position, seen in enumerate(stretch):
-        if spelled_out and position % 2:
-            yield [("", _PADDING_COST), (seen, _SIGN_COST)]
-            continue
-        previous, repeats = seen, repeats + 1 if seen == previous else 0
-        literal = seen, 0.0 if seen.isalpha() else _SIGN_COST
-        if repeats > 1:
-            # No word has a letter three times in a row, and drawing a character out further is no surprise.
-            yield [literal, ("", 0.0)]
-            continue
-        lookalikes = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
-        yield [literal, *lookalikes, ("", _ECHO_COST)] if repeats else [literal, *lookalikes]
+def _character_readings(word: str, cut: re.Pattern) -> Iterator[Alternatives]:
+    """The readings of a word, `cut` into runs. A number is just that, and so are exclamation marks at the end."""
+    stem = word.rstrip("!") if any(map(str.isalpha, word)) else ""
+    runs = [(run[0][0], len(run[0])) if run[0][1:2] == run[0][0] else (run[0], 1) for run in cut.finditer(stem)]
+    is_stuttered = sum(length > 1 for _, length in runs) > 2
+    for seen, length in runs:
+        kept = [(seen, 0.0 if seen.isalpha() else _SIGN_COST)]
+        kept += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
+        yield [*kept, ("", _ECHO_COST)] if seen in _PADDING_SIGNS else kept
+        if length > 1:
+            yield [*kept, ("", _ECHO_COST if length > 2 or is_stuttered else _STRAY_COST)]
+        # No word has a letter three times in a row, and drawing a character out further is no surprise.
+        yield from [[(seen, _STRAY_COST), ("", 0.0)]] * (length - 2)
+    yield from ([(seen, 0.0)] for seen in word[len(stem) :])
+
+
+def _spelled_readings(singles: list[tuple[str, str]]) -> Iterator[Alternatives]:
+    """The readings of a word that is written as single characters, each with the gap after it, up to the last gap."""
+    whole, gaps = "".join(single for single, _ in singles), [gap for _, gap in singles[:-1]]
+    characters, padding = _character_readings(whole, _REPEATS), mode(gaps)
+    for single, gap in singles[:-1]:
+        yield from islice(characters, len(single))
+        yield [(gap, _STRAY_COST if gap == padding else 0.0), ("", _PADDING_COST)]
+    yield from characters
+
+
+def readings(stretch: str) -> Iterator[Alternatives]:
+    """The lattice: the readings of the characters of each word and of the gap after it, in order.
+
+    Three or more single characters in a row are read as one word that is spelled out, whatever stands between them.
+    """
+    before, *split = _WORD.split(stretch)
+    if before:
+        yield [(before, 0.0)]
+    for is_single, run in groupby(zip(split[::2], split[1::2]), lambda piece: len(piece[0].rstrip("!")) <= 1):
+        run = list(run)
+        if is_single and len(run) > 2 and any(word[0].isalpha() for word, _ in run):
+            words = [(_spelled_readings(run), run[-1][1])]
+        else:
+            words = ((_character_readings(word, _PLAIN_LETTERS_OR_REPEATS), gap) for word, gap in run)
+        for characters, gap in words:
+            yield from characters
+            if gap:
+                yield [(gap, 0.0), ("", _STRAY_COST)]
 
 
 class Decoder:
     """Restores texts under the `costs` of `fit_character_model`."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs = memoryview(costs.ravel())
-        self._recall = functools.lru_cache(_REMEMBERED_STRETCHES)(self.decode)
-
-    def advance(self, context: int, meant: str) -> tuple[int, float]:
-        """The context after `meant`, and what the language model charges for it. A word starts in context 0."""
-        cost = 0.0
-        for symbol in meant.encode().translate(_SYMBOL_OF_BYTE):
-            gram = context * _SYMBOLS + symbol
-            context, cost = (0 if symbol == _BOUNDARY else gram % _CONTEXTS), cost + self._costs[gram]
-        return context, cost
+        self._costs, self._symbol_of = costs.ravel(), _symbol_table()
+        self._is_sign = np.isin(np.arange(ord(max(LOOKALIKES)) + 2), [*map(ord, LOOKALIKES)])
+        self._single_costs, self._single_symbols = memoryview(self._costs), memoryview(self._symbol_of)
+        self._recall = functools.lru_cache(_REMEMBERED)(self.decode)
+
+    def _steps(self, state: int, meant: str) -> tuple[tuple[int, float], ...]:
+        """Where letters, a gap or nothing lead from a context, and what the model charges. Words start in context 0."""
+        if not meant:
+            return () if state == _UNKNOWN else ((state, 0.0),)
+        if state == _UNKNOWN:
+            return ((_UNKNOWN, UNKNOWN_SYMBOL_COST * len(meant)) if meant.isalpha() else (0, UNKNOWN_SYMBOL_COST),)
+        if not meant.isalpha():
+            return ((0, self._single_costs[state * _SYMBOLS + _BOUNDARY] if state else 0.0),)
+        context, cost = state, 0.0
+        for letter in meant:
+            gram = context * _SYMBOLS + self._single_symbols[ord(letter)]
+            context, cost = gram % _CONTEXTS, cost + self._single_costs[gram]
+        if state:
+            return ((context, cost),)
+        return (context, cost), (_UNKNOWN, UNKNOWN_WORD_COST + UNKNOWN_SYMBOL_COST * len(meant))
 
     def decode(self, stretch: str) -> str:
-        """The cheapest path through the lattice of a disguised word. One without any letter is a number, and stays."""
-        if not any(map(str.isalpha, stretch)):
-            return stretch
-        # Per context, the cost of the best path that ends in it and the path, as nested (earlier path, last reading).
+        """The cheapest path through the whole lattice of some words."""
+        # Per state, the cost of the best path that ends in it and the path, as nested (earlier path, last reading).
         best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for alternatives in readings(stretch):
+        for alternatives in chain(readings(stretch), [[(" ", 0.0)]]):
             earlier, best = best, {}
             for meant, channel_cost in alternatives:
-                for context, (cost, path) in earlier.items():
-                    following, model_cost = self.advance(context, meant)
-                    cost += channel_cost + model_cost
-                    if following not in best or cost < best[following][0]:
-                        best[following] = cost, (path, meant)
-
-        _, path = best[min(best, key=lambda context: best[context][0] + self.advance(context, " ")[1])]
-        backwards = []
+                for state, (so_far, path) in earlier.items():
+                    for following, model_cost in self._steps(state, meant):
+                        cost = so_far + channel_cost + model_cost
+                        if following not in best or cost < best[following][0]:
+                            best[following] = cost, (path, meant)
+
+        path, backwards = best[0][1][0], []
         while path:
             path, meant = path
             backwards.append(meant)
         return "".join(reversed(backwards))
 
+    def _worth_deleting(self, codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The places of the characters on both sides of each gap or echo whose deletion may pay for itself.
+
+        A deletion changes what the next three symbols cost. If it stands alone, it has to gain its whole price. Two
+        that are near each other can gain more together than apart, so half of the price is enough for them.
+        """
+        is_letter, reach = symbols != _BOUNDARY, _ORDER - 1
+        places = np.flatnonzero(is_letter[1:] | is_letter[:-1]) + 1
+        scored, written = np.zeros(len(places) + 2 * reach, np.uint8), codes.take(places)
+        scored[reach:-reach] = symbols.take(places)
+        choices = np.flatnonzero(~is_letter.take(places[1:-1]) | (written[1:-1] == written[:-2])) + 1
+
+        spent = self._costs.take(_grams(scored)).cumsum(dtype=float)
+        without = scored.take(np.add.outer([*range(reach), *range(reach + 1, 2 * reach + 1)], choices))
+        gains = spent.take(choices + reach) - spent.take(choices - 1) - self._costs.take(_grams(without)).sum(axis=0)
+        choices, gains = choices[gains > _STRAY_COST / 2], gains[gains > _STRAY_COST / 2]
+        chosen, near = gains > _STRAY_COST, choices[1:] - choices[:-1] <= reach
+        chosen[1:] |= near
+        chosen[:-1] |= near
+        return places[np.concatenate([choices[chosen] - 1, choices[chosen] + 1])]
+
+    def doubtful_stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of each run of words in which the lattice is searched."""
+        codes = _code_points(f" {text} ")
+        symbols, is_sign = self._symbol_of.take(codes), self._is_sign.take(codes, mode="clip")
+        is_letter = symbols != _BOUNDARY
+        in_word = is_letter | is_sign
+        starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+
+        signs = np.flatnonzero(is_sign)
+        among_letters = signs[is_letter[signs + 1] | is_letter[signs - 1] & (codes[signs] != ord("!"))]
+        doubled = np.flatnonzero(codes[1:-1] == codes[:-2])
+        tripled = doubled[is_letter[doubled] & (codes[doubled + 2] == codes[doubled])]
+        hints = np.concatenate([among_letters, tripled, self._worth_deleting(codes, symbols)])
+        # Words are numbered from 1, between two that are never in doubt.
+        doubtful = np.zeros(len(starts) + 2, bool)
+        doubtful[np.searchsorted(starts, hints)] = True
+        is_single = (ends - starts == 1) | (codes[starts + 2] == ord("!"))
+        doubtful[np.flatnonzero(is_single[:-2] & is_single[1:-1] & is_single[2:])[:, None] + [1, 2, 3]] = True
+        firsts, afters = np.flatnonzero(doubtful[1:] != doubtful[:-1]).reshape(-1, 2).T
+        return zip(starts[firsts].tolist(), ends[afters - 1].tolist())
+
     def restore(self, text: str | None) -> str:
-        """The whole text in lower case, with each disguised word replaced by its likeliest reading. Null is empty."""
+        """The whole text in lower case, with each doubtful stretch replaced by its likeliest reading. Null is empty."""
         text, pieces, done = (text or "").lower(), [], 0
-        for found in disguised_words(text):
-            # Of the letters before the first choice, only the last few bear on it. Endings recur more than words.
-            start = max(found.start(), _PLAIN_LETTERS.match(text, found.start()).end() - _ORDER + 1)
-            decode = self._recall if found.end() - start <= _MAX_REMEMBERED_CHARS else self.decode
-            pieces += text[done:start], decode(text[start : found.end()])
-            done = found.end()
+        for start, end in self.doubtful_stretches(text):
+            decode = self._recall if end - start <= _MAX_REMEMBERED_CHARS else self.decode
+            pieces += text[done:start], decode(text[start:end])
+            done = end
         return "".join(pieces) + text[done:]

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from reviewmill.llm.deobfuscation import Decoder, fit_character_model
 from reviewmill.llm.logistic import fit_logistic, sigmoid
 from reviewmill.llm.staging import Scratch
+from reviewmill.session import collect_bounded
 
 _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’“”„–—…\N{NO-BREAK SPACE}"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -29,6 +30,8 @@ _STEM_LENGTHS = range(3, 11)
 _ENDING_LENGTHS, _SHORTEST_INFLECTED = range(1, 5), 5
 # The prior belief that a term is offensive is this number over the number of terms.
 _EXPECTED_TERMS = 10
+# No language has anywhere near so many. Labels that make as many look offensive fail the fit; none is left out.
+_IMPLAUSIBLY_MANY_TERMS = 1_000_000
 _ALL_BUT_CERTAIN = 0.95
 # The weights of the constant, the amount and the density of offensive terms, before any example is seen.
 _PRIOR_WEIGHTS = (-3.0, 2.0, 2.0)
@@ -120,7 +123,7 @@ def _stem_counts(words: DataFrame) -> DataFrame:
     return branches.groupBy(F.expr("left(branch, length(branch) - 1) || '-' AS term")).agg(*others).where("`all` > 0")
 
 
-def _learn_lexicon(examples: DataFrame, scratch: Scratch, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, scratch: Scratch) -> Lexicon:
     """The terms in `examples` (toxic, first_uses) that alone make a text toxic more often than not.
 
     Evidence is counted in distinct contexts and not in texts, so that the words of one much-copied text do not look
@@ -139,7 +142,7 @@ def _learn_lexicon(examples: DataFrame, scratch: Scratch, max_terms: int) -> Lex
     not_luck = 1 / (1 + terms / _EXPECTED_TERMS * F.exp(-evidence))
     effect = (own - usual) / (1 - usual)
     weighed = counts.where((effect > 0.5) & (not_luck > 0.5)).select("term", (effect * not_luck).alias("chance"))
-    return Lexicon(dict(weighed.orderBy(F.desc("chance"), "term").take(max_terms)))
+    return Lexicon(dict(collect_bounded(weighed, _IMPLAUSIBLY_MANY_TERMS, "the list of offensive terms")))
 
 
 def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
@@ -162,23 +165,25 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 50_000,
 ) -> ToxicityModel:
-    """Learn the character model from all `docs`, and up to `max_terms` terms from `labels` (id, label; 1 is toxic).
+    """Learn the character model from all `docs`, and the offensive terms from `labels` (id, label; 1 is toxic).
 
-    Terms and weights are learned from at most `max_examples` labelled ids, chosen by their hash. Labels with a null id
-    or value and labels without a document are ignored, as are other columns. An id that is labelled both ways counts as
-    toxic. Without any example, no term is known and every text scores just under 0.05.
+    Terms and weights are learned from the whole texts of at most `max_examples` ids that have both a document and a
+    label, chosen by their hash. Other labels, and those with a null id or value, change nothing, nor do other columns.
+    An id that is labelled both ways counts as toxic. A repeated document adds no evidence for a term, but counts each
+    time in the character model and the weights. Without any example, every text scores just under 0.05.
     """
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs, text))
     marked = labels.select(F.col(id).alias("id"), (F.col(label).cast("int") == 1).alias("toxic")).dropna()
-    sample = marked.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    per_id = marked.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    with_document = per_id.join(docs.select(F.col(id).alias("id")).distinct(), "id", "left_semi")
+    sample = with_document.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     chosen = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     first_uses = _from_restored("text", characters, _first_uses, pa.binary()).cast("string")
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.save(chosen.select("toxic", first_uses.alias("first_uses")))
-        lexicon = _learn_lexicon(examples, scratch, max_terms)
+        lexicon = _learn_lexicon(examples, scratch)
         return ToxicityModel(characters, lexicon, _learn_weights(examples, lexicon))
 
 

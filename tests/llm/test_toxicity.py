@@ -1,18 +1,22 @@
 """Deobfuscation against trying every reading, and toxicity by held-out accuracy. The toxic texts are made up."""
 
 import itertools
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from reviewmill.llm import reports
-from reviewmill.llm.corpus import read_table
-from reviewmill.llm.deobfuscation import DISGUISED, Decoder, fit_character_model, readings
+from reviewmill.llm import reports, toxicity
+from reviewmill.llm.corpus import held_out, read_documents, read_table, training_labels
+from reviewmill.llm.deobfuscation import UNKNOWN_SYMBOL_COST, UNKNOWN_WORD_COST, Decoder, fit_character_model, readings
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
-from tests.llm.corpora import ODD_TEXTS, assert_rows_kept, documents, edited, prose
-from tests.support import frame
+from tests.llm.corpora import ODD_TEXTS, assert_rows_kept, documents, edited, prose, with_held_out_labels_flipped
+from tests.support import assert_same_rows, frame
 
+COLUMNS_WITH_LABEL = "doc_id long, text string, toxic int"
 INSULTS = ("idiot", "moron", "loser", "stupid")
 COPIED = f"{prose(0, 30)} a zebra crossed idiot {prose(1, 30)}"
 DISGUISES = {
@@ -27,6 +31,23 @@ DISGUISES = {
     "looooooser": "loser",
     "iiddiioott": "idiot",
     "stuuuup1d": "stupid",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t!": "idiot!",
+    "i/d/i/o/t": "idiot",
+    "m*o*r*o*n": "moron",
+    "lo\N{ZERO WIDTH SPACE}ser": "loser",
+    "iidiot": "idiot",
+    "moronn": "moron",
+    "s t u p i d   m o r o n": "stupid   moron",
+}
+WAYS_TO_DISGUISE = {
+    "leetspeak": lambda word: word.translate(str.maketrans("ioea", "1034")),
+    "split": lambda word: f"{word[:2]} {word[2:]}",
+    "echo": lambda word: word[0] + word,
+    "drawn out": lambda word: word[0] * 3 + word,
+    **{f"spelled with {gap!r}": gap.join for gap in (" ", ".", "  ", ". ", "/")},
 }
 
 
@@ -49,23 +70,49 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert applied(spark, model.restore, [*DISGUISES, *plain, None]) == [*DISGUISES.values(), *plain, ""]
 
 
-def test_viterbi_finds_the_cheapest_of_all_readings(model):
-    decoder, chance = Decoder(model.characters.value), random.Random(0)
+def cost_by_words(costs: np.ndarray, meant: str) -> float:
+    total = 0.0
+    for word in re.findall("[a-z]+", meant):
+        symbols = [0, 0, 0, *(ord(letter) - ord("a") + 1 for letter in word), 0]
+        known = sum(float(costs.reshape([costs.shape[1]] * 4)[*symbols[at : at + 4]]) for at in range(len(word) + 1))
+        total += min(known, UNKNOWN_WORD_COST + UNKNOWN_SYMBOL_COST * (len(word) + 1))
+    return total
+
+
+def test_viterbi_finds_the_cheapest_of_all_readings():
+    # Under these costs every word is cheaper as a known one, so each path has one price.
+    costs = np.random.default_rng(0).uniform(0, UNKNOWN_SYMBOL_COST, (32**3, 32)).astype(np.float32)
+    decoder, chance = Decoder(costs), random.Random(0)
     for _ in range(200):
-        stretch = chance.choice(["", " "]).join(["o", *chance.choices("oor10$*é", k=4)])
-        costs: dict[str, float] = {}
+        stretch = chance.choice(["", " ", ". "]).join(["o", *chance.choices([*"oor10$*", "ka"], k=4)])
+        prices: dict[str, float] = {}
         for path in itertools.product(*readings(stretch)):
             meant = "".join(reading for reading, _ in path)
-            cost = sum(charge for _, charge in path) + decoder.advance(0, meant + " ")[1]
-            costs[meant] = min(cost, costs.get(meant, cost))
-        assert costs[decoder.decode(stretch)] == pytest.approx(min(costs.values()))
+            price = sum(charge for _, charge in path) + cost_by_words(costs, meant)
+            prices[meant] = min(price, prices.get(meant, price))
+        assert prices[decoder.decode(stretch)] == pytest.approx(min(prices.values()))
+
+
+def test_every_gap_and_every_repeated_letter_can_be_deleted():
+    meant = {"".join(reading for reading, _ in path) for path in itertools.product(*readings("too, far"))}
+    assert meant == {"too, far", "to, far", "toofar", "tofar"}
 
 
-def test_the_shortcuts_in_restoring_change_nothing(model):
+def test_pruning_leaves_the_reading_of_the_whole_lattice(model):
+    decoder, chance = Decoder(model.characters.value), random.Random(0)
+    for seed in range(600):
+        disguised = chance.choice(list(WAYS_TO_DISGUISE.values()))(chance.choice(INSULTS))
+        text = f"{prose(seed, 3)}{chance.choice([' ', '! ', ' (', ' 42 '])}{disguised}, {prose(-seed, 3)}"
+        assert decoder.restore(text) == decoder.decode(text)
+
+
+def test_any_text_is_restored_to_some_of_its_characters_or_their_lookalikes(model):
     decoder, chance = Decoder(model.characters.value), random.Random(0)
     for _ in range(3000):
-        text = "".join(chance.choices([*"ooiirdté😀   .-_*!10€\n", "kalomi", "mmoo"], k=chance.randint(0, 16)))
-        assert decoder.restore(text) == DISGUISED.sub(lambda found: decoder.decode(found[0]), text)
+        text = "".join(chance.choices([*"ooiirdté½٣😀   .-_*!10€\n", "kalomi", "mmoo"], k=chance.randint(0, 16)))
+        each = (f"[{re.escape(seen)}{'aeioul' * (seen in '*!10€')}]?" for seen in text)
+        assert re.fullmatch("".join(each), restored := decoder.restore(text))
+        assert restored.count("kalom") == text.count("kalom")
 
 
 def test_the_character_model_counts_whole_texts_however_they_are_batched(spark, configure):
@@ -108,6 +155,80 @@ def test_dropping_judges_each_row_by_its_text(spark, model):
     assert_rows_kept(drop_toxic(docs, model), docs, [(1, "hello"), (1, "hello"), (None, None)])
 
 
+def terms_by_counting(examples: list[tuple[str, int]]) -> dict[str, float]:
+    uses = set()
+    for text, toxic in examples:
+        words = [".", *text.split()]
+        uses |= {(word, words[words.index(word) - 1], toxic) for word in words[1:]}
+    tallies = defaultdict(lambda: np.zeros(2, int))
+    branches = defaultdict(lambda: defaultdict(lambda: np.zeros(2, int)))
+    for word, _, toxic in uses:
+        for tally in (tallies[word], *(branches[word[:size]][word[size]] for size in range(3, min(len(word), 11)))):
+            tally += toxic, 1
+    tallies |= {f"{stem}-": sum(sorted(own.values(), key=tuple)[:-1]) for stem, own in branches.items() if len(own) > 1}
+
+    chances, usual = {}, (sum(tallies.values())[0] + 1) / (sum(tallies.values())[1] + 2)
+    for term, (toxic, total) in tallies.items():
+        own = (toxic + 1) / (total + 2)
+        odds = 10 / len(tallies) * (own / usual) ** toxic * ((1 - own) / (1 - usual)) ** (total - toxic)
+        if odds > 1 and (effect := (own - usual) / (1 - usual)) > 0.5:
+            chances[term] = effect * odds / (1 + odds)
+    return chances
+
+
+def test_terms_and_scores_are_those_of_counting_by_hand(spark, monkeypatch):
+    rude = Counter(zub=30, zubzab=12, zubfex=9, wix=6, jox=1)
+    examples = [(f"{prose(n, 4)} {word}", 1) for n, word in enumerate(rude.elements())]
+    examples += [(prose(-n, 5), 0) for n in range(400)] + [(f"{prose(1000, 4)} wix", 0)]
+    docs = documents(spark, [(n, text, toxic) for n, (text, toxic) in enumerate(examples)], COLUMNS_WITH_LABEL)
+    model, chances = fit_toxicity(docs, docs), terms_by_counting(examples)
+    assert model.lexicon.chances == pytest.approx(chances) and {"zub", "zub-", "wix"} <= set(chances)
+
+    def by_hand(words: list[str]) -> float:
+        total = sum(chances.get(word, chances.get(f"{word[:3]}-", 0)) for word in set(words))
+        logit = np.dot(model.weights, [1, math.log1p(total), math.sqrt(100 * total / len(set(words)))])
+        return max([1 / (1 + math.exp(-logit)), *(chances[word] for word in words if chances.get(word, 0) >= 0.95)])
+
+    texts = ["kalo wix", "wix kalo wix", f"{prose(5, 300)} wix", f"{prose(5, 300)} zub", "kalo zubka wix", "kalo"]
+    assert applied(spark, model.score, texts) == pytest.approx([by_hand(text.split()) for text in texts])
+
+    monkeypatch.setattr(toxicity, "_IMPLAUSIBLY_MANY_TERMS", 2)
+    with pytest.raises(ValueError, match="offensive terms"):
+        fit_toxicity(docs, docs)
+
+
+def test_the_sample_is_bounded_and_labels_without_a_document_do_not_use_it_up(spark):
+    rows = [(n, f"{prose(n, 6)} zub", 1) if n % 4 == 0 else (n, prose(n, 6), 0) for n in range(400)]
+    docs = documents(spark, rows, COLUMNS_WITH_LABEL)
+    strangers = spark.range(1000, 100_000).selectExpr("id AS doc_id", "0 AS toxic")
+    own, crowded = (
+        fit_toxicity(docs, docs.select("doc_id", "toxic").union(others), max_examples=100)
+        for others in (strangers.limit(0), strangers)
+    )
+    assert (own.lexicon.chances, own.weights) == (crowded.lexicon.chances, crowded.weights)
+    assert 0.9 < own.lexicon.chances["zub"] < fit_toxicity(docs, docs).lexicon.chances["zub"]
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    flipped = with_held_out_labels_flipped(spark, sample, tmp_path)
+    assert_same_rows(reports.toxicity_scores(spark, flipped), reports.toxicity_scores(spark, sample))
+
+
+def test_every_disguise_keeps_nine_tenths_of_the_held_out_recall(spark, large_sample):
+    docs = read_documents(spark, large_sample)
+    model = fit_toxicity(docs, training_labels(spark, large_sample))
+    labels = read_table(spark, large_sample, "labels").where(held_out())
+    toxic = docs.join(labels, "doc_id").where("toxic = 1").collect()
+    offensive = re.compile(rf"(?i)\b(?:{'|'.join(term.rstrip('-') for term in model.lexicon.chances)})\w*")
+
+    def recall(disguise) -> float:
+        texts = [offensive.sub(lambda found: disguise(found[0]), row.text) for row in toxic]
+        return np.mean([score >= 0.5 for score in applied(spark, model.score, texts)])
+
+    plain = recall(str)
+    assert [way for way, disguise in WAYS_TO_DISGUISE.items() if recall(disguise) < 0.9 * plain] == []
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, "doc_id long, toxic int", []))
     assert applied(spark, model.score, ["idiot", "1d10t"]) == pytest.approx([0.047] * 2, abs=0.001)
