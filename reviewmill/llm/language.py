@@ -20,12 +20,13 @@ from reviewmill.session import collect_bounded
 
 UNDETERMINED = "und"
 
-# Texts are parsed side by side in lanes of this many bytes. A phrase ends with its lane, in all languages alike.
-LANE_BYTES = 512
+# Texts are parsed side by side in lanes of this many bytes, which changes no count.
+_LANE_BYTES = 512
 _LANES_AT_ONCE = 8192
 _PASSAGE_CHARS = 256
 _MAX_LANGUAGES = 256
-_MAX_MODEL_BYTES = 1024**3
+# Every Python worker holds a copy of the automata.
+_MAX_MODEL_BYTES = 256 * 1024 * 1024
 # A phrase costs its position in the reference plus this many bits for its length.
 _LENGTH_BITS = 8
 _LETTER = r"\p{L}"
@@ -89,17 +90,37 @@ def parsing_automaton(reference: bytes) -> Automaton:
     return symbols, np.where(steps < 0, steps[0], steps).ravel()
 
 
+def _corrections(padded: bytes, continuing: list[int], last_states: list[int], automaton: Automaton) -> list[int]:
+    """By how much the count of each `continuing` lane changes if its parse goes on from the lane before it.
+
+    The two parses of a lane are the same from where they first are in one state, which is after a phrase or two. If
+    they never are, the next lane goes on from the corrected end.
+    """
+    symbols, steps, changes = automaton[0].tolist(), memoryview(automaton[1]), []
+    for lane in continuing:
+        carried, fresh, change = last_states[lane - 1], 0, 0
+        for byte in padded[lane * _LANE_BYTES : (lane + 1) * _LANE_BYTES].rstrip(b"\0"):
+            if carried == fresh:
+                break
+            carried, fresh = steps[carried + symbols[byte]], steps[fresh + symbols[byte]]
+            carried, fresh, change = carried >> 1, fresh >> 1, change + (carried & 1) - (fresh & 1)
+        else:
+            last_states[lane] = carried
+        changes.append(change)
+    return changes
+
+
 def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
-    """How many phrases each automaton (rows) needs for each text (columns)."""
+    """How many longest matches each automaton (rows) needs for each normalised text (columns)."""
     sizes = np.array([len(text) for text in texts], np.int64)
-    lanes_of_text = -(-sizes // LANE_BYTES)
+    lanes_of_text = -(-sizes // _LANE_BYTES)
     text_of_lane = np.repeat(np.arange(len(texts)), lanes_of_text)
     number_in_text = np.arange(len(text_of_lane)) - (np.cumsum(lanes_of_text) - lanes_of_text)[text_of_lane]
-    filled = np.minimum(LANE_BYTES, sizes[text_of_lane] - number_in_text * LANE_BYTES)
-    padded = b"".join(text + bytes(-len(text) % LANE_BYTES) for text in texts)
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES)
+    filled = np.minimum(_LANE_BYTES, sizes[text_of_lane] - number_in_text * _LANE_BYTES)
+    padded = b"".join(text + bytes(-len(text) % _LANE_BYTES) for text in texts)
+    lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
 
-    phrases = np.zeros((len(automata), len(texts)))
+    phrases, last_states = np.zeros((len(automata), len(texts))), np.zeros((len(automata), len(lanes)), np.int32)
     # With the fullest lanes first, those that still have a byte at some position are always the leading ones.
     fullest_first = np.argsort(-filled, kind="stable")
     for start in range(0, len(lanes), _LANES_AT_ONCE):
@@ -114,6 +135,11 @@ def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
                 count += step & 1
                 np.right_shift(step, 1, out=state)
         phrases += [np.bincount(text_of_lane[chosen], count, len(texts)) for count in counts]
+        last_states[:, chosen] = states
+
+    continuing = np.flatnonzero(number_in_text)
+    for own, ends, automaton in zip(phrases, last_states, automata):
+        np.add.at(own, text_of_lane[continuing], _corrections(padded, continuing.tolist(), ends.tolist(), automaton))
     return phrases
 
 
@@ -122,7 +148,7 @@ def _normalised_groups(texts: pa.Array) -> Iterator[list[bytes]]:
     group, lanes = [], 0
     for text in texts:
         group.append(normalise(text.as_py() or ""))
-        lanes += len(group[-1]) // LANE_BYTES + 1
+        lanes += len(group[-1]) // _LANE_BYTES + 1
         if lanes >= 2 * _LANES_AT_ONCE:
             yield group
             group, lanes = [], 0
@@ -139,10 +165,10 @@ class LanguageModel:
 
     @classmethod
     def of(cls, spark: SparkSession, references: Mapping[str, str]) -> "LanguageModel":
-        """The model of one reference text per language. Fails if its automata would take more than 1 GiB."""
+        """The model of one reference text per language. Fails if its automata could take more than 256 MiB."""
         texts = {language: normalise(references[language]) for language in sorted(references)}
         if sum(8 * len(text) * len(set(text)) for text in texts.values()) > _MAX_MODEL_BYTES:
-            raise ValueError("the reference texts are too long for this many languages")
+            raise ValueError("the reference texts are too long for this many languages; lower reference_chars")
         bits = tuple(_LENGTH_BITS + float(np.log2(len(text) + 1)) for text in texts.values())
         return cls(tuple(texts), bits, spark.sparkContext.broadcast(list(map(parsing_automaton, texts.values()))))
 

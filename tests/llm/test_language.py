@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.llm import reports
 from reviewmill.llm.corpus import read_table
-from reviewmill.llm.language import LANE_BYTES, LanguageModel, count_phrases, fit_languages, parsing_automaton
+from reviewmill.llm.language import LanguageModel, count_phrases, fit_languages, parsing_automaton
 from tests.llm.corpora import documents, prose
 
 SYLLABLES = {"ka": "ka lo mi ne su", "kz": "ka lo mz ne sr", "ru": "да не по ро ст", "ja": "の に は を た"}
@@ -16,7 +16,7 @@ SYLLABLES = {"ka": "ka lo mi ne su", "kz": "ka lo mz ne sr", "ru": "да не п
 def phrases_by_search(text: bytes, reference: bytes) -> int:
     phrases, start = 0, 0
     for end in range(len(text)):
-        if end % LANE_BYTES == 0 or text[start : end + 1] not in reference:
+        if end == 0 or text[start : end + 1] not in reference:
             phrases, start = phrases + 1, end
     return phrases
 
@@ -32,6 +32,14 @@ def test_the_automaton_finds_the_longest_matches(texts, references):
     assert counted.tolist() == [[phrases_by_search(text, reference) for text in texts] for reference in references]
 
 
+def test_no_match_is_cut_in_long_texts():
+    references = [prose(0, 3000).encode(), b"ab" * 701, b"a" * 512, b"z"]
+    texts = [prose(1, 20_000).encode(), references[0] * 2, b"ab" * 9000, b"a" * 2048, b"a" * 2049]
+    counted = count_phrases(texts, [parsing_automaton(reference) for reference in references])
+    assert counted.tolist() == [[phrases_by_search(text, reference) for text in texts] for reference in references]
+    assert counted[0, 1] == 2
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(n, 40, syllables), language) for language, syllables in SYLLABLES.items() for n in range(10)]
