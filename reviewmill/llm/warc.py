@@ -4,8 +4,9 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import chain, islice
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -14,11 +15,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
 from reviewmill.llm.expressions import digest_of, text_or_empty
 from reviewmill.llm.warc_format import Record, encode_record, header_block, labelled_digest, parse_digest, read_records
 from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.session import folder_or_fresh
+from reviewmill.sources import paths
 
 RECORDS = pa.schema(
     {
@@ -43,6 +46,9 @@ _BATCH_BYTES = 8 * 1024 * 1024
 _ROW_BYTES = 512
 _ROWS_AT_ONCE = 256
 
+# Makes a gzip member of each page in some batches.
+Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
+
 
 def _record_id(page_id: int | None, url: str | None, digest: bytes) -> str:
     """An id that depends only on the page, so that a retried task and a revisit arrive at the same one."""
@@ -77,13 +83,44 @@ def _encode_page(page: dict[str, Any], date: str, level: int) -> bytes:
     return encode_record(headers, http if is_revisit else http + payload, level)
 
 
-def _as_line(member: bytes) -> bytes:
-    """What Spark's text writer must be given so that, with a zero byte as its line end, it writes this gzip member.
+def _write_from_tasks(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> None:
+    """Let every attempt of a task write files of its own, and publish those of the attempts that Spark accepted.
 
-    That writer reaches any storage and commits each task once. A member ends with the highest byte of its inflated
-    size, which is zero below 16 MiB. A larger one is followed by an empty member, which readers pass over.
+    What a failed or overtaken attempt wrote stays in a hidden subfolder, which no reader looks into.
+    """
+    spark, attempts = pages.sparkSession, f"{folder}/_attempts"
+    paths.touch(spark, f"{attempts}/_CREATED")
+    uri = _uri(spark, attempts)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, path), members = _file_system(uri), members_of(batches)
+        for first in members:
+            name = f"part-{uuid.uuid4().hex}.warc.gz"
+            with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_BATCH_BYTES) as file:
+                file.writelines(chain([first], islice(members, records_per_archive - 1)))
+            yield pa.record_batch({"name": [name]})
+
+    for (name,) in pages.mapInArrow(write, "name string").collect():
+        file_system, written = paths.resolve(spark, f"{attempts}/{name}")
+        if not file_system.rename(written, paths.resolve(spark, f"{folder}/{name}")[1]):
+            raise OSError(f"{name} is not in {attempts}; all executors must share that folder")
+    paths.touch(spark, f"{folder}/_SUCCESS")
+
+
+def _write_through_spark(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> None:
+    """Hand the members to Spark's text writer, which reaches any storage, less the zero byte that it ends lines with.
+
+    A member ends with the highest byte of its inflated size. From 16 MiB on that is not zero, so an empty member, which
+    readers pass over, has to follow.
     """
-    return (member + zlib.compress(b"", wbits=16 + zlib.MAX_WBITS) if member[-1] else member)[:-1]
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, empty = members_of(batches), zlib.compress(b"", wbits=16 + zlib.MAX_WBITS)
+        while lines := [(each + empty if each[-1] else each)[:-1] for each in islice(members, _ROWS_AT_ONCE)]:
+            yield pa.record_batch({"line": lines})
+
+    lines = pages.mapInArrow(as_lines, "line binary").select(F.col("line").cast("string"))
+    lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
 
 
 def write_archives(
@@ -93,15 +130,24 @@ def write_archives(
     captured_at: datetime | None = None,
     records_per_archive: int = 20_000,
     level: int = 4,
+    stream: bool | None = None,
 ) -> str:
     """Write one record per row of `pages` (page_id, url, html) to archives in a new `folder`, and return the folder.
 
     The payload is the html in UTF-8, and null counts as empty. Of equal payloads of at least `revisit_from_bytes`, the
     largest page_id gets the response, and the others get revisit records that point to it. Rows that tie for the
     largest id are all responses, and a null id loses to any other. A missing url is written as `about:blank`. Other
-    columns are ignored, and no rows give no records. The archives are the folder's `part-*` files.
+    columns are ignored, and no rows give no records. Ids must be whole numbers.
+
+    A page of any length is one record in one gzip member. Tasks `stream` these into `part-*.warc.gz` files wherever
+    Arrow can open the folder. Storage that only Spark reaches gets them as `part-*.txt`, in which a record of 16 MiB or
+    more is followed by an empty member.
     """
-    folder = folder_or_fresh(pages.sparkSession, folder, "warc")
+    spark, folder = pages.sparkSession, folder_or_fresh(pages.sparkSession, folder, "warc")
+    if not isinstance(pages.schema["page_id"].dataType, IntegralType):
+        raise TypeError("page_id must be a whole number, or it could not be read back")
+    if paths.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty("html").cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), digest_of("html").alias("digest"))
@@ -114,14 +160,13 @@ def write_archives(
     )
     planned = join_lookup(pages, Lookup.saved(repeated.drop("pages")), "digest", "left", stored=True)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                members = (_encode_page(page, date, level) for page in batch.slice(start, _ROWS_AT_ONCE).to_pylist())
-                yield pa.record_batch({"line": pa.array(map(_as_line, members), pa.binary())})
+                yield from (_encode_page(page, date, level) for page in batch.slice(start, _ROWS_AT_ONCE).to_pylist())
 
-    lines = planned.mapInArrow(encode, "line binary").select(F.col("line").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
+    stream = _can_stream(_uri(spark, folder)) if stream is None else stream
+    (_write_from_tasks if stream else _write_through_spark)(planned, members_of, folder, records_per_archive)
     return folder
 
 
@@ -157,6 +202,11 @@ def _in_batches(rows: Iterable[dict[str, Any]]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(batch, RECORDS)
 
 
+def _uri(spark: SparkSession, path: str) -> str:
+    file_system, handle = paths.resolve(spark, path)
+    return file_system.makeQualified(handle).toUri().toASCIIString()
+
+
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,8 @@ def sha1(html: str | None) -> str:
 def test_every_payload_comes_back(spark, tmp_path, stream):
     pages = [(n, f"http://example.com/{n}", html) for n, html in enumerate([*ODD_TEXTS, DECOY, "huge " * 3_400_000])]
     pages += [(None, None, "no id"), (-5, "http://example.com/a b\r\nWARC-Type: forged", "odd url")]
-    folder = write_archives(documents(spark, pages, COLUMNS), f"{tmp_path}/with space", records_per_archive=3)
+    target = f"{tmp_path}/with space"
+    folder = write_archives(documents(spark, pages, COLUMNS), target, records_per_archive=3, stream=stream)
     records = read_archives(spark, folder, stream=stream)
     assert_same_rows(
         records.selectExpr("page_id", "record_type", "sha1(payload)", "payload_digest", "payload_bytes"),
@@ -67,6 +69,21 @@ def test_each_record_is_a_gzip_member_at_its_offset(spark, tmp_path):
         assert inflated.startswith(b"WARC/1.1\r\n") and inflated.endswith(f"<p>{record.page_id}\r\n\r\n".encode())
 
 
+def test_a_huge_record_is_one_member_too_and_other_attempts_are_not_read(spark, tmp_path):
+    folder = write_archives(documents(spark, [(1, "u", "x" * 17 * 2**20)], COLUMNS), f"{tmp_path}/out")
+    [archive], inflater = Path(folder).glob("*.warc.gz"), zlib.decompressobj(16 + zlib.MAX_WBITS)
+    assert len(inflater.decompress(archive.read_bytes())) > 17 * 2**20 and inflater.eof and not inflater.unused_data
+    Path(folder, "_attempts", "part-lost.warc.gz").write_bytes(archive.read_bytes()[:100])
+    assert read_archives(spark, folder, with_payload=False).count() == 1
+
+
+def test_text_ids_and_a_folder_in_use_are_refused(spark, tmp_path):
+    with pytest.raises(TypeError, match="page_id"):
+        write_archives(documents(spark, [("p1", "u", "")], COLUMNS.replace("long", "string")))
+    with pytest.raises(FileExistsError):
+        write_archives(documents(spark, [], COLUMNS), str(tmp_path))
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=50) | st.integers(0, 40_000).map(random.Random(0).randbytes), max_size=5))
 def test_any_blocks_are_read_back(blocks):
