@@ -2,8 +2,10 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003). Of the k-grams
 in every stretch of `span` words, the one with the smallest hash is a fingerprint. Two texts that share such a stretch
-pick the same k-gram in it, so joining the fingerprints misses none. Each hit is then extended to both sides by
-comparing the words themselves, which also weeds out hash collisions. Everything runs as DataFrame operations.
+pick the same k-gram in it, so joining the fingerprints misses none. Each hit is extended to the few windows that hold
+its k-gram before it is joined, and a window is joined by its hash as well. So a phrase that many items share does not
+pair them with the documents that have it. Comparing the words then weeds out hash collisions. Everything runs as
+DataFrame operations.
 """
 
 from functools import reduce
@@ -23,12 +25,16 @@ _LOW_HALF, _LARGEST_RANK = 2**32 - 1, 2**63 - 1
 _FILTER_CELLS = 2**20
 
 
+def _gram_words(span: int) -> int:
+    return (span + 1) // 2
+
+
 def _winnow(texts: DataFrame, span: int) -> DataFrame:
     """The rows of `texts`, which have `words`, once for each `fingerprint` with its `position`.
 
     Two texts that share `span` consecutive words share a fingerprint in them: the leftmost smallest k-gram hash.
     """
-    gram, start = (span + 1) // 2, F.col("start")
+    gram, start = _gram_words(span), F.col("start")
     last = span - gram
 
     def gram_hashes(words: Column) -> Column:
@@ -50,17 +56,18 @@ def _winnow(texts: DataFrame, span: int) -> DataFrame:
     return chosen.select(*texts.columns, "position", F.zeroifnull(F.get("hashes", "position")).alias("fingerprint"))
 
 
-def _surroundings(window: int) -> Column:
-    """The words before a fingerprint, nearest first, and those from it on, as far as a window that holds it reaches."""
-    position, reach = F.col("position"), F.least("position", F.lit(window))
-    before, after = F.reverse(F.slice("words", position - reach + 1, reach)), F.slice("words", position + 1, window)
-    return F.struct(before.alias("before"), after.alias("after"))
+def _extended(hits: DataFrame, owner: str, span: int, sizes: Column, window: int) -> DataFrame:
+    """(owner, fingerprint, start, end, passage, passage_hash) for each window of the `sizes` around a hit's k-gram."""
+    position, size, offset = F.col("position"), F.col("size"), F.col("offset")
+    nearby = hits.withColumn("offset", F.greatest(position - window, F.lit(0)))
+    nearby = nearby.withColumn("words", F.slice("words", offset + 1, 2 * window)).withColumn("size", F.explode(sizes))
 
-
-def _agreeing(side: str) -> Column:
-    """For how many words a document and an item go on alike on one side of a fingerprint."""
-    alike = F.zip_with(f"found.{side}", f"wanted.{side}", lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.array_append(alike, False), False) - 1
+    start = position - F.col("back")
+    fits = (start >= 0) & (start + size).between(position + _gram_words(span), offset + F.size("words"))
+    windows = nearby.withColumn("back", F.explode(F.lit(list(range(window))))).where(fits).withColumn("start", start)
+    passage = F.concat_ws(" ", F.slice("words", F.col("start") - offset + 1, size)).alias("passage")
+    extended = windows.select(owner, "fingerprint", "start", (F.col("start") + size).alias("end"), passage)
+    return extended.withColumn("passage_hash", F.xxhash64("passage"))
 
 
 def _likely_among(found: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def _document(id: str, text: str) -> Column:
 
 
 def _passages(docs: DataFrame, benchmark: DataFrame, window: int, id: str, text: str) -> DataFrame:
-    """Overlapping stretches (document, start, end, item_ids) that together cover every occurrence of a window."""
+    """Every occurrence of a window, at least once: (document, start, end, item_ids)."""
     if window < 1:
         raise ValueError("a window must have at least one word")
     # Items shorter than a window need denser fingerprints. Each span in use is a pass, so there are few.
@@ -88,19 +95,22 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, id: str, text:
         .withColumn("needed", F.least(F.size("words"), F.lit(window)))
         .withColumn("span", F.array_max(F.filter(F.lit(spans), lambda span: span <= needed)))
     )
-    used = [row.span for row in items.select("span").dropna().distinct().collect()] or [window]
+    sizes_by_span = items.where("span IS NOT NULL").groupBy("span").agg(F.collect_set(needed))
+    used = dict(sizes_by_span.collect()) or {window: [window]}
 
-    of_items = reduce(DataFrame.union, (_winnow(items.where(F.col("span") == span), span) for span in used))
-    # Items that share a template are compared with a document once.
-    alike = of_items.groupBy("fingerprint", "needed", _surroundings(window).alias("wanted"))
-    wanted = Lookup.saved(alike.agg(F.collect_set("item_id").alias("item_ids")))
+    def of_items(span: int) -> DataFrame:
+        return _extended(_winnow(items.where(F.col("span") == span), span), "item_id", span, F.array(needed), window)
 
+    key = ["fingerprint", "passage_hash"]
+    alike = reduce(DataFrame.union, map(of_items, used)).groupBy(*key, F.col("passage").alias("wanted"))
+    wanted = Lookup.saved(alike.agg(F.collect_set("item_id").alias("item_ids")))
     texts = docs.select(_document(id, text), words_of(text, WORD).alias("words"))
-    likely = (_likely_among(_winnow(texts, span), wanted.table) for span in used)
-    columns = ("document", "fingerprint", "position", _surroundings(window).alias("found"))
-    hits = join_lookup(reduce(DataFrame.union, (each.select(*columns) for each in likely)), wanted, "fingerprint")
-    start, end = F.col("position") - _agreeing("before"), F.col("position") + _agreeing("after")
-    return hits.where(end - start >= needed).select("document", start.alias("start"), end.alias("end"), "item_ids")
+
+    def of_documents(span: int) -> DataFrame:
+        return _extended(_likely_among(_winnow(texts, span), wanted.table), "document", span, F.lit(used[span]), window)
+
+    hits = join_lookup(reduce(DataFrame.union, map(of_documents, used)), wanted, key)
+    return hits.where("passage = wanted").select("document", "start", "end", "item_ids")
 
 
 def find_contamination(
@@ -112,9 +122,9 @@ def find_contamination(
     (item_id, text) are a window, as are all words of a shorter item. `hit_words` has the 0-based positions of the words
     that lie in an occurrence of a window, and `item_ids` the items that those windows come from, sorted as text.
 
-    Null texts have no words, and an item without words matches nothing. Items that repeat an id count as one; an item
-    without an id hits words but is not listed. Repeated documents each get their row. Other columns are ignored, no
-    documents give no rows, and an empty benchmark hits nothing.
+    Null texts have no words, and an item without words matches nothing. Texts of any length are searched to their end.
+    Items that repeat an id count as one; an item without an id hits words but is not listed. Repeated documents each
+    get their row. Other columns are ignored, no documents give no rows, and an empty benchmark hits nothing.
     """
     stretches = F.collect_set(F.struct("start", "end"))
     covered = F.flatten(F.transform(stretches, lambda each: F.sequence(each["start"], each["end"] - 1)))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from reviewmill.llm import reports, reports_sql
+from reviewmill.llm import decontamination, reports, reports_sql
 from reviewmill.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -66,6 +66,22 @@ def test_odd_documents_and_items(spark, request, large):
     assert_rows_kept(drop_contaminated(docs, benchmark), docs, clean)
 
 
+def test_a_stem_that_all_items_and_documents_share_pairs_none_of_them(spark, monkeypatch):
+    joined, join_lookup = [], decontamination.join_lookup
+
+    def watched(*sides):
+        joined.append(join_lookup(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "join_lookup", watched)
+    stem = "which of the following statements about this is true"
+    items = [(n, f"item{n} {stem} of{n} {prose(n, 8)}") for n in range(500)]
+    docs = [(n, f"{prose(-n, 20)} {stem} doc{n}") for n in range(500)] + [(500, f"so {stem} of7")]
+    found = find_contamination(documents(spark, docs), documents(spark, items, ITEMS))
+    assert_same_rows(found, by_every_window(docs, items))
+    assert joined[0].count() <= 3
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "some words")]), documents(spark, [(1, "some words")], ITEMS)
     assert find_contamination(docs.limit(0), benchmark).isEmpty()
