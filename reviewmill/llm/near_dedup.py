@@ -5,18 +5,24 @@
 2. Each node moves in with the most typical node of its lists. A crowded home is cut into blocks of bounded size. A task
    links the residents of a block: overlaps from the lists, a union-sketch estimate, then Jaccard on the full sets.
 3. A list whose nodes are all connected now has nothing more to give. In any other, the nodes outside its largest class
-   visit all blocks of the list. So every pair in a list is either connected or compared, yet no pair is ever a row.
+   are screened against all homes of the list. Only parity bitmaps travel for this, and they rule out no similar pair.
+4. A node that passes visits the block in which it did, and is compared as in step 2. So every pair in a list is either
+   connected, ruled out or compared, yet no pair is ever a row.
 
-A group of near copies costs time in proportion to its size. Only nodes that resemble a large group without being
-connected to it are compared with all its blocks, and that work is spread over tasks of bounded size as well.
+A group of near copies costs time in proportion to its size. In a crowd that is alike without being similar, such as
+pages made from one template, each text still travels a fixed number of times. Only the screening grows with the square
+of the crowd, at a few machine words per pair, and it is spread over tasks of bounded size as well.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.expressions import digest_of
-from reviewmill.llm.sketches import Block, Similarity
+from reviewmill.llm.sketches import Block, Screen, Similarity, parity_bitmap
 from reviewmill.llm.staging import Scratch, join_by_frequency
 from reviewmill.operators.components import connected_components
 from reviewmill.operators.joins import Lookup, join_lookup
@@ -24,6 +30,9 @@ from reviewmill.session import checkpoint, scratch_table
 
 # A node takes room for this many shingles in a block besides its own, which also bounds the number of residents.
 _NODE_OVERHEAD = 300
+# Bitmaps are so much smaller than sets that a task screens this many blocks, a wing, against as many of visitors.
+_BLOCKS_PER_WING = 8
+_SCREENED = "home long, node long, label long, n_shingles long, visits boolean, blocks array<long>"
 
 
 def _numbers_below(count: str) -> Column:
@@ -35,6 +44,23 @@ def _share(count: str) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
 
 
+def _screen(seated: pa.Table, similarity: Similarity) -> pa.Table:
+    """The nodes of one meeting, each with the `blocks` in which it may have a partner. Visitors have no `block`."""
+    residents, visitors = seated.filter(seated["block"].is_valid()), seated.filter(seated["block"].is_null())
+    labels, sizes, blocks = (residents[name].to_numpy() for name in ("label", "n_shingles", "block"))
+    screen = Screen(labels, sizes, residents["bitmap"].to_pylist(), similarity)
+    is_wanted, calls = np.zeros(len(blocks), bool), []
+    for visitor in zip(*(visitors[name].to_pylist() for name in ("label", "n_shingles", "bitmap"))):
+        passed = screen.passed_by(*visitor)
+        is_wanted[passed] = True
+        calls.append(np.unique(blocks[passed]))
+    calls += [[block] if wanted else [] for block, wanted in zip(blocks.tolist(), is_wanted.tolist())]
+
+    everyone = pa.concat_tables([visitors, residents]).select(["home", "node", "label", "n_shingles"])
+    everyone = everyone.append_column("visits", pa.array(np.arange(len(calls)) < len(visitors)))
+    return everyone.append_column("blocks", pa.array(calls, pa.list_(pa.int64())))
+
+
 class _Search:
     """The steps from `docs` (id, digest, text) to classes of texts. Each stores its result in `scratch`."""
 
@@ -147,17 +173,51 @@ class _Search:
         calls = calls.join(small_homes, ["home", "own_home"], "left_anti").drop("own_home")
         return self._save(calls.join(labelled.select("node", "label", "n_shingles"), "node"))
 
-    def _seats_on_visits(self, labelled: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
-        """The visitors of a home in shifts of bounded size, each shift together with each of the home's blocks."""
-        demand = visits.groupBy("home").agg(self._blocks_needed.alias("shifts"), F.count("*").alias("visitors"))
-        visited = self._save(homes.join(demand, "home"))
-        guests = join_by_frequency(visits, visited, "home", "visitors").select(
-            "home", _numbers_below("blocks").alias("block"), _share("shifts").alias("shift"), "node", "label"
-        )
-        hosts = join_by_frequency(labelled, visited, "home", "residents").select(
-            "home", "block", _numbers_below("shifts").alias("shift"), "node", "label"
+    def _bitmaps(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """(node, bitmap) for some nodes, from one pass over their texts."""
+
+        def as_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bitmaps = [parity_bitmap(each.values.to_numpy()) for each in batch["shingles"]]
+                yield pa.record_batch({"node": batch["node"], "bitmap": pa.array(bitmaps, pa.binary())})
+
+        wanted = join_lookup(texts, Lookup.saved(nodes.distinct()), "node", "left_semi", stored=True)
+        sets = wanted.select("node", self._similarity.shingles("text").alias("shingles"))
+        return self._save(sets.mapInArrow(as_bitmaps, "node long, bitmap binary"))
+
+    def _screened(self, labelled: DataFrame, homes: DataFrame, visits: DataFrame, texts: DataFrame) -> DataFrame:
+        """(home, node, label, n_shingles, visits, block) for all visitors and residents that may have a partner there.
+
+        The visitors of a home come in shifts of bounded size, and each shift meets each of the home's wings.
+        """
+        shifts = F.ceil(self._blocks_needed / _BLOCKS_PER_WING)
+        demand = visits.groupBy("home").agg(shifts.alias("shifts"), F.count("*").alias("visitors"))
+        visited = self._save(homes.withColumn("wings", F.ceil(F.col("blocks") / _BLOCKS_PER_WING)).join(demand, "home"))
+        guests = join_by_frequency(visits, visited, "home", "visitors")
+        hosts = join_by_frequency(labelled, visited, "home", "residents")
+        parties = self._save(guests.unionByName(hosts, allowMissingColumns=True))
+
+        similarity, is_guest, meeting = self._similarity, F.isnull("block"), F.col("meeting")
+        wing = F.when(is_guest, meeting).otherwise(F.col("block") % F.col("wings"))
+        shift = F.when(is_guest, _share("shifts")).otherwise(meeting)
+        found = (
+            parties.join(self._bitmaps(parties.select("node"), texts), "node")
+            .withColumn("meetings", F.when(is_guest, F.col("wings")).otherwise(F.col("shifts")))
+            .withColumn("meeting", _numbers_below("meetings"))
+            .select("home", "node", "label", "n_shingles", "block", "bitmap", wing.alias("wing"), shift.alias("shift"))
+            .groupBy("home", "wing", "shift")
+            .applyInArrow(lambda seated: _screen(seated, similarity), _SCREENED)
         )
-        return guests.withColumn("visits", F.lit(True)).union(hosts.withColumn("visits", F.lit(False)))
+        return self._save(found.withColumn("block", F.explode("blocks")).drop("blocks").distinct())
+
+    def _seats_on_visits(self, screened: DataFrame) -> DataFrame:
+        """The visitors of a block in shifts of bounded size, each shift together with the residents in demand."""
+        screened = screened.withColumn("room", F.struct("home", "block"))
+        visitors = screened.where("visits").groupBy("room")
+        rooms = self._save(visitors.agg(self._blocks_needed.alias("shifts"), F.count("*").alias("visitors")))
+        shifts = F.when(F.col("visits"), F.array(_share("shifts"))).otherwise(F.sequence(F.lit(0), F.col("shifts") - 1))
+        seated = join_by_frequency(screened, rooms, "room", "visitors")
+        return seated.select("home", "block", F.explode(shifts).alias("shift"), "node", "label", "visits")
 
     def _components(self, nodes: DataFrame) -> DataFrame:
         """(node, component) for every node that is similar to another."""
@@ -170,9 +230,9 @@ class _Search:
         labelled = residents.join(components, "node", "left").select("node", "home", "block", "n_shingles", label)
         labelled = self._save(labelled)
         visits = self._visits(labelled, homes, postings)
-        if visits.isEmpty():
+        if visits.isEmpty() or (screened := self._screened(labelled, homes, visits, texts)).isEmpty():
             return components
-        late_links = self._links(self._seats_on_visits(labelled, homes, visits), texts)
+        late_links = self._links(self._seats_on_visits(screened), texts)
         return connected_components(late_links.union(components))
 
     def classes(self) -> DataFrame:
@@ -211,7 +271,7 @@ def find_near_copies(
     words is linked with nothing, not even its like. A null id is kept only if its class has no other. Rows are linked
     by their texts alone, so repeated rows get the same answer. Other columns are ignored, and no rows give no rows.
 
-    `block_shingles` bounds what a task holds at once, and does not change the result.
+    Texts of any length are compared whole. `block_shingles` bounds what a task holds at once, and changes no result.
     """
     classes = _classes(docs, similarity, id, text, block_shingles)
     rows = checkpoint(docs.select(F.col(id).alias("doc_id"), digest_of(text).alias("digest")))

@@ -131,3 +131,48 @@ class Block:
         for place, shingles in enumerate(self._sets):
             self.link(int(self._labels[place]), shingles, among=place)
         return {(now, earlier) for now, earlier in zip(self._labels.tolist(), before) if now != earlier}
+
+
+def _parity_words(shingles: int) -> int:
+    """How many 64-bit words the parity bitmap of a set has: a power of two that gives each shingle 8 to 16 bits."""
+    return 1 << (max(shingles - 1, 0) // 8).bit_length()
+
+
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """For each remainder modulo the bitmap's width, whether an odd number of the shingles leave it.
+
+    A shingle that two sets share flips the same bit in both bitmaps. So they differ in no more bits than the sets do in
+    shingles (Sandes, Teodoro and Melo, "Bitmap filter", 2020), and ruling out a pair by them never loses a link.
+    """
+    bits = np.zeros(64 * _parity_words(len(shingles)), np.uint8)
+    np.bitwise_xor.at(bits, shingles & (len(bits) - 1), 1)
+    return np.packbits(bits).tobytes()
+
+
+class Screen:
+    """Residents that are known only by their label, the size of their set and its parity bitmap."""
+
+    def __init__(self, labels: np.ndarray, sizes: np.ndarray, bitmaps: Sequence[bytes], similarity: Similarity):
+        order = np.argsort(sizes)
+        self._places, self._labels, self._sizes, self._percent = order, labels[order], sizes[order], similarity.percent
+        self._bitmaps = [bitmaps[place] for place in order]
+        self._by_width: dict[int, np.ndarray] = {}
+
+    @staticmethod
+    def _folded(bitmap: bytes, words: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, words))
+
+    def passed_by(self, label: int, size: int, bitmap: bytes) -> np.ndarray:
+        """The places of the residents with another label that a set of this size and bitmap could be similar to."""
+        percent = self._percent
+        smallest, largest = -(-size * percent // 100), size * 100 // percent
+        (first, end), words = np.searchsorted(self._sizes, [smallest, largest + 1]), _parity_words(smallest)
+        if first == end:
+            return self._places[:0]
+        if words not in self._by_width:
+            wide_enough = (each for each in self._bitmaps if len(each) >= 8 * words)
+            self._by_width[words] = np.array([self._folded(each, words) for each in wide_enough])
+        theirs = self._by_width[words][first - len(self._sizes) :][: end - first]
+        differing = np.bitwise_count(theirs ^ self._folded(bitmap, words)).sum(axis=1, dtype=np.int64)
+        close = (100 + percent) * differing <= (100 - percent) * (size + self._sizes[first:end])
+        return self._places[first:end][close & (self._labels[first:end] != label)]

@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reviewmill.llm import reports, reports_sql
+from reviewmill.llm import near_dedup, reports, reports_sql
 from reviewmill.llm.near_dedup import drop_near_copies, find_near_copies
-from reviewmill.llm.sketches import Block, Similarity
+from reviewmill.llm.sketches import Block, Screen, Similarity, parity_bitmap
 from tests.llm.corpora import ODD_TEXTS, assert_matches_corpus_sql, assert_rows_kept, documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -55,6 +55,36 @@ def test_classes_are_those_of_comparing_all_pairs(spark, block_shingles):
     assert_same_rows(found, by_all_pairs(texts))
 
 
+def test_texts_from_one_template_are_seated_about_once_and_lose_no_link(spark, monkeypatch):
+    seated, links = [], near_dedup._Search._links
+
+    def watched(search, seats, texts):
+        seated.append(seats.count())
+        return links(search, seats, texts)
+
+    monkeypatch.setattr(near_dedup._Search, "_links", watched)
+    texts = [edited(prose(1, 400), seed, 10) for seed in range(600)]
+    texts += [edited(text, 1000 + seed, 9) for seed, text in enumerate(texts[:20])]
+    found = find_near_copies(documents(spark, enumerate(texts)), block_shingles=20_000)
+    assert_same_rows(found, by_all_pairs(texts))
+    assert len(seated) == 2 and sum(seated) < 1.2 * len(texts)
+
+
+def test_parity_bitmaps_pass_every_pair_at_the_threshold_and_few_well_below():
+    chance, passed_below = np.random.default_rng(0), []
+    for union in [*range(4, 600, 4), 4000] * 3:
+        values = chance.integers(-(2**63), 2**63, union)
+        split = chance.integers(union // 4 + 1)
+        own, sets = values[split:], [values[: union - missing + split] for missing in (union // 4, union * 2 // 5)]
+        sets += [values[:1], np.arange(3 * union), own]
+        sizes, bitmaps = np.array([len(each) for each in sets]), list(map(parity_bitmap, sets))
+        screen = Screen(np.array([1, 2, 3, 4, 0]), sizes, bitmaps, Similarity())
+        passed = set(screen.passed_by(0, len(own), parity_bitmap(own)))
+        assert {0} <= passed <= {0, 1}
+        passed_below.append(1 in passed)
+    assert np.mean(passed_below) < 0.05
+
+
 def test_null_and_repeated_ids_have_defined_classes(spark, large_lookups):
     one, other, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, one), (5, one), (None, one), (7, edited(one, 0, 1)), (None, other), (5, third), (8, None), (9, "")]
