@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import assert_rows_kept, documents, edited, prose
@@ -49,6 +50,23 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words, abs=15_100)
 
 
+def test_a_rerun_resumes_at_the_stage_that_failed_and_keeps_a_column_named_copy(spark, tmp_path, monkeypatch):
+    def add_copy(spark, docs, folder):
+        return docs.withColumn("Copy", F.lit("right"))
+
+    def fail(spark, docs, folder):
+        return docs.where(F.raise_error("stage is down").isNull())
+
+    folder = write_corpus(spark, tmp_path, [(n, prose(n, 10), "a") for n in range(10)], [], [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", add_copy), ("mixing", fail)])
+    with pytest.raises(Exception, match="stage is down"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    for last_stage in (corpus_pipeline.mix_sources, fail):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("mixing", last_stage)])
+        mixed = corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+        assert set(mixed.select("Copy", "copy_").collect()) == {("right", 1), ("right", 2)}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
 
