@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, where it finds labels
 and the benchmark. Its result is stored as Parquet, so a lost executor never sends work back to an earlier stage.
 
-All stages carry every column along unchanged, whatever its name, and give no rows for no rows.
+All stages judge texts of any length whole, carry every column along unchanged, whatever its name, and give no rows for
+no rows.
 """
 
 import argparse
@@ -17,6 +18,7 @@ from reviewmill.llm.mixing import Mix
 from reviewmill.llm.near_dedup import drop_near_copies
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
 from reviewmill.session import build_session, folder_or_fresh, spread
+from reviewmill.sources import paths
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -44,18 +46,30 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per class of near duplicates: that with the smallest id. Texts without words all stay."""
+    """Keep one row per class of near duplicates: that with the smallest id, and one of several that tie.
+
+    Null texts and texts without words all stay, repeated or not.
+    """
     return drop_near_copies(spread(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one. Null stays."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(spread(docs), corpus.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to reach the sources' weights, numbering each `copy`. Texts without words go."""
-    return Mix(spread(docs), corpus.RECIPE).documents()
+    """Repeat or leave out documents to reach the sources' weights. Repeated rows fare alike; texts without words go.
+
+    A document's copies are numbered in the new column `copy`, whose name gets underscores until no other column has it.
+    """
+    copy = "copy"
+    while copy in map(str.lower, docs.columns):
+        copy += "_"
+    return Mix(spread(docs), corpus.RECIPE).documents(copy)
 
 
 STAGES = [
@@ -67,19 +81,34 @@ STAGES = [
 ]
 
 
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a stage's attempts so far, and last the one for the next: `folder`, `folder-2` and so on."""
+    attempts = [folder]
+    while paths.exists(spark, attempts[-1]):
+        attempts.append(f"{folder}-{len(attempts) + 1}")
+    return attempts
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply `STAGES` to the documents in `sf_dir`. Each one's result is kept under its name in the new folder `out`."""
-    out = folder_or_fresh(spark, out, "corpus")
+    """Apply `STAGES` to the documents in `sf_dir`. Each one's result is kept under its name in the folder `out`.
+
+    A rerun with the same `out` resumes at the first stage that did not finish. It removes nothing: where a stage has
+    left a folder, the next attempt writes beside it.
+    """
+    out, is_finished = folder_or_fresh(spark, out, "corpus"), True
     docs = corpus.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
+        *earlier, fresh = _attempts(spark, f"{out}/{name}")
+        is_finished = is_finished and bool(earlier) and paths.exists(spark, f"{earlier[-1]}/_SUCCESS")
+        if not is_finished:
+            stage(spark, docs, sf_dir).write.parquet(fresh)
+        docs = spark.read.parquet(earlier[-1] if is_finished else fresh)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("out", help="a new folder for each stage's result; the mix is its subfolder `mixing`")
+    parser.add_argument("out", help="the folder for each stage's result; the mix is its last subfolder `mixing*`")
     options = parser.parse_args()
     run(build_session(), options.corpus, options.out)
