@@ -36,7 +36,6 @@ from reviewmill.sources.warehouse import (
     Y_BUSINESSES,
     Y_REVIEWS,
     Table,
-    Warehouse,
     raw_table,
 )
 

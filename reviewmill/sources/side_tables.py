@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reviewmill.operators.incremental import ID_COLUMNS, keys_fit_broadcast
-from reviewmill.sources import paths
 from reviewmill.sources.catalog import NamedTable, buckets_for
 from reviewmill.sources.changes import Changes
 from reviewmill.sources.warehouse import Table, Warehouse
