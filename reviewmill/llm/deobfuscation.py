@@ -14,7 +14,7 @@ import math
 import re
 import sys
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from statistics import mode
 
 import numpy as np
@@ -33,6 +33,8 @@ _PADDING_SIGNS = "|+*"
 # The language model sees a word boundary, a to z, and five symbols that all other letters share by their code point.
 _ORDER, _SYMBOLS, _BOUNDARY, _FOREIGN = 4, 32, 0, 27
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
+# With five bits for each symbol of a row, these cut its last four grams out of it.
+_SHIFTS, _GRAM = 5 * np.arange(_ORDER)[:, None], _SYMBOLS**_ORDER - 1
 _COUNTED_AT_ONCE = 2 * 1024 * 1024
 # A word may also be unknown to the model, and then all symbols are equally likely. Nothing is deleted from such a word.
 _UNKNOWN = -1
@@ -44,12 +46,16 @@ _LOOKALIKE_COST, _SIGN_COST = -math.log(0.3), -math.log(0.002)
 _STRAY_COST, _PADDING_COST, _ECHO_COST = -math.log(0.003), -math.log(0.99), -math.log(0.2)
 _REMEMBERED, _MAX_REMEMBERED_CHARS = 50_000, 64
 
-_WORD = re.compile(f"((?:[^\\W_]|[{re.escape(''.join(LOOKALIKES))}])+)")
-_REPEATS = re.compile(r"(.)\1*")
-_PLAIN_LETTERS_OR_REPEATS = re.compile(r"(?:([^\W\d_])(?!\1))+|(.)\2*")
+_SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
+_WORD = re.compile(f"((?:[^\\W_]++|{_SIGN})+)")
+_REPEATS_AND_SIGNS = re.compile(f"(.)\\1+|{_SIGN}")
 
 # What a stretch of text may have been meant as, and what the channel charges for that.
-Alternatives = list[tuple[str, float]]
+Alternatives = tuple[tuple[str, float], ...]
+# Per state, the cost of the best path that ends in it and the path, as nested (earlier path, last reading). A state is
+# the model's context, which is 0 between words.
+Paths = dict[int, tuple[float, tuple]]
+_NO_PATH = math.inf, ()
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -113,29 +119,36 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(chances).astype(np.float32)
 
 
-def _character_readings(word: str, cut: re.Pattern) -> Iterator[Alternatives]:
-    """The readings of a word, `cut` into runs. A number is just that, and so are exclamation marks at the end."""
-    stem = word.rstrip("!") if any(map(str.isalpha, word)) else ""
-    runs = [(run[0][0], len(run[0])) if run[0][1:2] == run[0][0] else (run[0], 1) for run in cut.finditer(stem)]
-    is_stuttered = sum(length > 1 for _, length in runs) > 2
-    for seen, length in runs:
-        kept = [(seen, 0.0 if seen.isalpha() else _SIGN_COST)]
-        kept += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
-        yield [*kept, ("", _ECHO_COST)] if seen in _PADDING_SIGNS else kept
-        if length > 1:
-            yield [*kept, ("", _ECHO_COST if length > 2 or is_stuttered else _STRAY_COST)]
-        # No word has a letter three times in a row, and drawing a character out further is no surprise.
-        yield from [[(seen, _STRAY_COST), ("", 0.0)]] * (length - 2)
-    yield from ([(seen, 0.0)] for seen in word[len(stem) :])
+def _run_readings(seen: str, length: int, echo_cost: float) -> list[Alternatives]:
+    """The readings of a character that comes `length` times in a row."""
+    literal = seen, 0.0 if seen.isalpha() else _SIGN_COST
+    kept = literal, *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, ""))
+    first = (*kept, ("", _ECHO_COST)) if seen in _PADDING_SIGNS else kept
+    # No word has a letter three times in a row, and drawing a character out further is no surprise.
+    return [first, (*kept, ("", echo_cost)), *[((seen, _STRAY_COST), ("", 0.0))] * (length - 2)][:length]
+
+
+def _character_readings(word: str) -> list[Alternatives]:
+    """The readings of a word. A number is just that, and so are exclamation marks at the end."""
+    stem, slots, done = word.rstrip("!") if any(map(str.isalpha, word)) else "", [], 0
+    runs = list(_REPEATS_AND_SIGNS.finditer(stem))
+    is_stuttered = len(runs) > 2 and sum(len(run[0]) > 1 for run in runs) > 2
+    for run in runs:
+        if run.start() > done:
+            slots.append(((word[done : run.start()], 0.0),))
+        slots += _run_readings(run[0][0], len(run[0]), _ECHO_COST if is_stuttered or len(run[0]) > 2 else _STRAY_COST)
+        done = run.end()
+    return slots + [((rest, 0.0),) for rest in (stem[done:], word[len(stem) :]) if rest]
 
 
 def _spelled_readings(singles: list[tuple[str, str]]) -> Iterator[Alternatives]:
     """The readings of a word that is written as single characters, each with the gap after it, up to the last gap."""
     whole, gaps = "".join(single for single, _ in singles), [gap for _, gap in singles[:-1]]
-    characters, padding = _character_readings(whole, _REPEATS), mode(gaps)
+    slots, padding = _character_readings(whole), mode(gaps)
+    characters = chain.from_iterable([slot] if slot[1:] else [((each, 0.0),) for each in slot[0][0]] for slot in slots)
     for single, gap in singles[:-1]:
         yield from islice(characters, len(single))
-        yield [(gap, _STRAY_COST if gap == padding else 0.0), ("", _PADDING_COST)]
+        yield (gap, _STRAY_COST if gap == padding else 0.0), ("", _PADDING_COST)
     yield from characters
 
 
@@ -146,56 +159,55 @@ def readings(stretch: str) -> Iterator[Alternatives]:
     """
     before, *split = _WORD.split(stretch)
     if before:
-        yield [(before, 0.0)]
+        yield ((before, 0.0),)
     for is_single, run in groupby(zip(split[::2], split[1::2]), lambda piece: len(piece[0].rstrip("!")) <= 1):
         run = list(run)
         if is_single and len(run) > 2 and any(word[0].isalpha() for word, _ in run):
             words = [(_spelled_readings(run), run[-1][1])]
         else:
-            words = ((_character_readings(word, _PLAIN_LETTERS_OR_REPEATS), gap) for word, gap in run)
+            words = ((_character_readings(word), gap) for word, gap in run)
         for characters, gap in words:
             yield from characters
             if gap:
-                yield [(gap, 0.0), ("", _STRAY_COST)]
+                yield (gap, 0.0), ("", _STRAY_COST)
 
 
 class Decoder:
     """Restores texts under the `costs` of `fit_character_model`."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs, self._symbol_of = costs.ravel(), _symbol_table()
-        self._is_sign = np.isin(np.arange(ord(max(LOOKALIKES)) + 2), [*map(ord, LOOKALIKES)])
+        # By any four symbols in a row, so that a lookup need not ask where the word starts or how wide a gap is.
+        in_a_row = np.indices([_SYMBOLS] * _ORDER, np.uint8).reshape(_ORDER, -1)
+        self._costs, self._symbol_of = costs.take(_grams(in_a_row)[0]) * in_a_row[-2:].any(axis=0), _symbol_table()
+        self._is_sign = np.isin(np.arange(len(self._symbol_of)), [*map(ord, LOOKALIKES)])
         self._single_costs, self._single_symbols = memoryview(self._costs), memoryview(self._symbol_of)
         self._recall = functools.lru_cache(_REMEMBERED)(self.decode)
 
-    def _steps(self, state: int, meant: str) -> tuple[tuple[int, float], ...]:
-        """Where letters, a gap or nothing lead from a context, and what the model charges. Words start in context 0."""
-        if not meant:
-            return () if state == _UNKNOWN else ((state, 0.0),)
-        if state == _UNKNOWN:
-            return ((_UNKNOWN, UNKNOWN_SYMBOL_COST * len(meant)) if meant.isalpha() else (0, UNKNOWN_SYMBOL_COST),)
-        if not meant.isalpha():
-            return ((0, self._single_costs[state * _SYMBOLS + _BOUNDARY] if state else 0.0),)
-        context, cost = state, 0.0
-        for letter in meant:
-            gram = context * _SYMBOLS + self._single_symbols[ord(letter)]
-            context, cost = gram % _CONTEXTS, cost + self._single_costs[gram]
-        if state:
-            return ((context, cost),)
-        return (context, cost), (_UNKNOWN, UNKNOWN_WORD_COST + UNKNOWN_SYMBOL_COST * len(meant))
+    def _extend(self, earlier: Paths, meant: str, charge: float, best: Paths) -> None:
+        """Continue each `earlier` path by letters, a gap or nothing, and keep in `best` the cheapest to each state."""
+        costs, symbols = self._single_costs, [self._single_symbols[ord(each)] for each in meant]
+        is_gap = not all(symbols)
+        for state, (cost, path) in earlier.items():
+            if is_gap:
+                state, cost = 0, cost + (UNKNOWN_SYMBOL_COST if state == _UNKNOWN else costs[state * _SYMBOLS])
+            elif state != _UNKNOWN:
+                for symbol in symbols:
+                    gram = state * _SYMBOLS + symbol
+                    state, cost = gram % _CONTEXTS, cost + costs[gram]
+            else:
+                cost += UNKNOWN_SYMBOL_COST * len(symbols) if symbols else math.inf
+            if cost + charge < best.get(state, _NO_PATH)[0]:
+                best[state] = cost + charge, (path, meant)
+        if symbols and not is_gap and 0 in earlier:
+            self._extend({_UNKNOWN: earlier[0]}, meant, charge + UNKNOWN_WORD_COST, best)
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the whole lattice of some words."""
-        # Per state, the cost of the best path that ends in it and the path, as nested (earlier path, last reading).
-        best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for alternatives in chain(readings(stretch), [[(" ", 0.0)]]):
+        best: Paths = {0: (0.0, ())}
+        for alternatives in chain(readings(stretch), [((" ", 0.0),)]):
             earlier, best = best, {}
-            for meant, channel_cost in alternatives:
-                for state, (so_far, path) in earlier.items():
-                    for following, model_cost in self._steps(state, meant):
-                        cost = so_far + channel_cost + model_cost
-                        if following not in best or cost < best[following][0]:
-                            best[following] = cost, (path, meant)
+            for meant, charge in alternatives:
+                self._extend(earlier, meant, charge, best)
 
         path, backwards = best[0][1][0], []
         while path:
@@ -203,40 +215,42 @@ class Decoder:
             backwards.append(meant)
         return "".join(reversed(backwards))
 
-    def _worth_deleting(self, codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def _worth_deleting(self, symbols: np.ndarray, doubled: np.ndarray) -> list[int]:
         """The places of the characters on both sides of each gap or echo whose deletion may pay for itself.
 
         A deletion changes what the next three symbols cost. If it stands alone, it has to gain its whole price. Two
         that are near each other can gain more together than apart, so half of the price is enough for them.
         """
-        is_letter, reach = symbols != _BOUNDARY, _ORDER - 1
-        places = np.flatnonzero(is_letter[1:] | is_letter[:-1]) + 1
-        scored, written = np.zeros(len(places) + 2 * reach, np.uint8), codes.take(places)
-        scored[reach:-reach] = symbols.take(places)
-        choices = np.flatnonzero(~is_letter.take(places[1:-1]) | (written[1:-1] == written[:-2])) + 1
-
-        spent = self._costs.take(_grams(scored)).cumsum(dtype=float)
-        without = scored.take(np.add.outer([*range(reach), *range(reach + 1, 2 * reach + 1)], choices))
-        gains = spent.take(choices + reach) - spent.take(choices - 1) - self._costs.take(_grams(without)).sum(axis=0)
-        choices, gains = choices[gains > _STRAY_COST / 2], gains[gains > _STRAY_COST / 2]
-        chosen, near = gains > _STRAY_COST, choices[1:] - choices[:-1] <= reach
-        chosen[1:] |= near
-        chosen[:-1] |= near
-        return places[np.concatenate([choices[chosen] - 1, choices[chosen] + 1])]
+        is_letter = symbols != _BOUNDARY
+        word_edges = np.flatnonzero(is_letter[1:] != is_letter[:-1])[1:-1]
+        lefts, rights = np.concatenate([word_edges[::2], doubled]), np.concatenate([word_edges[1::2] + 1, doubled + 2])
+        padded = np.zeros(len(symbols) + 4, np.int64)
+        padded[2:-2] = symbols
+        triples = (padded[:-2] * _SYMBOLS + padded[1:-1]) * _SYMBOLS + padded[2:]
+
+        before, after = triples.take(lefts), triples.take(rights + 2)
+        with_it, without = (before * _SYMBOLS + symbols.take(lefts + 1)) * _CONTEXTS + after, before * _CONTEXTS + after
+        gains = self._costs.take(with_it >> _SHIFTS & _GRAM).sum(axis=0)
+        gains -= self._costs.take(without >> _SHIFTS[:-1] & _GRAM).sum(axis=0)
+
+        hopeful = gains > _STRAY_COST / 2
+        found = sorted(zip(lefts[hopeful].tolist(), rights[hopeful].tolist(), gains[hopeful].tolist()))
+        near = (both for both in pairwise(found) if both[1][0] - both[0][1] < _ORDER - 2)
+        return [place for each in chain((each for each in found if each[2] > _STRAY_COST), *near) for place in each[:2]]
 
     def doubtful_stretches(self, text: str) -> Iterator[tuple[int, int]]:
         """The start and end of each run of words in which the lattice is searched."""
-        codes = _code_points(f" {text} ")
-        symbols, is_sign = self._symbol_of.take(codes), self._is_sign.take(codes, mode="clip")
+        codes = _code_points(f" {text} ").astype(np.intp)
+        symbols, is_sign = self._symbol_of.take(codes), self._is_sign.take(codes)
         is_letter = symbols != _BOUNDARY
         in_word = is_letter | is_sign
         starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
 
         signs = np.flatnonzero(is_sign)
         among_letters = signs[is_letter[signs + 1] | is_letter[signs - 1] & (codes[signs] != ord("!"))]
-        doubled = np.flatnonzero(codes[1:-1] == codes[:-2])
-        tripled = doubled[is_letter[doubled] & (codes[doubled + 2] == codes[doubled])]
-        hints = np.concatenate([among_letters, tripled, self._worth_deleting(codes, symbols)])
+        doubled = np.flatnonzero((codes[1:] == codes[:-1]) & is_letter[1:])
+        tripled = doubled[codes[doubled + 2] == codes[doubled]]
+        hints = among_letters.tolist() + tripled.tolist() + self._worth_deleting(symbols, doubled)
         # Words are numbered from 1, between two that are never in doubt.
         doubtful = np.zeros(len(starts) + 2, bool)
         doubtful[np.searchsorted(starts, hints)] = True
