@@ -1,7 +1,7 @@
 """The reviews that a scored table has yet to take in, known by their loads, and cutting them into resumable chunks."""
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -73,14 +73,18 @@ class Backlog:
         self.mark_done()
         return outcome
 
-    def plan(self, chunks: int) -> "ChunkPlan | None":
-        """The plan that an earlier run left unfinished, or else a new one, which is stored. None without a backlog."""
-        if not self:
-            return None
-        for stored in self._notes.read(_PLAN).collect():
+    def unfinished_plan(self) -> "ChunkPlan | None":
+        """The last stored plan, if chunks of it remain and its loads are still there to be scored."""
+        for stored in self._notes.read(_PLAN).collect() if self else ():
             plan = ChunkPlan(self, *stored)
             if {*plan.g_loads, *plan.y_loads} <= {*self.g.pending, *self.y.pending} and plan.remaining():
                 return plan
+        return None
+
+    def new_plan(self, chunks: int) -> "ChunkPlan":
+        """Cut the whole backlog into so many chunks, or fewer if it has fewer rows, and store the plan."""
+        if chunks < 1:
+            raise ValueError("there must be at least one chunk")
         cuts = _cuts(union_providers(self.g.new_rows(), self.y.new_rows()), chunks)
         fields = dict(zip(_PLAN.schema.names, (new_load_id(), self.g.pending, self.y.pending, cuts)))
         self._notes.replace(_PLAN, small_frame(self.warehouse.spark, [fields], _PLAN.schema))
@@ -128,3 +132,11 @@ class ChunkPlan:
     def mark_done(self) -> None:
         """Take the plan's loads out of the backlog."""
         self.backlog.mark_done(self.g_loads, self.y_loads)
+
+
+def chunk_plans(warehouse: Warehouse, target: Table, chunks: int) -> Iterator[ChunkPlan]:
+    """The plan that an earlier run left unfinished and, once that is done, one for whatever else there is to score."""
+    if unfinished := Backlog(warehouse, target).unfinished_plan():
+        yield unfinished
+    if rest := Backlog(warehouse, target):
+        yield rest.new_plan(chunks)

@@ -22,7 +22,7 @@ from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked, read_days
 from reviewmill.sources.readers import read_csv
-from reviewmill.sources.side_tables import stored_ids
+from reviewmill.sources.side_tables import update_ids
 from reviewmill.sources.warehouse import (
     G_BUSINESSES,
     G_REVIEWS,
@@ -179,7 +179,7 @@ def feed_days_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     replaced = warehouse.replace(table, rows)
-    stored_ids(warehouse, table)
+    update_ids(warehouse, table)
     return replaced
 
 

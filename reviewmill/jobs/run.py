@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators.incremental import Batch
 from reviewmill.session import checkpoint_and_measure, concurrently, folder_or_fresh, small_frame
 from reviewmill.sources.readers import SchemaError
-from reviewmill.sources.side_tables import stored_fingerprints, stored_ids
+from reviewmill.sources.side_tables import stored_fingerprints, stored_ids, update_ids
 from reviewmill.sources.warehouse import AUDIT_LOG, Table, Warehouse, new_load_id
 from reviewmill.sources.writers import in_large_files
 
@@ -117,7 +117,7 @@ class Run:
             return self.record(Outcome(dataset or table.name, description, table_rows=before))
         outcome = Outcome(dataset or table.name, description, loaded, before + loaded, load_id=load_id)
         # Taking in the new ids now means that no later run has to open this load for them.
-        concurrently(self.warehouse.spark, lambda: self.record(outcome), lambda: stored_ids(self.warehouse, table))
+        concurrently(self.warehouse.spark, lambda: self.record(outcome), lambda: update_ids(self.warehouse, table))
         return outcome
 
     def _compared_with(self, table: Table, batch: Batch) -> AbstractContextManager[DataFrame]:

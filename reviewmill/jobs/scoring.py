@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.jobs.backlog import Backlog, ChunkPlan, reviews_with_text
+from reviewmill.jobs.backlog import Backlog, ChunkPlan, chunk_plans, reviews_with_text
 from reviewmill.jobs.run import COMPLETE, NOTHING_TO_UPDATE, PENDING, PENDING_ROWS_LOADED, Outcome, Run, open_warehouse
 from reviewmill.operators.incremental import Batch, in_partitions, recent_months
 from reviewmill.operators.reviews import union_providers
@@ -20,7 +20,7 @@ from reviewmill.session import concurrently, output_path, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data, checked
 from reviewmill.sources.readers import read_csv
-from reviewmill.sources.side_tables import stored_fingerprints, stored_ids
+from reviewmill.sources.side_tables import stored_fingerprints, update_ids
 from reviewmill.sources.warehouse import G_REVIEWS, SCORED_REVIEWS, TOPIC_INPUT, Y_REVIEWS, Warehouse
 from reviewmill.sources.writers import write_csv
 
@@ -112,19 +112,19 @@ def score_in_chunks(
     nothing is missing.
     """
     run, loaded, missing, left = Run(Warehouse(spark, warehouse), now), 0, 0, 0
-    while not missing and (plan := Backlog(run.warehouse, SCORED_REVIEWS).plan(chunks)):
+    for plan in chunk_plans(run.warehouse, SCORED_REVIEWS, chunks):
         remaining = plan.remaining()
         chosen = remaining[:stop_after]
         loaded += _score_chunks(run.warehouse, plan, chosen, model)
         if left := len(remaining) - len(chosen):
             break
-        stop_after = stop_after and stop_after - len(chosen)
         with stored_fingerprints(run.warehouse, SCORED_REVIEWS) as scored:
-            missing = plan.lacking(chosen, scored).count()
-        if not missing:
-            plan.mark_done()
+            if missing := plan.lacking(chosen, scored).count():
+                break
+        plan.mark_done()
+        stop_after = None if stop_after is None else stop_after - len(chosen)
 
-    stored_ids(run.warehouse, SCORED_REVIEWS)
+    update_ids(run.warehouse, SCORED_REVIEWS)
     if left:
         run.record(Outcome(SCORED_REVIEWS.name, PENDING_ROWS_LOADED, loaded, message=f"{left} chunks are left"))
     else:

@@ -18,20 +18,29 @@ from reviewmill.sources.changes import Changes
 from reviewmill.sources.warehouse import Table, Warehouse
 
 
-def stored_ids(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The stores and users that occur together in a table now, whatever the month.
+def _id_columns(table: Table) -> StructType:
+    return StructType([field for field in table.schema if field.name in ID_COLUMNS])
+
+
+def update_ids(warehouse: Warehouse, table: Table) -> str | None:
+    """Add the distinct pairs of store and user in a table's new loads to its side table, and return that one's path.
 
-    A table without partitions answers from its own columns. Any other has them once more, distinct within each update.
+    A table has none if it is empty, or has no ids or no partitions to leave closed.
     """
-    ids = StructType([field for field in table.schema if field.name in ID_COLUMNS])
-    folder = f"{warehouse.path(table)}/_side/ids"
+    ids, folder = _id_columns(table).names, f"{warehouse.path(table)}/_side/ids"
+    if not (ids and table.partition_by):
+        return None
     changes = Changes.of(warehouse, table, folder)
-    if not (ids and table.partition_by and changes.done + changes.pending):
-        return changes.all_rows().select(*ids.names)
     if changes.pending:
-        changes.new_rows().select(*ids.names).dropna().distinct().write.mode("append").parquet(f"{folder}/rows")
+        changes.new_rows().select(*ids).dropna().distinct().write.mode("append").parquet(f"{folder}/rows")
         changes.mark_done()
-    return warehouse.spark.read.schema(ids).parquet(f"{folder}/rows")
+    return f"{folder}/rows" if changes.done or changes.pending else None
+
+
+def stored_ids(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The stores and users that occur together in a table now, whatever the month."""
+    ids, path = _id_columns(table), update_ids(warehouse, table)
+    return warehouse.spark.read.schema(ids).parquet(path) if path else warehouse.read(table).select(*ids.names)
 
 
 @contextmanager

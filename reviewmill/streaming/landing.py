@@ -17,6 +17,8 @@ _STREAMABLE = {
     "json-lines": ("json", JSON_LINES_OPTIONS),
     "json-documents": ("json", JSON_DOCUMENT_OPTIONS),
 }
+# By default Spark passes over a file that lands with a time stamp over a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ def read_landing(spark: SparkSession, data: Data, name: str, pace: Pace) -> Data
     if source.format not in _STREAMABLE:
         raise ValueError(f"{name}: only {', '.join(_STREAMABLE)} can be streamed")
     file_format, options = _STREAMABLE[source.format]
-    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, **options)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE, **options)
     if (name, source.format) == ("g_reviews", "json-lines"):
         return scan_dump(reader, source.path, schema, by_state=False)
     return reader.load(source.path, file_format, schema)
