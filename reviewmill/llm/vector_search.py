@@ -130,14 +130,15 @@ class QueryBlock:
 
 def _search_block(rows: DataFrame, queries: QueryBlock, path: str) -> None:
     context, k, best_first = rows.sparkSession.sparkContext, queries.k, [F.desc("score"), "vec_id"]
-    block = context.broadcast(queries)
-    gathered = rows.mapInArrow(lambda batches: block.value.gather(batches), _REPORT)
+    # A broadcast does not carry code as a task does, so it holds the block's plain fields.
+    block = context.broadcast(vars(queries))
+    gathered = rows.mapInArrow(lambda batches: QueryBlock(**block.value).gather(batches), _REPORT)
     kth_best = top_rows_per_group(gathered, k, ["query"], best_first, "rank").where(F.col("rank") == k).toArrow()
 
     safe = queries.no_cutoffs()
     safe[kth_best["query"].to_numpy()] = kth_best["score"].to_numpy()
     cutoffs = context.broadcast(safe)
-    resolved = rows.mapInArrow(lambda batches: block.value.resolve(batches, cutoffs.value), _REPORT)
+    resolved = rows.mapInArrow(lambda batches: QueryBlock(**block.value).resolve(batches, cutoffs.value), _REPORT)
     top_rows_per_group(resolved, k, ["query"], best_first, "rank").drop("query").write.parquet(path)
     block.destroy()
     cutoffs.destroy()

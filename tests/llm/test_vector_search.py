@@ -1,6 +1,7 @@
 """The three-phase search against scoring and sorting every row for every query."""
 
 import math
+import pickle
 import random
 
 import numpy as np
@@ -79,6 +80,19 @@ def test_few_scores_are_completed_and_a_crowd_of_copies_is_not_reported(monkeypa
     assert [row["vec_id"] for row in resolved.to_pylist() if row["query_id"] == 0] == list(range(1, 11))
 
 
+def test_broadcasts_are_bounded_and_can_be_read_without_this_package(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def watched(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    corpus = documents(spark, [(n, [0.5] * 100) for n in range(20)], COLUMNS)
+    assert search(corpus, corpus, k=30, block_bytes=16_000).count() == 20 * 19
+    assert len(sent) == 4 and all(len(each) <= 16_000 and b"reviewmill" not in each for each in sent)
+
+
 def test_scores_that_would_overflow_are_refused():
     with pytest.raises(OverflowError):
         score_lists(np.array([[2**40]]), np.array([[2**40]]), 1)
