@@ -89,7 +89,7 @@ _PLAIN_OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "stop_after": (int, "end the run after so many chunks"),
     "stop_words": (_text_list, "comma-separated words to use in place of the lexicon's"),
     "stores": (_text_list, "comma-separated store ids"),
-    "table": (str, "the name of a warehouse table"),
+    "table": (str, "the name of the table"),
     "tables": (_text_list, "comma-separated names of catalog tables"),
     "tag": (str, "the tag to look for"),
     "target_stars": (float, "the mean rating that a store should reach"),

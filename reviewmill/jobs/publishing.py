@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill import schemas
-from reviewmill.functions.rows import fingerprint
 from reviewmill.jobs.run import ERROR, REPLACED, Outcome, Run, describe_load, unseen_rows
 from reviewmill.operators.columns import union_by_name, union_labelled
 from reviewmill.operators.incremental import Batch
@@ -18,7 +17,7 @@ from reviewmill.sources.catalog import NamedTable, buckets_for
 from reviewmill.sources.inputs import ConflictingInput
 from reviewmill.sources.warehouse import G_REVIEWS, TABLES, Y_REVIEWS, Table, Warehouse
 
-__all__ = ["publish_named_tables", "named_table_sizes"]
+__all__ = ["publish_named_tables", "reload_named_table", "named_table_sizes"]
 
 _SUMMARY = Table("summary", schemas.MONTHLY_REVIEWS)
 
@@ -69,8 +68,7 @@ class _Publisher:
         new = (unseen_rows(batch, stored) if before else batch.rows) if batch.size else None
         if new is not None:
             is_related = bool(before) and not batch.overlap_with(stored).isEmpty()
-            keyed = new.withColumn("fingerprint", fingerprint(kind.schema))
-            loaded = table.append(keyed if "fingerprint" in stored.columns else new)
+            loaded = table.append(new)
         return Outcome(self._names[kind.name], describe_load(batch.size, loaded, is_related), loaded, before + loaded)
 
     def summarise(self) -> Outcome:
@@ -121,6 +119,16 @@ def publish_named_tables(
     return run
 
 
+def reload_named_table(spark: SparkSession, csv: str, table: str) -> DataFrame:
+    """Replace the whole contents of a catalog table with a CSV export. A missing or bad export changes nothing.
+
+    The table keeps its layout. The monthly summary follows with the next `publish_named_tables`.
+    """
+    target = NamedTable(spark, table)
+    target.overwrite(readers.read_csv(spark, csv, target.read().drop("fingerprint").schema))
+    return target.read()
+
+
 def named_table_sizes(
     spark: SparkSession, tables: Sequence[str] = tuple(NAMES.values()), database: str | None = None
 ) -> DataFrame:

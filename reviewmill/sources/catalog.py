@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewmill.functions.rows import fingerprint
 from reviewmill.session import checkpoint, configured
 from reviewmill.sources import paths
 from reviewmill.sources.readers import SchemaError, declared_columns
@@ -27,7 +28,10 @@ def buckets_for(rows: int) -> int:
 
 @dataclass(frozen=True)
 class NamedTable:
-    """A table that exists in the session's catalog. It expects one job to write to it at a time."""
+    """A table that exists in the session's catalog. It expects one job to write to it at a time.
+
+    If it has a `fingerprint` column, that is worked out for the rows that come without one.
+    """
 
     spark: SparkSession
     name: str
@@ -85,6 +89,8 @@ class NamedTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` with the columns in the table's order, by which Spark inserts, and arranged for few files."""
         stored = self.read()
+        if "fingerprint" in stored.columns and "fingerprint" not in rows.columns:
+            rows = rows.withColumn("fingerprint", fingerprint(rows.schema))
         if surplus := set(rows.columns) - set(stored.columns):
             raise SchemaError(f"{self.name} has no column {', '.join(sorted(surplus))}")
         rows = declared_columns(rows, stored.schema, self.name)

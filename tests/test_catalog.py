@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmill import cli, schemas
-from reviewmill.jobs.publishing import NAMES, named_table_sizes, publish_named_tables
+from reviewmill.jobs.publishing import NAMES, named_table_sizes, publish_named_tables, reload_named_table
 from reviewmill.operators.incremental import Batch
 from reviewmill.plans import brand_sql
 from reviewmill.plans.brand import BrandTables
 from reviewmill.sources.catalog import NamedTable, buckets_for
 from reviewmill.sources.inputs import ConflictingInput
 from reviewmill.sources.readers import SchemaError
+from reviewmill.sources.writers import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, damage, frame, stored_side
 
 
@@ -106,6 +107,16 @@ def test_a_new_session_finds_the_published_files_with_their_layout(spark, publis
     assert_same_rows(spark.table("monthly_reviews"), [("G", 2019, 3, 2), ("G", None, None, 1)])
 
 
+def test_a_published_table_is_reloaded_from_an_export_and_appending_goes_on(spark, publish, reviews, tmp_path):
+    old, exported = review("a", "s", 2019), [review("b", "s", 2020, 'two\n"lines"'), review(None, "s", None, "")]
+    publish(old)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        reload_named_table(spark, f"{tmp_path}/export", "review_g")
+    write_csv(reviews(*exported), f"{tmp_path}/export")
+    assert_same_rows(reload_named_table(spark, f"{tmp_path}/export", "review_g").select(schemas.REVIEW.names), exported)
+    assert publish(old, *exported) == ("pending rows loaded", 1, 3)
+
+
 def test_the_command_publishes_every_value_and_goes_on_past_a_failure(spark, awkward, warehouse, database, tmp_path):
     brand = BrandTables(spark, awkward)
     brand.y_reviews().write.parquet(f"{tmp_path}/y")
