@@ -4,6 +4,7 @@ A side table lies inside its table's current version, and takes in the loads tha
 set, so taking in a load twice after a stop does no harm, and it can be removed at any time.
 """
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,13 @@ from reviewmill.sources.catalog import NamedTable, buckets_for
 from reviewmill.sources.changes import Changes
 from reviewmill.sources.warehouse import Table, Warehouse
 
+_UPDATE_LOCKS: dict[tuple[str, str], threading.Lock] = {}
+
+
+def _updating(warehouse: Warehouse, table: Table) -> threading.Lock:
+    """Steps of one job may load into a table side by side, but two writes to one folder would disturb each other."""
+    return _UPDATE_LOCKS.setdefault((warehouse.root, table.name), threading.Lock())
+
 
 def _id_columns(table: Table) -> StructType:
     return StructType([field for field in table.schema if field.name in ID_COLUMNS])
@@ -30,10 +38,11 @@ def update_ids(warehouse: Warehouse, table: Table) -> str | None:
     ids, folder = _id_columns(table).names, f"{warehouse.path(table)}/_side/ids"
     if not (ids and table.partition_by):
         return None
-    changes = Changes.of(warehouse, table, folder)
-    if changes.pending:
-        changes.new_rows().select(*ids).dropna().distinct().write.mode("append").parquet(f"{folder}/rows")
-        changes.mark_done()
+    with _updating(warehouse, table):
+        changes = Changes.of(warehouse, table, folder)
+        if changes.pending:
+            changes.new_rows().select(*ids).dropna().distinct().write.mode("append").parquet(f"{folder}/rows")
+            changes.mark_done()
     return f"{folder}/rows" if changes.done or changes.pending else None
 
 
@@ -43,6 +52,20 @@ def stored_ids(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.spark.read.schema(ids).parquet(path) if path else warehouse.read(table).select(*ids.names)
 
 
+def _bucketed_copy(warehouse: Warehouse, table: Table, name: str, buckets: int) -> NamedTable:
+    for number in count():
+        # A copy that holds a withdrawn load would keep its rows from being loaded again.
+        folder = f"{warehouse.path(table)}/_side/fingerprints-{buckets}-{number}"
+        if not (changes := Changes.of(warehouse, table, folder)).withdrawn:
+            break
+    partitions = StructType([table.schema[column] for column in table.partition_by])
+    copy = NamedTable.open(warehouse.spark, name, partitions, folder, table.partition_by, buckets)
+    if changes.pending:
+        copy.append(warehouse.read_to_compare(table, changes.pending).select("fingerprint", *table.partition_by))
+        changes.mark_done()
+    return copy
+
+
 @contextmanager
 def stored_fingerprints(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
     """The `fingerprint` and the partition columns of a table's rows, to be joined with inside the block.
@@ -50,24 +73,16 @@ def stored_fingerprints(warehouse: Warehouse, table: Table) -> Iterator[DataFram
     Unless they are few, they come from a copy that is bucketed by fingerprint, so the join shuffles only its other
     side. Each fingerprint is shuffled when it enters the copy, and again only after the table has grown fourfold.
     """
-    spark, rows, columns = warehouse.spark, warehouse.count(table), ["fingerprint", *table.partition_by]
+    spark, rows = warehouse.spark, warehouse.count(table)
     if keys_fit_broadcast(spark, rows):
-        yield warehouse.read_to_compare(table).select(*columns)
+        yield warehouse.read_to_compare(table).select("fingerprint", *table.partition_by)
         return
 
-    buckets, name = buckets_for(rows), f"reviewmill_fingerprints_{uuid.uuid4().hex}"
-    for number in count():
-        # A copy that holds a withdrawn load would keep its rows from being loaded again.
-        folder = f"{warehouse.path(table)}/_side/fingerprints-{buckets}-{number}"
-        if not (changes := Changes.of(warehouse, table, folder)).withdrawn:
-            break
-    partitions = StructType([table.schema[column] for column in table.partition_by])
     # Only a catalog can tell Spark that files are bucketed. The entry is external: dropping it leaves the files.
-    copy = NamedTable.open(spark, name, partitions, folder, table.partition_by, buckets)
+    name = f"reviewmill_fingerprints_{uuid.uuid4().hex}"
     try:
-        if changes.pending:
-            copy.append(warehouse.read_to_compare(table, changes.pending).select(*columns))
-            changes.mark_done()
+        with _updating(warehouse, table):
+            copy = _bucketed_copy(warehouse, table, name, buckets_for(rows))
         yield copy.read()
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,10 +16,11 @@ from reviewmill.jobs.run import Run
 from reviewmill.operators.incremental import Batch
 from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.plans.brand import default_model
+from reviewmill.session import concurrently
 from reviewmill.settings import Study
 from reviewmill.sources.changes import Changes, JoinChanges
 from reviewmill.sources.inputs import Inputs, Location
-from reviewmill.sources.side_tables import stored_fingerprints
+from reviewmill.sources.side_tables import stored_fingerprints, stored_ids
 from reviewmill.sources.warehouse import AUDIT_LOG, G_REVIEWS, SCORED_REVIEWS, TOPIC_INPUT, Y_REVIEWS, raw_table
 from tests.support import (
     BrokenModel,
@@ -109,6 +111,15 @@ def test_large_batches_meet_a_bucketed_copy_that_takes_in_each_load_once(spark,
     assert spark.catalog.listTables() == tables
 
 
+def test_steps_that_run_side_by_side_update_the_side_tables_once(spark, warehouse, reviews, large_lookups):
+    def side_table_sizes(table) -> tuple[int, int]:
+        with stored_fingerprints(warehouse, table) as fingerprints:
+            return fingerprints.count(), stored_ids(warehouse, table).count()
+
+    warehouse.append(G_REVIEWS, reviews(*((f"u{n}", "s", 2019) for n in range(10))))
+    assert concurrently(spark, *[partial(side_table_sizes, G_REVIEWS)] * 4) == [(10, 10)] * 4
+
+
 def test_a_restart_of_the_scoring_opens_no_finished_month_or_load(spark, awkward, warehouse, reviews):
     def score(model=None, **options) -> tuple:
         run = scoring.score_in_chunks(spark, warehouse.root, model or default_model(spark, awkward), 4, **options)
