@@ -7,7 +7,6 @@ A run does work only for what has changed. Reviews are a join of raw rows with s
 raw rows with the stores known before, and all raw rows with the stores that are new. Without either, no review is read.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -17,16 +16,14 @@ from pyspark.sql import functions as F
 
 from reviewmill.jobs.backlog import Backlog
 from reviewmill.jobs.run import REPLACED, Outcome, Run, open_warehouse
-from reviewmill.operators import feeds, reviews
+from reviewmill.jobs.updates import ReviewUpdates
+from reviewmill.operators import reviews
 from reviewmill.operators.columns import union_by_name
-from reviewmill.operators.incremental import Batch
-from reviewmill.operators.joins import Lookup
-from reviewmill.operators.listings import still_open
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import checkpoint_and_measure, concurrently, spread
 from reviewmill.settings import DEFAULT_STUDY, Study
-from reviewmill.sources.changes import Changes, JoinChanges, progress_folder
+from reviewmill.sources.changes import Changes, progress_folder
 from reviewmill.sources.inputs import Data, Inputs, Location, as_inputs, checked, read
 from reviewmill.sources.warehouse import (
     G_BUSINESSES,
@@ -45,7 +42,7 @@ BRONZE = ("g_businesses", "y_businesses", "g_reviews", "y_reviews", "g_feed", "y
 
 
 def _ingest(run: Run, data: Inputs, dataset: str) -> None:
-    """Load a raw dataset. Of one that lies in files, none is opened that is older than all that are new or changed.
+    """Load a raw dataset. Of one that lies in files, none is opened that is older or newer than all that changed.
 
     Files are noted only after their rows are stored. A stop in between costs a second comparison, but adds no row
     twice.
@@ -54,16 +51,14 @@ def _ingest(run: Run, data: Inputs, dataset: str) -> None:
     if not isinstance(source, Location) or not source.is_files:
         run.load(table, read(spark, data, dataset))
         return
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source.path)
-    files = listed.select(F.lit(dataset), "path", "length", F.unix_millis("modificationTime"))
-    files = files.toDF(*INGESTED_FILES.schema.names)
+    files = source.files(spark).withColumn("dataset", F.lit(dataset))
     if run.warehouse.loads(table):
         files = files.join(run.warehouse.read(INGESTED_FILES), files.columns, "left_anti")
-        files, found = checkpoint_and_measure(files, since=F.min("modified_millis"))
+        files, found = checkpoint_and_measure(files, since=F.min("modified_millis"), until=F.max("modified_millis"))
         if found["since"] is None:
             run.skip(table)
             return
-        data = data.using(**{dataset: replace(source, modified_since=found["since"])})
+        data = data.using(**{dataset: replace(source, modified_since=found["since"], modified_until=found["until"])})
     run.load(table, read(spark, data, dataset))
     run.warehouse.append(INGESTED_FILES, files)
 
@@ -80,52 +75,17 @@ def _build_bronze(run: Run, data: Data) -> Inputs:
     return as_inputs(data).using(**{dataset: run.warehouse.read(raw_table(dataset)) for dataset in BRONZE})
 
 
-def _load_dump(run: Run, table: Table, stores: DataFrame, conform: Callable[..., DataFrame], study: Study) -> None:
-    """Load what is new in a dump's reviews of `stores`. With other years in the study, all of it is."""
-    [key], first, last = stores.columns, study.first_year, study.last_year
-    progress = progress_folder(run.warehouse, table, f"dump-{first}-{last}")
-    changes = JoinChanges(run.warehouse, raw_table(table.name), Lookup.saved(stores.dropna().distinct()), progress)
-    rows = changes.new_rows(lambda dump, some: conform(reviews.of_stores(dump, some, key), first, last))
-    if rows is None:
-        run.skip(table)
-    else:
-        run.load(table, rows)
-    changes.mark_done()
-
-
-def _load_feed(run: Run, feed: str, table: Table, rows: DataFrame | None, changes: Changes | JoinChanges) -> None:
-    """Load and verify the new `rows` of a feed. Unless all are stored then, the next run takes them again."""
-    if rows is None:
-        run.skip(table, feed)
-    else:
-        batch = Batch.of(rows, table.partition_by)
-        run.load(table, batch, dataset=feed)
-        if batch.size and run.verify(table, batch, feed).is_failure:
-            return
-    changes.mark_done()
-
-
 def _build_silver(run: Run, brand: BrandTables) -> None:
     """Conform the listings, which are few, in full. Of each provider's reviews, load the dump before the feed."""
-    warehouse = run.warehouse
-
-    @run.step(G_REVIEWS)
-    def load_g_reviews() -> None:
-        _load_dump(run, G_REVIEWS, still_open(brand.g_listings).select("gmap_id"), reviews.conform_g_dump, brand.study)
-        progress = progress_folder(warehouse, G_REVIEWS, "feed")
-        changes = JoinChanges(warehouse, raw_table("g_feed"), brand.feed_stores, progress)
-        rows = changes.new_rows(lambda items, stores: feeds.conform_g_entries(feeds.g_entries(items), stores))
-        _load_feed(run, "g_feed", G_REVIEWS, rows, changes)
-
-    @run.step(Y_REVIEWS)
-    def load_y_reviews() -> None:
-        _load_dump(run, Y_REVIEWS, brand.y_listings.select("business_id"), reviews.conform_y_dump, brand.study)
-        changes = Changes.of(warehouse, raw_table("y_feed"), progress_folder(warehouse, Y_REVIEWS, "feed"))
-        rows = feeds.conform_y_entries(feeds.y_entries(changes.new_rows())) if changes.pending else None
-        _load_feed(run, "y_feed", Y_REVIEWS, rows, changes)
+    updates = ReviewUpdates(run, brand, lambda dataset, notes: Changes.of(run.warehouse, raw_table(dataset), notes))
+
+    def load_reviews(table: Table) -> None:
+        with run.step(table):
+            updates.load_dump(table, "dump")
+            updates.load_feed(table, "feed")
 
     load_listings = partial(run.load_each, {G_BUSINESSES: brand.g_businesses, Y_BUSINESSES: brand.y_businesses})
-    concurrently(brand.spark, load_listings, load_g_reviews, load_y_reviews)
+    concurrently(brand.spark, load_listings, partial(load_reviews, G_REVIEWS), partial(load_reviews, Y_REVIEWS))
     run.raise_on_failure()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewmill import schemas
 from reviewmill.jobs.run import DAYS_REPLACED, Outcome, Run
+from reviewmill.jobs.updates import ReviewUpdates
 from reviewmill.operators.columns import union_labelled
 from reviewmill.operators.incremental import Batch
 from reviewmill.operators.reviews import with_text, with_whole_hours
@@ -20,6 +21,7 @@ from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.session import concurrently
 from reviewmill.settings import DEFAULT_STUDY, Study
+from reviewmill.sources.changes import FileChanges
 from reviewmill.sources.inputs import Data, checked, read_days
 from reviewmill.sources.readers import read_csv
 from reviewmill.sources.side_tables import update_ids
@@ -50,15 +52,21 @@ __all__ = [
 def load_history(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, now: datetime | None = None
 ) -> Run:
-    """Conform both providers' listings and review dumps and load them into their four tables."""
-    brand = BrandTables(spark, checked(data), study)
-    batches = {
-        Y_BUSINESSES: brand.y_businesses,
-        Y_REVIEWS: brand.y_reviews,
-        G_BUSINESSES: brand.g_businesses,
-        G_REVIEWS: brand.g_reviews,
-    }
-    return Run(Warehouse(spark, warehouse), now).load_each(batches)
+    """Conform both providers' listings and review dumps and load them into their four tables.
+
+    The listings, which are few, are conformed in full. A rerun reads a dump's new and changed files, and opens the
+    others only for a store that the last run did not know.
+    """
+    run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
+    updates = ReviewUpdates(run, brand, partial(FileChanges, spark, brand.data))
+
+    def load_reviews(table: Table) -> None:
+        with run.step(table):
+            updates.load_dump(table, "dump-files")
+
+    load_listings = partial(run.load_each, {Y_BUSINESSES: brand.y_businesses, G_BUSINESSES: brand.g_businesses})
+    concurrently(spark, load_listings, partial(load_reviews, Y_REVIEWS), partial(load_reviews, G_REVIEWS))
+    return run
 
 
 def table_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -76,38 +84,23 @@ def table_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return union_labelled({table.name: measure(table) for table in tables}, "dataset")
 
 
-def _merge_feeds(
-    run: Run, brand_for: Callable[[str], BrandTables], afterwards: Callable[[Table, Batch], object] | None = None
-) -> Run:
-    """Load and verify each feed as `brand_for` it has it, and hand each non-empty batch to `afterwards`."""
-
-    def merge(feed: str, table: Table, conform: Callable[[BrandTables], DataFrame]) -> None:
-        with run.step(table, feed):
-            batch = Batch.of(conform(brand_for(feed)), table.partition_by)
-            run.load(table, batch, dataset=feed)
-            if not batch.size:
-                return
-            run.verify(table, batch, dataset=feed)
-            if afterwards:
-                afterwards(table, batch)
-
-    concurrently(
-        run.warehouse.spark,
-        lambda: merge("g_feed", G_REVIEWS, BrandTables.g_feed),
-        lambda: merge("y_feed", Y_REVIEWS, BrandTables.y_feed),
-    )
-    return run
-
-
 def load_feeds(
     spark: SparkSession, data: Data, warehouse: str, study: Study = DEFAULT_STUDY, now: datetime | None = None
 ) -> Run:
     """Merge both feeds into the review tables and verify that none of their reviews is missing afterwards.
 
-    G's place ids are translated by the `crosswalk` dataset if `data` has it, else by one built from the listings.
+    G's place ids are translated by the `crosswalk` dataset if `data` has it, else by one built from the listings. A
+    rerun reads the new and changed files, and opens the others only for a place that the last crosswalk lacked.
     """
-    brand = BrandTables(spark, checked(data), study)
-    return _merge_feeds(Run(Warehouse(spark, warehouse), now), lambda feed: brand)
+    run, brand = Run(Warehouse(spark, warehouse), now), BrandTables(spark, checked(data), study)
+    updates = ReviewUpdates(run, brand, partial(FileChanges, spark, brand.data))
+
+    def merge(feed: str, table: Table) -> None:
+        with run.step(table, feed):
+            updates.load_feed(table, "feed-files")
+
+    concurrently(spark, partial(merge, "g_feed", G_REVIEWS), partial(merge, "y_feed", Y_REVIEWS))
+    return run
 
 
 def daily_refresh(
@@ -127,14 +120,22 @@ def daily_refresh(
     run = Run(Warehouse(spark, warehouse), now)
     with_sentiment = partial(score, model=model or default_model(spark, data))
 
-    def with_latest(feed: str) -> BrandTables:
-        return BrandTables(spark, checked(data).using(**{feed: read_days(spark, checked(data), feed, day)}), study)
-
-    def score_batch(table: Table, batch: Batch) -> None:
-        stored = batch.stored_in(run.warehouse.read_to_compare(table))
-        run.load(SCORED_REVIEWS, with_whole_hours(with_text(stored)), finish=with_sentiment)
+    def refresh(feed: str, table: Table, conform: Callable[[BrandTables], DataFrame]) -> None:
+        with run.step(table, feed):
+            latest = checked(data).using(**{feed: read_days(spark, checked(data), feed, day)})
+            batch = Batch.of(conform(BrandTables(spark, latest, study)), table.partition_by)
+            run.load(table, batch, dataset=feed)
+            if batch.size:
+                run.verify(table, batch, dataset=feed)
+                stored = batch.stored_in(run.warehouse.read_to_compare(table))
+                run.load(SCORED_REVIEWS, with_whole_hours(with_text(stored)), finish=with_sentiment)
 
-    return _merge_feeds(run, with_latest, score_batch)
+    concurrently(
+        spark,
+        partial(refresh, "g_feed", G_REVIEWS, BrandTables.g_feed),
+        partial(refresh, "y_feed", Y_REVIEWS, BrandTables.y_feed),
+    )
+    return run
 
 
 def backfill_feed_days(

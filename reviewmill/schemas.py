@@ -155,6 +155,8 @@ SCORING_PLAN = _record(plan_id=_TEXT, g_loads=_TEXTS, y_loads=_TEXTS, cuts=T.Arr
 # What is stored beside a feed item that was ingested by the day.
 LANDED = _record(run_id=_TEXT, fetch_date=_DAY)
 INGESTED_FILES = _record(dataset=_TEXT, path=_TEXT, size_bytes=_LONG, modified_millis=_LONG)
+# The files of one raw dataset that a job has dealt with, and how it read them.
+FOLLOWED_FILES = _record(path=_TEXT, size_bytes=_LONG, modified_millis=_LONG, format=_TEXT)
 
 AUDIT_LOG = _record(
     run_id=_TEXT,

@@ -1,17 +1,21 @@
-"""Following a warehouse table load by load, so that a job's work depends on what is new and not on the table's size."""
+"""Following a table load by load, or a raw dataset file by file, so that a job's work depends only on what is new."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill import schemas
 from reviewmill.operators.columns import union_by_name
 from reviewmill.operators.joins import Lookup
-from reviewmill.session import checkpoint_and_measure
+from reviewmill.session import checkpoint_and_measure, small_frame
 from reviewmill.sources import paths
+from reviewmill.sources.inputs import Data, Location, as_inputs, scan
 from reviewmill.sources.warehouse import Table, Warehouse
 
+_FILES = Table("files", schemas.FOLLOWED_FILES)
+
 
 def progress_folder(warehouse: Warehouse, target: Table, job: str) -> str:
     """Where a job notes how far it has built `target`.
@@ -59,21 +63,70 @@ class Changes:
             paths.touch(self.warehouse.spark, f"{self.marks}/{load}")
 
 
+def _compared(now: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows of two sets, with `_now` and `_before` true for a set that has the row and else null."""
+    return now.withColumn("_now", F.lit(True)).join(before.withColumn("_before", F.lit(True)), now.columns, "full")
+
+
+class FileChanges:
+    """The files that a raw dataset had at one moment: whether a consumer is `done` with some, and any is `pending`.
+
+    A file is pending unless the consumer's last run saw it with the same size and time of change, and read it in the
+    same format. So one that lands late, grows, or comes back after a run without it is handed out. A dataset that does
+    not lie in files is pending as a whole, every time. As with `Changes`, the same rows may be handed out twice.
+    """
+
+    def __init__(self, spark: SparkSession, data: Data, dataset: str, progress: str):
+        self._notes, self._dataset = Warehouse(spark, progress), dataset
+        self._all = self._new = as_inputs(data)
+        self.done, self.pending, self._files_differ = False, True, True
+
+        source = self._all.source(dataset)
+        if not isinstance(source, Location) or not source.is_files:
+            self._files = small_frame(spark, [], _FILES.schema)
+            return
+        self._files = source.files(spark).withColumn("format", F.lit(source.format))
+        if self._notes.loads(_FILES):
+            self._compare_with_notes(source)
+
+    def _compare_with_notes(self, source: Location) -> None:
+        changed = F.when(F.isnull("_before"), F.col("modified_millis"))
+        counts = F.count_if(F.col("_now") & F.col("_before")), F.count("*")
+        compared = _compared(self._files, self._notes.read(_FILES))
+        since, until, same, files = compared.agg(F.min(changed), F.max(changed), *counts).first()
+        self.done, self.pending, self._files_differ = same > 0, since is not None or not same, same < files
+        if self.done and self.pending:
+            self._new = self._all.using(**{self._dataset: replace(source, modified_since=since, modified_until=until)})
+
+    def new_rows(self) -> DataFrame:
+        """The rows of the pending files, and of any other that was changed between the first and the last of them."""
+        return scan(self._notes.spark, self._new, self._dataset)
+
+    def all_rows(self) -> DataFrame:
+        """The rows of all files."""
+        return scan(self._notes.spark, self._all, self._dataset)
+
+    def mark_done(self) -> None:
+        """Note that these files, as they were when they were listed, need not be handed out again."""
+        if self._files_differ:
+            self._notes.replace(_FILES, self._files)
+
+
 class JoinChanges:
-    """What is new in the join of a table with a lookup of distinct, non-null `keys`, either of which may have changed.
+    """What is new in the join of `loads` with a lookup of distinct, non-null `keys`, either of which may have changed.
 
-    It is the pending loads with the keys that the last run had, and all loads with the keys that it lacked. The two
+    It is the pending loads or files with the keys that the last run had, and all with the keys that it lacked. The two
     parts share no key, so each may be deduplicated on its own. Earlier loads are opened only if there is a new key.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, keys: Lookup, progress: str):
-        self._loads, self._keys = Changes.of(warehouse, table, progress), keys
-        self._notes, self._noted = Warehouse(warehouse.spark, progress), Table("keys", keys.table.schema)
+    def __init__(self, loads: Changes | FileChanges, keys: Lookup, progress: str):
+        self._loads, self._keys = loads, keys
+        self._notes, self._noted = Warehouse(keys.table.sparkSession, progress), Table("keys", keys.table.schema)
         self._kept, self._added, self._keys_differ = keys, None, True
         if self._loads.done:
-            columns, before = keys.table.columns, self._notes.read(self._noted).withColumn("_before", F.lit(True))
+            columns = keys.table.columns
             compared, found = checkpoint_and_measure(
-                keys.table.withColumn("_now", F.lit(True)).join(before, columns, "full"),
+                _compared(keys.table, self._notes.read(self._noted)),
                 added=F.count_if(F.isnull("_before")),
                 gone=F.count_if(F.isnull("_now")),
             )

@@ -36,12 +36,14 @@ class ConflictingInput(ValueError):
 class Location:
     """A file, a folder, a catalog table or a warehouse's root, and which of `FORMATS` it is.
 
-    With `modified_since`, in epoch milliseconds, files that were last changed over a second before then are left out.
+    With `modified_since` or `modified_until`, in epoch milliseconds, files that were last changed over a second outside
+    that time are left out.
     """
 
     path: str
     format: str = "parquet"
     modified_since: int | None = None
+    modified_until: int | None = None
 
     @property
     def is_files(self) -> bool:
@@ -49,11 +51,20 @@ class Location:
 
     @property
     def options(self) -> dict[str, str]:
-        """The options with which Spark's file readers keep to `modified_since`."""
-        if self.modified_since is None:
-            return {}
-        before = datetime.fromtimestamp((self.modified_since - 1) // 1000, UTC)
-        return {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
+        """The options with which Spark's file readers keep to `modified_since` and `modified_until`."""
+        seconds = {}
+        if self.modified_since is not None:
+            seconds["modifiedAfter"] = (self.modified_since - 1) // 1000
+        if self.modified_until is not None:
+            seconds["modifiedBefore"] = self.modified_until // 1000 + 1
+        bounds = {name: f"{datetime.fromtimestamp(second, UTC):%Y-%m-%dT%H:%M:%S}" for name, second in seconds.items()}
+        return bounds | {"timeZone": "UTC"} if bounds else {}
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The `path`, `size_bytes` and `modified_millis` that each file has at this moment. None is opened."""
+        listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, **self.options).load(self.path)
+        modified = "unix_millis(_metadata.file_modification_time) AS modified_millis"
+        return listed.selectExpr("path", "_metadata.file_size AS size_bytes", modified)
 
 
 @dataclass(frozen=True)

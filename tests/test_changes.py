@@ -66,8 +66,8 @@ def test_a_key_that_was_away_meets_the_loads_that_it_missed(spark, warehouse, re
     def take(stores: str, *new: tuple) -> list[str] | None:
         if new:
             warehouse.append(G_REVIEWS, reviews(*new))
-        keys = Lookup.saved(frame(spark, "business_id string", stores))
-        changes = JoinChanges(warehouse, G_REVIEWS, keys, f"{tmp_path}/progress")
+        keys, progress = Lookup.saved(frame(spark, "business_id string", stores)), f"{tmp_path}/progress"
+        changes = JoinChanges(Changes.of(warehouse, G_REVIEWS, progress), keys, progress)
         rows = changes.new_rows(lambda some, lookup: join_lookup(some, lookup, "business_id"))
         changes.mark_done()
         return rows and sorted(row.user_id for row in rows.collect())
