@@ -7,16 +7,18 @@ total then enters the band above like the value of one more node. So a node make
 number of rounds is the logarithm of the greatest depth to that base.
 
 A node is known by the XOR of 128-bit hashes of its turns with their depths. Texts are read once and never shuffled, and
-no step gathers a whole conversation, or a node's members or children, in one task.
+no step gathers a node's members or children in one task, nor more than a fixed number of a conversation's turns.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewmill.llm.expressions import digest_of, text_or_empty
 from reviewmill.llm.staging import Scratch, join_by_frequency
+from reviewmill.operators.joins import Lookup, join_lookup
 from reviewmill.operators.ranking import with_running_total
 from reviewmill.session import scratch_table
 
@@ -48,25 +50,79 @@ def _sums(rows: DataFrame, node: Column) -> DataFrame:
     return rows.select(node.alias("node"), *_TOTALS).groupBy("node").agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
-def _paths(steps: DataFrame, deepest: int, height: int, scratch: Scratch) -> list[DataFrame]:
-    """`steps` (conv_id, depth, high, low) with the `node` that each leads to and its `ancestors` from the band root on.
+def _key(half_of: Callable[[str], Column]) -> Column:
+    return F.struct(*(half_of(half).alias(half) for half in _HALVES))
 
-    Each further table is the same for the tree of band roots of the one before it, in which a whole band is one step.
+
+def _so_far(*stretch: Column | str) -> WindowSpec:
+    """A conversation's rows up to the current one, or those of one `stretch` of it."""
+    return Window.partitionBy("conv_id", *stretch).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _steps(numbered: DataFrame) -> DataFrame:
+    """(conv_id, depth, tokens, high, low): what each turn adds to the key."""
+    halves = (F.xxhash64("depth", F.substring("digest", at, 8)).alias(half) for half, at in zip(_HALVES, (1, 9)))
+    return numbered.select("conv_id", "depth", "tokens", *halves)
+
+
+def _walked(steps: DataFrame, start: Column, *stretch: str) -> DataFrame:
+    """Each of `steps` as the edge from a `parent` to a `node`, if its conversation or stretch begins at `start`."""
+    node = _key(lambda half: F.bit_xor(half).over(_so_far(*stretch)).bitwiseXOR(start[half]))
+    parent = _key(lambda half: F.col("node")[half].bitwiseXOR(F.col(half)))
+    return steps.withColumn("node", node).withColumn("parent", parent).drop(*_HALVES, *stretch)
+
+
+def _edges_of_short(turns: DataFrame) -> DataFrame:
+    """The edges of conversations that each fit into a task. They take one shuffle, which the bands reuse."""
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "digest")).cast("long")
+    return _walked(_steps(turns.withColumn("depth", depth)), F.expr(_ROOT))
+
+
+def _edges_of_long(turns: DataFrame, turns_per_task: int, scratch: Scratch) -> DataFrame:
+    """The edges of any conversations. A walk that takes each stretch in one leap finds where the stretches start."""
+    numbered = with_running_total(turns, F.lit(1), "depth", ["conv_id"], ["turn", "digest"])
+    steps = scratch.save(_steps(numbered).withColumn("stretch", F.expr(f"depth DIV {turns_per_task:d}")))
+    stretches = steps.groupBy("conv_id", F.col("stretch").alias("depth"))
+    leaps = stretches.agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    starts = _walked(leaps, F.expr(_ROOT)).selectExpr("conv_id", "depth AS stretch", "parent AS start")
+    return _walked(steps.join(starts, ["conv_id", "stretch"]), F.col("start"), "stretch").drop("start")
+
+
+def _in_bands(edges: DataFrame, height: int) -> DataFrame:
+    """`edges` with the `ancestors` of each node from its band root on, in place of its parent."""
+    in_band = _so_far(F.expr(f"(depth - 1) DIV {height:d}"))
+    return edges.withColumn("ancestors", F.collect_list("parent").over(in_band)).drop("parent")
+
+
+def _paths(turns: DataFrame, height: int, turns_per_task: int, scratch: Scratch) -> list[DataFrame]:
+    """(conv_id, depth, tokens, node, ancestors) for each of `turns`.
+
+    Each further table is the same for the tree of band roots of the one before it, in which a whole band is one edge.
     """
-    banded, coarser = steps.withColumn("band", F.expr(f"(depth - 1) DIV {height}")), []
-    if deepest > height:
-        bands = banded.groupBy("conv_id", (F.col("band") + 1).alias("depth"))
-        leaps = bands.agg(*(F.bit_xor(half).alias(half) for half in _HALVES), F.count("*").alias("steps"))
-        coarser = _paths(scratch.save(leaps.where(F.col("steps") == height)), deepest // height, height, scratch)
-        band_roots = coarser[0].selectExpr("conv_id", "depth AS band", "node AS top")
-        banded = banded.join(band_roots, ["conv_id", "band"], "left")
-
-    top = F.coalesce("top", F.expr(_ROOT)) if coarser else F.expr(_ROOT)
-    in_band = Window.partitionBy("conv_id", "band").orderBy("depth")
-    node = F.struct(*(F.bit_xor(half).over(in_band).bitwiseXOR(top[half]).alias(half) for half in _HALVES))
-    between = F.collect_list("node").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
-    placed = banded.withColumn("node", node).withColumn("ancestors", F.concat(F.array(top), between))
-    return [scratch.save(placed.drop("band", "top", *_HALVES)), *coarser]
+    lengths = turns.groupBy("conv_id").count()
+    deepest = lengths.agg(F.max("count")).first()[0] or 0
+    if deepest > turns_per_task:
+        ids = Lookup.saved(lengths.where(F.col("count") > turns_per_task).select("conv_id"))
+        short, long = (join_lookup(turns, ids, "conv_id", how, stored=True) for how in ("left_anti", "left_semi"))
+        of_long = _in_bands(_edges_of_long(long, turns_per_task, scratch), height)
+        levels = [scratch.save(_in_bands(_edges_of_short(short), height).unionByName(of_long))]
+    else:
+        levels = [scratch.save(_in_bands(_edges_of_short(turns), height))]
+
+    while deepest > height:
+        band_roots = levels[-1].where(F.col("depth") % height == 0)
+        edges = band_roots.selectExpr("conv_id", f"depth DIV {height:d} AS depth", "node", "ancestors[0] AS parent")
+        levels.append(scratch.save(_in_bands(edges, height)))
+        deepest //= height
+    return levels
+
+
+def _endings(paths: DataFrame, further_ids: DataFrame | None) -> DataFrame:
+    """(conv_id, node): the deepest node of each conversation, which is the root for a further one."""
+    reached = paths.select("conv_id", "depth", "node")
+    if further_ids is not None:
+        reached = reached.union(further_ids.dropna().selectExpr("*", "0L", _ROOT))
+    return reached.groupBy("conv_id").agg(_key(lambda half: F.max_by(F.col("node")[half], "depth")).alias("node"))
 
 
 def _sums_below(nodes: DataFrame, coarser: list[DataFrame], scratch: Scratch) -> DataFrame:
@@ -77,7 +133,8 @@ def _sums_below(nodes: DataFrame, coarser: list[DataFrame], scratch: Scratch) ->
         further_down = _sums_below(with_own_band, coarser[1:], scratch)
         completed = _sums(with_own_band.drop("ancestors").unionByName(further_down), F.col("node"))
         nodes = nodes.unionByName(nodes.select("node", "ancestors").join(completed, "node"))
-    return _sums(nodes, F.explode("ancestors"))
+    # Most nodes lie inside a conversation's unshared tail, and add nothing to any sum.
+    return _sums(nodes.where("n_leaves != 0 OR saved_tokens != 0"), F.explode("ancestors"))
 
 
 def _distinct_nodes(paths: DataFrame, endings: DataFrame) -> DataFrame:
@@ -115,6 +172,7 @@ def build_trie(
     text: str = "text",
     tokens: Column | None = None,
     band_height: int = 8,
+    turns_per_task: int = 100_000,
 ) -> Trie:
     """The trie with a node for each distinct sequence of (role, text) that a conversation of `turns` starts with.
 
@@ -123,10 +181,13 @@ def build_trie(
     is its text's bytes in UTF-8, unless `tokens` gives another count; null counts as 0.
 
     `conversations` may list further ids, which have no turn and end at the root. Rows without an id are ignored, as are
-    other columns. Without any conversation there is no node, not even the root. `band_height` changes no result.
+    other columns. Without any conversation there is no node, not even the root.
+
+    A conversation of more than `turns_per_task` is shared by several tasks. Neither that number nor `band_height`
+    changes the result.
     """
-    if band_height < 2:
-        raise ValueError("a band must be at least two turns high")
+    if min(band_height, turns_per_task) < 2:
+        raise ValueError("a band and a task must each hold at least two turns")
     content = F.concat(F.hex(text_or_empty(role)), F.lit(":"), text_or_empty(text))
     hashed = turns.where(F.col(id).isNotNull()).select(
         F.col(id).alias("conv_id"),
@@ -135,16 +196,7 @@ def build_trie(
         F.zeroifnull(F.octet_length(text) if tokens is None else tokens).cast("long").alias("tokens"),
     )
     with Scratch(turns.sparkSession) as scratch:
-        numbered = with_running_total(scratch.save(hashed), F.lit(1), "depth", ["conv_id"], ["turn", "digest"])
-        halves = (F.xxhash64("depth", F.substring("digest", at, 8)).alias(half) for half, at in zip(_HALVES, (1, 9)))
-        steps = scratch.save(numbered.select("conv_id", "depth", "tokens", *halves))
-
-        walked = steps.select("conv_id", *_HALVES)
-        if conversations is not None:
-            walked = walked.union(conversations.select(id, F.lit(0), F.lit(0)).where(F.col(id).isNotNull()))
-        last_node = F.struct(*(F.bit_xor(half).alias(half) for half in _HALVES))
-        endings = scratch_table(walked.groupBy("conv_id").agg(last_node.alias("node")))
-
-        paths, *coarser = _paths(steps, steps.agg(F.max("depth")).first()[0] or 0, band_height, scratch)
+        paths, *coarser = _paths(scratch.save(hashed), band_height, turns_per_task, scratch)
+        endings = scratch_table(_endings(paths, None if conversations is None else conversations.select(id)))
         nodes = _rolled_up(scratch.save(_distinct_nodes(paths, endings)), coarser, scratch)
         return Trie(scratch_table(nodes), endings)

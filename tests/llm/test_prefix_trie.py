@@ -60,6 +60,15 @@ def test_nodes_are_those_of_listing_every_prefix(spark, band_height):
     assert_same_rows(nodes.drop("tokens", "node", "parent"), [row[:-1] for row in by_every_prefix(conversations)])
 
 
+def test_conversations_that_several_tasks_share_meet_the_others_at_the_same_nodes(spark):
+    conversations = branching(400, 64)
+    trie = build_trie(as_turns(spark, conversations), band_height=4, turns_per_task=15)
+    expected = [row[:-1] for row in by_every_prefix(conversations)]
+    assert_same_rows(trie.nodes.drop("tokens", "node", "parent"), expected)
+    ended = trie.endings.join(trie.nodes.select("node", "depth"), "node").drop("node")
+    assert_same_rows(ended, [(conv_id, len(turns)) for conv_id, turns in conversations.items()])
+
+
 def test_odd_turns_and_turnless_conversations_have_defined_nodes(spark):
     long = prose(0, 200_000)
     given = {n: [("user", text), (None, long + str(n % 2))] for n, text in enumerate(ODD_TEXTS)}
