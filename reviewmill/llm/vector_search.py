@@ -31,7 +31,8 @@ _REPORT = "query long, query_id long, vec_id long, score long"
 
 # Every score lies strictly between this number and its negative.
 _NO_SCORE = -(2**62)
-_EXACT_IN_FLOATS = 2**52
+# The number types from the fastest on, and up to which size their sums of whole numbers are exact, with room to spare.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**61}
 _QUERIES_AT_ONCE, _ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 128, 4096, 2**21
 
 
@@ -42,14 +43,50 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def score_lists(queries: np.ndarray, rows: np.ndarray, slices: int) -> np.ndarray:
-    """The exact partial scores by slice, query and row. Floats are much faster, and are used where they are exact."""
-    largest = np.abs(queries.astype(float)).max(axis=0) @ np.abs(rows.astype(float)).max(axis=0)
-    if largest >= -_NO_SCORE // 2:
-        raise OverflowError("the components are too large for 64-bit scores; lower the scale")
-    exact = float if largest < _EXACT_IN_FLOATS else np.int64
-    sliced = (np.array_split(side.astype(exact), slices, axis=1) for side in (queries, rows))
-    return np.stack([ours @ theirs.T for ours, theirs in zip(*sliced)], dtype=np.int64, casting="unsafe")
+def _exact_type(queries: np.ndarray, rows: np.ndarray) -> type:
+    """The fastest number type in which no sum of the two sides' products is rounded."""
+    ours, theirs = (np.abs(side.astype(float)) for side in (queries, rows))
+    by_lengths = np.linalg.norm(ours, axis=1).max(initial=0) * np.linalg.norm(theirs, axis=1).max()
+    largest = min(by_lengths, ours.max(axis=0, initial=0) @ theirs.max(axis=0))
+    for number_type, limit in _EXACT_BELOW.items():
+        if largest < limit:
+            return number_type
+    raise OverflowError("the components are too large for 64-bit scores; lower the scale")
+
+
+def score_lists(queries: np.ndarray, rows: np.ndarray, slices: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some queries at a time: their numbers, and the exact partial scores by slice, query and row."""
+    exact = _exact_type(queries, rows)
+    sliced = list(zip(*(np.array_split(side.astype(exact), slices, axis=1) for side in (queries, rows))))
+
+    def lists_from(start: int) -> tuple[np.ndarray, np.ndarray]:
+        some = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
+        lists = np.empty((slices, len(some), len(rows)), exact)
+        for entries, (ours, theirs) in zip(lists, sliced):
+            np.matmul(ours[some], theirs.T, out=entries)
+        return some, lists
+
+    return map(lists_from, range(0, len(queries), _QUERIES_AT_ONCE))
+
+
+def _exceeding(entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which entries are above their list's bound. One that their type has to round is beyond all of them either way."""
+    return entries > bounds.astype(entries.dtype)[:, None]
+
+
+def _places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `np.nonzero` for a matrix, and several times as fast for a sparse one."""
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
+
+
+def _new_leaders(entries: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """Which entries are among the k largest of their list (a row of `entries`) and above its floor."""
+    leads = _exceeding(entries, floors)
+    crowded = np.flatnonzero(leads.view(np.uint8).sum(axis=1, dtype=np.uint16) > k)
+    if len(crowded):
+        leads[crowded] = False
+        leads[crowded[:, None], np.argpartition(entries[crowded], -k)[:, -k:]] = True
+    return leads
 
 
 class Leaders:
@@ -60,7 +97,8 @@ class Leaders:
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Consider each row with its complete score for the query at the same place."""
-        hopeful, k = scores >= self.scores[queries, -1], self.scores.shape[1]
+        last, k = self.scores[queries, -1], self.scores.shape[1]
+        hopeful = (scores > last) | (scores == last) & (ids < self.ids[queries, -1])
         changed = np.unique(queries[hopeful])
         queries = np.concatenate([np.repeat(changed, k), queries[hopeful]])
         ids = np.concatenate([self.ids[changed].ravel(), ids[hopeful]])
@@ -81,15 +119,19 @@ class QueryBlock:
     skip_own_id: bool
 
     def _tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some queries and rows at a time: the queries' numbers, the rows' ids, their lists, and who may match."""
+        """For some queries and rows at a time: the queries' numbers, the rows' ids and their lists.
+
+        A row that a query must not be matched with has no score in its lists.
+        """
         width = self.vectors.shape[1]
         at_once = min(_ROWS_AT_ONCE, _COMPONENTS_AT_ONCE // width + 1)
         for piece in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
-            ids, rows = piece["id"].to_numpy(), _matrix(piece["vector"], width)
-            for start in range(0, len(self.ids), _QUERIES_AT_ONCE):
-                queries = np.arange(start, min(start + _QUERIES_AT_ONCE, len(self.ids)))
-                eligible = (self.ids[queries, None] != ids) | (not self.skip_own_id)
-                yield queries, ids, score_lists(self.vectors[queries], rows, self.slices), eligible
+            ids = piece["id"].to_numpy()
+            meets_itself = np.isin(self.ids, ids) & self.skip_own_id
+            for queries, lists in score_lists(self.vectors, _matrix(piece["vector"], width), self.slices):
+                for query in np.flatnonzero(meets_itself[queries]):
+                    lists[:, query, ids == self.ids[queries[query]]] = _NO_SCORE
+                yield queries, ids, lists
 
     def _report(self, leaders: Leaders, cutoffs: np.ndarray) -> pa.RecordBatch:
         query, place = np.nonzero(leaders.scores >= cutoffs[:, None])
@@ -102,29 +144,30 @@ class QueryBlock:
 
     def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The first phase: the best k of the rows that lead one of the local lists."""
-        leaders = Leaders(len(self.ids), self.k)
-        for queries, ids, lists, eligible in self._tiles(batches):
-            leads, top = np.zeros_like(eligible), min(self.k, len(ids))
-            for entries in lists:
-                np.put_along_axis(leads, np.argpartition(np.where(eligible, entries, _NO_SCORE), -top)[:, -top:], 1, 1)
-            query, row = np.nonzero(leads & eligible)
-            leaders.offer(queries[query], ids[row], lists[:, query, row].sum(axis=0))
+        leaders, *list_leaders = (Leaders(len(self.ids), self.k) for _ in range(1 + self.slices))
+        for queries, ids, lists in self._tiles(batches):
+            leads_any = np.zeros(lists.shape[1:], bool)
+            for entries, so_far in zip(lists, list_leaders):
+                query, row = _places(_new_leaders(entries, so_far.scores[queries, -1], self.k))
+                so_far.offer(queries[query], ids[row], entries[query, row].astype(np.int64))
+                leads_any[query, row] = True
+            query, row = _places(leads_any)
+            leaders.offer(queries[query], ids[row], lists[:, query, row].sum(axis=0).astype(np.int64))
         yield self._report(leaders, self.no_cutoffs())
 
     def resolve(self, batches: Iterator[pa.RecordBatch], cutoffs: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The second and third phase: the best k of the local rows that reach their query's cutoff."""
         leaders, thresholds = Leaders(len(self.ids), self.k), -(-cutoffs // self.slices)
-        for queries, ids, lists, eligible in self._tiles(batches):
-            sufficient = lists >= thresholds[queries, None]
-            query, row = np.nonzero(sufficient.any(axis=0) & eligible)
-            collected, asker = sufficient[:, query, row], queries[query]
-            at_most = np.where(collected, lists[:, query, row], thresholds[asker] - 1).sum(axis=0)
+        for queries, ids, lists in self._tiles(batches):
+            query, row = _places(_exceeding(lists, thresholds[queries] - 1).any(axis=0))
+            entries, asker = lists[:, query, row].astype(np.int64, order="C"), queries[query]
+            collected = entries >= thresholds[asker]
+            at_most = np.where(collected, entries, thresholds[asker] - 1).sum(axis=0)
             complete = collected.all(axis=0)
             leaders.offer(asker[complete], ids[row[complete]], at_most[complete])
 
             remaining = ~complete & (at_most >= np.maximum(cutoffs[asker], leaders.scores[asker, -1]))
-            query, row = query[remaining], row[remaining]
-            leaders.offer(queries[query], ids[row], lists[:, query, row].sum(axis=0))
+            leaders.offer(asker[remaining], ids[row[remaining]], entries[:, remaining].sum(axis=0))
         yield self._report(leaders, cutoffs)
 
 
@@ -175,8 +218,8 @@ def search(
     one, counts as filled up with zeros. Repeated rows are ranked each time, and a repeated query is answered each time.
     Other columns are ignored, and if either side has no rows there are none. Scores that could overflow fail the job.
 
-    Queries are broadcast in blocks that take `block_bytes` with their leaders, and the corpus is read twice for each
-    block. Neither that size nor the number of `slices` changes the result.
+    Queries are broadcast in blocks that take `block_bytes` with their best rows, and the corpus is read twice for each
+    block. A task holds at most as much again for each of the `slices`. Neither number changes the result.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and the number of slices must be at least 1")

@@ -93,6 +93,28 @@ def test_broadcasts_are_bounded_and_can_be_read_without_this_package(spark, monk
     assert len(sent) == 4 and all(len(each) <= 16_000 and b"reviewmill" not in each for each in sent)
 
 
+@pytest.mark.parametrize("size", [300, 700, 3000, 10**7, 10**8], ids="up to {}".format)
+def test_partial_scores_are_exact_on_both_sides_of_each_number_types_limit(size):
+    vectors = np.random.default_rng(size).integers(size // 2, size, (200, 24))
+    vectors[::7] *= -1
+    for queries, lists in score_lists(vectors, vectors, 3):
+        exact = [part[queries] @ part.T for part in np.split(vectors, 3, axis=1)]
+        assert np.array_equal(lists.astype(np.int64), exact)
+
+
+def test_batches_of_very_different_sizes_and_rising_scores_share_their_leaders():
+    chance = np.random.default_rng(0)
+    vectors = np.concatenate([chance.integers(-size, size, (50, 6)) for size in (10, 10**9, 100, 10**14, 10)])
+    vectors = np.concatenate([vectors, np.arange(50)[:, None] * vectors[0] * 10**13])
+    block, batch = QueryBlock(np.arange(40), vectors[:40], 3, 2, True), batch_of(range(300), vectors)
+    batches = [batch.slice(start, 25) for start in range(0, 300, 25)]
+    [gathered] = block.gather(iter(batches))
+    [resolved] = block.resolve(iter(batches), gathered["score"].to_numpy()[2::3])
+    ranked = (sorted((-score, n) for n, score in enumerate(vectors @ vectors[own]) if n != own) for own in range(40))
+    expected = [best for rivals in ranked for best in rivals[:3]]
+    assert [(-row["score"], row["vec_id"]) for row in resolved.to_pylist()] == expected
+
+
 def test_scores_that_would_overflow_are_refused():
     with pytest.raises(OverflowError):
         score_lists(np.array([[2**40]]), np.array([[2**40]]), 1)
