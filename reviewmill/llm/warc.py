@@ -3,7 +3,6 @@
 import hashlib
 import io
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, islice
@@ -20,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from reviewmill.llm.expressions import digest_of, text_or_empty
 from reviewmill.llm.warc_format import Record, encode_record, header_block, labelled_digest, parse_digest, read_records
 from reviewmill.operators.joins import Lookup, join_lookup
-from reviewmill.session import folder_or_fresh
+from reviewmill.session import checkpoint_and_measure, folder_or_fresh
 from reviewmill.sources import paths
 
 RECORDS = pa.schema(
@@ -83,44 +82,51 @@ def _encode_page(page: dict[str, Any], date: str, level: int) -> bytes:
     return encode_record(headers, http if is_revisit else http + payload, level)
 
 
-def _write_from_tasks(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> None:
-    """Let every attempt of a task write files of its own, and publish those of the attempts that Spark accepted.
-
-    What a failed or overtaken attempt wrote stays in a hidden subfolder, which no reader looks into.
-    """
-    spark, attempts = pages.sparkSession, f"{folder}/_attempts"
-    paths.touch(spark, f"{attempts}/_CREATED")
-    uri = _uri(spark, attempts)
+def _write_from_tasks(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> list[str]:
+    """Let every attempt of a task write files of its own, and return those of the attempts that Spark accepted."""
+    paths.touch(pages.sparkSession, f"{folder}/_CREATED")
+    uri = _uri(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (file_system, path), members = _file_system(uri), members_of(batches)
         for first in members:
-            name = f"part-{uuid.uuid4().hex}.warc.gz"
+            name = uuid.uuid4().hex
             with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_BATCH_BYTES) as file:
                 file.writelines(chain([first], islice(members, records_per_archive - 1)))
             yield pa.record_batch({"name": [name]})
 
-    for (name,) in pages.mapInArrow(write, "name string").collect():
-        file_system, written = paths.resolve(spark, f"{attempts}/{name}")
-        if not file_system.rename(written, paths.resolve(spark, f"{folder}/{name}")[1]):
-            raise OSError(f"{name} is not in {attempts}; all executors must share that folder")
-    paths.touch(spark, f"{folder}/_SUCCESS")
+    return [f"{folder}/{name}" for (name,) in pages.mapInArrow(write, "name string").collect()]
 
 
-def _write_through_spark(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> None:
-    """Hand the members to Spark's text writer, which reaches any storage, less the zero byte that it ends lines with.
+def _write_through_spark(pages: DataFrame, members_of: Encoder, folder: str, records_per_archive: int) -> list[str]:
+    """Hand the members to Spark's text writer, which reaches any storage, and return its files.
 
-    A member ends with the highest byte of its inflated size. From 16 MiB on that is not zero, so an empty member, which
-    readers pass over, has to follow.
+    That writer ends each line with a separator, so a member's last byte has to serve as one. It is the highest byte of
+    the record's size: zero below 16 MiB, and ASCII below 2 GiB. Members are written in one round for each that occurs.
     """
 
     def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, empty = members_of(batches), zlib.compress(b"", wbits=16 + zlib.MAX_WBITS)
-        while lines := [(each + empty if each[-1] else each)[:-1] for each in islice(members, _ROWS_AT_ONCE)]:
-            yield pa.record_batch({"line": lines})
-
-    lines = pages.mapInArrow(as_lines, "line binary").select(F.col("line").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
+        members = members_of(batches)
+        while some := list(islice(members, _ROWS_AT_ONCE)):
+            yield pa.record_batch({"line": [each[:-1] for each in some], "ending": [each[-1] for each in some]})
+
+    encoded = pages.mapInArrow(as_lines, "line binary, ending long")
+    lines, found = checkpoint_and_measure(encoded, endings=F.collect_set("ending"))
+    for ending in found["endings"]:
+        writer = lines.where(F.col("ending") == ending).select(F.col("line").cast("string")).write.mode("append")
+        writer.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep=chr(ending))
+    if not found["endings"]:
+        return []
+    return [path for (path,) in pages.sparkSession.read.format("binaryFile").load(folder).select("path").collect()]
+
+
+def _publish(spark: SparkSession, files: list[str], folder: str) -> None:
+    """Make finished files the archives of `folder`."""
+    for number, file in enumerate(files):
+        file_system, written = paths.resolve(spark, file)
+        if not file_system.rename(written, paths.resolve(spark, f"{folder}/part-{number:05}.warc.gz")[1]):
+            raise OSError(f"{file} cannot be found; all executors must share its folder")
+    paths.touch(spark, f"{folder}/_SUCCESS")
 
 
 def write_archives(
@@ -140,8 +146,8 @@ def write_archives(
     columns are ignored, and no rows give no records. Ids must be whole numbers.
 
     A page of any length is one record in one gzip member. Tasks `stream` these into `part-*.warc.gz` files wherever
-    Arrow can open the folder. Storage that only Spark reaches gets them as `part-*.txt`, in which a record of 16 MiB or
-    more is followed by an empty member.
+    Arrow can open the folder; on other storage, Spark writes such files for them. What a failed or overtaken attempt
+    wrote stays in a hidden subfolder, which no reader looks into.
     """
     spark, folder = pages.sparkSession, folder_or_fresh(pages.sparkSession, folder, "warc")
     if not isinstance(pages.schema["page_id"].dataType, IntegralType):
@@ -166,7 +172,8 @@ def write_archives(
                 yield from (_encode_page(page, date, level) for page in batch.slice(start, _ROWS_AT_ONCE).to_pylist())
 
     stream = _can_stream(_uri(spark, folder)) if stream is None else stream
-    (_write_from_tasks if stream else _write_through_spark)(planned, members_of, folder, records_per_archive)
+    write = _write_from_tasks if stream else _write_through_spark
+    _publish(spark, write(planned, members_of, f"{folder}/_attempts", records_per_archive), folder)
     return folder
 
 

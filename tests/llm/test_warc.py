@@ -77,6 +77,21 @@ def test_a_huge_record_is_one_member_too_and_other_attempts_are_not_read(spark,
     assert read_archives(spark, folder, with_payload=False).count() == 1
 
 
+def test_storage_that_only_spark_reaches_gets_one_member_per_record_too(spark, tmp_path):
+    sizes = [0, 10, 17 * 2**20, 33 * 2**20]
+    pages = documents(spark, [(size,) for size in sizes], "page_id int")
+    pages = pages.selectExpr("page_id", "'u' AS url", "repeat('x', page_id) AS html")
+    folder, members = write_archives(pages, f"{tmp_path}/out", stream=False), []
+    for rest in map(Path.read_bytes, Path(folder).glob("*.warc.gz")):
+        while rest:
+            inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append((inflater.decompress(rest)[:8], inflater.eof))
+            rest = inflater.unused_data
+    assert members == [(b"WARC/1.1", True)] * len(sizes)
+    assert_same_rows(read_archives(spark, folder, with_payload=False).select("payload_bytes"), zip(sizes))
+    assert read_archives(spark, write_archives(pages.where("page_id < 0"), stream=False)).isEmpty()
+
+
 def test_text_ids_and_a_folder_in_use_are_refused(spark, tmp_path):
     with pytest.raises(TypeError, match="page_id"):
         write_archives(documents(spark, [("p1", "u", "")], COLUMNS.replace("long", "string")))
