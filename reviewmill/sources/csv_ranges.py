@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,20 +27,33 @@ _QUOTE, _LINE_BREAK = b'"\n'
 _BESIDE_A_QUOTE = list(b'",\n')
 # Spark's parser of single records takes this non-character for the end of its input.
 _END_OF_INPUT = "\uffff".encode()
+# The endings by which Spark takes a file to be compressed.
+_COMPRESSED = r"(?i)[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 # `ends` has a range's first record and what follows its last, if it begins outside a value and if it begins inside.
 _ENDS = pa.list_(pa.struct({"head": pa.binary(), "tail": pa.binary()}))
 _SUMMARY = pa.schema({"file": pa.int64(), "start": pa.int64(), "quotes": pa.int64(), "ends": _ENDS})
 
 
+def file_key() -> Column:
+    """The number that stands for the file which a scanned row comes from."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def is_compressed() -> Column:
+    """Whether a scanned row comes from a compressed file, which has no byte ranges to cut."""
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
 def _lines(spark: SparkSession, path: str, range_bytes: int, options: dict[str, str]) -> DataFrame:
-    """Each `line` with its break, after its `file` and the `start` of its range.
+    """Each `line` of the uncompressed files with its break, after its `file` and the `start` of its range.
 
     The scan belongs to a session of its own, so that both passes see the same ranges even if executors come and go.
     """
     fixed = {"spark.sql.files.maxPartitionBytes": str(range_bytes), "spark.sql.files.minPartitionNum": "1"}
-    lines = session_with(spark, fixed).read.options(**options).text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
+    scanned = session_with(spark, fixed).read.options(**options).text(path, lineSep="\n")
+    lines = scanned.where(~is_compressed()).select(
+        file_key().alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
@@ -85,11 +98,11 @@ def _summarise(batches: Iterator[pa.RecordBatch], header: bytes) -> Iterator[pa.
 
 
 def _inner_records(batches: Iterator[pa.RecordBatch], header: bytes) -> Iterator[pa.RecordBatch]:
-    for (_, _, inside), written in _ranges(batches):
+    for (file, _, inside), written in _ranges(batches):
         content = _with_plain_breaks(written, header)
         cuts = record_ends(content, inside).astype(np.int32)
         records = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
-        yield pa.record_batch({"record": records})
+        yield pa.record_batch({"file": np.full(len(records), file, np.int64), "record": records})
 
 
 def _with_plain_breaks(content: bytes, header: bytes) -> bytes:
@@ -97,11 +110,13 @@ def _with_plain_breaks(content: bytes, header: bytes) -> bytes:
     return content.replace(b"\r\n", b"\n") if header.endswith(b"\r\n") else content
 
 
-def split_records(spark: SparkSession, path: str, header: bytes, range_bytes: int, **options: str) -> DataFrame | None:
-    """The text of each `record` in uncompressed files that all begin with the line `header`. Blank lines are none.
+def split_records(
+    spark: SparkSession, path: str, header: bytes, range_bytes: int, **options: str
+) -> tuple[DataFrame, Column]:
+    """The text of each `record` with the key of its `file`, and the condition by which a scan finds the files left out.
 
-    The result is None if the files cannot be cut like this: one has another header or a stray or unmatched quote, or a
-    value's lines fill a whole range.
+    Blank lines are no records. A file is left out, and holds up no other, if it cannot be cut like this: it is
+    compressed, does not begin with the line `header`, has a stray or unmatched quote, or a value's lines fill a range.
     """
     lines = _lines(spark, path, range_bytes, options)
     summaries = lines.mapInArrow(partial(_summarise, header=header), from_arrow_schema(_SUMMARY))
@@ -113,12 +128,12 @@ def split_records(spark: SparkSession, path: str, header: bytes, range_bytes: in
     # No tail precedes a file's first range, so its head, which is the header, becomes null.
     joined = F.concat(F.lag("ends.tail").over(in_file), "ends.head")
     seams = chosen.withColumns({"record": joined, "fault": F.isnull("ends") | is_left_open}).drop("ends")
-    ranges, found = checkpoint_and_measure(seams, faults=F.count_if("fault"))
-    if found["faults"]:
-        return None
+    ranges, found = checkpoint_and_measure(seams, uncut=F.collect_set(F.when(F.col("fault"), F.col("file"))))
+    lines, ranges = (rows.where(~F.col("file").isin(found["uncut"])) for rows in (lines, ranges))
 
     # Three numbers for each range at most, which is less than Spark itself keeps to plan the scan.
     placed = lines.join(F.broadcast(ranges.select("file", "start", "inside")), ["file", "start"])
-    inner = placed.mapInArrow(partial(_inner_records, header=header), "record binary")
-    records = inner.union(ranges.select("record")).where("length(record) > 1")
-    return records.selectExpr("string(substring(record, 1, length(record) - 1)) AS record")
+    inner = placed.mapInArrow(partial(_inner_records, header=header), "file long, record binary")
+    records = inner.union(ranges.select("file", "record")).where("length(record) > 1")
+    without_breaks = records.selectExpr("file", "string(substring(record, 1, length(record) - 1)) AS record")
+    return without_breaks, is_compressed() | file_key().isin(found["uncut"])

@@ -8,6 +8,7 @@ import logging
 import re
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import (
 from reviewmill.functions.fields import float_digits, unescape_path
 from reviewmill.session import estimated_bytes, small_frame
 from reviewmill.sources import paths
-from reviewmill.sources.csv_ranges import split_records
+from reviewmill.sources.csv_ranges import file_key, is_compressed, split_records
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,6 @@ _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CSV_BYTES_PER_TASK = 4 * 1024 * 1024
 _MAX_CSV_BYTES_PER_TASK = 32 * 1024 * 1024
 _MAX_HEADER_BYTES = 64 * 1024
-# The endings by which Spark takes a file to be compressed.
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class SchemaError(ValueError):
@@ -174,45 +173,64 @@ def scan_dump(reader: DataFrameReader | DataStreamReader, path: str, schema: Str
     return records.withColumns({"user_id": user_id, **({"folder": _folder_name()} if by_state else {})})
 
 
-def _parse_records(records: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+def _parse_records(records: DataFrame, schema: StructType, folders: DataFrame, dialect: dict[str, str]) -> DataFrame:
+    """The rows in `records` (file, record). `folders` has a row for each `file`, with its partition columns."""
     # The parser would drop a byte order mark that starts a record, so each gets an empty field in front.
-    padded = StructType([StructField("_padding", StringType()), *schema])
-    parsed = F.from_csv(F.concat(F.lit(","), "record"), padded.toDDL(), options)
+    written = (field for field in schema if field.name not in folders.columns[1:])
+    padded = StructType([StructField("_padding", StringType()), *written])
+    parsed = F.from_csv(F.concat(F.lit(","), "record"), padded.toDDL(), dialect)
     # A generator is evaluated once per row, whatever filters follow.
-    return records.select(F.inline(F.array(parsed)))
+    rows = records.select(F.col("file").alias("_file"), F.inline(F.array(parsed)))
+    if partitions := folders.columns[1:]:
+        # A row for each file, which is less than Spark itself keeps to plan the scan.
+        rows = rows.join(F.broadcast(folders.toDF("_file", *partitions)), "_file")
+    return rows.drop("_file", "_padding")
+
+
+def _listing(rows: DataFrame, path: str, options: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """The files at `path`, and the names of their partition columns, which have the same types as in `rows`."""
+    reader = rows.sparkSession.read.format("binaryFile").options(**options)
+    files = reader.load(path)
+    partitions = files.columns[files.columns.index("content") + 1 :]
+    if partitions:
+        typed = StructType([*files.drop(*partitions).schema, *(rows.schema[name] for name in partitions)])
+        files = reader.schema(typed).load(path)
+    return files, partitions
 
 
 def _shared_out(whole_files: DataFrame, path: str, dialect: dict[str, str], options: dict[str, str]) -> DataFrame:
     """The same rows, read by byte ranges if one file would keep its task far beyond the others.
 
-    A file that cannot be cut is parsed by one task after all, and its rows are dealt out for all further work.
+    A file that cannot be cut is parsed by one task after all. If it is large, its rows are dealt out for further work.
     """
     spark, size = whole_files.sparkSession, estimated_bytes(whole_files)
     if size <= 2 * _CSV_BYTES_PER_TASK:
         return whole_files
     fair_share = min(max(size // spark.sparkContext.defaultParallelism, _CSV_BYTES_PER_TASK), _MAX_CSV_BYTES_PER_TASK)
-    files = spark.read.format("binaryFile").options(**options).load(path)
-    largest = files.select("path", "length").orderBy(F.desc("length")).first()
-    if largest is None or largest.length < 2 * fair_share:
-        return whole_files
+    (files, partitions), is_large = _listing(whole_files, path, options), F.col("length") >= 2 * fair_share
+
+    largest = files.where(is_large & ~is_compressed()).select("path", "length").orderBy(F.desc("length")).first()
+    start = paths.first_bytes(spark, largest.path, _MAX_HEADER_BYTES) if largest else b""
+    parts = []
+    if header := re.match(rb"[^\r\n]+\r?\n", start.removeprefix(codecs.BOM_UTF8)):
+        records, is_left_out = split_records(spark, path, header[0], fair_share, **options)
+        parts.append(_parse_records(records, whole_files.schema, files.select(file_key(), *partitions), dialect))
+        whole_files, files = whole_files.where(is_left_out), files.where(is_left_out)
 
-    start = paths.first_bytes(spark, largest.path, _MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
-    header = re.match(rb"[^\r\n]+\r?\n", start)
-    has_partitions = files.columns[-1] != "content"
-    is_compressed = any(file.lower().endswith(_COMPRESSED) for file in whole_files.inputFiles())
-    is_plain = header and not has_partitions and not is_compressed
-    records = split_records(spark, path, header[0], fair_share, **options) if is_plain else None
-    if records is None:
-        logger.warning("%s cannot be cut into ranges, so each of its files is parsed by one task", path)
-        return whole_files.repartition(size // fair_share)
-    return _parse_records(records, whole_files.schema, dialect)
+    uncut_bytes, uncut_large = files.agg(F.sum("length"), F.count_if(is_large)).first()
+    if uncut_large:
+        logger.warning("%d large files of %s cannot be cut, so each is parsed by one task", uncut_large, path)
+        parts.append(whole_files.repartition(uncut_bytes // fair_share))
+    elif uncut_bytes or not parts:
+        parts.append(whole_files)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The declared columns of a headed CSV file or folder, matched by name. Others, such as an index, are dropped.
 
     An empty field is null and a quoted empty field is empty text. Values may span lines, and many tasks still share a
-    large file, unless it is compressed, lies in a partition folder or has quotes inside unquoted values.
+    large file, unless that file is compressed or has quotes inside unquoted values. Partition folders add columns.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from reviewmill.sources import readers, writers
+from reviewmill.sources.csv_ranges import split_records
 from reviewmill.sources.inputs import read
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -90,6 +91,33 @@ def test_a_compressed_file_is_parsed_whole_and_then_dealt_out(read_both_ways, tm
     assert_same_rows(dealt, whole)
 
 
+def test_files_that_cannot_be_cut_hold_up_no_other(spark, read_both_ways, tmp_path):
+    folder = tmp_path / "with space and é"
+    folder.mkdir()
+    (folder / "large.csv").write_bytes(b"a,b\n" + b'cut,"x\ny"\n' * 1000)
+    others = {f"{name}.csv": content for name, content in UNCUTTABLE.items()}
+    others |= {"packed.csv.gz": gzip.compress(b"a,b\n" + RECORDS), "quoted header.csv": b'"a","b"\n' + RECORDS}
+    for name, content in (others | {"empty.csv": b"", "no rows.csv": b"a,b"}).items():
+        (folder / name).write_bytes(content)
+    assert_same_rows(*read_both_ways(folder, PAIR, 400))
+
+    records, is_left_out = split_records(spark, str(folder), b"a,b\n", 400)
+    assert_same_rows(records.groupBy("record").count(), [('cut,"x\ny"', 1000)])
+    left_out = spark.read.format("binaryFile").load(str(folder)).where(is_left_out)
+    assert {row.path.rpartition("/")[2] for row in left_out.select("path").collect()} == set(others)
+
+
+def test_files_in_partition_folders_are_cut_and_keep_the_folders_values(spark, read_both_ways, tmp_path):
+    folders = [("007", 2020), ("a/b c", 2020), ("7", None), (None, 2021)]
+    records = [(f"{n}\n,", code, 'a "file"', year) for code, year in folders for n in range(200)]
+    rows = frame(spark, "record string, code string, file string, year bigint", records)
+    writers.write_csv(rows.coalesce(1), str(tmp_path), ["code", "year"])
+    _, in_ranges = read_both_ways(tmp_path, rows.schema, 500)
+    assert is_read_by_ranges(in_ranges) and in_ranges.dtypes == rows.dtypes
+    assert_same_rows(in_ranges, records)
+    assert in_ranges.where("code = '007'").count() == 200
+
+
 def test_a_malformed_record_fails_the_read(read_both_ways, tmp_path):
     (tmp_path / "export.csv").write_bytes(b"a,b\n" + RECORDS + b"one,too,many\n" + RECORDS)
     with pytest.raises(Exception, match="MALFORMED"):
