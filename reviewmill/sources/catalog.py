@@ -96,7 +96,9 @@ class NamedTable:
         rows = declared_columns(rows, stored.schema, self.name)
         described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
         if buckets := [int(value) for label, value, _ in described if label == "Num Buckets"]:
-            return rows.repartition(buckets[0], *self._columns("isBucket"))
+            # A bucket may have several files, so a load far larger than the table was made for still uses all cores.
+            placed = rows.withColumn("_bucket", F.pmod(F.hash(*self._columns("isBucket")), F.lit(buckets[0])))
+            return in_large_files(placed, [*self._columns("isPartition"), "_bucket"]).drop("_bucket")
         return in_large_files(rows, self._columns("isPartition"))
 
     def _columns(self, role: str) -> list[str]:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmill import cli, schemas
+from reviewmill.functions.rows import fingerprint
 from reviewmill.jobs.publishing import NAMES, named_table_sizes, publish_named_tables, reload_named_table
 from reviewmill.operators.incremental import Batch
 from reviewmill.plans import brand_sql
 from reviewmill.plans.brand import BrandTables
+from reviewmill.sources import writers
 from reviewmill.sources.catalog import NamedTable, buckets_for
 from reviewmill.sources.inputs import ConflictingInput
 from reviewmill.sources.readers import SchemaError
@@ -64,6 +66,24 @@ def test_a_table_is_appended_to_pruned_and_overwritten_by_name(spark, reviews, c
     assert_same_rows(spark.table("stored").select(*schemas.REVIEW.names), [review("b", "s", 2021)])
 
 
+def test_a_small_load_makes_a_file_per_bucket_and_a_large_one_is_shared(spark, reviews, configure, monkeypatch, tmp_path):
+    def files(year: int) -> list:
+        return list(tmp_path.glob(f"t/*/year={year}/*/*.parquet"))
+
+    table = NamedTable.open(spark, "stored", schemas.REVIEW, f"{tmp_path}/t", ["year", "month"], buckets=2)
+    small, large = ([review(f"u{n}", "s", year) for n in range(size)] for year, size in ((2019, 50), (2020, 4000)))
+    table.append(reviews(*small).repartition(8))
+    monkeypatch.setattr(writers, "_FILE_BYTES", 0)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    assert table.append(reviews(*large).repartition(8)) == 4000
+    assert len(files(2019)) == 2 < len({file.name.split("-")[1] for file in files(2020)})
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    again = reviews(*small, *large).select(fingerprint(schemas.REVIEW).alias("fingerprint"))
+    unseen = again.join(table.read(), "fingerprint", "left_anti")
+    assert "Bucketed: true" in stored_side(unseen) and unseen.isEmpty()
+
+
 def test_rows_that_fail_or_have_another_shape_change_nothing(spark, reviews, tmp_path):
     table, rows = NamedTable.open(spark, "stored", schemas.REVIEW, f"{tmp_path}/t"), reviews(review("a", "s", 2019))
     table.append(rows)
