@@ -66,7 +66,7 @@ def test_a_table_is_appended_to_pruned_and_overwritten_by_name(spark, reviews, c
     assert_same_rows(spark.table("stored").select(*schemas.REVIEW.names), [review("b", "s", 2021)])
 
 
-def test_a_small_load_makes_a_file_per_bucket_and_a_large_one_is_shared(spark, reviews, configure, monkeypatch, tmp_path):
+def test_only_a_large_load_has_more_tasks_and_files_than_buckets(spark, reviews, configure, monkeypatch, tmp_path):
     def files(year: int) -> list:
         return list(tmp_path.glob(f"t/*/year={year}/*/*.parquet"))
 
