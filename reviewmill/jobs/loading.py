@@ -29,6 +29,7 @@ from reviewmill.sources.warehouse import (
     G_BUSINESSES,
     G_REVIEWS,
     SCORED_REVIEWS,
+    STREAMED_Y_REVIEWS,
     TABLES,
     Y_BUSINESSES,
     Y_REVIEWS,
@@ -191,5 +192,5 @@ def reload_table_from_csv(spark: SparkSession, csv: str, warehouse: str, table:
 
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Rewrite a table that has grown by many small loads as a single load. Stop its writers first."""
-    stored = Warehouse(spark, warehouse)
-    return _replace(stored, TABLES[table], stored.read(TABLES[table]))
+    stored, in_full = Warehouse(spark, warehouse), STREAMED_Y_REVIEWS if table == Y_REVIEWS.name else TABLES[table]
+    return _replace(stored, in_full, stored.read(in_full)).select(*TABLES[table].schema.names)

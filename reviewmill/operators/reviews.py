@@ -4,7 +4,7 @@ A conformed review keeps month, year and hour but not the day. Where duplicates
 reviews count as the same, and `Dedupe` makes that a choice.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -51,12 +51,15 @@ def union_providers(g_reviews: DataFrame, y_reviews: DataFrame) -> DataFrame:
     return g_reviews.unionByName(with_whole_hours(y_reviews))
 
 
-def as_review_rows(rows: DataFrame, source: str, dedupe: Dedupe = Dedupe.NEVER) -> DataFrame:
-    """Rows of user_id, business_id, stars, raw text and a `posted` moment as conformed reviews of 'G' or 'Y'."""
+def as_review_rows(rows: DataFrame, source: str, dedupe: Dedupe = Dedupe.NEVER, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of user_id, business_id, stars, raw text and a `posted` moment as conformed reviews of 'G' or 'Y'.
+
+    The columns in `keep` follow those of a review.
+    """
     posted = F.col("posted")
     hour = dates.clock_time(posted) if source == "Y" else F.hour(posted)
     added = {"month": F.month(posted), "year": F.year(posted), "hour": hour, "source": F.lit(source)}
-    rows = rows.withColumns(added).selectExpr(*schemas.REVIEW.names)
+    rows = rows.withColumns(added).selectExpr(*schemas.REVIEW.names, *keep)
     if dedupe is Dedupe.RAW_TEXT:
         rows = rows.distinct()
     rows = rows.withColumn("text", clean_text("text"))
@@ -80,10 +83,12 @@ def conform_g_dump(dump: DataFrame, first_year: int, last_year: int, dedupe: Ded
     return as_review_rows(g_dump_records(kept), "G", dedupe)
 
 
-def conform_y_dump(dump: DataFrame, first_year: int, last_year: int, dedupe: Dedupe = Dedupe.NEVER) -> DataFrame:
+def conform_y_dump(
+    dump: DataFrame, first_year: int, last_year: int, dedupe: Dedupe = Dedupe.NEVER, keep: Sequence[str] = ()
+) -> DataFrame:
     """Y's reviews with a valid date in the given years, with or without text, as conformed reviews."""
     kept = dump.where(dates.moment_text_in_years(F.col("date"), first_year, last_year))
-    return as_review_rows(y_dump_records(kept), "Y", dedupe)
+    return as_review_rows(y_dump_records(kept), "Y", dedupe, keep)
 
 
 def with_store_location(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

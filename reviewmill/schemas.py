@@ -127,6 +127,7 @@ REVIEW = _record(
 )
 # Y's review table keeps the clock time (HH:mm:ss) in `hour`.
 Y_REVIEW = _record(REVIEW, hour=_TEXT)
+STREAMED_Y_REVIEW = _record(Y_REVIEW, landed_file=_TEXT)
 SCORED_REVIEW = _record(REVIEW, sentiment=_INT, sentiment_label=_TEXT)
 ENRICHED_REVIEW = _record(SCORED_REVIEW, city=_TEXT, state=_TEXT)
 
@@ -154,6 +155,7 @@ SCORING_PLAN = _record(plan_id=_TEXT, g_loads=_TEXTS, y_loads=_TEXTS, cuts=T.Arr
 
 # What is stored beside a feed item that was ingested by the day.
 LANDED = _record(run_id=_TEXT, fetch_date=_DAY)
+LANDED_FILE = _record(landed_file=_TEXT)
 INGESTED_FILES = _record(dataset=_TEXT, path=_TEXT, size_bytes=_LONG, modified_millis=_LONG)
 # The files of one raw dataset that a job has dealt with, and how it read them.
 FOLLOWED_FILES = _record(path=_TEXT, size_bytes=_LONG, modified_millis=_LONG, format=_TEXT)

@@ -64,6 +64,8 @@ G_BUSINESSES = Table("g_businesses", schemas.BUSINESS)
 Y_BUSINESSES = Table("y_businesses", schemas.BUSINESS)
 G_REVIEWS = Table("g_reviews", schemas.REVIEW, _BY_MONTH)
 Y_REVIEWS = Table("y_reviews", schemas.Y_REVIEW, _BY_MONTH)
+# The same table, with the file that each row came from if a stream has stored it.
+STREAMED_Y_REVIEWS = Table(Y_REVIEWS.name, schemas.STREAMED_Y_REVIEW, _BY_MONTH, ("landed_file",))
 FEED_REVIEWS = Table("feed_reviews", schemas.REVIEW, _BY_MONTH)
 SCORED_REVIEWS = Table("scored_reviews", schemas.SCORED_REVIEW, _BY_MONTH, _SENTIMENT)
 TOPIC_INPUT = Table("topic_input", schemas.ENRICHED_REVIEW, _BY_MONTH, (*_SENTIMENT, "city", "state"))

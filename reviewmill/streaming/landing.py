@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill import schemas
@@ -46,6 +47,13 @@ def read_landing(spark: SparkSession, data: Data, name: str, pace: Pace) -> Data
     return reader.load(source.path, file_format, schema)
 
 
+def read_landed_files(spark: SparkSession, data: Data, name: str, pace: Pace) -> DataFrame:
+    """As `read_landing`, with the path of each row's `landed_file`, which is null in a given stream."""
+    is_given = isinstance(as_inputs(data).source(name), DataFrame)
+    path = F.lit(None).cast("string") if is_given else F.col("_metadata.file_path")
+    return read_landing(spark, data, name, pace).withColumn("landed_file", path)
+
+
 def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
     """Where the stream `name` keeps its place and its state."""
     return f"{warehouse.root}/_checkpoints/{name}"

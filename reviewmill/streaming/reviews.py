@@ -15,9 +15,10 @@ from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
 from reviewmill.settings import DEFAULT_STUDY, Study
 from reviewmill.sources.inputs import Data
-from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, Y_REVIEWS, Warehouse
+from reviewmill.sources.warehouse import FEED_REVIEWS, SCORED_G_DUMP, STREAMED_Y_REVIEWS, Warehouse
+from reviewmill.streaming.by_file import append_by_file
 from reviewmill.streaming.distinct import append_distinct
-from reviewmill.streaming.landing import DRAIN, Pace, read_landing, start
+from reviewmill.streaming.landing import DRAIN, Pace, read_landed_files, read_landing
 
 __all__ = ["stream_y_reviews", "stream_feed_reviews", "stream_sentiment"]
 
@@ -27,17 +28,12 @@ def stream_y_reviews(
 ) -> StreamingQuery:
     """Conform Y's dump as it lands and append each batch to the Y review table exactly once, double posts included.
 
-    The brand's stores are fixed when the stream starts.
+    That holds even if the checkpoint is lost. The brand's stores are fixed when the stream starts.
     """
-    target = Warehouse(spark, warehouse)
     stores = Lookup.saved(BrandTables(spark, data, study).y_listings.select("business_id").distinct())
-
-    def commit(dump: DataFrame, load_id: str) -> None:
-        if not target.has_load(Y_REVIEWS, load_id):
-            own = reviews.of_stores(dump, stores, "business_id")
-            target.append(Y_REVIEWS, reviews.conform_y_dump(own, study.first_year, study.last_year), load_id)
-
-    return start(read_landing(spark, data, "y_reviews", pace), target, "y_dump", commit, pace)
+    own = reviews.of_stores(read_landed_files(spark, data, "y_reviews", pace), stores, "business_id")
+    conformed = reviews.conform_y_dump(own, study.first_year, study.last_year, keep=["landed_file"])
+    return append_by_file(conformed, Warehouse(spark, warehouse), STREAMED_Y_REVIEWS, "y_dump", pace)
 
 
 def stream_feed_reviews(
