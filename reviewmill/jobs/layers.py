@@ -5,6 +5,7 @@ built from the stored one before it, and every load is logged.
 
 A run does work only for what has changed. Reviews are a join of raw rows with stores, so what is new in it is the new
 raw rows with the stores known before, and all raw rows with the stores that are new. Without either, no review is read.
+Bronze's files are sorted by store, so the search for a new store's reviews reads only the pages that can hold them.
 """
 
 from dataclasses import replace
@@ -38,7 +39,15 @@ from reviewmill.sources.warehouse import (
 
 __all__ = ["build_review_layers"]
 
-BRONZE = ("g_businesses", "y_businesses", "g_reviews", "y_reviews", "g_feed", "y_feed")
+# The raw datasets, each with the column that names its store.
+BRONZE = {
+    "g_businesses": "gmap_id",
+    "y_businesses": "business_id",
+    "g_reviews": "gmap_id",
+    "y_reviews": "business_id",
+    "g_feed": "place_id",
+    "y_feed": "business_id",
+}
 
 
 def _ingest(run: Run, data: Inputs, dataset: str) -> None:
@@ -48,8 +57,12 @@ def _ingest(run: Run, data: Inputs, dataset: str) -> None:
     twice.
     """
     spark, table, source = run.warehouse.spark, raw_table(dataset), data.source(dataset)
+
+    def by_store(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(BRONZE[dataset])
+
     if not isinstance(source, Location) or not source.is_files:
-        run.load(table, read(spark, data, dataset))
+        run.load(table, read(spark, data, dataset), by_store)
         return
     files = source.files(spark).withColumn("dataset", F.lit(dataset))
     if run.warehouse.loads(table):
@@ -59,7 +72,7 @@ def _ingest(run: Run, data: Inputs, dataset: str) -> None:
             run.skip(table)
             return
         data = data.using(**{dataset: replace(source, modified_since=found["since"], modified_until=found["until"])})
-    run.load(table, read(spark, data, dataset))
+    run.load(table, read(spark, data, dataset), by_store)
     run.warehouse.append(INGESTED_FILES, files)
 
 

@@ -51,7 +51,7 @@ class ReviewUpdates:
         feed, progress = "g_feed" if table == G_REVIEWS else "y_feed", progress_folder(self.run.warehouse, table, job)
         changes = self.follow(feed, progress)
         if table == G_REVIEWS:
-            changes = JoinChanges(changes, self.brand.feed_stores, progress)
+            changes = JoinChanges(changes, self.brand.feed_stores, progress, "place_id")
             rows = changes.new_rows(lambda items, stores: feeds.conform_g_entries(feeds.g_entries(items), stores))
         else:
             rows = feeds.conform_y_entries(feeds.y_entries(changes.new_rows())) if changes.pending else None

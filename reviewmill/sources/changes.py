@@ -15,6 +15,8 @@ from reviewmill.sources.inputs import Data, Location, as_inputs, scan
 from reviewmill.sources.warehouse import Table, Warehouse
 
 _FILES = Table("files", schemas.FOLLOWED_FILES)
+# Up to so many new keys are spelled out in a filter. More would be found in most pages of a file anyway.
+_MAX_KEYS_IN_FILTER = 1000
 
 
 def progress_folder(warehouse: Warehouse, target: Table, job: str) -> str:
@@ -117,12 +119,15 @@ class JoinChanges:
 
     It is the pending loads or files with the keys that the last run had, and all with the keys that it lacked. The two
     parts share no key, so each may be deduplicated on its own. Earlier loads are opened only if there is a new key.
+
+    A few new keys also reach their scan as a filter, so that it skips what cannot hold them. The filter is on the
+    lookup's first column, which the loads call `column` if they have another name for it.
     """
 
-    def __init__(self, loads: Changes | FileChanges, keys: Lookup, progress: str):
+    def __init__(self, loads: Changes | FileChanges, keys: Lookup, progress: str, column: str | None = None):
         self._loads, self._keys = loads, keys
         self._notes, self._noted = Warehouse(keys.table.sparkSession, progress), Table("keys", keys.table.schema)
-        self._kept, self._added, self._keys_differ = keys, None, True
+        self._kept, self._added, self._may_be_added, self._keys_differ = keys, None, F.lit(True), True
         if self._loads.done:
             columns = keys.table.columns
             compared, found = checkpoint_and_measure(
@@ -134,11 +139,14 @@ class JoinChanges:
             if found["added"]:
                 self._kept = Lookup(compared.where("_now AND _before").select(*columns), keys.small)
                 self._added = Lookup.saved(compared.where("_before IS NULL").select(*columns))
+                if found["added"] <= _MAX_KEYS_IN_FILTER:
+                    named = sorted({row[0] for row in self._added.table.select(columns[0]).collect()})
+                    self._may_be_added = F.col(column or columns[0]).isin(named)
 
     def new_rows(self, join: Callable[[DataFrame, Lookup], DataFrame]) -> DataFrame | None:
         """What `join` makes of the rows and keys that have not met before; None if all have."""
         parts = [join(self._loads.new_rows(), self._kept)] if self._loads.pending else []
-        parts += [join(self._loads.all_rows(), self._added)] if self._added else []
+        parts += [join(self._loads.all_rows().where(self._may_be_added), self._added)] if self._added else []
         return union_by_name(parts) if parts else None
 
     def mark_done(self) -> None:

@@ -62,7 +62,10 @@ def test_a_load_is_handed_out_until_it_is_marked_and_again_after_compaction(spar
         assert changes().new_rows().count() == 2
 
 
-def test_a_key_that_was_away_meets_the_loads_that_it_missed(spark, warehouse, reviews, tmp_path):
+@pytest.mark.parametrize("named", [0, 1000])
+def test_a_key_that_was_away_meets_the_loads_that_it_missed(spark, warehouse, reviews, tmp_path, monkeypatch, named):
+    monkeypatch.setattr("reviewmill.sources.changes._MAX_KEYS_IN_FILTER", named)
+
     def take(stores: str, *new: tuple) -> list[str] | None:
         if new:
             warehouse.append(G_REVIEWS, reviews(*new))
@@ -204,3 +207,22 @@ def test_a_late_listing_or_further_years_get_their_old_reviews(spark, warehouse,
     assert warehouse.read(TOPIC_INPUT).where("business_id = 't' AND state IS NOT NULL").count() == 8
     wider = layers.build_review_layers(spark, data, warehouse.root, Study(first_year=2018))
     assert_same_rows(wider.where("year = 2018").select("source", "reviews"), [("G", 1), ("Y", 1)])
+
+
+def test_a_late_store_is_looked_for_in_few_pages_of_bronze(spark, warehouse, deliver, tmp_path, configure):
+    def take(*stores: str):
+        keys, progress = Lookup.saved(frame(spark, "gmap_id string", zip(stores))), f"{tmp_path}/progress"
+        changes = JoinChanges(Changes.of(warehouse, raw_table("g_reviews"), progress), keys, progress)
+        offered = changes.new_rows(lambda rows, _: rows)
+        changes.mark_done()
+        return offered
+
+    configure("parquet.page.row.count.limit", 100)
+    dump = [{"gmap_id": f"store {n % 200}", "user_id": f"{n}", "text": "Good"} for n in range(10_000)]
+    data = deliver(g_businesses=[], y_businesses=[], **reviews_by("a", "") | {"g_reviews": dump})
+    layers.build_review_layers(spark, data, warehouse.root)
+    take("store 0")
+    late = take("store 0", *(f"store {n}" for n in range(100, 112)))
+    assert sorted(int(row.user_id) for row in late.collect()) == [n for n in range(10_000) if 100 <= n % 200 < 112]
+    scan = late._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1000
