@@ -16,17 +16,18 @@ from reviewmill.jobs.run import Outcome, Run
 from reviewmill.operators.reviews import union_providers, with_text
 from reviewmill.session import small_frame
 from reviewmill.sources.changes import Changes, progress_folder
-from reviewmill.sources.warehouse import G_REVIEWS, Y_REVIEWS, Table, Warehouse, new_load_id
+from reviewmill.sources.warehouse import G_REVIEWS, Y_REVIEWS, Loads, Partitions, Table, Warehouse, new_load_id
 
 _PLAN = Table("plan", schemas.SCORING_PLAN)
 _PLACES_PER_MONTH = 2**20
 
-Loads = Sequence[str] | None
 
-
-def reviews_with_text(warehouse: Warehouse, g_loads: Loads = None, y_loads: Loads = None) -> DataFrame:
-    """What there is to score: the rows that have a text in both stored review tables, or in some of their loads."""
-    return with_text(union_providers(warehouse.read(G_REVIEWS, g_loads), warehouse.read(Y_REVIEWS, y_loads)))
+def reviews_with_text(
+    warehouse: Warehouse, g_loads: Loads = None, y_loads: Loads = None, months: Partitions = None
+) -> DataFrame:
+    """What there is to score: the rows with a text in both stored review tables, or in some loads and months."""
+    g_reviews, y_reviews = warehouse.read(G_REVIEWS, g_loads, months), warehouse.read(Y_REVIEWS, y_loads, months)
+    return with_text(union_providers(g_reviews, y_reviews))
 
 
 def _month() -> Column:

@@ -128,7 +128,7 @@ def daily_refresh(
             run.load(table, batch, dataset=feed)
             if batch.size:
                 run.verify(table, batch, dataset=feed)
-                stored = batch.stored_in(run.warehouse.read_to_compare(table))
+                stored = batch.stored_in(run.warehouse.read_to_compare(table, partitions=batch.partitions))
                 run.load(SCORED_REVIEWS, with_whole_hours(with_text(stored)), finish=with_sentiment)
 
     concurrently(

@@ -123,7 +123,8 @@ class Run:
     def _compared_with(self, table: Table, batch: Batch) -> AbstractContextManager[DataFrame]:
         """What to compare a batch with. A small one is sent to the table's own files, and needs no bucketed copy."""
         if batch.is_small:
-            return nullcontext(self.warehouse.read_to_compare(table))
+            touched = batch.partitions if tuple(batch.partition_by) == table.partition_by else None
+            return nullcontext(self.warehouse.read_to_compare(table, partitions=touched))
         return stored_fingerprints(self.warehouse, table)
 
     def _load_unseen(self, table: Table, batch: Batch, append: Callable[[DataFrame], int]) -> tuple[str, int]:

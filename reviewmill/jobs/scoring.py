@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewmill import schemas
 from reviewmill.jobs.backlog import Backlog, ChunkPlan, chunk_plans, reviews_with_text
 from reviewmill.jobs.run import COMPLETE, NOTHING_TO_UPDATE, PENDING, PENDING_ROWS_LOADED, Outcome, Run, open_warehouse
-from reviewmill.operators.incremental import Batch, in_partitions, recent_months
+from reviewmill.operators.incremental import Batch, recent_months
 from reviewmill.operators.reviews import union_providers
 from reviewmill.operators.sentiment import SentimentModel, score
 from reviewmill.plans.brand import BrandTables, default_model
@@ -73,10 +73,10 @@ def score_recent_reviews(
 ) -> Run:
     """The weekly job: score the unscored reviews of the months that the look-back touches, and verify the result.
 
-    Only those months of the review tables and of the scored table are read. `source` limits the job to one provider.
+    Only those months of the review tables and of the scored table are listed. `source` limits the job to one provider.
     """
     run, by_month = Run(Warehouse(spark, warehouse), now), SCORED_REVIEWS.partition_by
-    recent = in_partitions(reviews_with_text(run.warehouse), by_month, recent_months(as_of, look_back_days))
+    recent = reviews_with_text(run.warehouse, months=recent_months(as_of, look_back_days))
     batch = Batch.of(recent.where(F.col("source") == source) if source else recent, by_month)
     if run.load(SCORED_REVIEWS, batch, finish=partial(score, model=model)).rows_loaded:
         run.verify(SCORED_REVIEWS, batch)

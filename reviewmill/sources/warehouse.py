@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField,
 
 from reviewmill import schemas
 from reviewmill.functions.rows import fingerprint
+from reviewmill.operators.incremental import Partition, in_partitions
 from reviewmill.session import small_frame
 from reviewmill.sources import paths
 from reviewmill.sources.readers import declared_columns
@@ -28,10 +29,17 @@ _BASE_LOAD = "base"
 # A marker beside a load's files has its number of rows in its name.
 _ROWS_MARKER = "_ROWS-"
 _UPSERTS_BETWEEN_COMPACTIONS = 50
+# Looking for more partitions than this in each load takes longer than listing the load.
+_PARTITIONS_BY_NAME = 12
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _FINGERPRINT = StructField("fingerprint", BinaryType())
 _REVISION = StructField("revision", IntegerType())
 
+# Some of a table's loads or partitions; None stands for all.
+Loads = Sequence[str] | None
+Partitions = Sequence[Partition] | None
+
 
 @dataclass(frozen=True)
 class Table:
@@ -140,30 +148,40 @@ class Warehouse:
         """Whether the load with this id is complete."""
         return paths.exists(self.spark, f"{self.path(table, load_id)}/_SUCCESS")
 
-    def _scan(self, table: Table, loads: Sequence[str] | None, *extra: StructField) -> DataFrame:
-        columns, loads = StructType([*table.schema, *extra]), self.loads(table) if loads is None else loads
-        if not loads:
+    def _scan(self, table: Table, loads: Loads, partitions: Partitions, *extra: StructField) -> DataFrame:
+        columns, base = StructType([*table.schema, *extra]), self.path(table)
+        folders = [f"load={load_id}" for load_id in (self.loads(table) if loads is None else loads)]
+        if table.partition_by and partitions is not None and len(partitions) <= _PARTITIONS_BY_NAME:
+            names = {_partition_folder(table, partition) for partition in partitions}
+            found = (path for name in names for path in paths.matching(self.spark, f"{base}/load=*/{name}"))
+            existing = {path[path.rindex("/load=") + 1 :] for path in found}
+            folders = sorted(existing.intersection(f"{load}/{name}" for load in folders for name in names))
+        if not folders:
             return small_frame(self.spark, [], columns)
-        folder, stored = self.path(table), StructType([*columns, StructField("load", StringType())])
-        reader = self.spark.read.schema(stored).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/load={load_id}" for load_id in loads)).selectExpr(*columns.names)
+        stored = StructType([*columns, StructField("load", StringType())])
+        reader = self.spark.read.schema(stored).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns.names)
+        return rows if partitions is None else in_partitions(rows, table.partition_by, partitions)
 
-    def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, or those of some loads. A table that was never written is empty.
+    def read(self, table: Table, loads: Loads = None, partitions: Partitions = None) -> DataFrame:
+        """The rows stored now, or those of some loads and partitions. A table that was never written is empty.
 
-        The result does not change when more is appended, so a job may read the table that it appends to.
+        If only a few partitions are named, the files of the others are not even listed. The result does not change when
+        more is appended, so a job may read the table that it appends to.
         """
         if not isinstance(table, KeyedTable):
-            return self._scan(table, loads)
+            return self._scan(table, loads, partitions)
         age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("revision")))
-        return self._scan(table, loads, _REVISION).withColumn("age", age).where("age = 1").drop("revision", "age")
+        revisions = self._scan(table, loads, partitions, _REVISION)
+        return revisions.withColumn("age", age).where("age = 1").drop("revision", "age")
 
-    def read_to_compare(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
+    def read_to_compare(self, table: Table, loads: Loads = None, partitions: Partitions = None) -> DataFrame:
         """As `read`, with each row's stored `fingerprint`, so that a batch is compared without reading any text."""
         missing = F.raise_error(f"{table.name} has rows without a fingerprint; compact the table to add them")
-        return self._scan(table, loads, _FINGERPRINT).withColumn("fingerprint", F.coalesce("fingerprint", missing))
+        stored = self._scan(table, loads, partitions, _FINGERPRINT)
+        return stored.withColumn("fingerprint", F.coalesce("fingerprint", missing))
 
-    def count(self, table: Table, loads: Sequence[str] | None = None) -> int:
+    def count(self, table: Table, loads: Loads = None) -> int:
         """The rows of an append-only table or of some loads. Only a load whose number went unrecorded is opened."""
         markers = (path.split("/") for path in paths.matching(self.spark, f"{self.path(table, '*')}/{_ROWS_MARKER}*"))
         noted = {load.removeprefix("load="): int(name.removeprefix(_ROWS_MARKER)) for *_, load, name in markers}
@@ -236,6 +254,11 @@ class Warehouse:
         return written.get["rows"]
 
 
+def _partition_folder(table: Table, partition: Partition) -> str:
+    values = (_NULL_PARTITION if value is None else value for value in partition)
+    return "/".join(f"{column}={value}" for column, value in zip(table.partition_by, values, strict=True))
+
+
 def _as_stored(table: Table, rows: DataFrame, revision: int = 0) -> DataFrame:
     """`rows` arranged for the table's files, with the column that the warehouse keeps beside the declared ones."""
     rows = declared_columns(rows, table.schema, table.name)

@@ -40,6 +40,19 @@ def test_a_read_does_not_see_later_loads(warehouse, visits):
     assert (earlier.count(), warehouse.read(VISITS).count()) == (1, 2)
 
 
+def test_a_read_of_a_few_partitions_lists_no_other_and_no_unfinished_load(warehouse, visits):
+    for load in ("first", "second", "unfinished"):
+        warehouse.append(VISITS, visits((load, "u", None), (load, "u", -1), (load, "u", len(load))), load)
+    Path(warehouse.path(VISITS, "unfinished"), "_SUCCESS").unlink()
+
+    few, wanted = [(None,), (5,), (5,), (10,)], [("first", "u", None), ("second", "u", None), ("first", "u", 5)]
+    assert len(warehouse.read_to_compare(VISITS, partitions=few).inputFiles()) == 3
+    assert_same_rows(warehouse.read(VISITS, partitions=few), wanted)
+    assert_same_rows(warehouse.read(VISITS, partitions=[*few, *zip(range(100, 200))]), wanted)
+    assert_same_rows(warehouse.read(VISITS, ["second"], [(-1,)]), [("second", "u", -1)])
+    assert warehouse.read(VISITS, partitions=[]).isEmpty() and warehouse.read(VISITS, partitions=[(7,)]).isEmpty()
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse):
     with pytest.raises(SchemaError, match="user_id"):
         warehouse.append(VISITS, spark.sql("SELECT 'a' AS business_id, 1 AS year"))
