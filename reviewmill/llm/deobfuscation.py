@@ -45,6 +45,7 @@ _LOOKALIKE_COST, _SIGN_COST = -math.log(0.3), -math.log(0.002)
 # One gap or doubled letter is seldom a disguise. In a word that is spelled out or drawn out, it mostly is.
 _STRAY_COST, _PADDING_COST, _ECHO_COST = -math.log(0.003), -math.log(0.99), -math.log(0.2)
 _REMEMBERED, _MAX_REMEMBERED_CHARS = 50_000, 64
+_REMEMBERED_RUNS, _MAX_REMEMBERED_CHOICES = 4096, 6
 
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _WORD = re.compile(f"((?:[^\\W_]++|{_SIGN})+)")
@@ -56,6 +57,8 @@ Alternatives = tuple[tuple[str, float], ...]
 # the model's context, which is 0 between words.
 Paths = dict[int, tuple[float, tuple]]
 _NO_PATH = math.inf, ()
+# The gap that ends the last word of every stretch.
+_CLOSING_GAP: Alternatives = ((" ", 0.0),)
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -172,6 +175,14 @@ def readings(stretch: str) -> Iterator[Alternatives]:
                 yield (gap, 0.0), ("", _STRAY_COST)
 
 
+def _reading(path: tuple) -> str:
+    backwards = []
+    while path:
+        path, meant = path
+        backwards.append(meant)
+    return "".join(reversed(backwards))
+
+
 class Decoder:
     """Restores texts under the `costs` of `fit_character_model`."""
 
@@ -182,11 +193,17 @@ class Decoder:
         self._is_sign = np.isin(np.arange(len(self._symbol_of)), [*map(ord, LOOKALIKES)])
         self._single_costs, self._single_symbols = memoryview(self._costs), memoryview(self._symbol_of)
         self._recall = functools.lru_cache(_REMEMBERED)(self.decode)
+        self._recall_ways = functools.lru_cache(_REMEMBERED_RUNS)(self._ways)
 
     def _extend(self, earlier: Paths, meant: str, charge: float, best: Paths) -> None:
         """Continue each `earlier` path by letters, a gap or nothing, and keep in `best` the cheapest to each state."""
         costs, symbols = self._single_costs, [self._single_symbols[ord(each)] for each in meant]
         is_gap = not all(symbols)
+        if len(earlier) > 2 and len(symbols) >= _ORDER and not is_gap:
+            # The paths merge as soon as these letters fill their contexts.
+            merged: Paths = {}
+            self._extend(earlier, meant[: _ORDER - 1], 0.0, merged)
+            earlier, meant, symbols = merged, meant[_ORDER - 1 :], symbols[_ORDER - 1 :]
         for state, (cost, path) in earlier.items():
             if is_gap:
                 state, cost = 0, cost + (UNKNOWN_SYMBOL_COST if state == _UNKNOWN else costs[state * _SYMBOLS])
@@ -201,19 +218,36 @@ class Decoder:
         if symbols and not is_gap and 0 in earlier:
             self._extend({_UNKNOWN: earlier[0]}, meant, charge + UNKNOWN_WORD_COST, best)
 
-    def decode(self, stretch: str) -> str:
-        """The cheapest path through the whole lattice of some words."""
-        best: Paths = {0: (0.0, ())}
-        for alternatives in chain(readings(stretch), [((" ", 0.0),)]):
+    def _walk(self, best: Paths, slots: tuple[Alternatives, ...]) -> Paths:
+        """The `best` paths continued through some slots of the lattice, one after the other."""
+        for alternatives in slots:
             earlier, best = best, {}
             for meant, charge in alternatives:
                 self._extend(earlier, meant, charge, best)
+        return best
+
+    def _ways(self, state: int, slots: tuple[Alternatives, ...]) -> list[tuple[int, float, str]]:
+        """Each state that some slots can lead to from `state`, with the cost and the reading of the cheapest way."""
+        return [(end, cost, _reading(path)) for end, (cost, path) in self._walk({state: (0.0, ())}, slots).items()]
 
-        path, backwards = best[0][1][0], []
-        while path:
-            path, meant = path
-            backwards.append(meant)
-        return "".join(reversed(backwards))
+    def _leap(self, earlier: Paths, slots: tuple[Alternatives, ...]) -> Paths:
+        """As `_walk`, by remembered ways. The same few runs of signs or echoes follow the same word endings."""
+        best: Paths = {}
+        for state, (cost, path) in earlier.items():
+            for end, more, meant in self._recall_ways(state, slots):
+                if cost + more < best.get(end, _NO_PATH)[0]:
+                    best[end] = cost + more, (path, meant)
+        return best
+
+    def decode(self, stretch: str) -> str:
+        """The cheapest path through the whole lattice of some words."""
+        best: Paths = {0: (0.0, ())}
+        lattice = chain(readings(stretch), [_CLOSING_GAP])
+        for has_choices, run in groupby(lattice, lambda slot: len(slot) > 1 or slot is _CLOSING_GAP):
+            slots = tuple(run)
+            is_short_run = has_choices and len(slots) <= _MAX_REMEMBERED_CHOICES and len(best) <= 2
+            best = self._leap(best, slots) if is_short_run else self._walk(best, slots)
+        return _reading(best[0][1])[:-1]
 
     def _worth_deleting(self, symbols: np.ndarray, doubled: np.ndarray) -> list[int]:
         """The places of the characters on both sides of each gap or echo whose deletion may pay for itself.

@@ -93,6 +93,17 @@ def test_viterbi_finds_the_cheapest_of_all_readings():
         assert prices[decoder.decode(stretch)] == pytest.approx(min(prices.values()))
 
 
+def test_remembered_ways_and_merged_paths_still_give_the_cheapest_reading():
+    costs = np.random.default_rng(1).uniform(0, UNKNOWN_SYMBOL_COST, (32**3, 32)).astype(np.float32)
+    decoder, words = Decoder(costs), ("kalo", "mikalo", "terumi")
+    for pieces in itertools.product(words, ("***", "$$$", "1", "oo"), ("", " "), (*words, "")):
+        stretch, prices = "".join(pieces), defaultdict(lambda: math.inf)
+        for path in itertools.product(*readings(stretch)):
+            meant = "".join(reading for reading, _ in path)
+            prices[meant] = min(prices[meant], sum(charge for _, charge in path) + cost_by_words(costs, meant))
+        assert prices[decoder.decode(stretch)] == pytest.approx(min(prices.values()))
+
+
 def test_every_gap_and_every_repeated_letter_can_be_deleted():
     meant = {"".join(reading for reading, _ in path) for path in itertools.product(*readings("too, far"))}
     assert meant == {"too, far", "to, far", "toofar", "tofar"}
