@@ -1,17 +1,17 @@
-"""Topic models: latent Dirichlet allocation on raw term counts, fitted by MLlib."""
+"""Topic models: latent Dirichlet allocation on raw term counts, fitted by MLlib if the vocabulary is bounded."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.operators import terms
 from reviewmill.operators.joins import join_lookup
 from reviewmill.operators.ranking import top_rows_per_group
+from reviewmill.operators.topic_counts import fit_topic_counts
 from reviewmill.session import checkpoint, checkpoint_and_measure, small_frame
 
 _VOCABULARY = "term_index int, term string, occurrences bigint"
@@ -130,14 +130,6 @@ def fit_topics(documents: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) -
     return TopicModel(documents.sparkSession, vocabulary, fitted)
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector named `features`. No built-in makes a sparse one, but the JSON reader knows its stored form."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
-    wrapped = F.from_json(F.to_json(F.struct(stored.alias("features"))), StructType().add("features", VectorUDT()))
-    return wrapped["features"].alias("features")
-
-
 def heaviest_terms(weights: DataFrame, n: int) -> DataFrame:
     """The `n` heaviest rows of each topic in a table of (topic, term, weight), with `term_rank` from 1."""
     return top_rows_per_group(weights, n, ["topic"], (F.desc("weight"), "term"), "term_rank")
@@ -172,17 +164,7 @@ def keywords_from_all_terms(
     )
     if not found["size"]:
         return small_frame(documents.sparkSession, [], StructType.fromDDL("topic int, keywords array<string>"))
-    uses = numbered.selectExpr("document", "explode(terms) AS term").groupBy("document", "term").count()
-    cells = F.sort_array(F.collect_list(F.struct("term_index", "count")))
-    vectors = (
-        join_lookup(uses, vocabulary, "term")
-        .repartition(numbered.rdd.getNumPartitions(), "document")
-        .groupBy("document")
-        .agg(_sparse_vector(found["size"], cells["term_index"], cells["count"]))
-        .sortWithinPartitions("document")
-    )
-
-    lda = LDA(k=topics, seed=seed, maxIter=iterations, optimizer="em", docConcentration=[1 + 1 / topics])
-    described = lda.fit(checkpoint(vectors)).describeTopics(n)
-    heaviest = described.selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term_index, weight)")
-    return as_keywords(heaviest_terms(vocabulary.join(F.broadcast(heaviest), "term_index"), n))
+    uses = join_lookup(numbered.selectExpr("document", "explode(terms) AS term"), vocabulary, "term")
+    by_document = uses.select("document", "term_index").repartition(numbered.rdd.getNumPartitions(), "document")
+    fitted = fit_topic_counts(by_document, found["size"], topics, seed, iterations).join(vocabulary, "term_index")
+    return as_keywords(heaviest_terms(fitted.selectExpr("posexplode(weights) AS (topic, weight)", "term"), n))
