@@ -25,10 +25,11 @@ from reviewmill.sources.warehouse import Table, new_load_id
 from reviewmill.streaming.landing import Pace, checkpoint_folder, start
 
 _STATE = "spark.sql.streaming.stateStore"
-# What a session does not set itself. With a changelog, a batch uploads only the fingerprints that it added.
+# What a session does not set itself. Without a changelog a batch uploads the state's new files, and a restart opens
+# them as they are. With one it would insert every fingerprint since the last snapshot again.
 _STATE_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "false",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
 }
 

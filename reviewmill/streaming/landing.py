@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill import schemas
+from reviewmill.session import configured
 from reviewmill.sources.inputs import Data, as_inputs
 from reviewmill.sources.readers import JSON_DOCUMENT_OPTIONS, JSON_LINES_OPTIONS, declared_columns, scan_dump
 from reviewmill.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ _STREAMABLE = {
 }
 # By default Spark passes over a file that lands with a time stamp over a week older than the newest one.
 _ANY_AGE = "36500d"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -66,11 +68,17 @@ def start(
 
     `commit` also gets an id that is the same when a batch is replayed. It includes the id that Spark keeps in the
     checkpoint, so a stream that starts over without its checkpoint does not mistake new batches for old ones.
+
+    Spark turns adaptive execution off for a stream with state, and then ignores requests to rebalance: each partition
+    of the state would write a file into each partition of a table. The state is planned before a batch is handed over,
+    so `commit` runs with the session's own setting.
     """
+    adaptive = {_ADAPTIVE: warehouse.spark.conf.get(_ADAPTIVE)}
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit(batch, f"{name}-{stream_id}-{number}")
+        with configured(batch.sparkSession, adaptive):
+            commit(batch, f"{name}-{stream_id}-{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
